@@ -26,9 +26,11 @@ def weekday_name_sql(number: str) -> str:
 
 def calendar_date_sql(year: str, month: str, day: str) -> str:
     """SQL for the date of three expressions; null unless it exists in the years 1 to 9999."""
+    last_day = f"dayofmonth(last_day(make_date({year}, {month}, 1)))"
     return (
-        f"CASE WHEN {year} BETWEEN 1 AND 9999 "
-        f"THEN date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)) END"
+        f"CASE WHEN {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN "
+        f"CASE WHEN {day} <= 28 OR {day} <= {last_day} THEN make_date({year}, {month}, {day}) END "
+        "END"
     )
 
 

@@ -9,12 +9,12 @@ from flightmart.plans.bronze import work_table
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, without_copies
+from flightmart.streaming.jobs import StreamingJob, on_cached_batch, without_copies
 from flightmart.streaming.replay import replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import staged
+from flightmart.workspace import cached
 
 # A correction is paired with its flight from this long before the flight's record to this long after.
 MATCH_MICROS_BEFORE = 60 * MICROS_PER_MINUTE
@@ -50,14 +50,14 @@ def merge_changes_job(
             .join(events.select("flight_id").distinct(), "flight_id", "left_semi")
             .select("flight_id", order.alias("stored_order"))
         )
-        winners = staged(
+        winners = (
             last_per_key(events, ["flight_id"], EVENT_ORDER)
             .join(stored, "flight_id", "left")
             .where(F.col("stored_order").isNull() | (order > F.col("stored_order")))
-            .drop("stored_order"),
-            "winners",
+            .drop("stored_order")
         )
-        replace_keys(table, winners.select("flight_id"), winners, batch)
+        with cached(winners):
+            replace_keys(table, winners.select("flight_id"), winners, batch)
 
     return StreamingJob(change_events(corrections, withdrawals), handle)
 
@@ -81,6 +81,7 @@ def correction_match_job(
     )
     period_micros = 4 * MATCH_MICROS_AFTER
 
+    @on_cached_batch
     def handle(new: DataFrame, batch: Batch) -> None:
         old = new.limit(0)
         if seen.exists():

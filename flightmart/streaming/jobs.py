@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmart.sources.literals import literal_frame
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable
+from flightmart.workspace import cached
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
@@ -54,14 +56,12 @@ class StreamingJob:
         self.start(checkpoint).awaitTermination()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
+        spark = self.stream.sparkSession
         # The query's id lasts as long as its checkpoint, and so do the batch numbers.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Handlers read a batch several times or not at all, but state must advance exactly once.
-        rows.persist().count()
-        try:
-            self.handle(rows, Batch(query_id, number))
-        finally:
-            rows.unpersist()
+        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        # A batch comes in the stream's own session, where adaptive execution may be off. The
+        # union moves it to the caller's, so that the handler's joins and writes can split skew.
+        self.handle(literal_frame(spark, [], rows.schema).union(rows), batch)
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,9 +74,30 @@ def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
+def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its batch several times, or on a replay not at all.
+
+    The batch is computed exactly once, which is also what advances the stream's state.
+    """
+
+    def handle_cached(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            handle(rows, batch)
+
+    return handle_cached
+
+
 def appending_to(table: VersionedTable, partition_by: Sequence[str] = ()) -> BatchHandler:
     """A handler that appends each batch."""
-    return lambda rows, batch: table.append(rows, partition_by, batch=batch)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
+            # Nothing is left to store, but the stream's state advances only if the batch is read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, partition_by, batch=batch)
+
+    return handle
 
 
 def upserting_into(
@@ -84,6 +105,7 @@ def upserting_into(
 ) -> BatchHandler:
     """A handler by which each batch's rows replace the stored rows of the same keys."""
 
+    @on_cached_batch
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table.exists():
             replace_keys(table, rows.select(*keys), rows, batch)

@@ -7,12 +7,12 @@ from flightmart.flights import is_late, was_cancelled, was_flown, with_due_minut
 from flightmart.functions.dates import minute_to_timestamp, period_number
 from flightmart.plans.bronze import work_table
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, upserting_into, without_copies
+from flightmart.streaming.jobs import StreamingJob, on_cached_batch, upserting_into, without_copies
 from flightmart.streaming.replay import replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import staged
+from flightmart.workspace import cached
 
 # Late departures at most this far apart belong to one episode.
 EPISODE_GAP_MINUTES = 120
@@ -63,6 +63,7 @@ def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> Streaming
     late = _due_once(flights.where(is_late("departure_delay")), "origin_airport", "departure_delay")
     key = ["origin_airport", "first_due_at"]
 
+    @on_cached_batch
     def handle(rows: DataFrame, batch: Batch) -> None:
         if episodes.has_applied(batch):
             return
@@ -73,9 +74,9 @@ def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> Streaming
         stored = episodes.read().join(spans, "origin_airport", "left_semi")
         together = _with_episode(stored.unionByName(spans, allowMissingColumns=True))
         has_news = F.bool_or(F.col("period").isNull()).over(Window.partitionBy("origin_airport", "episode"))
-        changed = staged(together.withColumn("changed", has_news).where("changed"), "episodes")
-        replaced = changed.where("period IS NOT NULL").select(*key)
-        replace_keys(episodes, replaced, _joined(changed), batch)
+        with cached(together.withColumn("changed", has_news).where("changed")) as changed:
+            replaced = changed.where("period IS NOT NULL").select(*key)
+            replace_keys(episodes, replaced, _joined(changed), batch)
 
     return StreamingJob(late, handle)
 

@@ -1,14 +1,9 @@
 """Databases, and names under which SQL users can query versioned tables."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
-from flightmart.tables.commits import Segment
-from flightmart.tables.versioned import WRITE_ID, VersionedTable
-
-# What Spark calls the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from flightmart.tables.commits import WRITE_ID, Segment
+from flightmart.tables.versioned import VersionedTable
 
 
 def identifier(*parts: str) -> str:
@@ -45,8 +40,8 @@ def publish(table: VersionedTable, database: str, name: str, version: int | None
 
 def _partition_clause(table: VersionedTable, segment: Segment) -> str:
     values = ", ".join(
-        f"{identifier(column)} = {'NULL' if value == _NULL_PARTITION else _literal(unquote(value))}"
-        for column, value in (folder.split("=") for folder in segment.path.split("/"))
+        f"{identifier(column)} = {'NULL' if value is None else _literal(value)}"
+        for column, value in segment.values
     )
     return f"PARTITION ({values}) LOCATION {_literal(f'{table.data_path}/{segment.path}')}"
 

@@ -5,14 +5,13 @@ A narrow first pass finds the segments that hold affected rows. Only those are r
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightmart.operators.changes import ambiguous_keys, join_groups, merged_rows, surviving_rows
 from flightmart.tables.commits import Batch, Commit, Segment
-from flightmart.tables.versioned import SEGMENT, VersionedTable, combined_schema
+from flightmart.tables.versioned import VersionedTable, combined_schema, per_segment
 
 
 class AmbiguousMergeError(ValueError):
@@ -29,13 +28,7 @@ class _Edit:
 
     table: VersionedTable
     base: Commit
-    matches: Mapping[Segment, int]
-
-    @classmethod
-    def of(cls, table: VersionedTable, base: Commit, counts: Sequence[Sequence]) -> "_Edit":
-        """`counts` has one (segment URI, matched rows, ...) per segment."""
-        by_path = {segment.path: segment for segment in base.segments}
-        return cls(table, base, {by_path[unquote(uri)]: count for uri, count, *_ in counts})
+    matches: Mapping[Segment, Row]
 
     def stored_rows(self) -> DataFrame:
         """All rows, matched or not, of the segments to rewrite."""
@@ -54,7 +47,7 @@ class _Edit:
         """Commit `rows` in place of the segments. Matched rows count as deleted or as updated."""
         combined_schema(self.base.schema, rows.schema)
         written = self.table.write_segments(rows, self.base.partition_by, rebalance=rebalance)
-        matched = sum(self.matches.values())
+        matched = sum(figures.row_count for figures in self.matches.values())
         deleted = 0 if updates else matched
         growth = sum(new.row_count for new in written) - sum(old.row_count for old in self.matches)
         kept = [segment for segment in self.base.segments if segment not in self.matches]
@@ -121,16 +114,13 @@ def merge(
     `source` is read more than once, so it must give the same rows each time.
     """
     base = table.snapshot()
-    stored = table.scan(base, base.segments, with_segment=True)
-    counts = (
-        stored.join(source.groupBy(*on).agg(F.count("*").alias("_matches")), list(on))
-        .groupBy(SEGMENT)
-        .agg(F.count("*"), F.max("_matches").alias("most_matches"))
-        .collect()
-    )
-    if any(segment.most_matches > 1 for segment in counts):
+    stored = table.scan_with_write_id(base, base.segments)
+    source_rows = source.groupBy(*on).agg(F.count("*").alias("_source_rows"))
+    most = F.max("_source_rows").alias("most_source_rows")
+    matches = per_segment(stored.join(source_rows, list(on)), base.partition_by, most)
+    if any(figures.most_source_rows > 1 for figures in matches.values()):
         raise AmbiguousMergeError(table.location, ambiguous_keys(stored, source, on))
-    edit = _Edit.of(table, base, counts)
+    edit = _Edit(table, base, matches)
     result = merged_rows(edit.stored_rows(), source, on, update)
     parameters = {"on": ", ".join(on), "update": ", ".join(update)}
     return edit.finish("MERGE", result, parameters, updates=True)
@@ -138,8 +128,8 @@ def merge(
 
 def _locate(table: VersionedTable, matching: Callable[[DataFrame], DataFrame]) -> _Edit:
     base = table.snapshot()
-    matched = matching(table.scan(base, base.segments, with_segment=True))
-    return _Edit.of(table, base, matched.groupBy(SEGMENT).count().collect())
+    matched = matching(table.scan_with_write_id(base, base.segments))
+    return _Edit(table, base, per_segment(matched, base.partition_by))
 
 
 def _as_column(condition: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.changes import row_differences
 from flightmart.tables.commits import Commit, Segment
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, per_segment
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -50,14 +50,16 @@ def compact(
     A partition is fragmented if half as many files would do; the others are left alone.
     """
     base = table.snapshot()
+    sizes = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+    listing = per_segment(table.files(base.version), base.partition_by, *sizes)
     partitions: dict[str, list[Segment]] = defaultdict(list)
     for segment in base.segments:
         partitions[segment.partition].append(segment)
 
     kept, single_file, several_files, files_wanted = [], [], [], 0
     for segments in partitions.values():
-        wanted = math.ceil(sum(segment.byte_count for segment in segments) / file_bytes)
-        if sum(segment.file_count for segment in segments) < 2 * wanted:
+        wanted = math.ceil(sum(listing[segment].bytes for segment in segments) / file_bytes)
+        if sum(listing[segment].files for segment in segments) < 2 * wanted:
             kept += segments
         else:
             (several_files if wanted > 1 else single_file).extend(segments)

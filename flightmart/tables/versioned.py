@@ -14,9 +14,8 @@ from __future__ import annotations
 import time
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +23,7 @@ from flightmart.sources.listing import list_files
 from flightmart.sources.literals import literal_frame
 from flightmart.storage import OwnFolder
 from flightmart.tables.commits import (
+    WRITE_ID,
     Batch,
     Commit,
     CommitLog,
@@ -32,9 +32,6 @@ from flightmart.tables.commits import (
     UnknownVersionError,
 )
 
-WRITE_ID = "write_id"
-SEGMENT = "_segment"
-
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
 _HISTORY_SCHEMA = (
     "version int, committed_at timestamp, operation string, parameters map<string, string>, "
@@ -78,27 +75,24 @@ class VersionedTable:
         commit = self.snapshot(version)
         return self.scan(commit, commit.segments)
 
-    def scan(
-        self, commit: Commit, segments: Collection[Segment], *, with_segment: bool = False
-    ) -> DataFrame:
-        """The rows in some segments of a version, and if asked each row's `SEGMENT`."""
-        if not segments:
-            rows = literal_frame(self.spark, [], commit.schema)
-            return rows.withColumn(SEGMENT, F.lit("")) if with_segment else rows
-        rows = self._read_folders(commit.schema, [segment.path for segment in segments])
-        place = _segment_of(F.col("_metadata.file_path"), commit.partition_by).alias(SEGMENT)
-        return rows.select(*commit.schema.names, *([place] if with_segment else []))
+    def scan(self, commit: Commit, segments: Collection[Segment]) -> DataFrame:
+        """The rows in some segments of a version."""
+        return self.scan_with_write_id(commit, segments).drop(WRITE_ID)
+
+    def scan_with_write_id(self, commit: Commit, segments: Collection[Segment]) -> DataFrame:
+        """Like `scan`, but with the column by which `per_segment` tells where rows lie."""
+        return self._read_folders(commit.schema, [segment.path for segment in segments])
 
     def count(self, version: int | None = None) -> int:
         """The number of rows, from the version's record: no data file is opened."""
         return self.snapshot(version).row_count
 
     def files(self, version: int | None = None) -> DataFrame:
-        """The data files of a version: path, bytes, modified_at and the partition columns."""
+        """The data files of a version: path, bytes, modified_at, write_id and partition values."""
         commit = self.snapshot(version)
         partitions = [_WRITE_FIELD, *(commit.schema[name] for name in commit.partition_by)]
         folders = [f"{self.data_path}/{segment.path}" for segment in commit.segments]
-        return list_files(self.spark, self.data_path, StructType(partitions), folders).drop(WRITE_ID)
+        return list_files(self.spark, self.data_path, StructType(partitions), folders)
 
     def history(self) -> DataFrame:
         """One row per commit, expired ones too, with its operation, parameters and row figures."""
@@ -216,14 +210,9 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(folder.path)
 
         # Counting what was stored reads Parquet footers only, and retried tasks can't skew it.
-        figures = (
-            self._read_folders(rows.schema, [folder.name])
-            .groupBy("_metadata.file_path", "_metadata.file_size")
-            .count()
-            .groupBy(_segment_of(F.col("file_path"), partition_by))
-            .agg(F.sum("count"), F.count("*"), F.sum("file_size"))
-        )
-        segments = [Segment(unquote(path), *sizes) for path, *sizes in sorted(figures.collect())]
+        stored = self._read_folders(rows.schema, [folder.name])
+        counts = per_segment(stored, partition_by)
+        segments = [Segment(segment.values, row.row_count) for segment, row in counts.items()]
         self._written.update(dict.fromkeys(segments, folder))
         return segments
 
@@ -266,8 +255,19 @@ class VersionedTable:
 
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*schema.fields, _WRITE_FIELD])
+        if not folders:
+            return literal_frame(self.spark, [], stored)
         paths = [f"{self.data_path}/{folder}" for folder in folders]
-        return self.spark.read.schema(stored).option("basePath", self.data_path).parquet(*paths)
+        reader = self.spark.read.schema(stored).option("basePath", self.data_path)
+        return reader.parquet(*paths).select(*stored.names)
+
+
+def per_segment(rows: DataFrame, partition_by: Sequence[str], *figures: Column) -> dict[Segment, Row]:
+    """The `row_count`, and any other aggregates, of the rows that lie in each segment."""
+    place = [WRITE_ID, *partition_by]
+    totals = rows.groupBy(*place).agg(F.count("*").alias("row_count"), *figures)
+    as_text = totals.withColumns({name: F.col(name).cast("string") for name in place})
+    return {Segment(tuple(zip(place, row))): row for row in as_text.collect()}
 
 
 def combined_schema(stored: StructType, incoming: StructType, widen: bool = False) -> StructType:
@@ -281,9 +281,3 @@ def combined_schema(stored: StructType, incoming: StructType, widen: bool = Fals
     if unknown and not widen:
         raise SchemaMismatchError(f"the table lacks {[field.name for field in unknown]}")
     return StructType([*stored.fields, *unknown])
-
-
-def _segment_of(file_path: Column, partition_by: Sequence[str]) -> Column:
-    """The folders of a data file's URI from the write's folder down."""
-    depth = 1 + len(partition_by)
-    return F.substring_index(F.substring_index(file_path, "/", -depth - 1), "/", depth)

@@ -5,6 +5,8 @@ Whatever a job must read again lives there and not on an executor, so it outlast
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,16 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     path = work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` now and keep them on the executors for the block, leaving no files behind.
+
+    The lineage stays, so whatever an executor takes with it is computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
