@@ -1,4 +1,4 @@
-"""Definitions that many jobs share: what one flight is, when it is late, which correction holds."""
+"""Definitions that many jobs share: what a flight is, when it is late, which correction holds."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from flightmart.operators.dedup import last_per_key
 # A departure or an arrival counts as late from this many minutes of delay.
 LATE_MINUTES = 15
 
+# The columns from which a flight's due time follows.
+DUE_COLUMNS = ("year", "month", "day", "scheduled_departure")
+
 
 def is_late(delay_column: str) -> Column:
     """Whether a delay counts as late; null if the delay is."""

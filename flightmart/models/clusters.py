@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight
 from flightmart.schemas import DELAY_CAUSES
 from flightmart.sources.raw import read_raw
@@ -48,6 +49,7 @@ def with_clusters(mix: DataFrame, clusters: int = 4) -> DataFrame:
             return model.transform(points).drop("features")
 
 
+@entry_point
 def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the airports into four clusters by their mix of delay causes."""
     return with_clusters(cause_mix(read_raw(spark, data_dir, "flights")))

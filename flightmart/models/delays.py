@@ -1,9 +1,10 @@
 """Two arrival models: the risk of being late from the schedule, and the delay once departed.
 
-Each is one MLlib pipeline from flight columns to a prediction, so a stored copy needs nothing else.
+Each is one MLlib pipeline from flight columns to a prediction, so a stored copy stands alone.
 Codes are hashed: there is no vocabulary to grow, and null or unseen codes score like any other.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,10 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import is_late, once_per_flight, with_flight_date
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
-from flightmart.workspace import work_folder
+from flightmart.workspace import scratch_copy, work_folder
 
 FIRST_SCORED_DATE = date(2024, 10, 1)
 
@@ -30,6 +32,7 @@ SCHEDULE_COLUMNS = (
 )
 
 RISK_FEATURES = ("airline", "origin_airport", "destination_airport", "hour", "day_progress")
+DELAY_FEATURES = ("airline", "planned_hours")
 
 # Delay builds up over the operating day, which starts at five. Planned time is held to a
 # plausible range, so that a nonsensical value can't pull a prediction far.
@@ -60,24 +63,32 @@ def split_at(examples: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_risk_model(
-    training: DataFrame, features: tuple[str, ...] = RISK_FEATURES, shrinkage: float = 20.0
+    training: DataFrame, features: Sequence[str] = RISK_FEATURES, shrinkage: float = 20.0
 ) -> PipelineModel:
     """A logistic regression of `was_late`.
 
-    `shrinkage` pulls weights to 0 with a force that doesn't grow with the data, so a rare code
-    stays near the average while a common one speaks for itself.
+    Flights that look alike are counted first, so the iterations run over a table whose size
+    follows the schedule and not the traffic. `shrinkage` pulls weights to 0 with a force that
+    doesn't grow with the data: a rare code stays near the average, a common one speaks for itself.
     """
+    derive = SQLTransformer(statement=_DERIVED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14)
     # One blank flight of either outcome is the prior that makes any training period fittable.
     prior = literal_frame(training.sparkSession, [(True,), (False,)], "was_late boolean")
-    rows = training.unionByName(prior, allowMissingColumns=True)
-    stages = [
-        SQLTransformer(statement=_DERIVED_FEATURES),
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(
-            regParam=shrinkage / rows.count(), standardization=False, maxIter=30, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("was_late").cast("double")))
+    alike = (
+        derive.transform(training.unionByName(prior, allowMissingColumns=True))
+        .groupBy(*features, F.col("was_late").cast("double").alias("label"))
+        .agg(F.count("*").alias("flights"))
+    )
+    with scratch_copy(alike) as counts:
+        regression = LogisticRegression(
+            weightCol="flights",
+            regParam=shrinkage / counts.agg(F.sum("flights")).first()[0],
+            standardization=False,
+            maxIter=30,
+            tol=1e-4,
+        )
+        return PipelineModel([derive, hasher, regression.fit(hasher.transform(counts))])
 
 
 def with_late_probability(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -94,7 +105,7 @@ def fit_delay_model(training: DataFrame) -> PipelineModel:
     prior = literal_frame(training.sparkSession, [(0.0,)], "label double")
     stages = [
         SQLTransformer(statement=_DERIVED_FEATURES),
-        FeatureHasher(inputCols=["airline", "planned_hours"], outputCol="features", numFeatures=256),
+        FeatureHasher(inputCols=list(DELAY_FEATURES), outputCol="features", numFeatures=256),
         LinearRegression(regParam=0.1, solver="normal"),
     ]
     rows = training.withColumn("label", label).unionByName(prior, allowMissingColumns=True)
@@ -113,6 +124,7 @@ def stored_copy(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+@entry_point
 def late_arrival_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the risk model on earlier flights; return its scores for the later ones."""
     examples = labelled_flights(read_raw(spark, data_dir, "flights"))
@@ -121,9 +133,11 @@ def late_arrival_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_late_probability(model, later).select("flight_id", "was_late", "late_probability")
 
 
+@entry_point
 def arrival_delay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the delay model on earlier flights; return its estimates for later ones."""
     examples = labelled_flights(read_raw(spark, data_dir, "flights"), "departure_delay")
     training, later = split_at(examples, FIRST_SCORED_DATE)
     model = stored_copy(fit_delay_model(training), work_folder(spark, "delay_model"))
-    return with_predicted_delay(model, later).select("flight_id", "arrival_delay", "predicted_delay")
+    estimates = with_predicted_delay(model, later)
+    return estimates.select("flight_id", "arrival_delay", "predicted_delay")

@@ -3,11 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.models.delays import (
     FIRST_SCORED_DATE,
     RISK_FEATURES,
@@ -20,7 +24,7 @@ from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
 from flightmart.storage import unique_name
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import staged, work_folder
+from flightmart.workspace import scratch_copy, work_folder
 
 _RUN_SCHEMA = (
     "run_id string, candidate string, parameters map<string, string>, finished_at timestamp, "
@@ -49,11 +53,15 @@ class Experiment:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.name = name
         self._folder = f"{root.rstrip('/')}/{name}"
-        self._runs = VersionedTable(spark, f"{self._folder}/runs")
-        self._runs.create(literal_frame(spark, [], _RUN_SCHEMA))
+        self._runs = VersionedTable(spark, f"{self._folder}/runs").declare(_RUN_SCHEMA)
+        self._one_writer = Lock()
 
     def record(
-        self, candidate: str, parameters: Mapping[str, object], model: PipelineModel, held_out: DataFrame
+        self,
+        candidate: str,
+        parameters: Mapping[str, object],
+        model: PipelineModel,
+        held_out: DataFrame,
     ) -> None:
         """Score a risk model on flights that it has not seen, store it, and add the run."""
         probability, was_late = F.col("late_probability"), F.col("was_late")
@@ -72,7 +80,8 @@ class Experiment:
         model.save(path)
         described = {name: str(value) for name, value in parameters.items()}
         run = (run_id, candidate, described, datetime.now(UTC), *scores, path)
-        self._runs.append(literal_frame(self._runs.spark, [run], _RUN_SCHEMA))
+        with self._one_writer:
+            self._runs.append(literal_frame(self._runs.spark, [run], _RUN_SCHEMA))
 
     def runs(self) -> DataFrame:
         """Every run so far; `is_best` marks the one with the lowest log loss."""
@@ -86,7 +95,7 @@ class Experiment:
             raise LookupError(f"the experiment {self.name} has no runs")
         return PipelineModel.load(best.model_path)
 
-    def _best_run(self):
+    def _best_run(self) -> Row | None:
         return self._runs.read().orderBy(F.asc_nulls_last("log_loss"), "finished_at").first()
 
 
@@ -97,13 +106,18 @@ def compare_risk_models(
     first_scored_date: date = FIRST_SCORED_DATE,
 ) -> None:
     """Train each candidate on the earlier flights, and record how it does on the later ones."""
-    training, later = split_at(staged(labelled_flights(flights), "examples"), first_scored_date)
-    for name, candidate in candidates.items():
-        model = fit_risk_model(training, candidate.features, candidate.shrinkage)
-        parameters = {**asdict(candidate), "first_scored_date": first_scored_date}
-        experiment.record(name, parameters, model, later)
+    with scratch_copy(labelled_flights(flights)) as examples:
+        training, later = split_at(examples, first_scored_date)
 
+        def run(name: str, candidate: Candidate) -> None:
+            model = fit_risk_model(training, candidate.features, candidate.shrinkage)
+            parameters = {**asdict(candidate), "first_scored_date": first_scored_date}
+            experiment.record(name, parameters, model, later)
 
+        concurrently(flights.sparkSession, *[partial(run, *each) for each in candidates.items()])
+
+
+@entry_point
 def delay_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare late-arrival models on later months in a named experiment; return its runs."""
     experiment = Experiment(spark, work_folder(spark, "experiments"), "late_arrivals")

@@ -9,17 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
+
 
 def surviving_rows(rows: DataFrame, condition: Column) -> DataFrame:
     """What a delete leaves: the rows for which `condition` is false or unknown."""
     return rows.where(~F.coalesce(condition, F.lit(False)))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of `groups`. As in a grouping, null equals null here."""
-    wanted = groups.distinct().toDF(*[f"_group_{name}" for name in groups.columns])
-    equal = [F.col(name).eqNullSafe(F.col(f"_group_{name}")) for name in groups.columns]
-    return rows.join(wanted, equal, how)
+def source_rows_per_key(source: DataFrame, on: Sequence[str], *figures: Column) -> DataFrame:
+    """Per key without nulls, the number of `source_rows` and any other aggregates."""
+    keyed = source.dropna(subset=list(on))
+    return keyed.groupBy(*on).agg(F.count("*").alias("source_rows"), *figures)
 
 
 def ambiguous_keys(
@@ -29,19 +30,15 @@ def ambiguous_keys(
 
     `source_figures` are further aggregates over each key's source rows.
     """
-    repeated = (
-        source.groupBy(*on)
-        .agg(F.count("*").alias("source_rows"), *source_figures)
-        .where(F.col("source_rows") > 1)
-    )
-    hits = target.select(*on).join(repeated, list(on))
+    repeated = source_rows_per_key(source, on, *source_figures).where("source_rows > 1")
+    hits = join_per_key(target.select(*on), repeated, on)
     return hits.groupBy(*repeated.columns).agg(F.count("*").alias("target_rows"))
 
 
-def merged_rows(
+def updated_rows(
     target: DataFrame, source: DataFrame, on: Sequence[str], update: Sequence[str]
 ) -> DataFrame:
-    """Matched target rows take the source's `update` columns; other source rows are added whole.
+    """All target rows; the matched ones take the source's `update` columns, even null ones.
 
     No target row may have two matches; see `ambiguous_keys`.
     """
@@ -50,8 +47,12 @@ def merged_rows(
     updated = target.join(new_values, list(on), "left").withColumns(
         {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in update}
     )
-    inserted = source.join(_shared_keys(target, source, on), list(on), "left_anti")
-    return updated.select(*target.columns).unionByName(inserted.select(*target.columns))
+    return updated.select(*target.columns)
+
+
+def inserted_rows(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The source rows that match no target row, in the target's columns."""
+    return lacking_keys(source, _shared_keys(target, source, on)).select(*target.columns)
 
 
 def classify_upsert(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -59,9 +60,9 @@ def classify_upsert(target: DataFrame, source: DataFrame, on: Sequence[str]) ->
 
     A source row stands once for all the target rows of its key.
     """
-    untouched = target.join(source.select(*on).distinct(), list(on), "left_anti")
-    known = _shared_keys(target, source, on).withColumn("_class", F.lit("replaced"))
-    incoming = source.join(known, list(on), "left")
+    untouched = lacking_keys(target, matchable_keys(source, on))
+    known = _shared_keys(target, source, on).distinct().withColumn("_class", F.lit("replaced"))
+    incoming = join_per_key(source, known, on, "left")
     return untouched.select(*target.columns, F.lit("untouched").alias("row_class")).unionByName(
         incoming.select(*target.columns, F.coalesce("_class", F.lit("new")).alias("row_class"))
     )
@@ -96,5 +97,5 @@ def row_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _shared_keys(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys on both sides, once each: never more than the source has."""
-    return target.select(*on).join(source.select(*on).distinct(), list(on), "left_semi").distinct()
+    """The target's keys that the source has too. Small where the source is, unlike the target."""
+    return having_keys(target.select(*on), matchable_keys(source, on))

@@ -28,15 +28,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     links = _with_loops(edges.join(totals, "src").select("src", "dst", share), ())
 
-    def step(scores: DataFrame) -> DataFrame:
-        return _along(links, scores.select("node", "score"), ()).agg(
-            F.expr("1 + coalesce(sum(share * score), 0) AS score"),
-            F.expr("max(if(is_loop, score, NULL)) AS before"),
-        )
+    def advance(scores: DataFrame) -> DataFrame:
+        return _spread(links, scores, (), "score", "1 + coalesce(sum(share * score), 0)", steps=12)
 
-    start = _nodes(links, ()).withColumn("score", F.lit(1.0))
+    # This start gives every closed part of the graph its final total, which saves many steps.
+    start = _nodes(links, ()).withColumn("score", F.lit(1 / (1 - damping)))
     moved = F.abs(F.col("score") - F.col("before")) > tolerance / (2 + tolerance)
-    scores = _until_settled(start, step, moved, steps_per_check=12)
+    scores = _until_settled(advance(start), advance, moved)
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
 
@@ -45,38 +43,34 @@ def hop_counts(edges: DataFrame, sources: DataFrame, groups: Sequence[str] = ())
     """Per `node`, the fewest `hops` along the edges from a node in `sources`; null if no way."""
     links = _with_loops(edges.select(*groups, "src", "dst"), groups)
 
-    def step(reached: DataFrame) -> DataFrame:
-        return _along(links, reached.select(*groups, "node", "hops"), groups).agg(
-            F.expr("min(hops + if(is_loop, 0, 1)) AS hops"),
-            F.expr("max(if(is_loop, hops, NULL)) AS before"),
-        )
+    def advance(reached: DataFrame) -> DataFrame:
+        return _spread(links, reached, groups, "hops", "min(hops + if(is_loop, 0, 1))", steps=6)
 
     origins = sources.select(*groups, "node", F.lit(0).alias("hops"))
     start = _nodes(links, groups).join(origins, [*groups, "node"], "left")
     moved = ~F.col("hops").eqNullSafe(F.col("before"))
-    return _until_settled(start, step, moved, steps_per_check=6).drop("before")
+    return _until_settled(advance(start), advance, moved).drop("before")
 
 
 def connected_components(edges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per `node`, its `component`: the smallest node that edges of either direction join it to.
 
-    Labels spread for a few steps; then nodes of one label are merged and the much smaller graph
-    of labels is solved in the same way. Long chains shrink by a factor each time.
+    The smallest label spreads along the edges. Every few steps each node also gets a shortcut to
+    the label it has reached, so that the stride along a long chain multiplies.
     """
-    both_ways = edges.select(*groups, "src", "dst").unionByName(
-        edges.select(*groups, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    links = _with_loops(both_ways.distinct(), groups)
-
-    def spread(labels: DataFrame) -> DataFrame:
-        return _along(links, labels.select(*groups, "node", "component"), groups).agg(
-            F.min("component").alias("component"),
-            F.expr("max(if(is_loop, component, NULL)) AS before"),
-        )
+    links = _with_loops(_both_ways(edges, groups).distinct(), groups)
+
+    def along(paths: DataFrame, labels: DataFrame) -> DataFrame:
+        return _spread(paths, labels, groups, "component", "min(component)", steps=6)
+
+    def advance(labels: DataFrame) -> DataFrame:
+        shortcuts = labels.selectExpr(*groups, "node AS src", "component AS dst")
+        paths = links.unionByName(_both_ways(shortcuts, groups), allowMissingColumns=True)
+        return along(staged(paths, "edges"), labels)
 
     start = _nodes(links, groups).withColumn("component", F.col("node"))
     moved = F.col("component") != F.col("before")
-    return _until_settled(start, spread, moved, steps_per_check=6).drop("before")
+    return _until_settled(along(links, start), advance, moved).drop("before")
 
 
 def earliest_arrivals(
@@ -119,18 +113,31 @@ def _nodes(links: DataFrame, groups: Sequence[str]) -> DataFrame:
     return links.where("is_loop").select(*groups, F.col("src").alias("node"))
 
 
-def _along(links: DataFrame, state: DataFrame, groups: Sequence[str]):
-    """Each node's state sent along its edges, grouped by the node that receives it."""
-    sent = links.join(state.withColumnRenamed("node", "src"), [*groups, "src"])
-    return sent.groupBy(*groups, F.col("dst").alias("node"))
+def _both_ways(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(*groups, "stack(2, src, dst, dst, src) AS (src, dst)")
+
+
+def _spread(
+    links: DataFrame, state: DataFrame, groups: Sequence[str], value: str, gather: str, steps: int
+) -> DataFrame:
+    """Send each node's `value` along its edges, and let the aggregate `gather` give the new one.
+
+    After `steps` of these, `before` holds the value that the last one started from.
+    """
+    figures = F.expr(f"{gather} AS {value}"), F.expr(f"max(if(is_loop, {value}, NULL)) AS before")
+    receiver = F.col("dst").alias("node")
+    for _ in range(steps):
+        sent = links.join(state.selectExpr(*groups, "node AS src", value), [*groups, "src"])
+        state = sent.groupBy(*groups, receiver).agg(*figures)
+    return state
 
 
 def _until_settled(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], moved: Column, steps_per_check: int
+    state: DataFrame, advance: Callable[[DataFrame], DataFrame], moved: Column
 ) -> DataFrame:
+    """Advance `state`, a result of `_spread`, until its last step has `moved` no node."""
     while True:
-        for _ in range(steps_per_check):
-            state = step(state)
         state = checkpointed(state)
         if state.where(moved).isEmpty():
             return state
+        state = advance(state)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.sizing import task_lane
+
 # A sketch has at most 2^14 registers, for a standard error below 1%.
 SKETCH_PRECISION = 14
 
@@ -30,11 +32,17 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def cardinality_profile(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of values, and an estimate of how many are distinct."""
+    values = [F.col(f"`{name}`") for name in rows.columns]
+    partial = [
+        F.struct(F.count(value).alias("values"), distinct_sketch(value).alias("sketch")).alias(name)
+        for name, value in zip(rows.columns, values)
+    ]
+    per_lane = rows.withColumn("_lane", task_lane()).groupBy("_lane").agg(*partial).drop("_lane")
     return _per_column(
-        rows,
-        lambda value: [
-            F.count(value).alias("value_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
+        per_lane,
+        lambda lane: [
+            F.coalesce(F.sum(lane["values"]), F.lit(0)).alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(lane["sketch"])).alias("distinct_estimate"),
         ],
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import period_number
+from flightmart.operators.joins import join_per_key
 
 # A block also holds what its last ranges reach of the next one. Longer blocks repeat less.
 _REACHES_PER_BLOCK = 2
@@ -35,19 +36,21 @@ def with_range_counts(
     blocks = F.sequence(period_number(tick - reach + 1, block_length), own_block)
     so_far = Window.partitionBy(*keys, "_block").orderBy(time)
     totals = (
-        events.groupBy(*keys, time)
+        events.dropna(subset=[*keys, time])
+        .groupBy(*keys, time)
         .count()
         .withColumn("_block", F.explode(blocks))
         .select(*keys, "_block", tick.alias("tick"), F.sum("count").over(so_far).alias("total"))
         .groupBy(*keys, "_block")
         .agg(F.sort_array(F.collect_list(F.struct("tick", "total"))).alias("_totals"))
     )
-    joined = rows.withColumn("_block", own_block).join(totals, [*keys, "_block"], "left")
+    joined = join_per_key(rows.withColumn("_block", own_block), totals, [*keys, "_block"], "left")
 
-    bounds = {"_start": tick}
-    for name, length in lengths.items():
-        bounds[name] = tick + F.greatest(F.lit(0), F.least(length, F.lit(reach)))
-    searched = _with_totals_before(joined, bounds, max_entries=block_length + reach - 1)
+    ends = {
+        name: tick + F.greatest(F.lit(0), F.least(length, F.lit(reach)))
+        for name, length in lengths.items()
+    }
+    searched = _with_totals_before(joined, {"_start": tick, **ends}, block_length + reach - 1)
     counts = [(F.col(name) - F.col("_start")).alias(name) for name in lengths]
     return searched.select(*rows.columns, *counts)
 
@@ -55,18 +58,20 @@ def with_range_counts(
 def _with_totals_before(
     rows: DataFrame, bounds: Mapping[str, Column], max_entries: int
 ) -> DataFrame:
-    """For each bound, add the total of the last entry of `_totals` whose tick is below it."""
-
-    def entry(count: Column) -> Column:
-        return F.get("_totals", count - 1)
+    """For each bound, add the total of the last entry of `_totals` whose tick is below it.
 
+    The number of such entries is found bit by bit, from the highest down.
+    """
+    rows = rows.withColumns({f"{name}_bound": bound for name, bound in bounds.items()})
     rows = rows.withColumns(dict.fromkeys(bounds, F.lit(0)))
     for bit in reversed(range(max_entries.bit_length())):
-        narrowed = {}
-        for name, bound in bounds.items():
-            further = F.col(name) + (1 << bit)
-            narrowed[name] = F.when(entry(further)["tick"] < bound, further).otherwise(F.col(name))
-        rows = rows.withColumns(narrowed)
+        rows = rows.withColumns({name: _advanced(name, 1 << bit) for name in bounds})
     return rows.withColumns(
-        {name: F.coalesce(entry(F.col(name))["total"], F.lit(0)) for name in bounds}
+        {name: F.expr(f"coalesce(get(_totals, {name} - 1).total, 0)") for name in bounds}
     )
+
+
+def _advanced(count: str, step: int) -> Column:
+    """The column `count` plus `step`, if that many entries are all below its bound."""
+    last_tick = f"get(_totals, {count} + {step} - 1).tick"
+    return F.expr(f"if({last_tick} < {count}_bound, {count} + {step}, {count})")

@@ -11,6 +11,9 @@ BROADCAST_ROWS = 1_000_000
 # A key with fewer rows is never worth splitting, whatever its share.
 HOT_KEY_ROWS = 20_000
 
+# How many partial sketches of a whole table are left for the last task to merge.
+MERGE_LANES = 256
+
 _BUCKETS_PER_TASK = 64
 
 
@@ -23,6 +26,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will, by its estimate and the session's limit, broadcast `rows` in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def task_lane() -> Column:
+    """A group for the first of two rounds of aggregation, shared by a fraction of the tasks.
+
+    An aggregate over a whole table sends every task's result to one last task. That is too much
+    where the results are sketches and the tasks run into the millions.
+    """
+    return F.spark_partition_id() % MERGE_LANES
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast if the counted rows allow it; otherwise the join stays a shuffle."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

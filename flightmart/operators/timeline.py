@@ -117,7 +117,7 @@ class Timeline:
         """Add `within`, completed by what `carry` makes of the other slices' `summary`."""
         rows = self._rows.withColumn(name, within)
         if self._sliced:
-            # Something is carried only where a key crosses a range bound: one row per slice at most.
+            # Something is carried only where a key crosses a range bound: one row per slice.
             carries = (
                 self._rows.where(F.col(_SLICE) != _UNSLICED)
                 .groupBy(*self._keys, _SLICE)

@@ -1,9 +1,13 @@
 """Bronze: raw CSV deliveries as typed tables. Bad lines are set aside; nothing else is cleaned."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.plans.figures import monthly_figures, per_version
 from flightmart.schemas import BY_MONTH, FLIGHT_RECORD
 from flightmart.sources.csv_files import read_csv, write_csv
@@ -13,21 +17,25 @@ from flightmart.sources.raw import RAW_TABLES, read_raw
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database
 from flightmart.tables.plain import PlainTable
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import work_folder
 
 
 def load_flight_files(
     source: str, bronze: VersionedTable, quarantine: VersionedTable
 ) -> VersionedTable:
-    """Load the flight CSV files under `source` into `bronze`, by month, unless it exists.
+    """Load the flight CSV files under `source` into `bronze`, and bad lines into `quarantine`.
 
-    The quarantine is written first, so whenever bronze exists its rejects are on record.
+    Either table is left untouched if it exists, so a load that was stopped writes what is missing.
     """
-    if not bronze.exists():
+    loads = {
+        bronze: lambda intake: bronze.create(intake.records(), BY_MONTH),
+        quarantine: lambda intake: quarantine.create(intake.rejects()),
+    }
+    missing = [load for table, load in loads.items() if not table.exists()]
+    if missing:
         intake = CsvIntake(read_text(bronze.spark.read, source), FLIGHT_RECORD)
-        quarantine.replace(intake.rejects())
-        bronze.create(intake.records(), BY_MONTH)
+        concurrently(bronze.spark, *[partial(load, intake) for load in missing])
     return bronze
 
 
@@ -39,7 +47,7 @@ def load_lookup_files(source: str, schema: StructType, bronze: VersionedTable) -
 
 
 def load_plain_flights(source: str, view: str, table: PlainTable) -> PlainTable:
-    """Offer the good records under `source` as a session view, and store it unless `table` exists."""
+    """Offer the good records under `source` as a session view; store it unless `table` exists."""
     spark = table.spark
     CsvIntake(read_text(spark.read, source), FLIGHT_RECORD).records().createOrReplaceTempView(view)
     return table.create(spark.table(view), BY_MONTH)
@@ -55,11 +63,6 @@ def land_source(spark: SparkSession, data_dir: str, name: str, source_dir: str)
     return path
 
 
-def work_table(spark: SparkSession, label: str) -> VersionedTable:
-    """A table that doesn't exist yet, in the shared working space."""
-    return VersionedTable(spark, work_folder(spark, label))
-
-
 def stored_flights(spark: SparkSession, data_dir: str) -> VersionedTable:
     """The raw flights as a new bronze table, partitioned by month."""
     return work_table(spark, "flights").create(read_raw(spark, data_dir, "flights"), BY_MONTH)
@@ -71,6 +74,7 @@ def csv_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_records(lines, FLIGHT_RECORD).select(*FLIGHT_RECORD.names)
 
 
+@entry_point
 def bronze_flights_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the flight CSV files and load them into versioned bronze; return that table."""
     source = land_source(spark, data_dir, "flights", work_folder(spark, "source"))
@@ -78,16 +82,19 @@ def bronze_flights_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_flight_files(source, bronze, quarantine).read()
 
 
+@entry_point
 def bronze_airlines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the airlines as CSV and load them into versioned bronze; return that table."""
     return _land_and_load_lookup(spark, data_dir, "airlines")
 
 
+@entry_point
 def bronze_airports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the airports as CSV and load them into versioned bronze; return that table."""
     return _land_and_load_lookup(spark, data_dir, "airports")
 
 
+@entry_point
 def plain_flights_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flight CSV files into a named Parquet table, twice; return its monthly figures."""
     folder, database = work_folder(spark, "plain"), unique_name("flights_")
@@ -99,6 +106,7 @@ def plain_flights_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_figures(table.read())
 
 
+@entry_point
 def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen bronze by appending rows that bring received_at; return both versions by month."""
     bronze = work_table(spark, "flights").create(csv_flights(spark, data_dir), BY_MONTH)

@@ -43,7 +43,9 @@ JUDGED_LINES = f"""
     FROM ({SPLIT_LINES})
 """
 
-_TYPED_FIELDS = ", ".join(f'try_cast(fields[{at}] AS {kind}) AS "{name}"' for at, name, kind in _FIELDS)
+_TYPED_FIELDS = ", ".join(
+    f'try_cast(fields[{at}] AS {kind}) AS "{name}"' for at, name, kind in _FIELDS
+)
 
 PLACED_RECORDS = f"""
     SELECT file_name, line_no, {_TYPED_FIELDS} FROM ({JUDGED_LINES}) WHERE reason IS NULL

@@ -1,11 +1,12 @@
 """Why flights vanish from the fact or appear in it twice, and how to win them back."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from string import ascii_lowercase, ascii_uppercase
 
+from flightmart.entry_points import entry_point
 from flightmart.plans.dimensions import Dimension
 from flightmart.plans.fact import DIMENSIONS, ROLES
 from flightmart.plans.figures import labelled_union
@@ -36,9 +37,8 @@ def unmatched_codes(flights: DataFrame, code_lists: Mapping[Dimension, DataFrame
         .agg(F.count("*").alias("flight_rows"))
         .withColumn("folded", _folded(F.col("code")))
     )
-    listed = labelled_union(
-        "list", {each.source: rows.selectExpr("iata_code AS code") for each, rows in code_lists.items()}
-    )
+    lists = {each.source: rows.selectExpr("iata_code AS code") for each, rows in code_lists.items()}
+    listed = labelled_union("list", lists)
     spellings = listed.groupBy("list", _folded(F.col("code")).alias("folded")).agg(
         F.count("*").alias("near_rows")
     )
@@ -80,7 +80,7 @@ def suggested_origins(flights: DataFrame, airports: DataFrame) -> DataFrame:
         votes.select("*", F.posexplode_outer("candidates").alias("place", "candidate"))
         .groupBy("unknown_code", "candidate")
         .agg(
-            F.sum(F.when(F.col("candidate").isNotNull(), F.col("services")).otherwise(0)).alias("shared"),
+            F.expr("sum(if(candidate IS NULL, 0, services)) AS shared"),
             F.sum(F.when(is_first, F.col("services"))).alias("services"),
         )
     )
@@ -127,17 +127,20 @@ def _code_lists(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame
     return {dimension: read_raw(spark, data_dir, dimension.source) for dimension in DIMENSIONS}
 
 
+@entry_point
 def unmatched_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the airline and airport codes that drop flights from the fact or double them."""
     return unmatched_codes(read_raw(spark, data_dir, "flights"), _code_lists(spark, data_dir))
 
 
+@entry_point
 def unknown_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest which listed airport each unknown origin code stands for."""
     flights, airports = (read_raw(spark, data_dir, name) for name in ("flights", "airports"))
     return suggested_origins(flights, airports)
 
 
+@entry_point
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row between bronze, silver and the fact, month by month."""
     return reconcile_layers(read_raw(spark, data_dir, "flights"), _code_lists(spark, data_dir))

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.operators.dedup import last_per_key
 from flightmart.operators.numbering import number_rows
-from flightmart.plans.bronze import work_table
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import RAW_TABLES, read_raw
 from flightmart.tables.edits import merge
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import staged
 
 # The moment, in UTC, from which the records of a first load are valid.
@@ -114,22 +114,26 @@ def service_dimension(flights: DataFrame) -> DataFrame:
     return number_rows(services, SERVICE_COLUMNS, "service_skey").withColumns(open_validity())
 
 
+@entry_point
 def gold_airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the airline dimension; return it."""
     return stored_dimension(spark, data_dir, AIRLINE_DIMENSION).read()
 
 
+@entry_point
 def gold_airports_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the airport dimension; return it."""
     return stored_dimension(spark, data_dir, AIRPORT_DIMENSION).read()
 
 
+@entry_point
 def service_dim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the service dimension, which grows with the flights; return it."""
     services = service_dimension(read_raw(spark, data_dir, "flights"))
     return work_table(spark, "services_dim").replace(services).read()
 
 
+@entry_point
 def airport_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the stored airport dimension with the latest updates; return its members."""
     airports = AIRPORT_DIMENSION

@@ -3,9 +3,11 @@
 An event has all flight columns, plus `event_rank` and `event_id`. Batches and streams both work.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.sources.raw import read_raw
+
 # In the order in which events of the same instant take effect.
 EVENT_TYPES = ("filed", "corrected", "withdrawn")
 FILED, CORRECTED, WITHDRAWN = range(len(EVENT_TYPES))
@@ -27,6 +29,13 @@ def change_events(corrections: DataFrame, withdrawals: DataFrame) -> DataFrame:
     )
 
 
+def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event in the raw flights, corrections and withdrawals, copies included."""
+    names = ("flights", "flight_corrections", "flight_withdrawals")
+    flights, corrections, withdrawals = (read_raw(spark, data_dir, name) for name in names)
+    return filing_events(flights).unionByName(change_events(corrections, withdrawals))
+
+
 def _as_events(rows: DataFrame, rank: int, event_id: Column) -> DataFrame:
     identified = rows.where("flight_id IS NOT NULL")
     return identified.withColumns({"event_rank": F.lit(rank), "event_id": event_id})

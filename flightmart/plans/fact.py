@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.flights import latest_corrections
-from flightmart.plans.bronze import work_table
+from flightmart.operators.joins import join_per_key, matchable_keys
 from flightmart.plans.dimensions import (
     AIRLINE_DIMENSION,
     AIRPORT_DIMENSION,
-    NO_CODE_KEY,
     Dimension,
     add_placeholders,
     stored_dimension,
@@ -22,7 +24,7 @@ from flightmart.plans.silver import silver_rows
 from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, DELAY_CAUSES
 from flightmart.sources.raw import read_raw
 from flightmart.tables.edits import replace_keys
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 
 
 @dataclass(frozen=True)
@@ -123,10 +125,12 @@ def lossless_fact_rows(silver: DataFrame, tables: Mapping[Dimension, VersionedTa
 
     A code listed twice takes its lowest key. `inferred` tells that some key is a placeholder's.
     """
-    for dimension, table in tables.items():
+
+    def complete(dimension: Dimension) -> None:
         codes = [role.code_column for role in ROLES if role.dimension == dimension]
-        add_placeholders(table, dimension, silver.select(F.explode(F.array(*codes))))
+        add_placeholders(tables[dimension], dimension, silver.select(F.explode(F.array(*codes))))
 
+    _for_both_dimensions(silver.sparkSession, complete)
     rows = silver.withColumn("inferred", F.lit(False))
     for role in ROLES:
         lowest_keys = (
@@ -135,13 +139,13 @@ def lossless_fact_rows(silver: DataFrame, tables: Mapping[Dimension, VersionedTa
             .groupBy(F.col(role.dimension.code).alias(role.code_column))
             .agg(F.min(role.dimension.key).alias("key"), F.bool_or("inferred").alias("placeholder"))
         )
-        stands_in = F.coalesce("placeholder", F.col("key").isNull())
-        resolved = {
-            role.key_column: F.coalesce("key", F.lit(NO_CODE_KEY)),
-            "inferred": F.col("inferred") | stands_in,
-        }
-        rows = rows.join(lowest_keys, role.code_column, "left")
-        rows = rows.withColumns(resolved).drop("key", "placeholder")
+        # A null code meets the member for null codes, whose key is the lowest of all.
+        rows = (
+            join_per_key(rows, lowest_keys, [role.code_column])
+            .withColumnRenamed("key", role.key_column)
+            .withColumn("inferred", F.expr("inferred OR placeholder IS TRUE"))
+            .drop("placeholder")
+        )
     return rows.select("flight_id", *KEY_COLUMNS, "inferred")
 
 
@@ -154,14 +158,25 @@ def refresh_fact(
     """
     corrected = silver_rows(latest_corrections(corrections))
     rows = fact_rows(corrected, members, fact.snapshot().schema.names)
-    replace_keys(fact, corrections.select("flight_id").dropna(), rows)
+    replace_keys(fact, matchable_keys(corrections, ["flight_id"]), rows)
+
+
+def stored_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, VersionedTable]:
+    """The first loads of both dimensions, as new tables."""
+    return _for_both_dimensions(spark, partial(stored_dimension, spark, data_dir))
 
 
 def stored_members(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
     """Store both dimensions as new tables, and read them back."""
-    return {each: stored_dimension(spark, data_dir, each).read() for each in DIMENSIONS}
+    return {each: table.read() for each, table in stored_dimensions(spark, data_dir).items()}
+
+
+def _for_both_dimensions(spark: SparkSession, step: Callable[[Dimension], object]) -> dict:
+    results = concurrently(spark, *[partial(step, dimension) for dimension in DIMENSIONS])
+    return dict(zip(DIMENSIONS, results))
 
 
+@entry_point
 def gold_flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact from silver flights and the stored dimensions; return it."""
     silver = silver_rows(read_raw(spark, data_dir, "flights"))
@@ -169,13 +184,15 @@ def gold_flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_table(spark, "fact").replace(rows).read()
 
 
+@entry_point
 def fact_with_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store a fact that neither loses nor doubles a flight over its codes; return it."""
-    tables = {each: stored_dimension(spark, data_dir, each) for each in DIMENSIONS}
+    tables = stored_dimensions(spark, data_dir)
     rows = lossless_fact_rows(silver_rows(read_raw(spark, data_dir, "flights")), tables)
     return work_table(spark, "fact").replace(rows).read()
 
 
+@entry_point
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then carry the corrections through to it; return the refreshed fact."""
     members = stored_members(spark, data_dir)

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, with_due_minute
-from flightmart.functions.dates import MICROS_PER_MINUTE, as_utc_instant, epoch_micros, period_number
+from flightmart.functions.dates import (
+    MICROS_PER_MINUTE,
+    as_utc_instant,
+    epoch_micros,
+    period_number,
+)
 from flightmart.operators.asof import latest_at_or_before
 from flightmart.operators.dedup import first_per_key, last_per_key
+from flightmart.operators.joins import having_keys
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.timeline import Timeline
-from flightmart.plans.bronze import work_table
 from flightmart.plans.dimensions import AIRPORT_DIMENSION, FIRST_LOAD_START
-from flightmart.plans.events import EVENT_ORDER, EVENT_TYPES, WITHDRAWN, change_events, filing_events
+from flightmart.plans.events import EVENT_ORDER, EVENT_TYPES, WITHDRAWN, all_events
 from flightmart.plans.fact import DESTINATION, ORIGIN
 from flightmart.sources.raw import read_raw
 from flightmart.tables.edits import replace_keys
-from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import staged
+from flightmart.tables.versioned import VersionedTable, work_table
+from flightmart.workspace import scratch_copy, staged
 
 _KEY, _CODE = AIRPORT_DIMENSION.key, AIRPORT_DIMENSION.code
 
@@ -57,17 +63,13 @@ def track_airport_changes(history: VersionedTable, updates: DataFrame) -> None:
     That lets a late report take its place in the middle of a history. A stored record keeps its
     key as long as a version starts at its start_date.
     """
-    stored = history.read()
-    versions = staged(_airport_versions(stored, updates), "versions")
-    given_keys = stored.select(_CODE, "start_date", _KEY)
-    known = versions.join(given_keys, [_CODE, "start_date"])
-    opened = number_rows(
-        versions.join(given_keys, [_CODE, "start_date"], "left_anti"),
-        [_CODE, "start_date"],
-        _KEY,
-        start=AIRPORT_DIMENSION.next_key(stored),
-    )
-    replace_keys(history, versions.select(_CODE), known.unionByName(opened))
+    stored, version = history.read(), [_CODE, "start_date"]
+    keyed = _airport_versions(stored, updates).join(stored.select(*version, _KEY), version, "left")
+    with scratch_copy(keyed) as versions:
+        is_new = F.col(_KEY).isNull()
+        first_free = AIRPORT_DIMENSION.next_key(stored)
+        opened = number_rows(versions.where(is_new).drop(_KEY), version, _KEY, start=first_free)
+        replace_keys(history, versions.select(_CODE), versions.where(~is_new).unionByName(opened))
 
 
 def _airport_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -79,17 +81,16 @@ def _airport_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         *attributes,
         as_utc_instant(F.col("effective_at")).alias("start_date"),
     )
-    first_records = (
-        stored.where(F.col("start_date") == first_load_start)
-        .select(*reports.columns)
-        .join(updates.select(F.col("iata_code").alias(_CODE)).distinct(), _CODE, "left_semi")
-    )
-    loaded = first_records.select(_CODE, F.lit(True).alias("loaded"))
-    later_reports = reports.join(loaded, _CODE, "left").where(
-        F.col("loaded").isNull() | (F.col("start_date") > first_load_start)
+    loaded = stored.where(F.col("start_date") == first_load_start).select(*reports.columns)
+    first_records = having_keys(loaded, updates.select(F.col("iata_code").alias(_CODE)))
+    # A report from before the first load counts only for a code that the first load lacks.
+    later_reports = (
+        reports.join(loaded.select(_CODE, F.lit(True).alias("loaded")), _CODE, "left")
+        .where(F.col("loaded").isNull() | (F.col("start_date") > first_load_start))
+        .drop("loaded")
     )
     changes = (
-        Timeline.of(first_records.unionByName(later_reports.drop("loaded")), [_CODE], ["start_date"])
+        Timeline.of(first_records.unionByName(later_reports), [_CODE], ["start_date"])
         .with_previous("previous", *attributes)
         .where(~F.struct(*attributes).eqNullSafe(F.col("previous")))
         .with_next("next", "start_date")
@@ -109,11 +110,9 @@ def airports_in_force(flights: DataFrame, airports: DataFrame, updates: DataFram
     """
     # Flights are due on whole minutes, so only the last update before each minute can matter.
     from_minute = -period_number(-epoch_micros(F.col("effective_at")), MICROS_PER_MINUTE)
-    records = last_per_key(
-        updates.select("iata_code", from_minute.alias("due"), "effective_at", "update_id", "airport"),
-        keys=["iata_code", "due"],
-        order_by=["effective_at", "update_id"],
-    ).drop("effective_at")
+    order = ["effective_at", "update_id"]
+    reports = updates.select("iata_code", from_minute.alias("due"), *order, "airport")
+    records = last_per_key(reports, ["iata_code", "due"], order).drop("effective_at")
     listed = airports.groupBy("iata_code").agg(F.min("airport").alias("listed_name"))
 
     roles = (ORIGIN, DESTINATION)
@@ -136,17 +135,14 @@ def airports_in_force(flights: DataFrame, airports: DataFrame, updates: DataFram
     return result.drop("due", *codes)
 
 
+@entry_point
 def flight_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every state of each flight record with its validity period; return that table."""
-    events = filing_events(read_raw(spark, data_dir, "flights")).unionByName(
-        change_events(
-            read_raw(spark, data_dir, "flight_corrections"),
-            read_raw(spark, data_dir, "flight_withdrawals"),
-        )
-    )
-    return work_table(spark, "flight_history").replace(record_revisions(events)).read()
+    revisions = record_revisions(all_events(spark, data_dir))
+    return work_table(spark, "flight_history").replace(revisions).read()
 
 
+@entry_point
 def airport_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the airport dimension and track the updates in it; return every version."""
     history = work_table(spark, "airports_history")
@@ -155,7 +151,8 @@ def airport_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+@entry_point
 def fact_as_of_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each flight the airport records that were in force when it was due to leave."""
-    tables = [read_raw(spark, data_dir, name) for name in ("flights", "airports", "airport_updates")]
-    return airports_in_force(*tables)
+    names = ("flights", "airports", "airport_updates")
+    return airports_in_force(*[read_raw(spark, data_dir, name) for name in names])

@@ -2,12 +2,16 @@
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart.plans.bronze import stored_flights, work_table
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
+from flightmart.operators.joins import join_per_key
+from flightmart.plans.bronze import stored_flights
 from flightmart.plans.figures import monthly_figures
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.csv_files import read_csv, write_csv
@@ -16,51 +20,63 @@ from flightmart.sources.listing import list_files
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
 from flightmart.tables.upkeep import compact
+from flightmart.tables.versioned import VersionedTable, rebalanced, work_table
 from flightmart.workspace import work_folder
 
 
-def partition_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flights as Parquet; return each month's rows, files, bytes and last change."""
-    folder = _parquet_flights(spark, data_dir)
-    files = list_files(spark, folder, StructType([FLIGHTS["month"]])).groupBy("month")
+def monthly_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month partition of a Parquet folder of flights: rows, files, bytes and last change."""
+    months = StructType([FLIGHTS["month"]])
     rows = spark.read.schema(FLIGHTS).parquet(folder).groupBy("month")
-    return _side_by_side(
+    files = list_files(spark, folder, months).groupBy("month")
+    return join_per_key(
         rows.agg(F.count("*").alias("row_count")),
         files.agg(
             F.count("*").alias("file_count"),
             F.sum("bytes").alias("total_bytes"),
             F.max("modified_at").alias("last_modified"),
         ),
+        BY_MONTH,
     )
 
 
-def compact_flight_table(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Load the flights by appends and compact them by origin; return each month's file counts."""
-    flights = work_table(spark, "flights")
-    for delivery in split_into_deliveries(read_raw(spark, data_dir, "flights"), appends):
-        flights.append(delivery, BY_MONTH)
+def compact_by_origin(flights: VersionedTable) -> DataFrame:
+    """Compact a flight table for lookups by origin; give each month's figures and file counts."""
     compacted = compact(flights, arrange_by=["origin_airport"]).version
+    figures = monthly_figures(flights.read())
+    for name, version in (("files_before", compacted - 1), ("files_after", compacted)):
+        files = flights.files(version).groupBy("month").agg(F.count("*").alias(name))
+        figures = join_per_key(figures, files, BY_MONTH)
+    return figures
 
-    def file_counts(version: int, name: str) -> DataFrame:
-        return flights.files(version).groupBy("month").agg(F.count("*").alias(name))
 
-    figures = monthly_figures(flights.read())
-    figures = _side_by_side(figures, file_counts(compacted - 1, "files_before"))
-    return _side_by_side(figures, file_counts(compacted, "files_after"))
+@entry_point
+def partition_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flights as Parquet; return each month's rows, files, bytes and last change."""
+    return monthly_listing(spark, _parquet_flights(spark, data_dir))
 
 
+@entry_point
+def compact_flight_table(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Load the flights by appends and compact them by origin; return each month's file counts."""
+    flights = work_table(spark, "flights").declare(FLIGHTS, BY_MONTH)
+    for delivery in split_into_deliveries(read_raw(spark, data_dir, "flights"), appends):
+        flights.append(delivery)
+    return compact_by_origin(flights)
+
+
+@entry_point
 def count_across_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights three ways; return each store's row count and how long that count took.
 
     CSV has to be parsed, Parquet answers from its footers, and a versioned table from its record.
     """
-    csv = work_folder(spark, "csv")
-    write_csv(read_raw(spark, data_dir, "flights"), csv)
-    parquet = _parquet_flights(spark, data_dir)
+    stores = (_csv_flights, _parquet_flights, stored_flights)
+    csv, parquet, table = concurrently(spark, *[partial(each, spark, data_dir) for each in stores])
     counters = {
         "csv": lambda: read_csv(spark, csv, FLIGHTS, multiline=True).count(),
         "parquet": lambda: spark.read.schema(FLIGHTS).parquet(parquet).count(),
-        "versioned": stored_flights(spark, data_dir).count,
+        "versioned": table.count,
     }
     return literal_frame(
         spark,
@@ -75,14 +91,14 @@ def _timed(counter: Callable[[], int]) -> tuple[int, float]:
     return count, time.perf_counter() - started
 
 
-def _parquet_flights(spark: SparkSession, data_dir: str) -> str:
-    folder = work_folder(spark, "parquet")
-    flights = read_raw(spark, data_dir, "flights")
-    flights.hint("rebalance", *BY_MONTH).write.partitionBy(*BY_MONTH).parquet(folder)
+def _csv_flights(spark: SparkSession, data_dir: str) -> str:
+    folder = work_folder(spark, "csv")
+    write_csv(read_raw(spark, data_dir, "flights"), folder)
     return folder
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two tables of figures per month as one. The null month is a month like any other."""
-    same_month = F.col("month").eqNullSafe(F.col("other_month"))
-    return left.join(right.withColumnRenamed("month", "other_month"), same_month).drop("other_month")
+def _parquet_flights(spark: SparkSession, data_dir: str) -> str:
+    folder = work_folder(spark, "parquet")
+    flights = rebalanced(read_raw(spark, data_dir, "flights"), BY_MONTH)
+    flights.write.partitionBy(*BY_MONTH).parquet(folder)
+    return folder

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.entry_points import entry_point
 from flightmart.functions.registry import register_functions
 from flightmart.operators.profile import cardinality_profile, null_profile
-from flightmart.plans.bronze import work_table
 from flightmart.plans.figures import labelled_union
 from flightmart.schemas import FLIGHT_RECORD
 from flightmart.sources.csv_lines import infer_field_types, rejected_lines
 from flightmart.sources.raw import read_raw
+from flightmart.tables.versioned import work_table
 
 _CLOCK_VALUES = """
     SELECT clock, uses, hhmm_to_minutes(clock) AS day_minutes,
@@ -16,7 +17,8 @@ _CLOCK_VALUES = """
     FROM (
         SELECT clock, count(*) AS uses
         FROM {flights} UNPIVOT INCLUDE NULLS (
-            clock FOR source IN (scheduled_departure, departure_time, scheduled_arrival, arrival_time)
+            clock FOR source
+            IN (scheduled_departure, departure_time, scheduled_arrival, arrival_time)
         )
         GROUP BY clock
     )
@@ -34,12 +36,14 @@ _WEEKDAY_AGREEMENT = """
 """
 
 
+@entry_point
 def missing_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flights lacking each actual clock. A clock that is never missing gives no row."""
     clocks = read_raw(spark, data_dir, "flights").select("departure_time", "arrival_time")
     return null_profile(clocks).where("null_count > 0").select("column_name", "null_count")
 
 
+@entry_point
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column of the flights, the airlines and the airports."""
     names = ("flights", "airlines", "airports")
@@ -47,28 +51,33 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("table_name", profiles)
 
 
+@entry_point
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every flight column, to help choose keys and partitions."""
     return cardinality_profile(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each field's type file by file, which shows the deliveries whose types drift."""
     return infer_field_types(read_raw(spark, data_dir, "flight_csv_lines"), FLIGHT_RECORD)
 
 
+@entry_point
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV lines that don't fit the schema; return them with place and reason."""
     rejects = rejected_lines(read_raw(spark, data_dir, "flight_csv_lines"), FLIGHT_RECORD)
     return work_table(spark, "quarantine").replace(rejects).read()
 
 
+@entry_point
 def sql_clock_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, from SQL, what the clock conversion makes of every clock value on file."""
     register_functions(spark)
     return spark.sql(_CLOCK_VALUES, flights=read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def sql_weekday_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, from SQL, the weekday that each airline files with the calendar's."""
     register_functions(spark)

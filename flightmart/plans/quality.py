@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, was_cancelled
 from flightmart.functions.clocks import MINUTES_PER_DAY, strict_day_minutes
 from flightmart.functions.dates import flight_date
-from flightmart.plans.bronze import work_table
 from flightmart.schemas import CLOCK_COLUMNS, DELAY_CAUSES
 from flightmart.sources.raw import read_raw
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 
 # Records that agree in all of these describe the same real flight.
 REAL_FLIGHT_COLUMNS = (
@@ -52,8 +53,11 @@ def validate_flights(
     broken = [F.when(condition, name) for name, condition in flight_rules().items()]
     passes = F.coalesce(*broken).isNull()
     failing = flights.where(~passes).withColumn("broken_rules", F.array_compact(F.array(*broken)))
-    quarantine.replace(failing)
-    checked.replace(flights.where(passes))
+    concurrently(
+        flights.sparkSession,
+        lambda: quarantine.replace(failing),
+        lambda: checked.replace(flights.where(passes)),
+    )
 
 
 def one_record_per_flight(flights: DataFrame) -> DataFrame:
@@ -63,10 +67,11 @@ def one_record_per_flight(flights: DataFrame) -> DataFrame:
     """
     incomplete = reduce(operator.or_, [F.col(name).isNull() for name in REAL_FLIGHT_COLUMNS])
     filings = flights.groupBy(*flights.columns).agg(F.count("*").alias("deliveries"))
+    latest = F.max_by(F.struct(*flights.columns), F.struct("received_at", "flight_id"))
     return (
         filings.groupBy(*REAL_FLIGHT_COLUMNS, F.when(incomplete, F.col("flight_id")))
         .agg(
-            F.max_by(F.struct(*flights.columns), F.struct("received_at", "flight_id")).alias("kept"),
+            latest.alias("kept"),
             F.count("*").alias("filings"),
             F.sum("deliveries").alias("deliveries"),
         )
@@ -74,6 +79,7 @@ def one_record_per_flight(flights: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def flight_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the flights into a checked table and a quarantine; return the rules each one breaks."""
     quarantine = work_table(spark, "quarantine")
@@ -81,6 +87,7 @@ def flight_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return once_per_flight(quarantine.read(), F.explode("broken_rules").alias("rule_name"))
 
 
+@entry_point
 def refiled_flight_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one whole record per real flight; return each with its counts of repeats."""
     survivors = one_record_per_flight(read_raw(spark, data_dir, "flights"))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import latest_corrections
 from flightmart.operators.changes import ambiguous_keys
+from flightmart.operators.joins import join_per_key
 from flightmart.plans.bronze import csv_flights, stored_flights
 from flightmart.plans.figures import monthly_figures
 from flightmart.plans.silver import lacks_actual_clock
@@ -39,6 +41,7 @@ def reload_month(flights: VersionedTable, export: DataFrame, year: int, month: i
     return replace_where(flights, f"year = {year:d} AND month = {month:d}", export)
 
 
+@entry_point
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each flight's latest correction into the versioned flights; return the table."""
     flights = stored_flights(spark, data_dir)
@@ -47,6 +50,7 @@ def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.read()
 
 
+@entry_point
 def merge_ambiguity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge the corrections as delivered; return the ids over which that is refused."""
     flights = stored_flights(spark, data_dir)
@@ -60,6 +64,7 @@ def merge_ambiguity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.where(F.lit(False))
 
 
+@entry_point
 def delete_by_condition(
     spark: SparkSession, data_dir: str, condition: Column | str = CLOCK_BEYOND_MIDNIGHT
 ) -> DataFrame:
@@ -69,6 +74,7 @@ def delete_by_condition(
     return flights.read()
 
 
+@entry_point
 def delete_withdrawn_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every record that a withdrawal names from the versioned flights; return the table."""
     flights = stored_flights(spark, data_dir)
@@ -76,13 +82,17 @@ def delete_withdrawn_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.read()
 
 
-def month_reload(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+@entry_point
+def month_reload(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12
+) -> DataFrame:
     """Reload one month of the versioned flights from the CSV lines; return monthly figures."""
     flights = stored_flights(spark, data_dir)
     reload_month(flights, csv_flights(spark, data_dir), year, month)
     return monthly_figures(flights.read(), by_year=True)
 
 
+@entry_point
 def plain_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest corrections into a plain table; return it, with each row's class."""
     flights = _plain_flights(spark, data_dir)
@@ -92,6 +102,7 @@ def plain_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.read().select(*FLIGHTS.names, "row_class")
 
 
+@entry_point
 def plain_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete flights lacking an actual clock from a plain table; return each month's counts."""
     flights = _plain_flights(spark, data_dir)
@@ -99,8 +110,7 @@ def plain_table_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpointed(flights.read().groupBy("month").agg(F.count("*").alias("rows_before")))
     flights.delete_where(lacks_actual_clock())
     rows_after = F.coalesce("count", F.lit(0))
-    after = flights.read().groupBy(F.col("month").alias("month_after")).count()
-    return before.join(after, F.col("month").eqNullSafe(F.col("month_after")), "left").select(
+    return join_per_key(before, flights.read().groupBy("month").count(), BY_MONTH, "left").select(
         "month",
         "rows_before",
         (F.col("rows_before") - rows_after).alias("rows_deleted"),

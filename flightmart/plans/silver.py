@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight
 from flightmart.functions.clocks import MINUTES_PER_DAY, clock_text, strict_day_minutes
 from flightmart.functions.dates import due_minute, minute_to_timestamp, weekday_name
-from flightmart.plans.bronze import stored_flights, work_table
+from flightmart.plans.bronze import stored_flights
 from flightmart.schemas import CLOCK_COLUMNS
 from flightmart.sources.raw import read_raw
 from flightmart.tables.edits import delete_where
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 
 LACKS_ACTUAL_CLOCK = "departure_time IS NULL OR arrival_time IS NULL"
 
@@ -68,18 +69,19 @@ def real_timestamps(flights: DataFrame) -> DataFrame:
         "departure_at": F.col("leaves") + F.col("departure_delay"),
         "arrival_at": F.col("arrives") + F.col("arrival_delay"),
     }
-    planned = once_per_flight(
-        flights, leaves.alias("leaves"), arrives.alias("arrives"), "departure_delay", "arrival_delay"
-    )
+    delays = ("departure_delay", "arrival_delay")
+    planned = once_per_flight(flights, leaves.alias("leaves"), arrives.alias("arrives"), *delays)
     times = [minute_to_timestamp(minute).alias(name) for name, minute in minutes.items()]
     return planned.select("flight_id", *times)
 
 
+@entry_point
 def silver_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights as bronze and build silver from it; return the stored silver table."""
     return build_silver(stored_flights(spark, data_dir), work_table(spark, "silver")).read()
 
 
+@entry_point
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show some cleaned flights with their converted departure clock, reading no more than that."""
     silver = silver_rows(read_raw(spark, data_dir, "flights"))
@@ -87,6 +89,7 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.limit(PREVIEW_ROWS)
 
 
+@entry_point
 def flight_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every flight timestamps that are right across midnight, month ends and year ends."""
     return real_timestamps(read_raw(spark, data_dir, "flights"))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import is_late, latest_corrections, once_per_flight
-from flightmart.operators.changes import join_groups
-from flightmart.plans.bronze import work_table
+from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
 from flightmart.sources.raw import read_raw
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
-from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import staged
+from flightmart.tables.versioned import VersionedTable, work_table
+from flightmart.workspace import scratch_copy
 
 GROUP = ("airline", "year", "month")
 _FLIGHT_COLUMNS = (*GROUP, "arrival_delay")
@@ -36,40 +36,47 @@ def refresh_summary(
     """
     if summary.has_applied(batch):
         return
-    withdrawn = withdrawals.select("flight_id").distinct()
-    changed = corrections.select("flight_id").union(withdrawn).distinct()
-    leaving = airline_summary(flights.join(changed, "flight_id", "left_semi"))
-    entering = _figures(latest_corrections(corrections).join(withdrawn, "flight_id", "left_anti"))
-
-    departures = leaving.select(
+    withdrawn = matchable_keys(withdrawals, ["flight_id"])
+    changed = matchable_keys(corrections, ["flight_id"]).union(withdrawn)
+    leaving = airline_summary(having_keys(flights, changed))
+    entering = _figures(lacking_keys(latest_corrections(corrections), withdrawn))
+    movements = leaving.selectExpr(
         *GROUP,
-        (-F.col("flight_count")).alias("flight_count"),
-        (-F.col("late_flights")).alias("late_flights"),
-        F.col("max_arrival_delay").alias("max_leaving"),
-    )
-    changes = staged(departures.unionByName(entering, allowMissingColumns=True), "changes")
-    touched = changes.select(*GROUP)
-    before = join_groups(summary.read(), touched, "left_semi")
-    adjusted = _added_up(
-        before.unionByName(changes, allowMissingColumns=True),
-        F.max("max_leaving").alias("max_leaving"),
+        "-flight_count AS flight_count",
+        "-late_flights AS late_flights",
+        "max_arrival_delay AS max_leaving",
+    ).unionByName(
+        entering.withColumnRenamed("max_arrival_delay", "max_entering"), allowMissingColumns=True
     )
-
-    lost_maximum = F.col("max_leaving") >= F.col("max_arrival_delay")
-    staying_maxima = (
-        join_groups(flights, adjusted.where(lost_maximum).select(*GROUP), "left_semi")
-        .join(changed, "flight_id", "left_anti")
+    touched = (
+        summary.read()
+        .withColumnRenamed("max_arrival_delay", "max_stored")
+        .unionByName(movements.withColumn("touched", F.lit(True)), allowMissingColumns=True)
         .groupBy(*GROUP)
-        .agg(F.max("arrival_delay").alias("max_arrival_delay"))
-    )
-    still_known = F.when(lost_maximum, None).otherwise(F.col("max_arrival_delay"))
-    candidates = staying_maxima.unionByName(entering.select(*GROUP, "max_arrival_delay"))
-    after = _added_up(
-        adjusted.withColumn("max_arrival_delay", still_known).unionByName(
-            candidates, allowMissingColumns=True
+        .agg(
+            *[F.sum(name).alias(name) for name in ("flight_count", "late_flights")],
+            *[F.max(name).alias(name) for name in ("max_stored", "max_leaving", "max_entering")],
+            F.bool_or("touched").alias("touched"),
         )
+        .where("touched")
     )
-    replace_keys(summary, touched, after.where("flight_count > 0"), batch)
+
+    lost_maximum = F.col("max_leaving") >= F.col("max_stored")
+    with scratch_copy(touched) as groups:
+        of_those_groups = having_keys(flights, groups.where(lost_maximum).select(*GROUP))
+        looked_up = (
+            lacking_keys(of_those_groups, changed)
+            .groupBy(*GROUP)
+            .agg(F.max("arrival_delay").alias("max_looked_up"))
+        )
+        max_staying = F.when(lost_maximum, F.col("max_looked_up")).otherwise(F.col("max_stored"))
+        refreshed = join_per_key(groups.where("flight_count > 0"), looked_up, GROUP, "left").select(
+            *GROUP,
+            "flight_count",
+            "late_flights",
+            F.greatest(max_staying, "max_entering").alias("max_arrival_delay"),
+        )
+        replace_keys(summary, groups.select(*GROUP), refreshed, batch)
 
 
 def _figures(flights: DataFrame) -> DataFrame:
@@ -80,15 +87,7 @@ def _figures(flights: DataFrame) -> DataFrame:
     )
 
 
-def _added_up(figures: DataFrame, *more) -> DataFrame:
-    return figures.groupBy(*GROUP).agg(
-        F.sum("flight_count").alias("flight_count"),
-        F.sum("late_flights").alias("late_flights"),
-        F.max("max_arrival_delay").alias("max_arrival_delay"),
-        *more,
-    )
-
-
+@entry_point
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly airline summary, then apply all changes to it; return the summary."""
     flights = read_raw(spark, data_dir, "flights")

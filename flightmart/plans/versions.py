@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.flights import latest_corrections
-from flightmart.plans.bronze import stored_flights, work_table
+from flightmart.plans.bronze import stored_flights
 from flightmart.plans.figures import labelled_union, per_version
 from flightmart.plans.row_changes import ARRIVAL_COLUMNS, merge_arrivals
 from flightmart.plans.silver import LACKS_ACTUAL_CLOCK, build_silver, lacks_actual_clock
@@ -13,14 +15,19 @@ from flightmart.sources.raw import read_raw
 from flightmart.tables.commits import ExpiredVersionError
 from flightmart.tables.edits import delete_where
 from flightmart.tables.upkeep import changes_between, expire_versions
+from flightmart.tables.versioned import work_table
 
 
+@entry_point
 def deep_clone_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone the flights and delete different rows on each side; return both by month."""
     source = stored_flights(spark, data_dir)
     clone = work_table(spark, "clone").clone_from(source)
-    delete_where(clone, LACKS_ACTUAL_CLOCK)
-    delete_where(source, "diverted = 1")
+    concurrently(
+        spark,
+        lambda: delete_where(clone, LACKS_ACTUAL_CLOCK),
+        lambda: delete_where(source, "diverted = 1"),
+    )
     tables = {"source": source, "clone": clone.clone_from(source)}
     months = {name: table.read().select("month") for name, table in tables.items()}
     return (
@@ -30,6 +37,7 @@ def deep_clone_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def read_earlier_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver; return, by month, what each of its versions held at the time."""
     silver = build_silver(stored_flights(spark, data_dir), work_table(spark, "silver"))
@@ -43,6 +51,7 @@ def read_earlier_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze and silver; return their commits with operations, row figures and times."""
     bronze = stored_flights(spark, data_dir)
@@ -54,6 +63,7 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct and then clean the flights; return the net change to each since the first load."""
     flights = stored_flights(spark, data_dir)
@@ -68,6 +78,7 @@ def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("flight_id", "change_type", *arrivals)
 
 
+@entry_point
 def expire_old_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
     """Build silver and keep its newest versions; return what reading each version now gives."""
     silver = build_silver(stored_flights(spark, data_dir), work_table(spark, "silver"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.plans.bronze import land_source, load_flight_files, load_lookup_files
 from flightmart.plans.dimensions import AIRLINE_DIMENSION, AIRPORT_DIMENSION, Dimension
 from flightmart.plans.fact import DIMENSIONS, Star, fact_rows
@@ -50,9 +53,11 @@ class Warehouse:
         finished steps are skipped, and a gold table is replaced only if an input has changed.
         """
         create_database(self.spark, database, f"{self.location}/database")
-        self._build_flights(source_dir)
-        for dimension in DIMENSIONS:
-            self._build_dimension(source_dir, dimension)
+        concurrently(
+            self.spark,
+            partial(self._build_flights, source_dir),
+            *[partial(self._build_dimension, source_dir, each) for each in DIMENSIONS],
+        )
         self._build_fact()
         for name, table in self.tables.items():
             publish(table, database, name)
@@ -70,7 +75,8 @@ class Warehouse:
 
     def _build_dimension(self, source_dir: str, dimension: Dimension) -> None:
         name = dimension.source
-        load_lookup_files(f"{source_dir}/{name}.csv", RAW_TABLES[name], self.tables[f"bronze_{name}"])
+        bronze = self.tables[f"bronze_{name}"]
+        load_lookup_files(f"{source_dir}/{name}.csv", RAW_TABLES[name], bronze)
         self._derive(f"{name}_dim", [f"bronze_{name}"], dimension.first_load)
 
     def _build_fact(self) -> None:
@@ -101,11 +107,12 @@ class Warehouse:
 def land_sources(spark: SparkSession, data_dir: str) -> str:
     """Write the three CSV sources to a new folder; give its path."""
     source_dir = work_folder(spark, "source")
-    for name in SOURCE_NAMES:
-        land_source(spark, data_dir, name, source_dir)
+    landings = [partial(land_source, spark, data_dir, name, source_dir) for name in SOURCE_NAMES]
+    concurrently(spark, *landings)
     return source_dir
 
 
+@entry_point
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV sources and build a new warehouse from them; return the stored fact."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))

@@ -7,6 +7,7 @@ input is bounded by the calendar, however busy the airport is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import (
     is_late,
     once_per_flight,
@@ -27,7 +28,8 @@ def rolling_delays(flights: DataFrame) -> DataFrame:
         .groupBy("origin_airport", "flight_date")
         .agg(F.count("*").alias("day_flights"), F.sum("departure_delay").alias("minutes"))
     )
-    week = Window.partitionBy("origin_airport").orderBy(F.unix_date("flight_date")).rangeBetween(-6, 0)
+    by_date = Window.partitionBy("origin_airport").orderBy(F.unix_date("flight_date"))
+    week = by_date.rangeBetween(-6, 0)
     week_flights = F.sum("day_flights").over(week)
     return days.select(
         "origin_airport",
@@ -40,7 +42,7 @@ def rolling_delays(flights: DataFrame) -> DataFrame:
 
 
 def disruption_spells(flights: DataFrame, min_days: int = 2) -> DataFrame:
-    """Runs of consecutive days on which half an airport's flights or more were late or cancelled."""
+    """Runs of days on which at least half of an airport's flights were late or cancelled."""
     departures = with_flight_date(flights.where("origin_airport IS NOT NULL"))
     hit = (was_cancelled() | is_late("departure_delay")).alias("hit")
     disrupted_days = (
@@ -70,11 +72,10 @@ def disruption_spells(flights: DataFrame, min_days: int = 2) -> DataFrame:
 def busiest_hours(flights: DataFrame) -> DataFrame:
     """Per airport, the earliest sixty minutes with the most scheduled departures and arrivals."""
     lands = F.when(F.col("scheduled_time") > 0, F.col("due") + F.col("scheduled_time"))
+    ends = ("origin_airport", "due", "destination_airport", "lands")
     per_minute = (
-        once_per_flight(
-            with_due_minute(flights), "origin_airport", "due", "destination_airport", lands.alias("lands")
-        )
-        .selectExpr("stack(2, origin_airport, due, destination_airport, lands) AS (airport_code, minute)")
+        once_per_flight(with_due_minute(flights).withColumn("lands", lands), *ends)
+        .select(F.stack(F.lit(2), *ends).alias("airport_code", "minute"))
         .dropna()
         .groupBy("airport_code", "minute")
         .agg(F.count("*").alias("movements"))
@@ -96,16 +97,19 @@ def busiest_hours(flights: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def airport_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each airport's daily departure delay against its trailing seven days."""
     return rolling_delays(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days on which an airport was disrupted, as in a storm."""
     return disruption_spells(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each airport's busiest sixty minutes."""
     return busiest_hours(read_raw(spark, data_dir, "flights"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, was_cancelled, was_flown, with_due_minute
 from flightmart.operators.asof import earliest_after
 from flightmart.operators.dedup import first_per_key
@@ -31,7 +32,8 @@ def connection_counts(flights: DataFrame) -> DataFrame:
     # Every minute of delay rules out one more minute of connections, from the first one on.
     span = MAX_CONNECTION_MINUTES - MIN_CONNECTION_MINUTES + 1
     lengths = {"offered_connections": F.lit(span), "missed_connections": F.col("arrival_delay")}
-    counted = with_range_counts(arrivals, departures, ["airline", "airport"], "minute", lengths, span)
+    keys = ["airline", "airport"]
+    counted = with_range_counts(arrivals, departures, keys, "minute", lengths, reach=span)
     return counted.select("flight_id", *lengths)
 
 
@@ -58,11 +60,13 @@ def next_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each arrival's onward connections, and how many its delay put out of reach."""
     return connection_counts(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def rebooking_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every cancelled flight, the next flight that operated on the same route."""
     return next_flights(read_raw(spark, data_dir, "flights"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.operators.profile import distinct_sketch
-from flightmart.plans.bronze import work_table
+from flightmart.operators.sizing import task_lane
 from flightmart.reports.operations import PERCENTILES
 from flightmart.sources.raw import read_raw
+from flightmart.tables.versioned import work_table
 
 # The rank error of a quantile is at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1_000
@@ -64,9 +66,19 @@ def busy_routes(flights: DataFrame) -> DataFrame:
     # The sketch counts strings. Hex digits keep any two codes apart, whatever they contain.
     route = F.concat(F.hex(origin), F.lit("-"), F.hex(destination))
     most = int(1 / BUSY_ROUTE_SHARE) * 2
-    sketch = flights.select(route.alias("route")).dropna().agg(
-        F.expr(f"approx_top_k(route, {most}, {ROUTE_COUNTERS})").alias("top"),
-        F.count("*").alias("total"),
+    sketch = (
+        flights.where(origin.isNotNull() & destination.isNotNull())
+        .select(route.alias("route"), task_lane().alias("lane"))
+        .groupBy("lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(route, {ROUTE_COUNTERS}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
+        .selectExpr(
+            f"approx_top_k_combine(sketch, {ROUTE_COUNTERS}) AS sketch", "sum(rows) AS total"
+        )
+        .where("total > 0")
+        .selectExpr("total", f"approx_top_k_estimate(sketch, {most}) AS top")
     )
     ends = F.split("item", "-")
     return (
@@ -80,17 +92,20 @@ def busy_routes(flights: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of aircraft per airport and month; return estimates from those alone."""
     sketches = aircraft_sketches(read_raw(spark, data_dir, "flights"))
     return aircraft_estimates(work_table(spark, "aircraft_sketches").replace(sketches).read())
 
 
+@entry_point
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each airline's monthly median and tail arrival delays."""
     return delay_quantiles(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that carry a notable share of all flights, without counting every route."""
     return busy_routes(read_raw(spark, data_dir, "flights"))

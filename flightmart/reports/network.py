@@ -1,8 +1,9 @@
-"""The route network as a graph. Flights are reduced to edges once; the iterations see only those."""
+"""The route network as a graph. Flights are reduced to edges once; iterations see only those."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, was_flown, with_due_minute, with_flight_date
 from flightmart.functions.dates import minute_to_timestamp
 from flightmart.operators.graph import (
@@ -98,21 +99,25 @@ def _busiest_origin(routes: DataFrame, *groups: str) -> DataFrame:
     return origins.groupBy(*groups).agg(busiest.alias("node"))
 
 
+@entry_point
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score airports by their weight in the whole route network."""
     return importance_scores(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def fewest_legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many legs each airline needs from its main hub to every airport it serves."""
     return legs_from_hubs(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each airline's monthly network into connected groups of airports."""
     return monthly_components(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's earliest scheduled arrival at every airport from the busiest hub."""
     return fastest_journeys(read_raw(spark, data_dir, "flights"))

@@ -20,7 +20,8 @@ LEGS_FROM_HUBS = f"""
         SELECT DISTINCT r.airline, dst, leg_count + 1
         FROM reached r JOIN routes ON routes.airline = r.airline AND src = airport_code
         WHERE NOT EXISTS (
-            FROM recurring.reached known WHERE known.airline = r.airline AND known.airport_code = dst)
+            FROM recurring.reached known
+            WHERE known.airline = r.airline AND known.airport_code = dst)
     )
     SELECT airline, airport_code, hub_airport, leg_count
     FROM (SELECT DISTINCT airline, unnest([src, dst]) AS airport_code FROM routes)

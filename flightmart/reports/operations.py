@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import is_late, once_per_flight, was_cancelled, with_flight_date
 from flightmart.functions.clocks import clock_hour
 from flightmart.plans.silver import silver_rows
@@ -48,13 +49,13 @@ def cancellations(flights: DataFrame) -> DataFrame:
 def delivery_lags(flights: DataFrame) -> DataFrame:
     """Per airline and days from flight to record: flights, and the share that is in by then."""
     lag_days = F.datediff(F.col("received_at").cast("date"), "flight_date").alias("lag_days")
-    airline = Window.partitionBy("airline")
-    count = F.sum("flight_count")
+    airline, count = Window.partitionBy("airline"), F.sum("flight_count")
+    share_so_far = count.over(airline.orderBy("lag_days")) / count.over(airline)
     return (
         once_per_flight(with_flight_date(flights), "airline", lag_days)
         .groupBy("airline", "lag_days")
         .agg(F.count("*").alias("flight_count"))
-        .withColumn("cumulative_share", count.over(airline.orderBy("lag_days")) / count.over(airline))
+        .withColumn("cumulative_share", share_so_far)
     )
 
 
@@ -80,21 +81,25 @@ def route_percentiles(flights: DataFrame, percentiles: Sequence[int] = PERCENTIL
     )
 
 
+@entry_point
 def weekday_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show departure delays by weekday name and scheduled hour."""
     return delays_by_weekday_and_hour(silver_rows(read_raw(spark, data_dir, "flights")))
 
 
+@entry_point
 def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly cancellations from bronze, since silver drops most cancelled flights."""
     return cancellations(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each airline's records take to arrive, to decide when a month is complete."""
     return delivery_lags(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median and tail arrival delays of every route."""
     return route_percentiles(read_raw(spark, data_dir, "flights"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import was_flown, with_due_minute
 from flightmart.operators.timeline import Timeline
 from flightmart.sources.raw import read_raw
@@ -62,11 +63,13 @@ def _connects() -> Column:
     return F.col("previous.destination_airport") == F.col("origin_airport")
 
 
+@entry_point
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each flight to the same aircraft's previous one, with its time on the ground."""
     return turnarounds(read_raw(spark, data_dir, "flights"))
 
 
+@entry_point
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace delay passed along an aircraft's flights back to the flight that started it."""
     return delay_chains(read_raw(spark, data_dir, "flights"))

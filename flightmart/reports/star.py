@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmart.entry_points import entry_point
 from flightmart.flights import is_late
 from flightmart.functions.geo import great_circle_km
 from flightmart.plans.fact import AIRLINE, DESTINATION, ORIGIN, Star
@@ -123,26 +124,31 @@ def _mean_delay() -> Column:
     return F.try_divide(F.sum("delay_sum"), F.sum("delay_count"))
 
 
+@entry_point
 def airline_monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the airlines by on-time arrivals in each month."""
     return punctuality_ranking(Star.from_raw(spark, data_dir))
 
 
+@entry_point
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each airline's delay minutes among the five recorded causes."""
     return cause_breakdown(Star.from_raw(spark, data_dir).fact)
 
 
+@entry_point
 def geography_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total departures and delays by origin airport, state, country and overall."""
     return geography_rollup(Star.from_raw(spark, data_dir))
 
 
+@entry_point
 def state_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report traffic, delay and distance between states."""
     return traffic_between_states(Star.from_raw(spark, data_dir))
 
 
+@entry_point
 def worst_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each airline's five routes with the highest mean arrival delay."""
     return worst_routes(Star.from_raw(spark, data_dir).fact)

@@ -7,7 +7,7 @@ the records; another finds the bad lines and their line numbers. Neither shuffle
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -16,6 +16,12 @@ from flightmart.functions import csv_text
 from flightmart.sources.csv_lines import parse_lines, rejected_lines
 from flightmart.workspace import checkpointed
 
+REJECTS_SCHEMA = (
+    "file_name string, path string, line_no bigint, reason string, bad_column string, "
+    "line_text string"
+)
+FILE_FIGURES_SCHEMA = "file_name string, rows_loaded bigint, rows_rejected bigint"
+
 _SPLIT = ("path", "split_start")
 
 
@@ -33,60 +39,34 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    """Name each row's file. Pieces under `file_name=<name>/piece=<n>` count as that one file."""
-
-    def decoded(text):
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = F.col("path")
-    grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
-    # A folder's name is escaped once by the writer and once more as part of a URI.
-    name = F.when(
-        grandparent.startswith("file_name="),
-        decoded(decoded(F.substring_index(grandparent, "=", -1))),
-    ).otherwise(decoded(F.substring_index(path, "/", -1)))
-    return rows.withColumn("file_name", name)
-
-
 class CsvIntake:
-    """The records, rejects and per-file figures in the lines that `read_text` gave."""
+    """The records, rejects and per-file figures in the lines that `read_text` gave.
+
+    A header drops out because names don't fit the schema's numeric fields, of which there must be
+    one. So no file needs to be read in order, and one that lacks its header loses no record.
+    """
 
     def __init__(self, text: DataFrame, schema: StructType):
+        if not any(field.dataType in csv_text.NUMBER_PATTERNS for field in schema):
+            raise ValueError("a header can't be told from a record without a numeric field")
         self._text = text
         self._schema = schema
 
     def records(self, keep: Sequence[str] = ()) -> DataFrame:
         """The typed records, led by those of `file_name` and `path` that `keep` names."""
-        lines = self._text
-        # A header normally drops out by not being a record. Only if one could pass for a record
-        # must the lines be put in order to find it.
-        if not self._outline.where("line_no = 1 AND line_text IS NULL").isEmpty():
-            in_split = Window.partitionBy(*_SPLIT).orderBy("serial")
-            lines = (
-                lines.withColumn("serial", F.monotonically_increasing_id())
-                .withColumn("place", F.row_number().over(in_split))
-                .where("split_start > 0 OR place > 1")
-            )
-        return parse_lines(_with_file_name(lines), self._schema, keep)
+        return parse_lines(self._text.withColumn("file_name", _file_name()), self._schema, keep)
 
     def rejects(self) -> DataFrame:
         """The bad lines with their reasons. line_no counts within the file at `path`."""
-        lines = self._outline.where(F.col("line_text").isNotNull())
-        place = ["file_name", "path", "line_no"]
-        return rejected_lines(lines.select(*place, "line_text"), self._schema)
+        lines = self._outline.select("file_name", "path", "line_no", "line_text")
+        return rejected_lines(lines.where("line_text IS NOT NULL"), self._schema)
 
     def file_figures(self) -> DataFrame:
         """Per file, how many lines are records and how many are rejected."""
         line = F.col("line_text")
-        past_header = F.col("lines") - (F.col("line_no") == 1).cast("long")
-
-        def lines_where(condition):
-            return F.sum(F.when(condition, past_header).otherwise(0))
-
         return self._outline.groupBy("file_name").agg(
-            lines_where(line.isNull()).alias("rows_loaded"),
-            lines_where(~csv_text.is_blank(line)).alias("rows_rejected"),
+            F.sum(F.when(line.isNull(), F.col("lines")).otherwise(0)).alias("rows_loaded"),
+            F.count_if(~csv_text.is_blank(line) & (F.col("line_no") > 1)).alias("rows_rejected"),
         )
 
     @cached_property
@@ -113,5 +93,21 @@ class CsvIntake:
             .agg(F.min(serial).alias("serial"), F.sum("lines").alias("lines"))
             .select(*_SPLIT, (lines_before + 1 - serial).alias("shift"))
         )
-        numbered = outline.join(shifts, list(_SPLIT)).withColumn("line_no", serial + F.col("shift"))
-        return _with_file_name(numbered)
+        return outline.join(shifts, list(_SPLIT)).withColumns(
+            {"file_name": _file_name(), "line_no": serial + F.col("shift")}
+        )
+
+
+def _file_name() -> Column:
+    """The name of the file at `path`. Pieces under `file_name=<name>/piece=<n>` are one file."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = F.col("path")
+    grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
+    # A folder's name is escaped once by the writer and once more as part of a URI.
+    return F.when(
+        grandparent.startswith("file_name="),
+        unescaped(unescaped(F.substring_index(grandparent, "=", -1))),
+    ).otherwise(unescaped(F.substring_index(path, "/", -1)))

@@ -92,10 +92,8 @@ def land_lines(
     """
     piece = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_piece), F.lit(0))
     pieces = lines.withColumn("piece", piece)
-    headers = (
-        pieces.groupBy("file_name", "piece")
-        .agg(F.lit(",".join(schema.names).upper()).alias("line_text"))
-    )
+    header = F.lit(",".join(schema.names).upper()).alias("line_text")
+    headers = pieces.groupBy("file_name", "piece").agg(header)
     (
         headers.unionByName(pieces.where(_past_header()), allowMissingColumns=True)
         .repartition("file_name", "piece")

@@ -3,28 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_micros, period_number
+from flightmart.entry_points import entry_point
+from flightmart.functions.dates import (
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    period_number,
+)
 from flightmart.operators.dedup import last_per_key
-from flightmart.plans.bronze import work_table
+from flightmart.operators.joins import having_keys
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, on_cached_batch, without_copies
+from flightmart.streaming.jobs import StreamingJob, reading_once, without_copies
 from flightmart.streaming.replay import replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
-from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import cached
+from flightmart.tables.versioned import VersionedTable, work_table
+from flightmart.workspace import scratch_copy
 
-# A correction is paired with its flight from this long before the flight's record to this long after.
+# A correction is paired with its flight from this long before the flight's record to this long
+# after it.
 MATCH_MICROS_BEFORE = 60 * MICROS_PER_MINUTE
 MATCH_MICROS_AFTER = 7 * 24 * 60 * MICROS_PER_MINUTE
 
+# Records that wait for a partner are partitioned by periods of this length.
+_PERIOD_MICROS = 4 * MATCH_MICROS_AFTER
+
 _MATCH_COLUMNS = ("flight_id", "arrival_delay", "received_at")
 
 
 def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTable:
-    """Store each flight once as the event of its filing, for `merge_changes_job` to keep current."""
+    """Store each flight once as the event of its filing, for `merge_changes_job` to update."""
     return table.create(filing_events(flights.distinct()), BY_MONTH)
 
 
@@ -45,19 +55,15 @@ def merge_changes_job(
     def handle(events: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             return
-        stored = (
-            table.read()
-            .join(events.select("flight_id").distinct(), "flight_id", "left_semi")
-            .select("flight_id", order.alias("stored_order"))
-        )
+        stored = having_keys(table.read(), events.select("flight_id"))
         winners = (
             last_per_key(events, ["flight_id"], EVENT_ORDER)
-            .join(stored, "flight_id", "left")
+            .join(stored.select("flight_id", order.alias("stored_order")), "flight_id", "left")
             .where(F.col("stored_order").isNull() | (order > F.col("stored_order")))
             .drop("stored_order")
         )
-        with cached(winners):
-            replace_keys(table, winners.select("flight_id"), winners, batch)
+        with scratch_copy(winners) as changes:
+            replace_keys(table, changes.select("flight_id"), changes, batch)
 
     return StreamingJob(change_events(corrections, withdrawals), handle)
 
@@ -71,29 +77,27 @@ def correction_match_job(
     state, where all corrections of a much corrected flight fall to one task. `seen` is partitioned
     by time of receipt, and a batch reads only the periods next to its own.
     """
-    records = corrections.select("correction_id", *_MATCH_COLUMNS).unionByName(
+    both = corrections.select("correction_id", *_MATCH_COLUMNS).unionByName(
         flights.select(*_MATCH_COLUMNS), allowMissingColumns=True
     )
     received = epoch_micros(F.col("received_at"))
     records = without_copies(
-        records.where("flight_id IS NOT NULL").withColumn("received_at", received),
+        both.where("flight_id IS NOT NULL").withColumn("received_at", received),
         ["flight_id", "correction_id"],
-    )
-    period_micros = 4 * MATCH_MICROS_AFTER
+    ).withColumn("period", period_number(F.col("received_at"), _PERIOD_MICROS))
+    seen.declare(records.schema, ["period"])
+    matches.declare(_pairs(seen.read(), seen.read()).schema)
 
-    @on_cached_batch
+    @reading_once
     def handle(new: DataFrame, batch: Batch) -> None:
-        old = new.limit(0)
-        if seen.exists():
-            earliest, latest = new.agg(F.min("period"), F.max("period")).first()
-            old = seen.read().where(F.col("period").between(F.lit(earliest) - 1, F.lit(latest) + 1))
+        earliest, latest = map(F.lit, new.agg(F.min("period"), F.max("period")).first())
+        old = seen.read().where(F.col("period").between(earliest - 1, latest + 1))
         # Matches go first: as long as they are missing, `seen` is as it was before this batch.
         found = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
         matches.append(found, batch=batch)
-        seen.append(new, ["period"], batch=batch)
+        seen.append(new, batch=batch)
 
-    period = period_number(F.col("received_at"), period_micros)
-    return StreamingJob(records.withColumn("period", period), handle)
+    return StreamingJob(records, handle)
 
 
 def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:
@@ -101,6 +105,7 @@ def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:
         "flight_id", "received_at AS filed_at", "arrival_delay AS filed_delay"
     )
     lag = F.col("received_at") - F.col("filed_at")
+    change = F.col("arrival_delay").cast("long") - F.col("filed_delay")
     return (
         corrections_from.where("correction_id IS NOT NULL")
         .join(filed, "flight_id")
@@ -109,11 +114,12 @@ def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:
             "correction_id",
             "flight_id",
             period_number(lag, MICROS_PER_SECOND).alias("lag_seconds"),
-            (F.col("arrival_delay").cast("long") - F.col("filed_delay")).alias("arrival_delay_change"),
+            change.alias("arrival_delay_change"),
         )
     )
 
 
+@entry_point
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream corrections and withdrawals into the stored flights; return those that remain."""
     table = create_event_table(work_table(spark, "flights"), read_raw(spark, data_dir, "flights"))
@@ -125,6 +131,7 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_flights(table)
 
 
+@entry_point
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flights and corrections, across restarts; return the pairs within a week."""
     seen, matches = work_table(spark, "seen"), work_table(spark, "matches")

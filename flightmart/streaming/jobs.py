@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a stream, what each of its batches does to stored tables, a start.
+"""What all streaming jobs share: a stream, what each batch does to stored tables, and a start.
 
 Spark replays a batch that was interrupted. Tables record the batches that they have applied, so
 a replay changes nothing and every row takes effect exactly once.
@@ -8,15 +8,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightmart.sources.literals import literal_frame
+from flightmart.storage import unique_name
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import cached
+from flightmart.workspace import scratch_copy
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
@@ -29,9 +29,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Among how many tasks the copies of one row are spread.
-COPY_LANES = 1024
-
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -59,60 +56,73 @@ class StreamingJob:
         spark = self.stream.sparkSession
         # The query's id lasts as long as its checkpoint, and so do the batch numbers.
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        # A batch comes in the stream's own session, where adaptive execution may be off. The
-        # union moves it to the caller's, so that the handler's joins and writes can split skew.
-        self.handle(literal_frame(spark, [], rows.schema).union(rows), batch)
+        # A batch comes in the stream's own session, where adaptive execution may be off. A global
+        # view hands it to the caller's, so that the handler's joins and writes can split skew.
+        view = unique_name("batch_")
+        rows.createGlobalTempView(view)
+        try:
+            self.handle(spark.table(f"global_temp.{view}"), batch)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however much later its copies come.
 
-    Spark's streaming deduplication sends all copies to one task. So they are first thinned out
-    within lanes, which leaves at most `COPY_LANES` of them for that task.
+    Streaming deduplication has no partial step, and would send all copies of a row to one task.
+    So each Arrow batch drops its own copies first, which thins a flood out by thousands.
     """
-    lanes = stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
-    return lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            places = pa.table(rows.select(keys)).append_column("place", pa.arange(0, len(rows)))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield rows.take(firsts["place_min"].combine_chunks())
 
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
-def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+
+def reading_once(handle: BatchHandler) -> BatchHandler:
     """For a handler that reads its batch several times, or on a replay not at all.
 
     The batch is computed exactly once, which is also what advances the stream's state.
     """
 
-    def handle_cached(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            handle(rows, batch)
+    def handle_copy(rows: DataFrame, batch: Batch) -> None:
+        with scratch_copy(rows) as copy:
+            handle(copy, batch)
 
-    return handle_cached
+    return handle_copy
 
 
-def appending_to(table: VersionedTable, partition_by: Sequence[str] = ()) -> BatchHandler:
-    """A handler that appends each batch."""
+def appending_job(
+    stream: DataFrame, table: VersionedTable, partition_by: Sequence[str] = ()
+) -> StreamingJob:
+    """Append each batch to `table`, which is created if absent."""
+    table.declare(stream.schema, partition_by)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             # Nothing is left to store, but the stream's state advances only if the batch is read.
             rows.write.format("noop").mode("append").save()
         else:
-            table.append(rows, partition_by, batch=batch)
+            table.append(rows, batch=batch)
 
-    return handle
+    return StreamingJob(stream, handle)
 
 
-def upserting_into(
-    table: VersionedTable, keys: Sequence[str], partition_by: Sequence[str] = ()
-) -> BatchHandler:
-    """A handler by which each batch's rows replace the stored rows of the same keys."""
+def upserting_job(
+    totals: DataFrame, table: VersionedTable, keys: Sequence[str], partition_by: Sequence[str] = ()
+) -> StreamingJob:
+    """Keep a streaming aggregate in `table`: changed rows replace the stored ones of their keys."""
+    table.declare(totals.schema, partition_by)
 
-    @on_cached_batch
+    @reading_once
     def handle(rows: DataFrame, batch: Batch) -> None:
-        if table.exists():
-            replace_keys(table, rows.select(*keys), rows, batch)
-        else:
-            table.append(rows, partition_by, batch=batch)
+        replace_keys(table, rows.select(*keys), rows, batch)
 
-    return handle
+    return StreamingJob(totals, handle, output_mode="update")
 
 
 @contextmanager

@@ -5,19 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.plans.bronze import work_table
+from flightmart.concurrency import concurrently
+from flightmart.entry_points import entry_point
 from flightmart.plans.dimensions import Dimension
 from flightmart.plans.fact import TRACEABLE_FACT_COLUMNS, fact_rows, stored_members
 from flightmart.plans.silver import lacks_actual_clock, silver_rows, with_display_columns
 from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, FLIGHT_RECORD
-from flightmart.sources.csv_intake import CsvIntake, read_text
+from flightmart.sources.csv_intake import FILE_FIGURES_SCHEMA, REJECTS_SCHEMA, CsvIntake, read_text
 from flightmart.sources.csv_lines import good_records, land_lines, rejected_lines
 from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, appending_to, without_copies
+from flightmart.streaming.jobs import StreamingJob, appending_job, without_copies
 from flightmart.streaming.replay import BYTES_PER_BATCH, replay
 from flightmart.tables.commits import Batch
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import work_folder
 
 # Spark ignores files much older than the newest that it has seen. Here none is too old.
@@ -32,27 +33,38 @@ def file_intake_job(
     Records go to `bronze` with their file_name and bad lines to `quarantine`. `ledger` gets each
     file's figures last, so a file that it lists is fully loaded.
     """
+    spark = bronze.spark
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH)
+    stream = read_text(reader, source)
+    bronze.declare(CsvIntake(stream, FLIGHT_RECORD).records(keep=["file_name"]).schema, BY_MONTH)
+    quarantine.declare(REJECTS_SCHEMA)
+    ledger.declare(FILE_FIGURES_SCHEMA)
 
     def handle(text: DataFrame, batch: Batch) -> None:
         intake = CsvIntake(text, FLIGHT_RECORD)
-        quarantine.append(intake.rejects(), batch=batch)
-        bronze.append(intake.records(keep=["file_name"]), BY_MONTH, batch=batch)
+        concurrently(
+            spark,
+            lambda: bronze.append(intake.records(keep=["file_name"]), batch=batch),
+            lambda: quarantine.append(intake.rejects(), batch=batch),
+        )
         ledger.append(intake.file_figures(), batch=batch)
 
-    reader = bronze.spark.readStream.options(
-        maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
-    )
-    return StreamingJob(read_text(reader, source), handle)
+    return StreamingJob(stream, handle)
 
 
 def line_intake_job(
     lines: DataFrame, bronze: VersionedTable, quarantine: VersionedTable
 ) -> StreamingJob:
     """Append a stream of CSV lines to `bronze` as typed records, and bad lines to `quarantine`."""
+    bronze.declare(good_records(lines, FLIGHT_RECORD).schema, BY_MONTH)
+    quarantine.declare(rejected_lines(lines, FLIGHT_RECORD).schema)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        quarantine.append(rejected_lines(rows, FLIGHT_RECORD), batch=batch)
-        bronze.append(good_records(rows, FLIGHT_RECORD), BY_MONTH, batch=batch)
+        concurrently(
+            bronze.spark,
+            lambda: bronze.append(good_records(rows, FLIGHT_RECORD), batch=batch),
+            lambda: quarantine.append(rejected_lines(rows, FLIGHT_RECORD), batch=batch),
+        )
 
     return StreamingJob(lines, handle)
 
@@ -60,7 +72,7 @@ def line_intake_job(
 def silver_job(flights: DataFrame, silver: VersionedTable) -> StreamingJob:
     """Append each flight that has both actual clocks to `silver`, once."""
     complete = without_copies(flights.where(~lacks_actual_clock()), ["flight_id"])
-    return StreamingJob(with_display_columns(complete), appending_to(silver, BY_MONTH))
+    return appending_job(with_display_columns(complete), silver, BY_MONTH)
 
 
 def fact_job(
@@ -68,9 +80,10 @@ def fact_job(
 ) -> StreamingJob:
     """Append a stream of bronze flights to `fact`, resolved against the dimensions' `members`."""
     rows = fact_rows(silver_rows(flights), members, TRACEABLE_FACT_COLUMNS)
-    return StreamingJob(rows, appending_to(fact, BY_MONTH))
+    return appending_job(rows, fact, BY_MONTH)
 
 
+@entry_point
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land in two waves, then once more; return each file's figures."""
     folder = work_folder(spark, "intake")
@@ -94,6 +107,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV lines into bronze, across restarts; return the final table."""
     bronze, quarantine = work_table(spark, "bronze"), work_table(spark, "quarantine")
@@ -102,6 +116,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
+@entry_point
 def stream_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flights into silver, across restarts; return the columns that it adds."""
     silver = work_table(spark, "silver")
@@ -110,6 +125,7 @@ def stream_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().select("flight_id", "month", *clocks, "day_of_week_name")
 
 
+@entry_point
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions and stream the flights into the fact, across restarts; return it."""
     members, fact = stored_members(spark, data_dir), work_table(spark, "fact")

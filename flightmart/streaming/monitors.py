@@ -1,42 +1,55 @@
-"""Running figures from the flight stream: per airport and hour, per aircraft, per delay episode."""
+"""Running figures from the flight stream: per airport and hour, per aircraft, per episode."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.flights import is_late, was_cancelled, was_flown, with_due_minute
+from flightmart.entry_points import entry_point
+from flightmart.flights import DUE_COLUMNS, is_late, was_cancelled, was_flown, with_due_minute
 from flightmart.functions.dates import minute_to_timestamp, period_number
-from flightmart.plans.bronze import work_table
+from flightmart.operators.joins import having_keys
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, on_cached_batch, upserting_into, without_copies
+from flightmart.streaming.jobs import StreamingJob, reading_once, upserting_job, without_copies
 from flightmart.streaming.replay import replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
-from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import cached
+from flightmart.tables.versioned import VersionedTable, work_table
+from flightmart.workspace import scratch_copy
 
 # Late departures at most this far apart belong to one episode.
 EPISODE_GAP_MINUTES = 120
 
+_EPISODE_SCHEMA = (
+    "origin_airport string, first_due_at timestamp_ntz, last_due_at timestamp_ntz, "
+    "flight_count bigint, delay_minutes bigint, period date"
+)
+
+# What the jobs read of a flight besides its id and due time. The first column is their key.
+_DEPARTURE_COLUMNS = ("origin_airport", "cancelled", "departure_delay")
+_LEG_COLUMNS = ("tail_number", "cancelled", "destination_airport", "arrival_delay", "distance")
+
 
 def hourly_delay_job(flights: DataFrame, hours: VersionedTable) -> StreamingJob:
     """Keep departures, cancellations and delays per airport and scheduled hour in `hours`."""
-    departures = _due_once(flights, "origin_airport", "cancelled", "departure_delay")
     hour = minute_to_timestamp(period_number(F.col("due"), 60) * 60).alias("window_start")
-    figures = departures.groupBy("origin_airport", hour).agg(
-        F.count("*").alias("flight_count"),
-        F.count_if(was_cancelled()).alias("cancelled_flights"),
-        F.count_if(is_late("departure_delay")).alias("late_flights"),
-        F.avg("departure_delay").alias("mean_departure_delay"),
+    figures = (
+        _due_once(flights, _DEPARTURE_COLUMNS)
+        .groupBy("origin_airport", hour)
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.count_if(was_cancelled()).alias("cancelled_flights"),
+            F.count_if(is_late("departure_delay")).alias("late_flights"),
+            F.avg("departure_delay").alias("mean_departure_delay"),
+        )
+        .withColumn("period", _month_of("window_start"))
     )
-    handle = upserting_into(hours, ["origin_airport", "window_start"], ["period"])
-    return StreamingJob(figures.withColumn("period", _month_of("window_start")), handle, "update")
+    return upserting_job(figures, hours, ["period", "origin_airport", "window_start"], ["period"])
 
 
 def aircraft_status_job(flights: DataFrame, status: VersionedTable) -> StreamingJob:
     """Keep each aircraft's last flight by due time, and its running totals, in `status`."""
-    legs = _due_once(
-        flights.where(was_flown()), "tail_number", "destination_airport", "arrival_delay", "distance"
-    )
+    legs = _due_once(flights.where(was_flown()), _LEG_COLUMNS)
     totals = legs.groupBy("tail_number").agg(
         F.max(F.struct("due", "flight_id", "destination_airport", "arrival_delay")).alias("last"),
         F.count("*").alias("flight_count"),
@@ -51,7 +64,7 @@ def aircraft_status_job(flights: DataFrame, status: VersionedTable) -> Streaming
         "flight_count",
         "total_distance",
     )
-    return StreamingJob(rows, upserting_into(status, ["tail_number"]), "update")
+    return upserting_job(rows, status, ["tail_number"])
 
 
 def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> StreamingJob:
@@ -60,31 +73,28 @@ def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> Streaming
     New flights extend stored episodes, or join them where they bridge the gap. Spark's session
     window would do that in one task per airport, and only by dropping late rows.
     """
-    late = _due_once(flights.where(is_late("departure_delay")), "origin_airport", "departure_delay")
-    key = ["origin_airport", "first_due_at"]
+    episodes.declare(_EPISODE_SCHEMA, ["period"])
+    is_new = F.col("period").isNull()
+    has_news = F.bool_or(is_new).over(Window.partitionBy("origin_airport", "episode"))
 
-    @on_cached_batch
-    def handle(rows: DataFrame, batch: Batch) -> None:
+    @reading_once
+    def handle(late: DataFrame, batch: Batch) -> None:
         if episodes.has_applied(batch):
             return
-        spans = _spans(rows)
-        if not episodes.exists():
-            episodes.append(_joined(_with_episode(spans)), ["period"], batch=batch)
-            return
-        stored = episodes.read().join(spans, "origin_airport", "left_semi")
-        together = _with_episode(stored.unionByName(spans, allowMissingColumns=True))
-        has_news = F.bool_or(F.col("period").isNull()).over(Window.partitionBy("origin_airport", "episode"))
-        with cached(together.withColumn("changed", has_news).where("changed")) as changed:
-            replaced = changed.where("period IS NOT NULL").select(*key)
+        stored = having_keys(episodes.read(), late.select("origin_airport"))
+        spans = _with_episode(stored.unionByName(_spans(late), allowMissingColumns=True))
+        with scratch_copy(spans.withColumn("changed", has_news).where("changed")) as changed:
+            replaced = changed.where(~is_new).select("period", "origin_airport", "first_due_at")
             replace_keys(episodes, replaced, _joined(changed), batch)
 
-    return StreamingJob(late, handle)
+    late_departures = _due_once(flights.where(is_late("departure_delay")), _DEPARTURE_COLUMNS)
+    return StreamingJob(late_departures, handle)
 
 
-def _due_once(flights: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Each flight that has a due time and a `key`, once, with just the columns needed."""
-    due = with_due_minute(flights.where(F.col(key).isNotNull()))
-    return without_copies(due.select("flight_id", "due", key, *columns), ["flight_id"])
+def _due_once(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each flight that has a due time and the first of them, once."""
+    due = with_due_minute(flights.where(F.col(columns[0]).isNotNull()))
+    return without_copies(due.select("flight_id", "due", *columns), ["flight_id"])
 
 
 def _month_of(timestamp: str) -> Column:
@@ -110,8 +120,9 @@ def _with_episode(spans: DataFrame) -> DataFrame:
     """Number each airport's episodes. Spans may overlap or lie within each other."""
     in_order = Window.partitionBy("origin_airport").orderBy("first_due_at")
     reached = F.max("last_due_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("first_due_at") - reached > F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES))
-    return spans.withColumn("opens", opens).withColumn("episode", F.count_if("opens").over(in_order))
+    gap = F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES))
+    marked = spans.withColumn("opens", F.col("first_due_at") - reached > gap)
+    return marked.withColumn("episode", F.count_if("opens").over(in_order))
 
 
 def _joined(spans: DataFrame) -> DataFrame:
@@ -124,22 +135,31 @@ def _joined(spans: DataFrame) -> DataFrame:
     return episodes.drop("episode").withColumn("period", _month_of("first_due_at"))
 
 
-def _replayed(spark: SparkSession, data_dir: str, job) -> DataFrame:
+def _replayed(
+    spark: SparkSession,
+    data_dir: str,
+    make_job: Callable[[DataFrame, VersionedTable], StreamingJob],
+    columns: Sequence[str],
+) -> DataFrame:
     table = work_table(spark, "monitor")
-    replay(lambda flights: job(flights, table), read_raw(spark, data_dir, "flights"))
+    flights = read_raw(spark, data_dir, "flights").select("flight_id", *DUE_COLUMNS, *columns)
+    replay(lambda stream: make_job(stream, table), flights)
     return table.read().drop("period")
 
 
+@entry_point
 def stream_hourly_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flights, across restarts; return the final figures per airport and hour."""
-    return _replayed(spark, data_dir, hourly_delay_job)
+    return _replayed(spark, data_dir, hourly_delay_job, _DEPARTURE_COLUMNS)
 
 
+@entry_point
 def stream_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flights, across restarts; return each aircraft's last airport and totals."""
-    return _replayed(spark, data_dir, aircraft_status_job)
+    return _replayed(spark, data_dir, aircraft_status_job, _LEG_COLUMNS)
 
 
+@entry_point
 def stream_delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flights, across restarts; return each airport's episodes of late departures."""
-    return _replayed(spark, data_dir, delay_episode_job)
+    return _replayed(spark, data_dir, delay_episode_job, _DEPARTURE_COLUMNS)

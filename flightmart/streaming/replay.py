@@ -1,9 +1,11 @@
 """Backfill: stored tables fed through a streaming job as if they were arriving."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from flightmart.concurrency import concurrently
 from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.streaming.jobs import StreamingJob
 from flightmart.workspace import work_folder
@@ -23,10 +25,17 @@ def replay(
     spark = tables[0].sparkSession
     folder = work_folder(spark, "replay")
     inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
+    job = None
     for parts in zip(*[split_into_deliveries(table, deliveries) for table in tables]):
-        streams = []
-        for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
-            reader = spark.readStream.schema(part.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-            streams.append(reader.parquet(inbox))
-        make_job(*streams).catch_up(f"{folder}/checkpoint")
+        concurrently(spark, *[partial(_deliver, *each) for each in zip(parts, inboxes)])
+        job = job or make_job(*map(_arriving, tables, inboxes))
+        job.catch_up(f"{folder}/checkpoint")
+
+
+def _deliver(rows: DataFrame, inbox: str) -> None:
+    rows.write.mode("append").parquet(inbox)
+
+
+def _arriving(table: DataFrame, inbox: str) -> DataFrame:
+    reader = table.sparkSession.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.schema(table.schema).parquet(inbox)

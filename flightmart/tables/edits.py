@@ -1,17 +1,27 @@
 """Row changes to a versioned table, each committed as one version.
 
-A narrow first pass finds the segments that hold affected rows. Only those are rewritten.
+A narrow first pass finds the segments that hold affected rows, and only those are rewritten. As
+long as the changes are small enough to broadcast, the stored rows aren't shuffled at all.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flightmart.operators.changes import ambiguous_keys, join_groups, merged_rows, surviving_rows
+from flightmart.operators.changes import (
+    ambiguous_keys,
+    inserted_rows,
+    source_rows_per_key,
+    surviving_rows,
+    updated_rows,
+)
+from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
+from flightmart.operators.sizing import fits_broadcast
 from flightmart.tables.commits import Batch, Commit, Segment
-from flightmart.tables.versioned import VersionedTable, combined_schema, per_segment
+from flightmart.tables.versioned import VersionedTable, combined_schema, per_segment, rebalanced
+from flightmart.workspace import scratch_copy
 
 
 class AmbiguousMergeError(ValueError):
@@ -22,73 +32,19 @@ class AmbiguousMergeError(ValueError):
         self.offenders = offenders
 
 
-@dataclass(frozen=True)
-class _Edit:
-    """An edit under way: the version it starts from, and the segments where it matched rows."""
-
-    table: VersionedTable
-    base: Commit
-    matches: Mapping[Segment, Row]
-
-    def stored_rows(self) -> DataFrame:
-        """All rows, matched or not, of the segments to rewrite."""
-        return self.table.scan(self.base, self.matches)
-
-    def finish(
-        self,
-        operation: str,
-        rows: DataFrame,
-        parameters: Mapping[str, object],
-        *,
-        updates: bool = False,
-        rebalance: bool = True,
-        batch: Batch | None = None,
-    ) -> Commit:
-        """Commit `rows` in place of the segments. Matched rows count as deleted or as updated."""
-        combined_schema(self.base.schema, rows.schema)
-        written = self.table.write_segments(rows, self.base.partition_by, rebalance=rebalance)
-        matched = sum(figures.row_count for figures in self.matches.values())
-        deleted = 0 if updates else matched
-        growth = sum(new.row_count for new in written) - sum(old.row_count for old in self.matches)
-        kept = [segment for segment in self.base.segments if segment not in self.matches]
-        metrics = {
-            "rows_deleted": deleted,
-            "rows_updated": matched - deleted,
-            "rows_inserted": growth + deleted,
-        }
-        return self.table.commit(
-            self.base,
-            operation,
-            kept + written,
-            parameters=parameters,
-            metrics=metrics,
-            batch=batch,
-        )
-
-
 def delete_where(table: VersionedTable, condition: Column | str) -> Commit:
     """Delete the rows for which `condition` is true. Where it is unknown, the row stays."""
-    test = _as_column(condition)
-    edit = _locate(table, lambda rows: rows.where(test))
-    survivors = surviving_rows(edit.stored_rows(), test)
-    return edit.finish("DELETE", survivors, {"condition": condition}, rebalance=False)
-
-
-def delete_keys(table: VersionedTable, keys: DataFrame) -> Commit:
-    """Delete every row that equals some row of `keys` in its columns. Nulls match nothing."""
-    on, doomed = keys.columns, keys.distinct()
-    edit = _locate(table, lambda rows: rows.join(doomed, on, "left_semi"))
-    survivors = edit.stored_rows().join(doomed, on, "left_anti")
-    return edit.finish("DELETE", survivors, {"keys": ", ".join(on)})
+    return _edit_where(table, "DELETE", condition).commit()
 
 
 def replace_where(table: VersionedTable, condition: Column | str, rows: DataFrame) -> Commit:
     """Swap the stored rows that meet `condition` for those of `rows` that meet it."""
-    test = _as_column(condition)
-    edit = _locate(table, lambda stored: stored.where(test))
-    survivors = surviving_rows(edit.stored_rows(), test)
-    result = survivors.unionByName(rows.where(test), allowMissingColumns=True)
-    return edit.finish("REPLACE WHERE", result, {"condition": condition})
+    return _edit_where(table, "REPLACE WHERE", condition).commit(added=rows.where(condition))
+
+
+def delete_keys(table: VersionedTable, keys: DataFrame) -> Commit:
+    """Delete every row that equals some row of `keys` in its columns. Nulls match nothing."""
+    return _edit_keys(table, "DELETE", matchable_keys(keys, keys.columns)).commit()
 
 
 def replace_keys(
@@ -100,9 +56,7 @@ def replace_keys(
     """
     if table.has_applied(batch):
         return table.snapshot()
-    edit = _locate(table, lambda stored: join_groups(stored, keys, "left_semi"))
-    result = join_groups(edit.stored_rows(), keys, "left_anti").unionByName(rows)
-    return edit.finish("REPLACE KEYS", result, {"keys": ", ".join(keys.columns)}, batch=batch)
+    return _edit_keys(table, "REPLACE KEYS", keys).commit(added=rows, batch=batch)
 
 
 def merge(
@@ -110,27 +64,94 @@ def merge(
 ) -> Commit:
     """Give matched rows the source's `update` columns, and insert the other source rows whole.
 
-    If a stored row has several matches, `AmbiguousMergeError` is raised and nothing is written.
-    `source` is read more than once, so it must give the same rows each time.
+    If a stored row has several matches, `AmbiguousMergeError` is raised and nothing is changed.
+    `source` is computed once, so the check and the change see the same rows.
     """
     base = table.snapshot()
     stored = table.scan_with_write_id(base, base.segments)
-    source_rows = source.groupBy(*on).agg(F.count("*").alias("_source_rows"))
-    most = F.max("_source_rows").alias("most_source_rows")
-    matches = per_segment(stored.join(source_rows, list(on)), base.partition_by, most)
-    if any(figures.most_source_rows > 1 for figures in matches.values()):
-        raise AmbiguousMergeError(table.location, ambiguous_keys(stored, source, on))
-    edit = _Edit(table, base, matches)
-    result = merged_rows(edit.stored_rows(), source, on, update)
-    parameters = {"on": ", ".join(on), "update": ", ".join(update)}
-    return edit.finish("MERGE", result, parameters, updates=True)
-
-
-def _locate(table: VersionedTable, matching: Callable[[DataFrame], DataFrame]) -> _Edit:
+    with scratch_copy(source) as changes:
+        matched = join_per_key(stored, source_rows_per_key(changes, on), on)
+        matches = per_segment(matched, base.partition_by, F.max("source_rows").alias("most"))
+        if any(figures.most > 1 for figures in matches.values()):
+            raise AmbiguousMergeError(table.location, ambiguous_keys(stored, source, on))
+        affected = table.scan(base, matches)
+        edit = _Edit(
+            table,
+            base,
+            "MERGE",
+            {"on": ", ".join(on), "update": ", ".join(update)},
+            matches,
+            kept=updated_rows(affected, changes, on, update),
+            in_place=fits_broadcast(changes.select(*on, *update)),
+        )
+        return edit.commit(added=inserted_rows(affected, changes, on), updates=True)
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """An edit under way: the segments of `base` where it matched rows, and what it keeps of them.
+
+    `in_place` tells that no shuffle has moved the kept rows, so that they still lie by partition.
+    """
+
+    table: VersionedTable
+    base: Commit
+    operation: str
+    parameters: Mapping[str, object]
+    matches: Mapping[Segment, Row]
+    kept: DataFrame
+    in_place: bool
+
+    def commit(
+        self, added: DataFrame | None = None, *, updates: bool = False, batch: Batch | None = None
+    ) -> Commit:
+        """Rewrite the segments, with the `added` rows. Matches count as deleted or as updated."""
+        written = self._write(added)
+        matched = sum(figures.row_count for figures in self.matches.values())
+        deleted = 0 if updates else matched
+        growth = sum(new.row_count for new in written) - sum(old.row_count for old in self._old())
+        metrics = {
+            "rows_deleted": deleted,
+            "rows_updated": matched - deleted,
+            "rows_inserted": growth + deleted,
+        }
+        untouched = [segment for segment in self.base.segments if segment not in self.matches]
+        return self.table.commit(
+            self.base,
+            self.operation,
+            untouched + written,
+            parameters=self.parameters,
+            metrics=metrics,
+            batch=batch,
+        )
+
+    def _old(self) -> list[Segment]:
+        return [segment for segment in self.base.segments if segment in self.matches]
+
+    def _write(self, added: DataFrame | None) -> list[Segment]:
+        partition_by, rows = self.base.partition_by, self.kept
+        if added is not None:
+            combined_schema(self.base.schema, added.schema)
+            added = rebalanced(added, partition_by) if self.in_place else added
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        elif not self.matches:
+            return []
+        return self.table.write_segments(rows, partition_by, rebalance=not self.in_place)
+
+
+def _edit_where(table: VersionedTable, operation: str, condition: Column | str) -> _Edit:
     base = table.snapshot()
-    matched = matching(table.scan_with_write_id(base, base.segments))
-    return _Edit(table, base, per_segment(matched, base.partition_by))
+    test = F.expr(condition) if isinstance(condition, str) else condition
+    matched = table.scan_with_write_id(base, base.segments).where(test)
+    matches = per_segment(matched, base.partition_by)
+    kept = surviving_rows(table.scan(base, matches), test)
+    return _Edit(table, base, operation, {"condition": condition}, matches, kept, in_place=True)
 
 
-def _as_column(condition: Column | str) -> Column:
-    return F.expr(condition) if isinstance(condition, str) else condition
+def _edit_keys(table: VersionedTable, operation: str, keys: DataFrame) -> _Edit:
+    base = table.snapshot()
+    matched = having_keys(table.scan_with_write_id(base, base.segments), keys)
+    matches = per_segment(matched, base.partition_by)
+    kept = lacking_keys(table.scan(base, matches), keys)
+    parameters = {"keys": ", ".join(keys.columns)}
+    return _Edit(table, base, operation, parameters, matches, kept, fits_broadcast(keys))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from flightmart.operators.changes import classify_upsert, surviving_rows
 from flightmart.storage import OwnFolder
 from flightmart.tables.catalog import identifier
+from flightmart.tables.versioned import rebalanced
+from flightmart.workspace import scratch_copy
 
 
 class PlainTable:
@@ -31,7 +33,8 @@ class PlainTable:
         """Store `rows` under the table's name, unless it exists: then nothing is computed."""
         self.recover()
         if not self.spark.catalog.tableExists(self.name):
-            self._own_files = self._write(self.name, rows, partition_by, rebalance=True)
+            self._own_files = self._write_rebuilt(rebalanced(rows, partition_by), partition_by)
+            self._rename(self._rebuilt, self.name)
         return self
 
     def read(self) -> DataFrame:
@@ -48,8 +51,9 @@ class PlainTable:
         With `keep_class`, a column `row_class` says what this upsert did with each row.
         """
         self.recover()
-        rows = classify_upsert(self.read().drop("row_class"), source, on)
-        self._swap_in(rows if keep_class else rows.drop("row_class"), rebalance=True)
+        with scratch_copy(source) as changes:
+            rows = classify_upsert(self.read().drop("row_class"), changes, on)
+            self._swap_in(rows if keep_class else rows.drop("row_class"), rebalance=True)
 
     def recover(self) -> None:
         """Settle a change that stopped part way, leaving the table whole and no temporary one.
@@ -59,13 +63,15 @@ class PlainTable:
         exists = self.spark.catalog.tableExists
         if exists(self._retired) and not exists(self.name):
             self._rename(self._rebuilt, self.name)
-        self._forget(self._rebuilt)
-        self._forget(self._retired)
+        for leftover in filter(exists, (self._rebuilt, self._retired)):
+            self._forget(leftover)
 
     def _swap_in(self, rows: DataFrame, rebalance: bool) -> None:
         columns = self.spark.catalog.listColumns(self.name)
         partition_by = [column.name for column in columns if column.isPartition]
-        new_files = self._write(self._rebuilt, rows, partition_by, rebalance)
+        if rebalance:
+            rows = rebalanced(rows, partition_by)
+        new_files = self._write_rebuilt(rows, partition_by)
         self._rename(self.name, self._retired)
         self._rename(self._rebuilt, self.name)
         self._forget(self._retired)
@@ -73,13 +79,10 @@ class PlainTable:
         if old_files:
             old_files.remove()
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool
-    ) -> OwnFolder:
-        if rebalance and partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+    def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
         folder = OwnFolder(self.spark, self.location, "rows-")
-        rows.write.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=folder.path)
+        writer = rows.write.partitionBy(*partition_by)
+        writer.saveAsTable(self._rebuilt, "parquet", path=folder.path)
         return folder
 
     def _rename(self, old_name: str, new_name: str) -> None:
@@ -87,4 +90,4 @@ class PlainTable:
 
     def _forget(self, name: str) -> None:
         """Drop a catalog entry. The tables are external, so their files are untouched."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"DROP TABLE {name}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.changes import row_differences
+from flightmart.operators.joins import lacking_keys
 from flightmart.tables.commits import Commit, Segment
 from flightmart.tables.versioned import VersionedTable, per_segment
 
@@ -38,7 +39,7 @@ def changes_between(
         keys,
     )
     # A key that gained or lost a copy, but has another in a shared segment, hasn't changed.
-    return changes.join(table.scan(new, shared).select(*keys).distinct(), list(keys), "left_anti")
+    return lacking_keys(changes, table.scan(new, shared).select(*keys))
 
 
 def compact(

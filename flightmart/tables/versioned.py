@@ -31,6 +31,7 @@ from flightmart.tables.commits import (
     Segment,
     UnknownVersionError,
 )
+from flightmart.workspace import work_folder
 
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
 _HISTORY_SCHEMA = (
@@ -58,8 +59,7 @@ class VersionedTable:
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether `batch` is in the table already, so that applying it again would double it."""
-        latest = self.log.latest() if batch else None
-        return latest is not None and latest.includes(batch)
+        return batch is not None and self.snapshot().includes(batch)
 
     def snapshot(self, version: int | None = None) -> Commit:
         """The record of a readable version, by default the current one."""
@@ -116,6 +116,13 @@ class VersionedTable:
             self.replace(rows, partition_by)
         return self
 
+    def declare(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> VersionedTable:
+        """Create the table without rows, unless it exists, so that it can be read at once."""
+        if not self.exists():
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self.commit(None, "CREATE TABLE", [], schema=columns, partition_by=partition_by)
+        return self
+
     def replace(
         self,
         rows: DataFrame,
@@ -137,30 +144,23 @@ class VersionedTable:
         return self
 
     def append(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        *,
-        widen: bool = False,
-        batch: Batch | None = None,
+        self, rows: DataFrame, *, widen: bool = False, batch: Batch | None = None
     ) -> VersionedTable:
-        """Add rows by column name; an absent table is created, partitioned by `partition_by`.
+        """Add rows by column name, as one version.
 
         Columns that the rows lack are null. Columns that the table lacks are refused, unless
         `widen` is set; older rows then read them as null. A replayed `batch` is ignored.
         """
-        base = self.log.latest()
-        if base and base.includes(batch):
+        base = self.snapshot()
+        if base.includes(batch):
             return self
-        schema = combined_schema(base.schema, rows.schema, widen) if base else rows.schema
-        partition_by = base.partition_by if base else partition_by
-        added = self.write_segments(rows.to(schema.toNullable()), partition_by)
+        schema = combined_schema(base.schema, rows.schema, widen)
+        added = self.write_segments(rows.to(schema.toNullable()), base.partition_by)
         self.commit(
             base,
             "APPEND",
-            [*(base.segments if base else ()), *added],
+            [*base.segments, *added],
             schema=schema,
-            partition_by=partition_by,
             metrics={"rows_inserted": sum(segment.row_count for segment in added)},
             batch=batch,
         )
@@ -199,13 +199,12 @@ class VersionedTable:
     ) -> list[Segment]:
         """Write rows to a new folder, which no reader sees until a commit lists it.
 
-        `rebalance` gathers each partition's rows into files of even size, splitting a large
-        partition among many tasks. Rows that already lie by partition can skip that shuffle.
+        Rows that already lie by partition can do without the shuffle of `rebalance`.
         """
         if WRITE_ID in rows.columns:
             raise SchemaMismatchError(f"the column name {WRITE_ID} is reserved")
-        if rebalance and partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+        if rebalance:
+            rows = rebalanced(rows, partition_by)
         folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
 
@@ -259,14 +258,26 @@ class VersionedTable:
             return literal_frame(self.spark, [], stored)
         paths = [f"{self.data_path}/{folder}" for folder in folders]
         reader = self.spark.read.schema(stored).option("basePath", self.data_path)
-        return reader.parquet(*paths).select(*stored.names)
+        return reader.parquet(*paths).to(stored.toNullable())
+
+
+def work_table(spark: SparkSession, label: str) -> VersionedTable:
+    """A table that doesn't exist yet, in the shared working space."""
+    return VersionedTable(spark, work_folder(spark, label))
+
+
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows for files of even size; a large one is split among tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def per_segment(rows: DataFrame, partition_by: Sequence[str], *figures: Column) -> dict[Segment, Row]:
+def per_segment(
+    rows: DataFrame, partition_by: Sequence[str], *figures: Column
+) -> dict[Segment, Row]:
     """The `row_count`, and any other aggregates, of the rows that lie in each segment."""
     place = [WRITE_ID, *partition_by]
     totals = rows.groupBy(*place).agg(F.count("*").alias("row_count"), *figures)
-    as_text = totals.withColumns({name: F.col(name).cast("string") for name in place})
+    as_text = totals.withColumns({name: F.expr(f"string(`{name}`)") for name in partition_by})
     return {Segment(tuple(zip(place, row))): row for row in as_text.collect()}
 
 

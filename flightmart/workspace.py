@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.storage import unique_name
+from flightmart.storage import OwnFolder, unique_name
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other call returns."""
-    return f"{shared_root(spark)}/flightmart/{unique_name(f'{label}-')}"
+    return f"{_work_root(spark)}/{unique_name(f'{label}-')}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,19 +44,23 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the result has a measured size from which Spark chooses its joins.
     """
-    path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` now and keep them on the executors for the block, leaving no files behind.
-
-    The lineage stays, so whatever an executor takes with it is computed again.
-    """
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `staged`, for steps that are done by the end of the block: then the files go."""
+    folder = OwnFolder(rows.sparkSession, _work_root(rows.sparkSession), "scratch-")
     try:
-        rows.persist().count()
-        yield rows
+        yield _written(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _work_root(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/flightmart"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
