@@ -1,16 +1,28 @@
 """A first look at the raw data: what is missing, what is malformed, and what the values mean."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.functions.registry import register_functions
 from flightmart.operators.profile import cardinality_profile, null_profile
 from flightmart.plans.figures import labelled_union
+from flightmart.plans.warehouse import SOURCE_NAMES, land_sources
 from flightmart.schemas import FLIGHT_RECORD
+from flightmart.sources.csv_files import read_csv
 from flightmart.sources.csv_lines import infer_field_types, rejected_lines
-from flightmart.sources.raw import read_raw
+from flightmart.sources.literals import literal_frame
+from flightmart.sources.raw import RAW_TABLES, read_raw
 from flightmart.tables.versioned import work_table
 
+_SOURCE_COLUMNS_SCHEMA = (
+    "source string, column_name string, inferred_type string, declared_type string, "
+    "row_count bigint"
+)
+
 _CLOCK_VALUES = """
     SELECT clock, uses, hhmm_to_minutes(clock) AS day_minutes,
            twelve_hour_text(hhmm_to_minutes(clock)) AS clock_text
@@ -36,6 +48,31 @@ _WEEKDAY_AGREEMENT = """
 """
 
 
+def explore_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer the three CSV sources, with inferred types, as the session views `<name>_csv`.
+
+    Returns each source's columns with the inferred and the declared type, and its number of rows.
+    A column inferred wider than declared holds values that a load would reject.
+    """
+
+    def explore(name: str) -> list[tuple]:
+        rows = read_csv(spark, f"{source_dir}/{name}.csv", multiline=name != "flights")
+        rows.createOrReplaceTempView(f"{name}_csv")
+        declared = {field.name: field.dataType.simpleString() for field in RAW_TABLES[name]}
+        inferred = {column.lower(): kind for column, kind in rows.dtypes}
+        count = rows.count()
+        return [(name, each, kind, declared.get(each), count) for each, kind in inferred.items()]
+
+    sources = concurrently(spark, *[partial(explore, name) for name in SOURCE_NAMES])
+    return literal_frame(spark, chain.from_iterable(sources), _SOURCE_COLUMNS_SCHEMA)
+
+
+@entry_point
+def csv_source_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the three CSV sources; return the type that Spark infers for each of their columns."""
+    return explore_sources(spark, land_sources(spark, data_dir))
+
+
 @entry_point
 def missing_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flights lacking each actual clock. A clock that is never missing gives no row."""

@@ -14,6 +14,7 @@ from flightmart.plans.dimensions import AIRLINE_DIMENSION, AIRPORT_DIMENSION, Di
 from flightmart.plans.fact import DIMENSIONS, Star, fact_rows
 from flightmart.plans.silver import build_silver
 from flightmart.schemas import BY_MONTH
+from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import RAW_TABLES
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database, publish
@@ -52,17 +53,27 @@ class Warehouse:
         `database`. Progress is read from the tables themselves: after a stop, or on a rerun,
         finished steps are skipped, and a gold table is replaced only if an input has changed.
         """
-        create_database(self.spark, database, f"{self.location}/database")
         concurrently(
             self.spark,
             partial(self._build_flights, source_dir),
             *[partial(self._build_dimension, source_dir, each) for each in DIMENSIONS],
         )
         self._build_fact()
-        for name, table in self.tables.items():
-            publish(table, database, name)
+        return self.publish(database)
+
+    def publish(self, database: str) -> Warehouse:
+        """Offer each table's current version as a view in `database`, created if absent."""
+        create_database(self.spark, database, f"{self.location}/database")
+        views = [partial(publish, table, database, name) for name, table in self.tables.items()]
+        concurrently(self.spark, *views)
         return self
 
+    def overview(self) -> DataFrame:
+        """Each table's current version and number of rows, from its records alone."""
+        commits = {name: table.snapshot() for name, table in self.tables.items()}
+        rows = [(name, commit.version, commit.row_count) for name, commit in commits.items()]
+        return literal_frame(self.spark, rows, "table_name string, version int, row_count bigint")
+
     def star(self) -> Star:
         """The stored fact and dimensions, for the reports."""
         members = {each: self.tables[f"{each.source}_dim"].read() for each in DIMENSIONS}

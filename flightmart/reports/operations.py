@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
-from flightmart.flights import is_late, once_per_flight, was_cancelled, with_flight_date
+from flightmart.flights import is_late, once_per_flight, was_cancelled, was_flown, with_flight_date
 from flightmart.functions.clocks import clock_hour
 from flightmart.plans.silver import silver_rows
 from flightmart.sources.raw import read_raw
@@ -81,6 +81,30 @@ def route_percentiles(flights: DataFrame, percentiles: Sequence[int] = PERCENTIL
     )
 
 
+def schedule_padding(flights: DataFrame) -> DataFrame:
+    """Per airline and route: planned minutes, how many of them go spare, and what that rescues.
+
+    The padding is what a flight gains between leaving and arriving. `recovered_flights` left late
+    and still arrived on time.
+    """
+    route = ("airline", "origin_airport", "destination_airport")
+    delays = ("departure_delay", "arrival_delay")
+    timed = flights.where(was_flown() & (F.col("scheduled_time") > 0)).dropna(subset=list(delays))
+    gained = F.col("departure_delay").cast("long") - F.col("arrival_delay")
+    left_late = is_late("departure_delay")
+    return (
+        once_per_flight(timed, *route, "scheduled_time", *delays)
+        .groupBy(*route)
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.avg("scheduled_time").alias("mean_planned_minutes"),
+            F.avg(gained).alias("mean_padding_minutes"),
+            F.count_if(left_late).alias("late_departures"),
+            F.count_if(left_late & ~is_late("arrival_delay")).alias("recovered_flights"),
+        )
+    )
+
+
 @entry_point
 def weekday_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show departure delays by weekday name and scheduled hour."""
@@ -103,3 +127,9 @@ def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median and tail arrival delays of every route."""
     return route_percentiles(read_raw(spark, data_dir, "flights"))
+
+
+@entry_point
+def schedule_padding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much slack each airline plans into a route, and how many late flights it saves."""
+    return schedule_padding(read_raw(spark, data_dir, "flights"))

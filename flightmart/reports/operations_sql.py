@@ -46,3 +46,15 @@ ROUTE_PERCENTILES = f"""
         GROUP BY origin_airport, destination_airport
     )
 """
+
+SCHEDULE_PADDING = f"""
+    SELECT airline, origin_airport, destination_airport, count(*) AS flight_count,
+        avg(scheduled_time) AS mean_planned_minutes,
+        avg(departure_delay::BIGINT - arrival_delay) AS mean_padding_minutes,
+        count(*) FILTER (departure_delay >= 15) AS late_departures,
+        count(*) FILTER (departure_delay >= 15 AND arrival_delay < 15) AS recovered_flights
+    FROM ({DISTINCT_FLIGHTS})
+    WHERE cancelled = 0 AND scheduled_time > 0
+        AND departure_delay IS NOT NULL AND arrival_delay IS NOT NULL
+    GROUP BY airline, origin_airport, destination_airport
+"""

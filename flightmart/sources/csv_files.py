@@ -12,15 +12,17 @@ RECORDS_PER_FILE = 1_000_000
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = False
 ) -> DataFrame:
-    """Read a headered CSV file or folder; a record that doesn't fit fails the read.
+    """Read a headered CSV file or folder. With `schema`, a record that doesn't fit fails the read.
 
-    Without `schema` the types are inferred, at the price of a second pass. `multiline` allows
-    line breaks in quoted values, at the price of one task per file.
+    Without it the types are inferred, at the price of a second pass, and the fields are taken as
+    they come. `multiline` allows line breaks in quoted values, at the price of one task per file.
     """
-    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=multiline, mode="FAILFAST")
+    reader = spark.read.options(
+        **CSV_DIALECT, header=True, multiLine=multiline, recursiveFileLookup=True
+    )
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.plans.dimensions import Dimension
 from flightmart.plans.fact import TRACEABLE_FACT_COLUMNS, fact_rows, stored_members
 from flightmart.plans.silver import lacks_actual_clock, silver_rows, with_display_columns
-from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, FLIGHT_RECORD
+from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, FLIGHT_CSV_LINES, FLIGHT_RECORD
 from flightmart.sources.csv_intake import FILE_FIGURES_SCHEMA, REJECTS_SCHEMA, CsvIntake, read_text
 from flightmart.sources.csv_lines import good_records, land_lines, rejected_lines
 from flightmart.sources.deliveries import split_into_deliveries
@@ -25,31 +26,39 @@ from flightmart.workspace import work_folder
 _ANY_FILE_AGE = "36500d"
 
 
-def file_intake_job(
-    source: str, bronze: VersionedTable, quarantine: VersionedTable, ledger: VersionedTable
-) -> StreamingJob:
-    """Load each CSV file that appears under `source` once; a file is known by its path.
+class FileIntake:
+    """Loads each CSV file that appears under `source` once; a file is known by its path.
 
-    Records go to `bronze` with their file_name and bad lines to `quarantine`. `ledger` gets each
-    file's figures last, so a file that it lists is fully loaded.
+    Three tables lie under `location`. Records go to `bronze` with their file_name and bad lines to
+    `quarantine`. `ledger` gets each file's figures last, so a file that it lists is fully loaded.
     """
-    spark = bronze.spark
-    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH)
-    stream = read_text(reader, source)
-    bronze.declare(CsvIntake(stream, FLIGHT_RECORD).records(keep=["file_name"]).schema, BY_MONTH)
-    quarantine.declare(REJECTS_SCHEMA)
-    ledger.declare(FILE_FIGURES_SCHEMA)
-
-    def handle(text: DataFrame, batch: Batch) -> None:
+
+    def __init__(self, spark: SparkSession, source: str, location: str):
+        self.spark = spark
+        self.source = source
+        self.checkpoint = f"{location}/checkpoint"
+        records = StructType([FLIGHT_CSV_LINES["file_name"], *FLIGHT_RECORD.fields])
+        self.bronze = VersionedTable(spark, f"{location}/bronze").declare(records, BY_MONTH)
+        self.quarantine = VersionedTable(spark, f"{location}/quarantine").declare(REJECTS_SCHEMA)
+        self.ledger = VersionedTable(spark, f"{location}/ledger").declare(FILE_FIGURES_SCHEMA)
+
+    def job(self) -> StreamingJob:
+        reader = self.spark.readStream.options(
+            maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
+        )
+        return StreamingJob(read_text(reader, self.source), self._load)
+
+    def load_new_files(self) -> None:
+        self.job().catch_up(self.checkpoint)
+
+    def _load(self, text: DataFrame, batch: Batch) -> None:
         intake = CsvIntake(text, FLIGHT_RECORD)
         concurrently(
-            spark,
-            lambda: bronze.append(intake.records(keep=["file_name"]), batch=batch),
-            lambda: quarantine.append(intake.rejects(), batch=batch),
+            self.spark,
+            lambda: self.bronze.append(intake.records(keep=["file_name"]), batch=batch),
+            lambda: self.quarantine.append(intake.rejects(), batch=batch),
         )
-        ledger.append(intake.file_figures(), batch=batch)
-
-    return StreamingJob(stream, handle)
+        self.ledger.append(intake.file_figures(), batch=batch)
 
 
 def line_intake_job(
@@ -87,19 +96,16 @@ def fact_job(
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they land in two waves, then once more; return each file's figures."""
     folder = work_folder(spark, "intake")
-    bronze, quarantine, ledger = (
-        VersionedTable(spark, f"{folder}/{name}") for name in ("bronze", "quarantine", "ledger")
-    )
-    source, checkpoint = f"{folder}/flights.csv", f"{folder}/checkpoint"
+    intake = FileIntake(spark, f"{folder}/flights.csv", folder)
     lines = read_raw(spark, data_dir, "flight_csv_lines")
     for wave in split_into_deliveries(lines, 2, by=["file_name"]):
-        land_lines(wave, source, FLIGHT_RECORD)
-        file_intake_job(source, bronze, quarantine, ledger).catch_up(checkpoint)
-    file_intake_job(source, bronze, quarantine, ledger).catch_up(checkpoint)
+        land_lines(wave, intake.source, FLIGHT_RECORD)
+        intake.load_new_files()
+    intake.load_new_files()
 
-    stored = bronze.read().groupBy("file_name").count()
+    stored = intake.bronze.read().groupBy("file_name").count()
     return (
-        ledger.read()
+        intake.ledger.read()
         .groupBy("file_name")
         .agg(F.sum("rows_rejected").alias("rows_rejected"))
         .join(stored, "file_name", "left")
