@@ -1,57 +1,48 @@
-"""Lookups of the record nearest in time, without pairing each moment with all of a key's records.
+"""As-of joins: each row gets its key's record nearest in time, without meeting all the others.
 
-Moments and records are laid on one timeline per key, and each record is carried along to the
-moments that follow it. Every distinct moment is answered once, so the caller attaches the answers
-with an ordinary join on the keys and the time, which Spark can split when it is skewed.
+Rows and records are laid on one timeline per key, and each record is carried along to the rows
+beside it. That takes one shuffle, and a hot key is spread over many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.timeline import Timeline
 
+_RECORD = "_record"
+_IS_ROW = "_is_row"
 
-def latest_at_or_before(
-    moments: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
+
+def with_record_in_force(
+    rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
-    """Per distinct key and `time` in `moments`, the record then in force, as the struct `name`.
+    """Each distinct row, with its key's last record at or before its `time` as the struct `name`.
 
-    `time` is a number, and `records` has at most one row per key and time. Moments without such
-    a record, and those with a null key, give no row.
+    The struct has the records' columns other than the keys, and these also order the records of
+    one time. It is null where there is no such record; a null key or time matches nothing.
     """
-    return _nearest(moments, records, keys, time, name, F.col(time), same_time_counts=True)
+    timeline = _interleaved(rows, records, keys, time).with_last_known(name, F.col(_RECORD))
+    return timeline.rows().where(_IS_ROW).select(*rows.columns, name)
 
 
-def earliest_after(
-    moments: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
-) -> DataFrame:
-    """Like `latest_at_or_before`, but for the first record strictly after each moment."""
-    return _nearest(moments, records, keys, time, name, -F.col(time), same_time_counts=False)
-
-
-def _nearest(
-    moments: DataFrame,
-    records: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    name: str,
-    direction: Column,
-    same_time_counts: bool,
+def with_following_record(
+    rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
-    payload = F.struct(*[column for column in records.columns if column not in keys])
-    is_moment = F.col("_record").isNull()
+    """Like `with_record_in_force`, but with the first record strictly after each row."""
+    timeline = _interleaved(rows, records, keys, time).with_next_known(name, F.col(_RECORD))
+    following = F.when(F.col(time).isNotNull(), F.col(name)).alias(name)
+    return timeline.rows().where(_IS_ROW).select(*rows.columns, following)
+
+
+def _interleaved(rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str) -> Timeline:
+    """Both inputs in order of time, with records ahead of the rows of the same time."""
+    payload = F.struct(*records.drop(*keys).columns).alias(_RECORD)
     entries = (
-        records.select(*keys, time, payload.alias("_record"))
-        .unionByName(moments.select(*keys, time), allowMissingColumns=True)
-        .where(F.col(time).isNotNull())
-        .withColumns({"_along": direction, "_second": is_moment == same_time_counts})
-    )
-    return (
-        Timeline.of(entries, keys, ["_along", "_second"])
-        .with_last_known(name, F.col("_record"))
-        .rows()
-        .where(is_moment & F.col(name).isNotNull())
-        .select(*keys, time, name)
+        records.dropna(subset=[*keys, time])
+        .select(*keys, time, payload)
+        .unionByName(rows, allowMissingColumns=True)
+        .withColumn(_IS_ROW, F.col(_RECORD).isNull())
     )
+    return Timeline.of(entries, keys, [time, _IS_ROW, _RECORD, *rows.drop(*keys, time).columns])

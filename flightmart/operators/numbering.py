@@ -5,27 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.sizing import estimated_bytes
+from flightmart.operators.sizing import fits_one_task
 from flightmart.sources.literals import literal_frame
 from flightmart.workspace import checkpointed
 
-ONE_TASK_BYTES = 1 << 20
 
-
-def number_rows(
-    rows: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    start: int = 1,
-    one_task_bytes: int = ONE_TASK_BYTES,
-) -> DataFrame:
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Put a bigint column `name` first, counting up from `start` by `order_by`, nulls first.
 
-    An input of at most `one_task_bytes` is simply sorted. Any other is sorted in ranges, and each
-    range continues from the number of rows in the ranges before it.
+    A tiny input is simply sorted. Any other is sorted in ranges, and each range continues from
+    the number of rows in the ranges before it.
     """
     serial = F.monotonically_increasing_id()
-    if estimated_bytes(rows) <= one_task_bytes:
+    if fits_one_task(rows):
         ordered = rows.coalesce(1).sortWithinPartitions(*order_by)
         return ordered.select((serial + start).alias(name), "*")
 

@@ -28,7 +28,7 @@ def with_range_counts(
     """For each of `lengths`, add the number of the key's events in that many ticks from `time` on.
 
     Both inputs have the `keys` and the whole-numbered `time`. A length is held to 0 to `reach`.
-    Null keys match nothing and give counts of 0.
+    A null key or length gives a count of 0.
     """
     block_length = _REACHES_PER_BLOCK * reach
     tick = F.col(time)
@@ -47,7 +47,7 @@ def with_range_counts(
     joined = join_per_key(rows.withColumn("_block", own_block), totals, [*keys, "_block"], "left")
 
     ends = {
-        name: tick + F.greatest(F.lit(0), F.least(length, F.lit(reach)))
+        name: tick + F.least(F.greatest(length, F.lit(0)), F.lit(reach))
         for name, length in lengths.items()
     }
     searched = _with_totals_before(joined, {"_start": tick, **ends}, block_length + reach - 1)

@@ -1,15 +1,31 @@
 """Size checks that choose between a cheap plan for small inputs and one that holds for any."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+@dataclass(frozen=True)
+class Limit:
+    """A size at which a job changes its plan, never its result. A session setting overrides it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
 # The most rows of a few narrow columns that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = Limit("spark.flightmart.broadcastRows", 1_000_000)
 
 # A key with fewer rows is never worth splitting, whatever its share.
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = Limit("spark.flightmart.hotKeyRows", 20_000)
+
+# An input of at most this size is not worth spreading over tasks.
+ONE_TASK_BYTES = Limit("spark.flightmart.oneTaskBytes", 1 << 20)
 
 # How many partial sketches of a whole table are left for the last task to merge.
 MERGE_LANES = 256
@@ -26,6 +42,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= ONE_TASK_BYTES.of(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will, by its estimate and the session's limit, broadcast `rows` in a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -33,7 +53,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def task_lane() -> Column:
-    """A group for the first of two rounds of aggregation, shared by a fraction of the tasks.
+    """A group for the first of two levels of aggregation, shared by a fraction of the tasks.
 
     An aggregate over a whole table sends every task's result to one last task. That is too much
     where the results are sketches and the tasks run into the millions.
@@ -43,12 +63,10 @@ def task_lane() -> Column:
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast if the counted rows allow it; otherwise the join stays a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
-def hot_key_condition(
-    rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
-) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every key with more rows than an average task; None if none has.
 
     Rows are counted per hash bucket, which combines fully before the shuffle. Fewer buckets than
@@ -59,6 +77,6 @@ def hot_key_condition(
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     counts = rows.select(bucket.alias("bucket")).rollup("bucket").count()
     largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
-    threshold = max(min_rows, largest.pop(None, 0) / tasks)
+    threshold = max(HOT_KEY_ROWS.of(rows.sparkSession), largest.pop(None, 0) / tasks)
     hot = [number for number, count in largest.items() if count > threshold]
     return bucket.isin(hot) if hot else None

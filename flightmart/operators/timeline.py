@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flightmart.operators.sizing import HOT_KEY_ROWS, hot_key_condition, shuffle_partitions
+from flightmart.operators.joins import join_per_key
+from flightmart.operators.sizing import hot_key_condition, shuffle_partitions
 from flightmart.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -31,19 +32,12 @@ class Timeline:
     _sliced: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-        hot_key_rows: int = HOT_KEY_ROWS,
-    ) -> Timeline:
-        """The timelines in `rows`. Rows with a null key are on none, and copies count once.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Timeline:
+        """The timelines in `rows`. Null keys form a group, and copies count once.
 
         `order_by` must tell apart all other rows of a key.
         """
-        rows = rows.dropna(subset=list(keys))
-        is_hot = hot_key_condition(rows, keys, hot_key_rows)
+        is_hot = hot_key_condition(rows, keys)
         if is_hot is None:
             return cls(rows.repartition(*keys).distinct(), keys, order_by, False)
 
@@ -72,7 +66,7 @@ class Timeline:
             name,
             within=F.row_number().over(self._within_slice()).cast("long"),
             summary=F.count("*"),
-            carry=F.sum("_summary").over(self._earlier_slices()),
+            carry=F.sum("_summary").over(self._slices_passed()),
             combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
@@ -103,7 +97,18 @@ class Timeline:
             name,
             within=F.last(value, ignorenulls=True).over(so_far),
             summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order_by))),
-            carry=F.last("_summary", ignorenulls=True).over(self._earlier_slices()),
+            carry=F.last("_summary", ignorenulls=True).over(self._slices_passed()),
+        )
+
+    def with_next_known(self, name: str, value: Column) -> Timeline:
+        """Add the earliest non-null `value` from each row on."""
+        # These windows run backwards: Spark would recompute a frame to the end for every row.
+        rest = self._within_slice(F.desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._with(
+            name,
+            within=F.last(value, ignorenulls=True).over(rest),
+            summary=F.min_by(value, F.when(value.isNotNull(), F.struct(*self._order_by))),
+            carry=F.last("_summary", ignorenulls=True).over(self._slices_passed(F.desc)),
         )
 
     def _with(
@@ -125,18 +130,18 @@ class Timeline:
                 .select(*self._keys, _SLICE, carry.alias("_carried"))
                 .where(F.col("_carried").isNotNull())
             )
-            rows = rows.join(F.broadcast(carries), [*self._keys, _SLICE], "left").select(
+            rows = join_per_key(rows, F.broadcast(carries), [*self._keys, _SLICE], "left").select(
                 *[column for column in rows.columns if column != name],
                 combine(F.col(name), F.col("_carried")).alias(name),
             )
         return replace(self, _rows=rows)
 
-    def _within_slice(self) -> WindowSpec:
+    def _within_slice(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
         group = [*self._keys, _SLICE] if self._sliced else self._keys
-        return Window.partitionBy(*group).orderBy(*self._order_by)
+        return Window.partitionBy(*group).orderBy(*map(direction, self._order_by))
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
+    def _across_slices(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._keys).orderBy(direction(_SLICE))
 
-    def _earlier_slices(self) -> WindowSpec:
-        return self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+    def _slices_passed(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return self._across_slices(direction).rowsBetween(Window.unboundedPreceding, -1)

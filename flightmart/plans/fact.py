@@ -46,11 +46,12 @@ AIRLINE = Role("airline", "airline", "iata_airline_code_skey", AIRLINE_DIMENSION
 ROLES = (ORIGIN, DESTINATION, AIRLINE)
 DIMENSIONS = (AIRLINE_DIMENSION, AIRPORT_DIMENSION)
 KEY_COLUMNS = tuple(role.key_column for role in ROLES)
+CODE_COLUMNS = tuple(role.code_column for role in ROLES)
 
 # The fact as the warehouse publishes it.
 FACT_COLUMNS = (
     *KEY_COLUMNS,
-    *(role.code_column for role in ROLES),
+    *CODE_COLUMNS,
     "year",
     "month",
     "day",
@@ -65,15 +66,8 @@ FACT_COLUMNS = (
 )
 
 # A narrow fact that keeps flight_id, so that single flights can be refreshed.
-TRACEABLE_FACT_COLUMNS = (
-    "flight_id",
-    *KEY_COLUMNS,
-    "year",
-    "month",
-    "day",
-    "departure_delay",
-    "arrival_delay",
-)
+TRACEABLE_MEASURES = ("year", "month", "day", "departure_delay", "arrival_delay")
+TRACEABLE_FACT_COLUMNS = ("flight_id", *KEY_COLUMNS, *TRACEABLE_MEASURES)
 
 
 @dataclass(frozen=True)

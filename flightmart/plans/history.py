@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
-from flightmart.flights import once_per_flight, with_due_minute
-from flightmart.functions.dates import (
-    MICROS_PER_MINUTE,
-    as_utc_instant,
-    epoch_micros,
-    period_number,
-)
-from flightmart.operators.asof import latest_at_or_before
+from flightmart.flights import with_due_minute
+from flightmart.functions.dates import MICROS_PER_MINUTE, as_utc_instant, epoch_micros
+from flightmart.operators.asof import with_record_in_force
 from flightmart.operators.dedup import first_per_key, last_per_key
 from flightmart.operators.joins import having_keys
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.timeline import Timeline
 from flightmart.plans.dimensions import AIRPORT_DIMENSION, FIRST_LOAD_START
 from flightmart.plans.events import EVENT_ORDER, EVENT_TYPES, WITHDRAWN, all_events
-from flightmart.plans.fact import DESTINATION, ORIGIN
+from flightmart.plans.fact import DESTINATION, ORIGIN, Role
 from flightmart.sources.raw import read_raw
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable, work_table
@@ -76,13 +71,14 @@ def _airport_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """All versions, without keys, of the codes that have updates."""
     attributes = AIRPORT_DIMENSION.attributes
     first_load_start = F.lit(f"{FIRST_LOAD_START} UTC").cast("timestamp")
-    reports = last_per_key(updates, ["iata_code", "effective_at"], ["update_id"]).select(
+    coded = updates.where("iata_code IS NOT NULL")
+    reports = last_per_key(coded, ["iata_code", "effective_at"], ["update_id"]).select(
         F.col("iata_code").alias(_CODE),
         *attributes,
         as_utc_instant(F.col("effective_at")).alias("start_date"),
     )
     loaded = stored.where(F.col("start_date") == first_load_start).select(*reports.columns)
-    first_records = having_keys(loaded, updates.select(F.col("iata_code").alias(_CODE)))
+    first_records = having_keys(loaded, coded.select(F.col("iata_code").alias(_CODE)))
     # A report from before the first load counts only for a code that the first load lacks.
     later_reports = (
         reports.join(loaded.select(_CODE, F.lit(True).alias("loaded")), _CODE, "left")
@@ -108,31 +104,28 @@ def airports_in_force(flights: DataFrame, airports: DataFrame, updates: DataFram
 
     Before an airport's first update, its name is the smallest that `airports` lists.
     """
-    # Flights are due on whole minutes, so only the last update before each minute can matter.
-    from_minute = -period_number(-epoch_micros(F.col("effective_at")), MICROS_PER_MINUTE)
-    order = ["effective_at", "update_id"]
-    reports = updates.select("iata_code", from_minute.alias("due"), *order, "airport")
-    records = last_per_key(reports, ["iata_code", "due"], order).drop("effective_at")
-    listed = airports.groupBy("iata_code").agg(F.min("airport").alias("listed_name"))
-
-    roles = (ORIGIN, DESTINATION)
-    codes = [role.code_column for role in roles]
-    due = with_due_minute(flights)
-    moments = due.select(F.explode(F.array(*codes)).alias("iata_code"), "due")
-    in_force = staged(latest_at_or_before(moments, records, ["iata_code"], "due", "update"), "asof")
-
-    result = once_per_flight(due, "due", *codes)
+    effective = epoch_micros(F.col("effective_at")).alias("moment")
     name = F.when(F.col("update").isNull(), F.col("listed_name")).otherwise(F.col("update.airport"))
-    for role in roles:
-        code = role.code_column
-        result = (
-            result.join(in_force.withColumnRenamed("iata_code", code), [code, "due"], "left")
-            .join(listed.withColumnRenamed("iata_code", code), code, "left")
+
+    def resolve(rows: DataFrame, role: Role) -> DataFrame:
+        code = F.col("iata_code").alias(role.code_column)
+        records = updates.select(code, effective, "update_id", "airport")
+        listed = airports.groupBy(code).agg(F.min("airport").alias("listed_name"))
+        return (
+            with_record_in_force(rows, records, [role.code_column], "moment", "update")
+            .join(listed, role.code_column, "left")
             .withColumn(f"{role.name}_update_id", F.col("update.update_id"))
             .withColumn(f"{role.name}_name", name)
-            .drop("update", "listed_name")
+            .drop(role.code_column, "update", "listed_name")
         )
-    return result.drop("due", *codes)
+
+    due = with_due_minute(flights).select(
+        "flight_id",
+        (F.col("due") * MICROS_PER_MINUTE).alias("moment"),
+        ORIGIN.code_column,
+        DESTINATION.code_column,
+    )
+    return resolve(staged(resolve(due, ORIGIN), "origins"), DESTINATION).drop("moment")
 
 
 @entry_point

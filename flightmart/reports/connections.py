@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, was_cancelled, was_flown, with_due_minute
-from flightmart.operators.asof import earliest_after
-from flightmart.operators.dedup import first_per_key
+from flightmart.operators.asof import with_following_record
 from flightmart.operators.range_count import with_range_counts
 from flightmart.sources.raw import read_raw
 
@@ -41,22 +40,13 @@ def next_flights(flights: DataFrame) -> DataFrame:
     """Per cancelled flight, the next one flown on its route by any airline, and the wait for it."""
     route = ["origin_airport", "destination_airport"]
     due = with_due_minute(flights)
-    cancelled = due.where(was_cancelled())
-    flown = first_per_key(
-        due.where(was_flown()).select(*route, "due", "flight_id", "airline"),
-        keys=[*route, "due"],
-        order_by=["flight_id"],
-    )
-    following = earliest_after(cancelled, flown, route, "due", "next")
-    return (
-        once_per_flight(cancelled, *route, "due")
-        .join(following, [*route, "due"], "left")
-        .select(
-            "flight_id",
-            F.col("next.flight_id").alias("next_flight_id"),
-            F.col("next.airline").alias("next_airline"),
-            (F.col("next.due") - F.col("due")).alias("wait_minutes"),
-        )
+    cancelled = due.where(was_cancelled()).select(*route, "due", "flight_id")
+    flown = due.where(was_flown()).select(*route, "due", "flight_id", "airline")
+    return with_following_record(cancelled, flown, route, "due", "next").select(
+        "flight_id",
+        F.col("next.flight_id").alias("next_flight_id"),
+        F.col("next.airline").alias("next_airline"),
+        (F.col("next.due") - F.col("due")).alias("wait_minutes"),
     )
 
 

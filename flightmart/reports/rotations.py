@@ -53,7 +53,7 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 
 
 def _rotations(flights: DataFrame, *columns: Column | str) -> Timeline:
-    legs = with_due_minute(flights.where(was_flown())).select(
+    legs = with_due_minute(flights.where(was_flown() & F.col("tail_number").isNotNull())).select(
         "tail_number", *_ORDER, "origin_airport", "destination_airport", *columns
     )
     return Timeline.of(legs, ["tail_number"], _ORDER)

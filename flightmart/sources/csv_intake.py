@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from flightmart.functions import csv_text
 from flightmart.sources.csv_lines import parse_lines, rejected_lines
+from flightmart.storage import NULL_PARTITION
 from flightmart.workspace import checkpointed
 
 REJECTS_SCHEMA = (
@@ -107,7 +108,9 @@ def _file_name() -> Column:
     path = F.col("path")
     grandparent = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
     # A folder's name is escaped once by the writer and once more as part of a URI.
-    return F.when(
-        grandparent.startswith("file_name="),
-        unescaped(unescaped(F.substring_index(grandparent, "=", -1))),
-    ).otherwise(unescaped(F.substring_index(path, "/", -1)))
+    folder_value = unescaped(unescaped(F.substring_index(grandparent, "=", -1)))
+    return (
+        F.when(grandparent == f"file_name={NULL_PARTITION}", "")
+        .when(grandparent.startswith("file_name="), folder_value)
+        .otherwise(unescaped(F.substring_index(path, "/", -1)))
+    )

@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# What Spark writes in a partition folder's name for a value that is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def unique_name(prefix: str = "") -> str:
     """A name that no other run will pick, fit for a folder, a view or a database."""

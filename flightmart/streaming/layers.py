@@ -9,8 +9,14 @@ from pyspark.sql.types import StructType
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.plans.dimensions import Dimension
-from flightmart.plans.fact import TRACEABLE_FACT_COLUMNS, fact_rows, stored_members
-from flightmart.plans.silver import lacks_actual_clock, silver_rows, with_display_columns
+from flightmart.plans.fact import (
+    CODE_COLUMNS,
+    TRACEABLE_FACT_COLUMNS,
+    TRACEABLE_MEASURES,
+    fact_rows,
+    stored_members,
+)
+from flightmart.plans.silver import lacks_actual_clock, with_display_columns
 from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, FLIGHT_CSV_LINES, FLIGHT_RECORD
 from flightmart.sources.csv_intake import FILE_FIGURES_SCHEMA, REJECTS_SCHEMA, CsvIntake, read_text
 from flightmart.sources.csv_lines import good_records, land_lines, rejected_lines
@@ -25,6 +31,9 @@ from flightmart.workspace import work_folder
 # Spark ignores files much older than the newest that it has seen. Here none is too old.
 _ANY_FILE_AGE = "36500d"
 
+# All that `fact_job` reads of a flight.
+_FACT_INPUTS = ("flight_id", *CODE_COLUMNS, *TRACEABLE_MEASURES, "departure_time", "arrival_time")
+
 
 class FileIntake:
     """Loads each CSV file that appears under `source` once; a file is known by its path.
@@ -88,7 +97,7 @@ def fact_job(
     flights: DataFrame, members: Mapping[Dimension, DataFrame], fact: VersionedTable
 ) -> StreamingJob:
     """Append a stream of bronze flights to `fact`, resolved against the dimensions' `members`."""
-    rows = fact_rows(silver_rows(flights), members, TRACEABLE_FACT_COLUMNS)
+    rows = fact_rows(flights.where(~lacks_actual_clock()), members, TRACEABLE_FACT_COLUMNS)
     return appending_job(rows, fact, BY_MONTH)
 
 
@@ -135,5 +144,6 @@ def stream_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions and stream the flights into the fact, across restarts; return it."""
     members, fact = stored_members(spark, data_dir), work_table(spark, "fact")
-    replay(lambda stream: fact_job(stream, members, fact), read_raw(spark, data_dir, "flights"))
+    flights = read_raw(spark, data_dir, "flights").select(*_FACT_INPUTS)
+    replay(lambda stream: fact_job(stream, members, fact), flights)
     return fact.read()

@@ -38,7 +38,10 @@ class PlainTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """The rows, also after a stop that left the name between the old table and the new."""
+        exists = self.spark.catalog.tableExists
+        within_swap = not exists(self.name) and exists(self._retired)
+        return self.spark.table(self._rebuilt if within_swap else self.name)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which `condition` is true. Where it is unknown, the row stays."""

@@ -1,17 +1,21 @@
 """Rows and settings for tests. All flights, codes and names here are made up."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import DEFAULT, patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightmart.schemas import FLIGHT_RECORD, FLIGHTS
+from flightmart.schemas import FLIGHT_CSV_LINES, FLIGHT_RECORD, FLIGHTS
 from flightmart.sources.literals import literal_frame
 
 CSV_HEADER = ",".join(FLIGHT_RECORD.names).upper()
 
+# Rows of (id, month, delay), with a copy and with a null in every column.
+DELAYS = [(1, 1, 10), (1, 1, 10), (2, 1, None), (3, 2, -5), (None, 2, 7), (4, None, 30)]
+
 _PUNCTUAL_FLIGHT = {
     "year": 2024,
     "month": 3,
@@ -59,6 +63,30 @@ def frame(
     return literal_frame(spark, rows, schema)
 
 
+def delay_rows(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows like `DELAYS` as a DataFrame."""
+    return literal_frame(spark, rows, "id bigint, month int, delay int")
+
+
+def line_rows(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The lines of some files as rows of (file_name, line_no, line_text)."""
+    rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    return literal_frame(spark, rows, FLIGHT_CSV_LINES)
+
+
+class Stop(Exception):
+    """Stands for the job's process being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Raise `Stop` in place of a method's first or later call, which the block must reach."""
+    effects = [*[DEFAULT] * (call - 1), Stop]
+    with patch.object(owner, method, wraps=getattr(owner, method), side_effect=effects):
+        yield
+    raise AssertionError(f"{method} was not called {call} times")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""

@@ -23,8 +23,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples. Instants become UTC times without a zone."""
-    table = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
-    return _sorted(zip(*[column.to_pylist() for column in table.columns]))
+    return _sorted(zip(*[column.to_pylist() for column in _without_zones(result).columns]))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
@@ -36,16 +35,26 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    found, expected = _without_zones(result.toArrow()), run_sql(data_dir, sql)
+    found, expected = _without_zones(result), run_sql(data_dir, sql)
     found_columns = list(zip(found.schema.names, found.schema.types))
     expected_columns = list(zip(expected.schema.names, expected.schema.types))
     assert found_columns == expected_columns, f"found {found_columns}, expected {expected_columns}"
-    assert_rows(found, rows_of(expected))
+    assert_rows(_times_as_numbers(found), rows_of(_times_as_numbers(expected)))
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _times_as_numbers(table: pa.Table) -> pa.Table:
+    """An absurd delay can put a timestamp beyond the years that Python can hold."""
+    columns = [
+        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, names=table.column_names)
+
+
+def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [
         field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
         for field in table.schema

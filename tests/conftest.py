@@ -11,6 +11,7 @@ from flightmart.session import build_session
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database
 from flightmart.tables.versioned import VersionedTable
+from tests.builders import DELAYS, delay_rows
 from tests.odd_tables import write_odd_tables
 
 
@@ -25,11 +26,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
-            # The tests are many tiny jobs, whose time goes into compiling and not into rows.
-            "spark.driver.memory": "4g",
+            # The tests are many tiny jobs, whose time goes into compiling and claiming memory.
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
             ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -63,6 +65,12 @@ def table(spark: SparkSession, tmp_path: Path) -> VersionedTable:
     return VersionedTable(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def delays(spark: SparkSession, table: VersionedTable) -> VersionedTable:
+    """`DELAYS` as a table that is partitioned by month."""
+    return table.create(delay_rows(spark, DELAYS), ["month"])
+
+
 @pytest.fixture
 def database(spark: SparkSession, tmp_path: Path) -> str:
     name = unique_name("test_")
