@@ -24,6 +24,12 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse).build(options.source, options.database).overview()
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add a named delivery of flight CSV files to all layers of a warehouse, once."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return warehouse.add_delivery(options.source, options.name, options.database).overview()
+
+
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check that a warehouse's fact and dimensions fit together."""
     return star_findings(Warehouse(spark, options.warehouse).star())
@@ -122,6 +128,7 @@ def _parser() -> ArgumentParser:
 
     database = {"default": "flightmart", "help": "where the tables are offered as views"}
     add("build", _build, "source", "warehouse").add_argument("--database", **database)
+    add("deliver", _deliver, "source", "warehouse", "name").add_argument("--database", **database)
     add("check", _check, "warehouse")
     add("sql", _sql, "warehouse", "query").add_argument("--database", **database)
     ingest = add("ingest", _ingest, "source", "location")

@@ -17,7 +17,7 @@ def day_minutes_sql(clock: str) -> str:
     """SQL for `day_minutes` of the expression `clock`."""
     return (
         f"CASE WHEN {clock} < 60 THEN {clock} "
-        f"WHEN {clock} BETWEEN 100 AND 2399 THEN int({clock} DIV 100) * 60 + {clock} % 100 END"
+        f"WHEN {clock} BETWEEN 100 AND 2399 THEN {_hours_and_minutes_sql(clock)} END"
     )
 
 
@@ -54,7 +54,15 @@ def clock_hour(column: str) -> Column:
     return F.floor(F.pmod(day_minutes(column), MINUTES_PER_DAY) / 60).cast("int")
 
 
+def is_time_of_day(column: str) -> Column:
+    """Whether a clock's hours are 0 to 23 and its minutes 0 to 59; null if the clock is."""
+    return F.expr(f"`{column}` >= 0 AND `{column}` < 2400 AND `{column}` % 100 < 60")
+
+
 def strict_day_minutes(column: str) -> Column:
-    """Minutes after midnight if the hours are 0 to 23 and the minutes 0 to 59, otherwise null."""
-    clock = F.col(column)
-    return F.when(clock.between(0, 2359) & (clock % 100 < 60), day_minutes(column))
+    """Minutes after midnight if the clock is a real time of day, otherwise null."""
+    return F.when(is_time_of_day(column), F.expr(_hours_and_minutes_sql(f"`{column}`")))
+
+
+def _hours_and_minutes_sql(clock: str) -> str:
+    return f"int({clock} DIV 100) * 60 + {clock} % 100"

@@ -25,6 +25,11 @@ CSV_DIALECT = {
 }
 
 _ANY_FIELD = '(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = '"((?:[^"]++|"")*+)"|([^",]++)'
+
+# Outside quotes, Spark's parser takes this character for the end of a line, and what follows for
+# the next row's record.
+_PARSER_LINE_END = "\uffff"
 
 # Nearly every numeric field is of this kind, which fits any numeric type. It is tried first.
 _SHORT_INTEGER_FIELD = "(?:-?[0-9]{1,9}+)?+(?=,)"
@@ -90,7 +95,9 @@ def is_record(line: Column, schema: StructType) -> Column:
 def parse_record(line: Column, schema: StructType) -> Column:
     """The struct in a line that passed `is_record`. Empty fields, even quoted, are null."""
     ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    return F.from_csv(line, ddl, CSV_DIALECT)
+    all_quoted = F.regexp_replace(line, _FIELD_CONTENT, '"$1$2"')
+    parsable = F.when(line.contains(_PARSER_LINE_END), all_quoted).otherwise(line)
+    return F.from_csv(parsable, ddl, CSV_DIALECT)
 
 
 def reject_reason(line: Column, schema: StructType) -> Column:

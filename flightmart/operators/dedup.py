@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.workspace import staged
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row in ascending order of `order_by`. Null keys form a group."""
@@ -16,6 +18,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.min_by)
 
 
+def split_off_repeats(rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely alone with their key, and those that may not be.
+
+    Only a hash of the keys is counted. Where repeats are rare, a costly grouping of wide rows can
+    then be kept to the second part.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    counts = hashed.groupBy("_key_hash").count()
+    repeats = staged(counts.where("count > 1").drop("count"), "repeats")
+    alone, repeated = (hashed.join(repeats, "_key_hash", how) for how in ("left_anti", "left_semi"))
+    return alone.drop("_key_hash"), repeated.drop("_key_hash")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -21,6 +21,9 @@ from flightmart.workspace import scratch_copy, staged
 
 _KEY, _CODE = AIRPORT_DIMENSION.key, AIRPORT_DIMENSION.code
 
+# The table's mark for its first unused key. The rows can't tell it once a version is overruled.
+_NEXT_KEY = "next_key"
+
 
 def record_revisions(events: DataFrame) -> DataFrame:
     """One row per flight event, numbered and valid until the flight's next event."""
@@ -56,15 +59,20 @@ def track_airport_changes(history: VersionedTable, updates: DataFrame) -> None:
 
     `updates` must hold all reports so far of each code that it names; other codes are left alone.
     That lets a late report take its place in the middle of a history. A stored record keeps its
-    key as long as a version starts at its start_date.
+    key as long as a version starts at its start_date, and no key is ever given twice.
     """
     stored, version = history.read(), [_CODE, "start_date"]
     keyed = _airport_versions(stored, updates).join(stored.select(*version, _KEY), version, "left")
     with scratch_copy(keyed) as versions:
         is_new = F.col(_KEY).isNull()
-        first_free = AIRPORT_DIMENSION.next_key(stored)
+        first_free = history.snapshot().marks.get(_NEXT_KEY) or AIRPORT_DIMENSION.next_key(stored)
         opened = number_rows(versions.where(is_new).drop(_KEY), version, _KEY, start=first_free)
-        replace_keys(history, versions.select(_CODE), versions.where(~is_new).unionByName(opened))
+        replace_keys(
+            history,
+            versions.select(_CODE),
+            versions.where(~is_new).unionByName(opened),
+            marks={_NEXT_KEY: first_free + versions.where(is_new).count()},
+        )
 
 
 def _airport_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.sources.listing import list_files
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
+from flightmart.tables.files import partitioned_writer, rebalanced
 from flightmart.tables.upkeep import compact
-from flightmart.tables.versioned import VersionedTable, rebalanced, work_table
+from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import work_folder
 
 
@@ -100,5 +101,6 @@ def _csv_flights(spark: SparkSession, data_dir: str) -> str:
 def _parquet_flights(spark: SparkSession, data_dir: str) -> str:
     folder = work_folder(spark, "parquet")
     flights = rebalanced(read_raw(spark, data_dir, "flights"), BY_MONTH)
-    flights.write.partitionBy(*BY_MONTH).parquet(folder)
+    with partitioned_writer(flights, BY_MONTH) as writer:
+        writer.save(folder)
     return folder

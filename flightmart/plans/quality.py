@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.flights import once_per_flight, was_cancelled
-from flightmart.functions.clocks import MINUTES_PER_DAY, strict_day_minutes
+from flightmart.functions.clocks import MINUTES_PER_DAY, is_time_of_day, strict_day_minutes
 from flightmart.functions.dates import flight_date
+from flightmart.operators.dedup import split_off_repeats
 from flightmart.schemas import CLOCK_COLUMNS, DELAY_CAUSES
 from flightmart.sources.raw import read_raw
 from flightmart.tables.versioned import VersionedTable, work_table
 
+# How a clock may show the midnight that ends a day.
+MIDNIGHT = 2400
+
 # Records that agree in all of these describe the same real flight.
 REAL_FLIGHT_COLUMNS = (
     "year",
@@ -26,14 +30,16 @@ REAL_FLIGHT_COLUMNS = (
     "scheduled_departure",
 )
 
+_FILING_ORDER = ("received_at", "flight_id")
+
 
 def flight_rules() -> dict[str, Column]:
     """Each rule's name, and a condition that is true, not false or null, where it is broken."""
 
     def minutes(clock: str) -> Column:
-        return F.when(F.col(clock) == 2400, 0).otherwise(strict_day_minutes(clock))
+        return F.when(F.col(clock) == MIDNIGHT, 0).otherwise(strict_day_minutes(clock))
 
-    unreadable = [F.col(clock).isNotNull() & minutes(clock).isNull() for clock in CLOCK_COLUMNS]
+    unreadable = [~is_time_of_day(clock) & (F.col(clock) != MIDNIGHT) for clock in CLOCK_COLUMNS]
     left_at = minutes("scheduled_departure") + F.col("departure_delay").cast("long")
     causes = list(DELAY_CAUSES.values())
     explained = sum(F.coalesce(F.col(cause).cast("long"), F.lit(0)) for cause in causes)
@@ -66,17 +72,17 @@ def one_record_per_flight(flights: DataFrame) -> DataFrame:
     A record that lacks one of `REAL_FLIGHT_COLUMNS` can't be compared, and so stands alone.
     """
     incomplete = reduce(operator.or_, [F.col(name).isNull() for name in REAL_FLIGHT_COLUMNS])
-    filings = flights.groupBy(*flights.columns).agg(F.count("*").alias("deliveries"))
-    latest = F.max_by(F.struct(*flights.columns), F.struct("received_at", "flight_id"))
-    return (
-        filings.groupBy(*REAL_FLIGHT_COLUMNS, F.when(incomplete, F.col("flight_id")))
-        .agg(
-            latest.alias("kept"),
-            F.count("*").alias("filings"),
-            F.sum("deliveries").alias("deliveries"),
-        )
+    identity = (*REAL_FLIGHT_COLUMNS, F.when(incomplete, F.col("flight_id")))
+    alone, repeated = split_off_repeats(flights, *identity)
+    latest = F.max_by(F.struct(*flights.columns), F.struct(*_FILING_ORDER)).alias("kept")
+    chosen = (
+        repeated.groupBy(*flights.columns)
+        .count()
+        .groupBy(*identity)
+        .agg(latest, F.count("*").alias("filings"), F.sum("count").alias("deliveries"))
         .select("kept.*", "filings", "deliveries")
     )
+    return chosen.unionByName(alone.withColumns({"filings": F.lit(1), "deliveries": F.lit(1)}))
 
 
 @entry_point

@@ -74,7 +74,7 @@ def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ARRIVAL_COLUMNS
         for side in ("old", "new")
     ]
-    changes = changes_between(flights, 0, cleaned.version, ["flight_id"])
+    changes = changes_between(flights, 0, cleaned.version, ["flight_id"], shown=ARRIVAL_COLUMNS)
     return changes.select("flight_id", "change_type", *arrivals)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.plans.bronze import land_source, load_flight_files, load_lookup_files
-from flightmart.plans.dimensions import AIRLINE_DIMENSION, AIRPORT_DIMENSION, Dimension
+from flightmart.plans.dimensions import Dimension
 from flightmart.plans.fact import DIMENSIONS, Star, fact_rows
-from flightmart.plans.silver import build_silver
-from flightmart.schemas import BY_MONTH
+from flightmart.plans.silver import build_silver, silver_rows
+from flightmart.schemas import BY_MONTH, FLIGHT_RECORD
+from flightmart.sources.csv_intake import CsvIntake, read_text
+from flightmart.sources.csv_lines import land_lines
+from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.sources.literals import literal_frame
-from flightmart.sources.raw import RAW_TABLES
+from flightmart.sources.raw import RAW_TABLES, read_raw
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database, publish
+from flightmart.tables.commits import Batch
+from flightmart.tables.upkeep import appended_since
 from flightmart.tables.versioned import VersionedTable
 from flightmart.workspace import work_folder
 
@@ -36,7 +41,10 @@ QUARANTINE = "flights_quarantine"
 
 
 class Warehouse:
-    """The warehouse's versioned tables, each in the folder of its name under `location`."""
+    """The warehouse's versioned tables, each in the folder of its name under `location`.
+
+    A derived table's marks name the versions of its inputs from which it was made.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -51,14 +59,30 @@ class Warehouse:
 
         Each source may be a file or a folder of files. The tables are then offered as views in
         `database`. Progress is read from the tables themselves: after a stop, or on a rerun,
-        finished steps are skipped, and a gold table is replaced only if an input has changed.
+        finished steps are skipped, and a table is written again only if an input has changed.
         """
         concurrently(
             self.spark,
             partial(self._build_flights, source_dir),
             *[partial(self._build_dimension, source_dir, each) for each in DIMENSIONS],
         )
-        self._build_fact()
+        self._update_fact()
+        return self.publish(database)
+
+    def add_delivery(self, source: str, name: str, database: str) -> Warehouse:
+        """Carry more flight CSV files through a built warehouse, without rewriting what it holds.
+
+        A delivery is known by its `name`: adding it again only finishes what a stop left undone.
+        """
+        intake = CsvIntake(read_text(self.spark.read, source), FLIGHT_RECORD)
+        batch = Batch(f"delivery {name}", 0)
+        concurrently(
+            self.spark,
+            lambda: self.tables["bronze_flights"].append(intake.records(), batch=batch),
+            lambda: self.tables[QUARANTINE].append(intake.rejects(), batch=batch),
+        )
+        self._update_silver()
+        self._update_fact()
         return self.publish(database)
 
     def publish(self, database: str) -> Warehouse:
@@ -76,43 +100,66 @@ class Warehouse:
 
     def star(self) -> Star:
         """The stored fact and dimensions, for the reports."""
-        members = {each: self.tables[f"{each.source}_dim"].read() for each in DIMENSIONS}
-        return Star(self.tables["flights_fact"].read(), members)
+        return Star(self.tables["flights_fact"].read(), self._members())
+
+    def _members(self) -> dict[Dimension, DataFrame]:
+        return {each: self.tables[f"{each.source}_dim"].read() for each in DIMENSIONS}
 
     def _build_flights(self, source_dir: str) -> None:
         bronze = self.tables["bronze_flights"]
         load_flight_files(f"{source_dir}/flights.csv", bronze, self.tables[QUARANTINE])
-        build_silver(bronze, self.tables["silver_flights"])
+        self._update_silver()
 
     def _build_dimension(self, source_dir: str, dimension: Dimension) -> None:
         name = dimension.source
-        bronze = self.tables[f"bronze_{name}"]
+        bronze, table = self.tables[f"bronze_{name}"], self.tables[f"{name}_dim"]
         load_lookup_files(f"{source_dir}/{name}.csv", RAW_TABLES[name], bronze)
-        self._derive(f"{name}_dim", [f"bronze_{name}"], dimension.first_load)
+        inputs = self._versions(f"bronze_{name}")
+        if _changed(inputs, _marks(table)):
+            table.replace(dimension.first_load(bronze.read()), marks=inputs)
+
+    def _update_silver(self) -> None:
+        silver = build_silver(self.tables["bronze_flights"], self.tables["silver_flights"])
+        cloned = int(silver.log.get(0).parameters["source_version"])
+        made_from = {"bronze_flights": cloned, **_marks(silver)}
+        self._follow(silver, made_from, silver_rows, "bronze_flights")
+
+    def _update_fact(self) -> None:
+        fact = self.tables["flights_fact"]
+        resolved = partial(fact_rows, members=self._members())
+        self._follow(fact, _marks(fact), resolved, "silver_flights", "airlines_dim", "airports_dim")
+
+    def _follow(
+        self,
+        table: VersionedTable,
+        made_from: Mapping[str, int],
+        derive: Callable[[DataFrame], DataFrame],
+        flights: str,
+        *lookups: str,
+    ) -> None:
+        """Bring `table` up to date with the table `flights`, from whose rows it derives its own.
 
-    def _build_fact(self) -> None:
-        def rows(silver: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-            return fact_rows(silver, {AIRLINE_DIMENSION: airlines, AIRPORT_DIMENSION: airports})
+        If flights were only appended, so are their rows. Any other change replaces the table.
+        Flights lie by month already, so neither needs a shuffle.
+        """
+        source, inputs = self.tables[flights], self._versions(flights, *lookups)
+        changed = _changed(inputs, made_from)
+        added = appended_since(source, made_from[flights]) if changed == [flights] else None
+        if added is not None:
+            table.append(derive(added), marks=inputs, rebalance=False)
+        elif changed:
+            table.replace(derive(source.read()), BY_MONTH, marks=inputs, rebalance=False)
 
-        inputs = ["silver_flights", "airlines_dim", "airports_dim"]
-        self._derive("flights_fact", inputs, rows, partition_by=BY_MONTH)
+    def _versions(self, *names: str) -> dict[str, int]:
+        return {name: self.tables[name].snapshot().version for name in names}
 
-    def _derive(
-        self,
-        name: str,
-        inputs: list[str],
-        rows: Callable[..., DataFrame],
-        partition_by: tuple[str, ...] = (),
-    ) -> None:
-        """Create or replace a table, unless it was made from its inputs' current versions."""
-        table = self.tables[name]
-        versions = {source: self.tables[source].snapshot().version for source in inputs}
-        lineage = ", ".join(f"{source}@{version}" for source, version in versions.items())
-        if table.exists() and table.snapshot().parameters.get("inputs") == lineage:
-            return
-        frames = [self.tables[source].read(version) for source, version in versions.items()]
-        # Silver lies by month already, so the fact is written without a shuffle.
-        table.replace(rows(*frames), partition_by, parameters={"inputs": lineage}, rebalance=False)
+
+def _marks(table: VersionedTable) -> Mapping[str, int]:
+    return table.snapshot().marks if table.exists() else {}
+
+
+def _changed(inputs: Mapping[str, int], made_from: Mapping[str, int]) -> list[str]:
+    return [name for name, version in inputs.items() if made_from.get(name) != version]
 
 
 def land_sources(spark: SparkSession, data_dir: str) -> str:
@@ -128,3 +175,19 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV sources and build a new warehouse from them; return the stored fact."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     return warehouse.build(land_sources(spark, data_dir), unique_name("warehouse_")).star().fact
+
+
+@entry_point
+def warehouse_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from a first wave of flight files and add the second; return the fact."""
+    first, later = work_folder(spark, "source"), work_folder(spark, "delivery")
+    waves = split_into_deliveries(read_raw(spark, data_dir, "flight_csv_lines"), 2, ["file_name"])
+    concurrently(
+        spark,
+        partial(land_lines, waves[0], f"{first}/flights.csv", FLIGHT_RECORD),
+        partial(land_lines, waves[1], later, FLIGHT_RECORD),
+        *[partial(land_source, spark, data_dir, each.source, first) for each in DIMENSIONS],
+    )
+    database = unique_name("warehouse_")
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).build(first, database)
+    return warehouse.add_delivery(later, "second wave", database).star().fact

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flightmart.sources.literals import literal_frame
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,6 +25,10 @@ def list_files(
     schema = StructType(StructType.fromDDL(_FILE_COLUMNS).fields + partitions.fields)
     layout = {"basePath": folder} if partitions.names else {"recursiveFileLookup": True}
     paths = [folder] if only_in is None else list(only_in)
-    return spark.read.load(paths, "binaryFile", schema, **layout).selectExpr(
+    if paths:
+        files = spark.read.load(paths, "binaryFile", schema, **layout)
+    else:
+        files = literal_frame(spark, [], schema)
+    return files.selectExpr(
         "path", "length AS bytes", "modificationTime AS modified_at", *partitions.names
     )

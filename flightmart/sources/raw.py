@@ -15,6 +15,10 @@ RAW_TABLES = {
 }
 
 
+def raw_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, be it a single file or a folder of files, with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(RAW_TABLES[name]).parquet(raw_path(data_dir, name))

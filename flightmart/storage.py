@@ -23,6 +23,16 @@ class Folder:
         self._spark = spark
         self.path = path.rstrip("/")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, led by the scheme of its file system."""
+        return self._file_system.makeQualified(self._child("")).toString()
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves the folder, unlike HDFS or an object store."""
+        return self.qualified_path.startswith("file:")
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 

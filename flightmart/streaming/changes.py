@@ -10,13 +10,13 @@ from flightmart.functions.dates import (
     epoch_micros,
     period_number,
 )
-from flightmart.operators.dedup import last_per_key
+from flightmart.operators.dedup import last_per_key, split_off_repeats
 from flightmart.operators.joins import having_keys
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
 from flightmart.streaming.jobs import StreamingJob, reading_once, without_copies
-from flightmart.streaming.replay import replay
+from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable, work_table
@@ -35,7 +35,8 @@ _MATCH_COLUMNS = ("flight_id", "arrival_delay", "received_at")
 
 def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTable:
     """Store each flight once as the event of its filing, for `merge_changes_job` to update."""
-    return table.create(filing_events(flights.distinct()), BY_MONTH)
+    alone, repeated = split_off_repeats(flights, "flight_id")
+    return table.create(filing_events(alone.union(repeated.distinct())), BY_MONTH)
 
 
 def live_flights(table: VersionedTable) -> DataFrame:
@@ -125,8 +126,8 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table = create_event_table(work_table(spark, "flights"), read_raw(spark, data_dir, "flights"))
     replay(
         lambda corrections, withdrawals: merge_changes_job(corrections, withdrawals, table),
-        read_raw(spark, data_dir, "flight_corrections"),
-        read_raw(spark, data_dir, "flight_withdrawals"),
+        Feed(spark, data_dir, "flight_corrections"),
+        Feed(spark, data_dir, "flight_withdrawals"),
     )
     return live_flights(table)
 
@@ -137,7 +138,7 @@ def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     seen, matches = work_table(spark, "seen"), work_table(spark, "matches")
     replay(
         lambda flights, corrections: correction_match_job(flights, corrections, seen, matches),
-        read_raw(spark, data_dir, "flights").select(*_MATCH_COLUMNS),
-        read_raw(spark, data_dir, "flight_corrections").select("correction_id", *_MATCH_COLUMNS),
+        Feed(spark, data_dir, "flights", _MATCH_COLUMNS),
+        Feed(spark, data_dir, "flight_corrections", ("correction_id", *_MATCH_COLUMNS)),
     )
     return matches.read()

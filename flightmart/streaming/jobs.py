@@ -4,15 +4,15 @@ Spark replays a batch that was interrupted. Tables record the batches that they
 a replay changes nothing and every row takes effect exactly once.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightmart.storage import unique_name
+from flightmart.session import session_defaults
+from flightmart.storage import Folder, unique_name
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable
@@ -20,6 +20,9 @@ from flightmart.workspace import scratch_copy
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
+# A file source ignores files much older than the newest that it has seen. Here none is too old.
+ANY_FILE_AGE = "36500d"
+
 # State is kept off the heap, since no row is too late and so none of it is ever dropped.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +32,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted folder, Spark's usual way to write a checkpoint file starts dozens of shell commands.
+# A plain rename is atomic there, and Hadoop keeps checksums of its own.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -41,11 +54,13 @@ class StreamingJob:
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume: on a schedule such as '1 minute', or else until nothing new is left.
 
-        `STATE_SETTINGS` apply wherever the session has no setting of its own.
+        The settings above apply wherever the session has none of its own.
         """
+        spark = self.stream.sparkSession
+        for_folder = MOUNTED_CHECKPOINT_SETTINGS if Folder(spark, checkpoint).is_mounted else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        with _defaults(self.stream.sparkSession, STATE_SETTINGS):
+        with session_defaults(spark, STATE_SETTINGS | for_folder):
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
@@ -123,15 +138,3 @@ def upserting_job(
         replace_keys(table, rows.select(*keys), rows, batch)
 
     return StreamingJob(totals, handle, output_mode="update")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

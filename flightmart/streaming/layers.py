@@ -22,14 +22,14 @@ from flightmart.sources.csv_intake import FILE_FIGURES_SCHEMA, REJECTS_SCHEMA, C
 from flightmart.sources.csv_lines import good_records, land_lines, rejected_lines
 from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, appending_job, without_copies
-from flightmart.streaming.replay import BYTES_PER_BATCH, replay
+from flightmart.streaming.jobs import ANY_FILE_AGE, StreamingJob, appending_job, without_copies
+from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import work_folder
 
-# Spark ignores files much older than the newest that it has seen. Here none is too old.
-_ANY_FILE_AGE = "36500d"
+# A backlog of CSV files is loaded in batches of this size, so a stop loses little work.
+BYTES_PER_BATCH = 256 << 30
 
 # All that `fact_job` reads of a flight.
 _FACT_INPUTS = ("flight_id", *CODE_COLUMNS, *TRACEABLE_MEASURES, "departure_time", "arrival_time")
@@ -53,7 +53,7 @@ class FileIntake:
 
     def job(self) -> StreamingJob:
         reader = self.spark.readStream.options(
-            maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
+            maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
         )
         return StreamingJob(read_text(reader, self.source), self._load)
 
@@ -126,7 +126,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV lines into bronze, across restarts; return the final table."""
     bronze, quarantine = work_table(spark, "bronze"), work_table(spark, "quarantine")
-    lines = read_raw(spark, data_dir, "flight_csv_lines")
+    lines = Feed(spark, data_dir, "flight_csv_lines")
     replay(lambda stream: line_intake_job(stream, bronze, quarantine), lines)
     return bronze.read()
 
@@ -135,7 +135,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the flights into silver, across restarts; return the columns that it adds."""
     silver = work_table(spark, "silver")
-    replay(lambda stream: silver_job(stream, silver), read_raw(spark, data_dir, "flights"))
+    replay(lambda stream: silver_job(stream, silver), Feed(spark, data_dir, "flights"))
     clocks = [f"{name}_ts" for name in CLOCK_COLUMNS]
     return silver.read().select("flight_id", "month", *clocks, "day_of_week_name")
 
@@ -144,6 +144,6 @@ def stream_silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions and stream the flights into the fact, across restarts; return it."""
     members, fact = stored_members(spark, data_dir), work_table(spark, "fact")
-    flights = read_raw(spark, data_dir, "flights").select(*_FACT_INPUTS)
+    flights = Feed(spark, data_dir, "flights", _FACT_INPUTS)
     replay(lambda stream: fact_job(stream, members, fact), flights)
     return fact.read()

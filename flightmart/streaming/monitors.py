@@ -9,9 +9,8 @@ from flightmart.entry_points import entry_point
 from flightmart.flights import DUE_COLUMNS, is_late, was_cancelled, was_flown, with_due_minute
 from flightmart.functions.dates import minute_to_timestamp, period_number
 from flightmart.operators.joins import having_keys
-from flightmart.sources.raw import read_raw
 from flightmart.streaming.jobs import StreamingJob, reading_once, upserting_job, without_copies
-from flightmart.streaming.replay import replay
+from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable, work_table
@@ -142,7 +141,7 @@ def _replayed(
     columns: Sequence[str],
 ) -> DataFrame:
     table = work_table(spark, "monitor")
-    flights = read_raw(spark, data_dir, "flights").select("flight_id", *DUE_COLUMNS, *columns)
+    flights = Feed(spark, data_dir, "flights", ("flight_id", *DUE_COLUMNS, *columns))
     replay(lambda stream: make_job(stream, table), flights)
     return table.read().drop("period")
 

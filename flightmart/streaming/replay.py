@@ -1,41 +1,71 @@
-"""Backfill: stored tables fed through a streaming job as if they were arriving."""
+"""Backfill: raw tables fed through a streaming job, batch by batch, as if they were arriving."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.concurrency import concurrently
+from flightmart.operators.sizing import estimated_bytes
+from flightmart.session import session_defaults
 from flightmart.sources.deliveries import split_into_deliveries
-from flightmart.streaming.jobs import StreamingJob
+from flightmart.sources.raw import raw_path, read_raw
+from flightmart.streaming.jobs import ANY_FILE_AGE, StreamingJob
 from flightmart.workspace import work_folder
 
-DELIVERIES = 3
-BYTES_PER_BATCH = 64 << 30
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 4_000
+BYTES_PER_STATE_PARTITION = 1 << 30
 
 
-def replay(
-    make_job: Callable[..., StreamingJob], *tables: DataFrame, deliveries: int = DELIVERIES
-) -> None:
-    """Run the job that `make_job` builds from one stream per table, until all rows are through.
+class Feed:
+    """Some columns of a raw table, as a stream of several batches in no order of time.
 
-    The rows reach an inbox in several deliveries, in no order of time. After each one the job
-    resumes from its checkpoint, takes what is new in batches of bounded size, and stops.
+    A table of many files is read where it lies. A batch can't end within a file, so a table of one
+    or two files is dealt out to an inbox instead.
     """
-    spark = tables[0].sparkSession
-    folder = work_folder(spark, "replay")
-    inboxes = [f"{folder}/inbox-{number}" for number in range(len(tables))]
-    job = None
-    for parts in zip(*[split_into_deliveries(table, deliveries) for table in tables]):
-        concurrently(spark, *[partial(_deliver, *each) for each in zip(parts, inboxes)])
-        job = job or make_job(*map(_arriving, tables, inboxes))
-        job.catch_up(f"{folder}/checkpoint")
 
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+    ):
+        self.rows = read_raw(spark, data_dir, name).select(*columns)
+        self._in_place = len(self.rows.inputFiles()) >= MIN_BATCHES
+        self._folder = raw_path(data_dir, name) if self._in_place else work_folder(spark, "inbox")
 
-def _deliver(rows: DataFrame, inbox: str) -> None:
-    rows.write.mode("append").parquet(inbox)
+    def deliver(self, number: int) -> None:
+        """Let one of `MIN_BATCHES` shares of the rows arrive, unless all are in place."""
+        if not self._in_place:
+            share = split_into_deliveries(self.rows, MIN_BATCHES)[number]
+            share.write.parquet(f"{self._folder}/{number}")
 
+    def stream(self) -> DataFrame:
+        """The arriving rows. Ask after the first delivery, which sets the size of a batch."""
+        spark, schema = self.rows.sparkSession, self.rows.schema
+        path, shares = (self._folder, MIN_BATCHES) if self._in_place else (f"{self._folder}/*", 1)
+        files = len(spark.read.schema(schema).parquet(path).inputFiles()) // shares
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=min(files, MAX_FILES_PER_BATCH), maxFileAge=ANY_FILE_AGE
+        )
+        return reader.schema(schema).parquet(path).select(*schema.names)
 
-def _arriving(table: DataFrame, inbox: str) -> DataFrame:
-    reader = table.sparkSession.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.schema(table.schema).parquet(inbox)
+
+def replay(make_job: Callable[..., StreamingJob], *feeds: Feed) -> None:
+    """Run the job that `make_job` builds from the feeds' streams, until all rows are through.
+
+    The job stops once it has caught up with the first delivery, and resumes from its checkpoint
+    for the others.
+    """
+    spark = feeds[0].rows.sparkSession
+    checkpoint = work_folder(spark, "checkpoint")
+    by_size = sum(estimated_bytes(feed.rows) for feed in feeds) // BYTES_PER_STATE_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+
+    def deliver(numbers: range) -> None:
+        concurrently(spark, *[partial(feed.deliver, each) for feed in feeds for each in numbers])
+
+    deliver(range(1))
+    job = make_job(*[feed.stream() for feed in feeds])
+    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        job.catch_up(checkpoint)
+        deliver(range(1, MIN_BATCHES))
+        job.catch_up(checkpoint)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from flightmart.storage import Folder, unique_name
 from flightmart.tables.commits import WRITE_ID, Segment
 from flightmart.tables.versioned import VersionedTable
 
@@ -13,37 +14,44 @@ def identifier(*parts: str) -> str:
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(location)}")
+    folder = Folder(spark, location).qualified_path
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(folder)}")
 
 
 def publish(table: VersionedTable, database: str, name: str, version: int | None = None) -> None:
     """Point the view `database.name` at a version of `table`, by default the current one.
 
-    The view rests on an external table `<name>_v<version>` whose partitions are that version's
-    segments. No row is copied, partitions are still pruned, and readers switch all at once.
+    The view rests on a new external table whose partitions are that version's segments. No row is
+    copied, partitions are still pruned, and readers switch all at once. The tables that it rested
+    on before leave the catalog, which doesn't touch their files.
     """
-    commit = table.snapshot(version)
-    files = identifier(database, f"{name}_v{commit.version}")
+    spark, commit = table.spark, table.snapshot(version)
+    prefix = f"{name}__files_"
+    earlier = spark.sql(f"SHOW TABLES IN {identifier(database)} LIKE {_literal(f'{prefix}*')}")
+    outdated = [identifier(database, row.tableName) for row in earlier.collect()]
+
+    files = identifier(database, unique_name(prefix))
+    folder = Folder(spark, table.data_path).qualified_path
     partition_by = ", ".join(map(identifier, [WRITE_ID, *commit.partition_by]))
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({commit.schema.toDDL()}, {WRITE_ID} STRING) "
-        f"USING parquet PARTITIONED BY ({partition_by}) LOCATION {_literal(table.data_path)}"
+    spark.sql(
+        f"CREATE TABLE {files} ({commit.schema.toDDL()}, {WRITE_ID} STRING) "
+        f"USING parquet PARTITIONED BY ({partition_by}) LOCATION {_literal(folder)}"
     )
     if commit.segments:
-        partitions = " ".join(_partition_clause(table, segment) for segment in commit.segments)
-        table.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-    columns = ", ".join(map(identifier, commit.schema.names))
-    table.spark.sql(
-        f"CREATE OR REPLACE VIEW {identifier(database, name)} AS SELECT {columns} FROM {files}"
-    )
+        partitions = " ".join(_partition_clause(folder, segment) for segment in commit.segments)
+        spark.sql(f"ALTER TABLE {files} ADD {partitions}")
+    view, columns = identifier(database, name), ", ".join(map(identifier, commit.schema.names))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
+    for each in outdated:
+        spark.sql(f"DROP TABLE IF EXISTS {each}")
 
 
-def _partition_clause(table: VersionedTable, segment: Segment) -> str:
+def _partition_clause(folder: str, segment: Segment) -> str:
     values = ", ".join(
         f"{identifier(column)} = {'NULL' if value is None else _literal(value)}"
         for column, value in segment.values
     )
-    return f"PARTITION ({values}) LOCATION {_literal(f'{table.data_path}/{segment.path}')}"
+    return f"PARTITION ({values}) LOCATION {_literal(f'{folder}/{segment.path}')}"
 
 
 def _literal(text: str) -> str:

@@ -20,7 +20,8 @@ from flightmart.operators.changes import (
 from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
 from flightmart.operators.sizing import fits_broadcast
 from flightmart.tables.commits import Batch, Commit, Segment
-from flightmart.tables.versioned import VersionedTable, combined_schema, per_segment, rebalanced
+from flightmart.tables.files import rebalanced
+from flightmart.tables.versioned import VersionedTable, combined_schema, per_segment
 from flightmart.workspace import scratch_copy
 
 
@@ -48,7 +49,11 @@ def delete_keys(table: VersionedTable, keys: DataFrame) -> Commit:
 
 
 def replace_keys(
-    table: VersionedTable, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
+    table: VersionedTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    batch: Batch | None = None,
+    marks: Mapping[str, int] | None = None,
 ) -> Commit:
     """Remove the stored rows of `keys` and add `rows`. A replayed `batch` is ignored.
 
@@ -56,7 +61,7 @@ def replace_keys(
     """
     if table.has_applied(batch):
         return table.snapshot()
-    return _edit_keys(table, "REPLACE KEYS", keys).commit(added=rows, batch=batch)
+    return _edit_keys(table, "REPLACE KEYS", keys).commit(added=rows, batch=batch, marks=marks)
 
 
 def merge(
@@ -103,7 +108,12 @@ class _Edit:
     in_place: bool
 
     def commit(
-        self, added: DataFrame | None = None, *, updates: bool = False, batch: Batch | None = None
+        self,
+        added: DataFrame | None = None,
+        *,
+        updates: bool = False,
+        batch: Batch | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> Commit:
         """Rewrite the segments, with the `added` rows. Matches count as deleted or as updated."""
         written = self._write(added)
@@ -123,6 +133,7 @@ class _Edit:
             parameters=self.parameters,
             metrics=metrics,
             batch=batch,
+            marks=marks,
         )
 
     def _old(self) -> list[Segment]:

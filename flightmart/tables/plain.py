@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flightmart.operators.changes import classify_upsert, surviving_rows
+from flightmart.operators.sizing import fits_broadcast
 from flightmart.storage import OwnFolder
 from flightmart.tables.catalog import identifier
-from flightmart.tables.versioned import rebalanced
+from flightmart.tables.files import partitioned_writer, rebalanced
 from flightmart.workspace import scratch_copy
 
 
@@ -56,7 +57,9 @@ class PlainTable:
         self.recover()
         with scratch_copy(source) as changes:
             rows = classify_upsert(self.read().drop("row_class"), changes, on)
-            self._swap_in(rows if keep_class else rows.drop("row_class"), rebalance=True)
+            # If the keys are broadcast, the untouched rows stay where they are, by partition.
+            shuffled = not fits_broadcast(changes.select(*on))
+            self._swap_in(rows if keep_class else rows.drop("row_class"), rebalance=shuffled)
 
     def recover(self) -> None:
         """Settle a change that stopped part way, leaving the table whole and no temporary one.
@@ -84,8 +87,8 @@ class PlainTable:
 
     def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
         folder = OwnFolder(self.spark, self.location, "rows-")
-        writer = rows.write.partitionBy(*partition_by)
-        writer.saveAsTable(self._rebuilt, "parquet", path=folder.path)
+        with partitioned_writer(rows, partition_by) as writer:
+            writer.saveAsTable(self._rebuilt, path=folder.path)
         return folder
 
     def _rename(self, old_name: str, new_name: str) -> None:

@@ -25,11 +25,16 @@ class Expiry:
 
 
 def changes_between(
-    table: VersionedTable, old_version: int, new_version: int, keys: Sequence[str]
+    table: VersionedTable,
+    old_version: int,
+    new_version: int,
+    keys: Sequence[str],
+    shown: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per key that differs between two versions: `change_type` and the `old` and `new` row.
 
-    Segments that both versions share can't differ, so only their keys are read.
+    The rows may be narrowed to some `shown` columns; all are compared regardless. Segments that
+    both versions share can't differ, so only their keys are read.
     """
     old, new = table.snapshot(old_version), table.snapshot(new_version)
     shared = set(old.segments) & set(new.segments)
@@ -37,11 +42,20 @@ def changes_between(
         table.scan(old, set(old.segments) - shared),
         table.scan(new, set(new.segments) - shared),
         keys,
+        shown,
     )
     # A key that gained or lost a copy, but has another in a shared segment, hasn't changed.
     return lacking_keys(changes, table.scan(new, shared).select(*keys))
 
 
+def appended_since(table: VersionedTable, version: int) -> DataFrame | None:
+    """The rows added after `version`; None if the table has changed in any other way too."""
+    then, now = table.log.get(version), table.snapshot()
+    if then.schema != now.schema or not set(then.segments) <= set(now.segments):
+        return None
+    return table.scan(now, set(now.segments) - set(then.segments))
+
+
 def compact(
     table: VersionedTable, arrange_by: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
 ) -> Commit:

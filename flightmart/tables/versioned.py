@@ -12,6 +12,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -21,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flightmart.sources.listing import list_files
 from flightmart.sources.literals import literal_frame
-from flightmart.storage import OwnFolder
+from flightmart.storage import Folder, OwnFolder
 from flightmart.tables.commits import (
     WRITE_ID,
     Batch,
@@ -31,6 +32,7 @@ from flightmart.tables.commits import (
     Segment,
     UnknownVersionError,
 )
+from flightmart.tables.files import copy_mounted_files, partitioned_writer, rebalanced
 from flightmart.workspace import work_folder
 
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
@@ -128,7 +130,7 @@ class VersionedTable:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         *,
-        parameters: Mapping[str, object] | None = None,
+        marks: Mapping[str, int] | None = None,
         rebalance: bool = True,
     ) -> VersionedTable:
         """Create the table, or replace its rows and schema. `rows` may be read from it."""
@@ -139,12 +141,19 @@ class VersionedTable:
             self.write_segments(rows, partition_by, rebalance=rebalance),
             schema=rows.schema,
             partition_by=partition_by,
-            parameters={"partition_by": ", ".join(partition_by), **(parameters or {})},
+            parameters={"partition_by": ", ".join(partition_by)},
+            marks=marks,
         )
         return self
 
     def append(
-        self, rows: DataFrame, *, widen: bool = False, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        *,
+        widen: bool = False,
+        batch: Batch | None = None,
+        marks: Mapping[str, int] | None = None,
+        rebalance: bool = True,
     ) -> VersionedTable:
         """Add rows by column name, as one version.
 
@@ -155,7 +164,8 @@ class VersionedTable:
         if base.includes(batch):
             return self
         schema = combined_schema(base.schema, rows.schema, widen)
-        added = self.write_segments(rows.to(schema.toNullable()), base.partition_by)
+        aligned = rows.to(schema.toNullable())
+        added = self.write_segments(aligned, base.partition_by, rebalance=rebalance)
         self.commit(
             base,
             "APPEND",
@@ -163,6 +173,7 @@ class VersionedTable:
             schema=schema,
             metrics={"rows_inserted": sum(segment.row_count for segment in added)},
             batch=batch,
+            marks=marks,
         )
         return self
 
@@ -170,11 +181,10 @@ class VersionedTable:
         """Become an independent copy of a version of `source`, unless this table exists."""
         if not self.exists():
             original = source.snapshot(version)
-            rows = source.scan(original, original.segments)
             self.commit(
                 None,
                 "CLONE",
-                self.write_segments(rows, original.partition_by, rebalance=False),
+                self._copy_segments(source, original),
                 schema=original.schema,
                 partition_by=original.partition_by,
                 parameters={"source": source.location, "source_version": original.version},
@@ -182,7 +192,10 @@ class VersionedTable:
         return self
 
     def restore(self, version: int) -> VersionedTable:
-        """Make an earlier version current again, as a new version. No row is copied."""
+        """Make an earlier version current again, as a new version. No row is copied.
+
+        Marks don't go back, so a batch that is undone in this way stays undone if it is replayed.
+        """
         earlier = self.snapshot(version)
         self.commit(
             self.snapshot(),
@@ -206,7 +219,8 @@ class VersionedTable:
         if rebalance:
             rows = rebalanced(rows, partition_by)
         folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        with partitioned_writer(rows, partition_by) as writer:
+            writer.save(folder.path)
 
         # Counting what was stored reads Parquet footers only, and retried tasks can't skew it.
         stored = self._read_folders(rows.schema, [folder.name])
@@ -226,11 +240,12 @@ class VersionedTable:
         parameters: Mapping[str, object] | None = None,
         metrics: Mapping[str, int] | None = None,
         batch: Batch | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> Commit:
         """Publish `segments` as the version after `base`, by default with its schema and layout."""
-        last_batches = dict(base.last_batches) if base else {}
+        marks = {**(base.marks if base else {}), **(marks or {})}
         if batch:
-            last_batches[batch.writer] = batch.number
+            marks[batch.writer] = batch.number
         commit = Commit(
             version=base.version + 1 if base else 0,
             committed_at=max(time.time(), base.committed_at if base else 0),
@@ -240,7 +255,7 @@ class VersionedTable:
             schema=(base.schema if schema is None else schema).toNullable(),
             partition_by=list(base.partition_by if partition_by is None else partition_by),
             segments=list(segments),
-            last_batches=last_batches,
+            marks=marks,
         )
         self.log.add(commit)
         return commit
@@ -252,6 +267,26 @@ class VersionedTable:
             self._written.pop(segment).remove(segment.partition)
         return removable
 
+    def _copy_segments(self, source: VersionedTable, original: Commit) -> list[Segment]:
+        """Copy a version's files as they are. Where only Spark can reach them, it rewrites them."""
+        folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
+        if not (folder.is_mounted and Folder(self.spark, source.location).is_mounted):
+            rows = source.scan(original, original.segments)
+            return self.write_segments(rows, original.partition_by, rebalance=False)
+
+        within_write = F.regexp_extract("path", f"(?s).*/{WRITE_ID}=[^/]*(.*)", 1)
+        target = F.concat(F.lit(folder.qualified_path), within_write)
+        files = source.files(original.version)
+        copy_mounted_files(files.withColumns({"source": F.col("path"), "target": target}))
+
+        counts = Counter()
+        for segment in original.segments:
+            counts[segment.values[1:]] += segment.row_count
+        write = (WRITE_ID, folder.name.removeprefix(f"{WRITE_ID}="))
+        segments = [Segment((write, *partition), count) for partition, count in counts.items()]
+        self._written.update(dict.fromkeys(segments, folder))
+        return segments
+
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*schema.fields, _WRITE_FIELD])
         if not folders:
@@ -266,11 +301,6 @@ def work_table(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, work_folder(spark, label))
 
 
-def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows for files of even size; a large one is split among tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def per_segment(
     rows: DataFrame, partition_by: Sequence[str], *figures: Column
 ) -> dict[Segment, Row]:

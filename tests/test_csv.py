@@ -76,7 +76,7 @@ def test_integers_fit_up_to_the_bounds_of_their_type(spark, schema):
 
 
 def test_text_comes_through_whole_and_unchanged(spark, schema):
-    notes = ['"quoted", ' * 30_000, "#", "nul\0", "a\rb", "￿", "﻿x", "\t", "\U0001f6eb"]
+    notes = ['"quoted", ' * 30_000, "#", "nul\0", "a\rb", "\uffff", "\ufeffx", "\t", "\U0001f6eb"]
     texts = ['1,"{}",2'.format(note.replace('"', '""')) for note in notes]
     texts += [f"1,{note},2" for note in notes[1:]]
     records = good_records(line_rows(spark, {"a.csv": ["header", *texts]}), schema)
@@ -85,13 +85,13 @@ def test_text_comes_through_whole_and_unchanged(spark, schema):
 
 def test_each_file_gets_the_narrowest_type_that_fits(spark, schema):
     files = {
-        "drift.csv": ["a,b,c", "0005,1,2147483648", '"54.0",NA,', "cut,short"],
-        "empty.csv": ["a,b,c"],
+        "mixed": ["a,b,c", "0005,1,2147483648", '"54.0",NA,', "cut,short"],
+        "empty": ["a,b,c"],
     }
     assert_rows(
         infer_field_types(line_rows(spark, files), schema),
-        [("drift.csv", 1, "double", 2), ("drift.csv", 2, "string", 2), ("drift.csv", 3, "bigint", 1)]
-        + [("empty.csv", position, "string", 0) for position in (1, 2, 3)],
+        [("mixed", 1, "double", 2), ("mixed", 2, "string", 2), ("mixed", 3, "bigint", 1)]
+        + [("empty", position, "string", 0) for position in (1, 2, 3)],
     )
 
 

@@ -126,6 +126,7 @@ SQL_OF_JOB = {
     versions.read_earlier_versions: versions_sql.SILVER_VERSIONS_BY_MONTH,
     versions.version_change_feed: versions_sql.NET_FLIGHT_CHANGES,
     warehouse.warehouse_build: fact_sql.FLIGHT_FACT_FROM_CSV,
+    warehouse.warehouse_later_delivery: fact_sql.FLIGHT_FACT_FROM_CSV,
 }
 
 JOBS_AT_ONCE = 6

@@ -106,4 +106,5 @@ def test_an_experiment_carries_on_and_keeps_its_best_model(spark, sample_dir, tm
     _, later = delays.split_at(delays.labelled_flights(flights), date(2024, 7, 1))
     scored = by_flight(delays.with_late_probability(experiment.best_model(), later))
     brier_score = ((scored.late_probability - scored.was_late) ** 2).mean()
-    assert (runs[0].scored_flights, runs[0].brier_score) == (len(scored), pytest.approx(brier_score))
+    assert runs[0].scored_flights == len(scored)
+    assert runs[0].brier_score == pytest.approx(brier_score)

@@ -34,7 +34,8 @@ def test_overwriting_twice_keeps_every_key(spark, table):
         overwrite_attributes(table, AIRPORT_DIMENSION, reports)
         assert_rows(
             table.read().select(KEY, CODE, "airport"),
-            [(1, None, "old"), (2, "MMM", None), (3, "MMM", None), (4, "AAA", "a"), (5, "ZZZ", "z")],
+            [(1, None, "old"), (2, "MMM", None), (3, "MMM", None)]
+            + [(4, "AAA", "a"), (5, "ZZZ", "z")],
         )
 
 

@@ -1,6 +1,7 @@
 """What must hold at any size: narrow scans, no Python per row, and no task stuck with a hot key."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,9 +37,9 @@ def skewed(spark):
 
 
 def assert_spread_over_tasks(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    assert len(tasks) == ROWS
-    assert tasks.value_counts().max() < ROWS / 3
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == ROWS
+    assert max(tasks.values()) < ROWS / 3
 
 
 def test_a_hot_key_is_spread_in_a_timeline(skewed):

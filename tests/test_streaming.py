@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from flightmart.schemas import FLIGHT_CORRECTIONS, FLIGHT_WITHDRAWALS, FLIGHTS
 from flightmart.streaming import changes, layers, monitors
+from flightmart.streaming.jobs import appending_job
+from flightmart.streaming.replay import MIN_BATCHES, Feed, replay
 from flightmart.tables.versioned import work_table
 from tests.builders import CSV_HEADER, Stop, csv_line, flight, frame, settings, stop_at
 from tests.comparison import assert_rows
@@ -138,6 +140,18 @@ def test_a_correction_finds_its_flight_whichever_arrives_first(
     assert_rows(table.read(), [(10, 1, 7 * 86400, 7), (20, 2, -3600, 7)])
 
 
+@pytest.mark.parametrize("months", [1, 7], ids=["one file", "many files"])
+def test_a_backfill_takes_every_row_once_in_several_batches(spark, table, tmp_path, months):
+    records = [flight(n, month=n % months) for n in range(30)]
+    raw = frame(spark, records).coalesce(1)
+    raw.write.partitionBy("month").parquet(str(tmp_path / "flights.parquet"))
+    feed = Feed(spark, str(tmp_path), "flights", ["month", "flight_id"])
+    replay(lambda stream: appending_job(stream, table), feed)
+
+    assert table.snapshot().version >= MIN_BATCHES
+    assert_rows(table.read(), [(n % months, n) for n in range(30)])
+
+
 def test_a_file_is_loaded_once_even_if_its_load_is_stopped(spark, tmp_path):
     source = tmp_path / "source"
     source.mkdir()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flightmart.operators.changes import row_differences
 from flightmart.tables.commits import ExpiredVersionError
 from flightmart.tables.edits import delete_where, merge
 from flightmart.tables.upkeep import Expiry, changes_between, compact, expire_versions
@@ -33,7 +34,8 @@ def test_compaction_cuts_a_large_partition_into_ranges_even_within_a_hot_value(s
     compact(table, arrange_by=["origin"], file_bytes=total_bytes // 4 + 1)
 
     per_file = table.read().select("origin", F.input_file_name().alias("file")).groupBy("file")
-    files = sorted(per_file.agg(F.min("origin"), F.max("origin"), F.count("*")).drop("file").collect())
+    ranges = per_file.agg(F.min("origin"), F.max("origin"), F.count("*")).drop("file")
+    files = sorted(ranges.collect())
     assert len(files) == 4
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(files))
     assert max(rows for _, _, rows in files) < 4_500
@@ -81,3 +83,10 @@ def test_changes_are_net_and_once_per_key(spark, delays):
         changes.selectExpr("id", "change_type", "old.delay AS old", "new.delay AS new"),
         [(1, "update", 10, None), (3, "delete", -5, None), (7, "insert", None, 1)],
     )
+
+
+def test_columns_that_are_not_shown_are_still_compared(spark):
+    old = delay_rows(spark, [(1, None, 5), (2, 1, 5), (3, None, None)])
+    new = delay_rows(spark, [(1, 5, None), (2, 1, 6), (3, None, None)])
+    changes = row_differences(old, new, ["id"], shown=[])
+    assert_rows(changes.select("id", "change_type"), [(1, "update"), (2, "update")])

@@ -1,5 +1,6 @@
 """Creating, replacing, appending to, cloning and publishing versioned tables."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flightmart.sources.literals import literal_frame
+from flightmart.storage import Folder
 from flightmart.tables.catalog import publish
 from flightmart.tables.commits import Batch, CommitConflictError, UnknownVersionError
 from flightmart.tables.edits import delete_where
-from flightmart.tables.versioned import SchemaMismatchError, VersionedTable
+from flightmart.tables.versioned import SchemaMismatchError, VersionedTable, work_table
 from tests.builders import DELAYS, delay_rows
 from tests.comparison import assert_rows
 
@@ -75,14 +77,22 @@ def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, table):
     assert table.snapshot().version == table.read().count() == 3
 
 
-def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path):
-    delete_where(delays, "id = 1")
-    clone = VersionedTable(spark, str(tmp_path / "clone")).clone_from(delays, version=0)
+@pytest.mark.parametrize("mounted", [True, False], ids=["files copied", "rows rewritten"])
+def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(Folder, "is_mounted", mounted)
+    delete_where(delays.append(delay_rows(spark, DELAYS[:1])), "id = 1")
+    clone = VersionedTable(spark, str(tmp_path / "a clone")).clone_from(delays, version=1)
     clone.clone_from(delays)
 
     assert (clone.snapshot().version, clone.snapshot().partition_by) == (0, ["month"])
-    assert all(f"{clone.location}/" in path for path in clone.read().inputFiles())
-    assert_rows(clone.read(), DELAYS)
+    assert all(f"{clone.location}/" in file.path for file in clone.files().collect())
+    assert clone.count() == len(DELAYS) + 1
+    assert_rows(clone.read(), DELAYS + DELAYS[:1])
+
+
+def test_an_empty_table_can_be_cloned(spark, table):
+    clone = work_table(spark, "clone").clone_from(table.declare("id bigint, month int", ["month"]))
+    assert (clone.read().columns, clone.read().count()) == (["id", "month"], 0)
 
 
 def test_restore_copies_nothing_and_the_history_tells_every_step(delays):
@@ -105,8 +115,9 @@ def test_restore_copies_nothing_and_the_history_tells_every_step(delays):
 def test_partition_values_may_hold_any_text(spark, table):
     codes = ["plain", "a/b=c", "100%", "x y", "a:b", "[*?]", "{a,b}", "07", "Ü", None]
     table.create(literal_frame(spark, enumerate(codes), "id int, code string"), ["code"])
-    delete_where(table, "id = 1")
-    assert_rows(table.read(), [row for row in enumerate(codes) if row[0] != 1])
+    clone = work_table(spark, "clone").clone_from(table)
+    delete_where(clone, "id = 1")
+    assert_rows(clone.read(), [row for row in enumerate(codes) if row[0] != 1])
 
 
 def test_a_published_view_shows_one_version_until_it_is_published_again(spark, delays, database):
@@ -115,3 +126,12 @@ def test_a_published_view_shows_one_version_until_it_is_published_again(spark, d
     assert_rows(spark.table(f"{database}.delays"), DELAYS)
     publish(delays, database, "delays")
     assert_rows(spark.table(f"{database}.delays"), [row for row in DELAYS if row[1] != 1])
+
+
+def test_a_view_can_pass_to_another_table_with_a_relative_path(spark, delays, database, tmp_path):
+    other = VersionedTable(spark, os.path.relpath(tmp_path / "other"))
+    publish(delays, database, "delays")
+    publish(other.create(delay_rows(spark, [(9, 9, 9)]), ["month"]), database, "delays")
+    assert_rows(spark.table(f"{database}.delays"), [(9, 9, 9)])
+    assert_rows(delays.read(), DELAYS)
+    assert spark.sql(f"SHOW TABLES IN {database} LIKE 'delays*'").count() == 2

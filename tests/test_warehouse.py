@@ -10,6 +10,7 @@ from flightmart.plans.fact import Star
 from flightmart.plans.integrity import star_findings
 from flightmart.plans.warehouse import QUARANTINE, Warehouse
 from flightmart.storage import unique_name
+from flightmart.tables.edits import delete_where
 from tests.builders import CSV_HEADER, Stop, csv_line, flight, stop_at
 from tests.comparison import assert_rows, rows_of
 
@@ -83,6 +84,24 @@ def test_a_build_goes_on_after_any_number_of_stops(spark, built, source_dir, dat
     assert_rows(spark.table(f"{database}.flights_fact"), rows_of(built.star().fact))
 
 
+def test_later_changes_to_bronze_reach_the_fact(spark, source_dir, database, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).build(source_dir, database)
+    fact = warehouse.tables["flights_fact"]
+    first_files = set(fact.read().inputFiles())
+    delivery = tmp_path / "more.csv"
+    delivery.write_text("\n".join([CSV_HEADER, csv_line(flight(5, day=11))]))
+
+    with suppress(Stop), stop_at(fact, "commit"):
+        warehouse.add_delivery(str(delivery), "monday", database)
+    cli.main(["deliver", str(delivery), warehouse.location, "monday", "--database", database])
+    assert first_files < set(fact.read().inputFiles())
+    assert_rows(fact.read().select("month", "day"), [(3, 10), (3, 11), (4, 10)])
+
+    delete_where(warehouse.tables["bronze_flights"], "flight_id = 1")
+    warehouse.build(source_dir, database)
+    assert_rows(fact.read().select("month", "day"), [(3, 11), (4, 10)])
+
+
 def test_the_integrity_check_finds_keys_without_a_member(built):
     star = built.star()
     assert star_findings(star).where("offending_rows > 0").isEmpty()
