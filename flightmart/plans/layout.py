@@ -101,6 +101,5 @@ def _csv_flights(spark: SparkSession, data_dir: str) -> str:
 def _parquet_flights(spark: SparkSession, data_dir: str) -> str:
     folder = work_folder(spark, "parquet")
     flights = rebalanced(read_raw(spark, data_dir, "flights"), BY_MONTH)
-    with partitioned_writer(flights, BY_MONTH) as writer:
-        writer.save(folder)
+    partitioned_writer(flights, BY_MONTH).save(folder)
     return folder

@@ -74,10 +74,12 @@ def busy_routes(flights: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(route, {ROUTE_COUNTERS}) AS sketch"),
             F.count("*").alias("rows"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {ROUTE_COUNTERS}) AS sketch", "sum(rows) AS total"
+        # Unlike no grouping, a constant one gives no row where there is no sketch to combine.
+        .groupBy(F.lit("all lanes"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {ROUTE_COUNTERS}) AS sketch"),
+            F.sum("rows").alias("total"),
         )
-        .where("total > 0")
         .selectExpr("total", f"approx_top_k_estimate(sketch, {most}) AS top")
     )
     ends = F.split("item", "-")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightmart.sources.literals import literal_frame
+from flightmart.storage import Folder
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,7 +25,13 @@ def list_files(
     partitions = partition_schema or StructType()
     schema = StructType(StructType.fromDDL(_FILE_COLUMNS).fields + partitions.fields)
     layout = {"basePath": folder} if partitions.names else {"recursiveFileLookup": True}
-    paths = [folder] if only_in is None else list(only_in)
+    if only_in is not None:
+        paths = list(only_in)
+    elif partitions.names and not any("=" in name for name in Folder(spark, folder).names()):
+        paths = []
+    else:
+        paths = [folder]
+    # Without a partition folder, Spark can't tell the partition columns from a file's own.
     if paths:
         files = spark.read.load(paths, "binaryFile", schema, **layout)
     else:

@@ -3,12 +3,11 @@
 import os
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row
 
-from flightmart.session import session_defaults
+from flightmart.session import set_defaults
 
 # A task keeps a file open per month instead of sorting, and perhaps spilling, all its rows first.
 # If it meets more partitions than this, Spark sorts the rest.
@@ -20,11 +19,14 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-@contextmanager
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
-    """A Parquet writer for `rows`, to be used within the block."""
-    with session_defaults(rows.sparkSession, WRITE_SETTINGS if partition_by else {}):
-        yield rows.write.format("parquet").partitionBy(*partition_by)
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A Parquet writer for `rows`.
+
+    `WRITE_SETTINGS` stay with the session: Spark reads them more than once during a write, so
+    taking them back could fail a write in another thread.
+    """
+    set_defaults(rows.sparkSession, WRITE_SETTINGS)
+    return rows.write.format("parquet").partitionBy(*partition_by)
 
 
 def copy_mounted_files(files: DataFrame) -> None:

@@ -87,8 +87,7 @@ class PlainTable:
 
     def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
         folder = OwnFolder(self.spark, self.location, "rows-")
-        with partitioned_writer(rows, partition_by) as writer:
-            writer.saveAsTable(self._rebuilt, path=folder.path)
+        partitioned_writer(rows, partition_by).saveAsTable(self._rebuilt, path=folder.path)
         return folder
 
     def _rename(self, old_name: str, new_name: str) -> None:

@@ -219,8 +219,7 @@ class VersionedTable:
         if rebalance:
             rows = rebalanced(rows, partition_by)
         folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
-        with partitioned_writer(rows, partition_by) as writer:
-            writer.save(folder.path)
+        partitioned_writer(rows, partition_by).save(folder.path)
 
         # Counting what was stored reads Parquet footers only, and retried tasks can't skew it.
         stored = self._read_folders(rows.schema, [folder.name])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.plans.profiling import approx_column_cardinality
 from flightmart.reports import estimates
 from flightmart.schemas import FLIGHTS
+from tests.builders import flight, frame
 from tests.comparison import rows_of, run_sql
 
 
@@ -82,3 +83,10 @@ def test_busy_routes_among_many_more_routes_than_counters(spark):
     )
     exact = flights.groupBy(*flights.columns).count()
     assert_busy_routes_found(estimates.busy_routes(flights), exact)
+
+
+def test_without_usable_flights_there_are_no_estimates(spark):
+    flights = frame(spark, [flight(1, origin_airport=None, tail_number=None, arrival_delay=None)])
+    assert estimates.busy_routes(flights).collect() == []
+    assert estimates.delay_quantiles(flights).collect() == []
+    assert estimates.aircraft_estimates(estimates.aircraft_sketches(flights)).collect() == []

@@ -3,6 +3,7 @@
 from collections import Counter
 
 from flightmart.plans import layout, profiling, silver, silver_sql, versions
+from tests.builders import frame
 from tests.comparison import assert_rows, rows_of, run_sql
 
 MONTHS = "SELECT month, count(*), sum(arrival_delay)::BIGINT FROM flights GROUP BY month"
@@ -14,6 +15,11 @@ def test_the_listing_covers_every_month(spark, odd_dir):
     assert all(files == 1 and size > 0 and changed for _, _, files, size, changed in listing)
 
 
+def test_a_table_without_rows_has_an_empty_listing(spark, tmp_path):
+    frame(spark, []).write.partitionBy("month").parquet(str(tmp_path / "flights"))
+    assert_rows(layout.monthly_listing(spark, str(tmp_path / "flights")), [])
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, odd_dir):
     months = rows_of(layout.compact_flight_table(spark, odd_dir))
     assert [row[:3] for row in months] == rows_of(run_sql(odd_dir, MONTHS))

@@ -13,6 +13,7 @@ from flightmart.storage import Folder
 from flightmart.tables.catalog import publish
 from flightmart.tables.commits import Batch, CommitConflictError, UnknownVersionError
 from flightmart.tables.edits import delete_where
+from flightmart.tables.files import WRITE_SETTINGS
 from flightmart.tables.versioned import SchemaMismatchError, VersionedTable, work_table
 from tests.builders import DELAYS, delay_rows
 from tests.comparison import assert_rows
@@ -49,6 +50,10 @@ def test_a_write_that_fails_part_way_is_never_seen(spark, delays):
     assert_rows(delays.read(), DELAYS)
 
 
+def test_a_write_leaves_the_settings_that_other_threads_writes_rely_on(spark, delays):
+    assert {name: spark.conf.get(name) for name in WRITE_SETTINGS} == WRITE_SETTINGS
+
+
 def test_a_commit_on_a_stale_version_is_refused(spark, table):
     stale = table.declare("id bigint").snapshot()
     VersionedTable(spark, table.location).restore(0)
