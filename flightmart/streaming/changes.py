@@ -15,7 +15,7 @@ from flightmart.operators.joins import having_keys
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import StreamingJob, reading_once, without_copies
+from flightmart.streaming.jobs import StreamingJob
 from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
@@ -76,27 +76,29 @@ def correction_match_job(
 
     Records wait for their partners in the table `seen`. A stream-stream join would hold them in
     state, where all corrections of a much corrected flight fall to one task. `seen` is partitioned
-    by time of receipt, and a batch reads only the periods next to its own.
+    by time of receipt, and a batch finds its partners and copies in the periods next to its own.
     """
-    both = corrections.select("correction_id", *_MATCH_COLUMNS).unionByName(
-        flights.select(*_MATCH_COLUMNS), allowMissingColumns=True
+    records = (
+        corrections.select("correction_id", *_MATCH_COLUMNS)
+        .unionByName(flights.select(*_MATCH_COLUMNS), allowMissingColumns=True)
+        .where("flight_id IS NOT NULL")
+        .withColumn("received_at", epoch_micros(F.col("received_at")))
+        .withColumn("period", period_number(F.col("received_at"), _PERIOD_MICROS))
     )
-    received = epoch_micros(F.col("received_at"))
-    records = without_copies(
-        both.where("flight_id IS NOT NULL").withColumn("received_at", received),
-        ["flight_id", "correction_id"],
-    ).withColumn("period", period_number(F.col("received_at"), _PERIOD_MICROS))
     seen.declare(records.schema, ["period"])
     matches.declare(_pairs(seen.read(), seen.read()).schema)
 
-    @reading_once
-    def handle(new: DataFrame, batch: Batch) -> None:
-        earliest, latest = map(F.lit, new.agg(F.min("period"), F.max("period")).first())
-        old = seen.read().where(F.col("period").between(earliest - 1, latest + 1))
-        # Matches go first: as long as they are missing, `seen` is as it was before this batch.
-        found = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
-        matches.append(found, batch=batch)
-        seen.append(new, batch=batch)
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        if seen.has_applied(batch):
+            return
+        periods = [row.period for row in arrived.select("period").distinct().collect()]
+        nearby = {period + step for period in periods for step in (-1, 0, 1)}
+        old = seen.read().where(F.col("period").isin(nearby))
+        with scratch_copy(arrived.subtract(old)) as new:
+            # Matches go first: as long as they are missing, `seen` is as it was before this batch.
+            found = _pairs(new, old.unionByName(new)).unionByName(_pairs(old, new))
+            matches.append(found, batch=batch)
+            seen.append(new, batch=batch)
 
     return StreamingJob(records, handle)
 

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row
 
+from flightmart.operators.sizing import Limit
 from flightmart.session import set_defaults
 
 # A task keeps a file open per month instead of sorting, and perhaps spilling, all its rows first.
 # If it meets more partitions than this, Spark sorts the rest.
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# Fewer rows are rewritten in less time than it takes to start the workers that copy files.
+FILE_COPY_ROWS = Limit("spark.flightmart.fileCopyRows", 1_000_000)
+
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows for files of even size; a large one is split among tasks."""

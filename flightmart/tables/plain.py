@@ -73,6 +73,8 @@ class PlainTable:
             self._forget(leftover)
 
     def _swap_in(self, rows: DataFrame, rebalance: bool) -> None:
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not external, so a swap would remove its files")
         columns = self.spark.catalog.listColumns(self.name)
         partition_by = [column.name for column in columns if column.isPartition]
         if rebalance:

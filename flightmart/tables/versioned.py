@@ -32,7 +32,12 @@ from flightmart.tables.commits import (
     Segment,
     UnknownVersionError,
 )
-from flightmart.tables.files import copy_mounted_files, partitioned_writer, rebalanced
+from flightmart.tables.files import (
+    FILE_COPY_ROWS,
+    copy_mounted_files,
+    partitioned_writer,
+    rebalanced,
+)
 from flightmart.workspace import work_folder
 
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
@@ -267,9 +272,10 @@ class VersionedTable:
         return removable
 
     def _copy_segments(self, source: VersionedTable, original: Commit) -> list[Segment]:
-        """Copy a version's files as they are. Where only Spark can reach them, it rewrites them."""
+        """Copy a large version's files as they are, if they are mounted; else rewrite its rows."""
         folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
-        if not (folder.is_mounted and Folder(self.spark, source.location).is_mounted):
+        mounted = folder.is_mounted and Folder(self.spark, source.location).is_mounted
+        if not mounted or original.row_count < FILE_COPY_ROWS.of(self.spark):
             rows = source.scan(original, original.segments)
             return self.write_segments(rows, original.partition_by, rebalance=False)
 

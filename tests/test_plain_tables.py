@@ -45,6 +45,13 @@ def test_an_emptied_table_stays_readable_and_is_not_loaded_again(spark, plain):
     assert_rows(rows_in(plain.create(delay_rows(spark, DELAYS))), [])
 
 
+def test_a_managed_table_is_refused_and_keeps_its_rows(spark, open_table):
+    delay_rows(spark, DELAYS).write.saveAsTable(open_table().name)
+    with pytest.raises(ValueError, match="not external"):
+        open_table().delete_where(F.lit(True))
+    assert_rows(rows_in(open_table()), DELAYS)
+
+
 def test_upsert_replaces_whole_rows_and_tells_the_classes(spark, plain, database):
     plain.upsert(delay_rows(spark, [(1, 3, 0), (7, 3, 0), (None, 3, 0)]), ["id"], keep_class=True)
     assert_rows(

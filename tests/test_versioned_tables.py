@@ -9,16 +9,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flightmart.sources.literals import literal_frame
-from flightmart.storage import Folder
 from flightmart.tables.catalog import publish
 from flightmart.tables.commits import Batch, CommitConflictError, UnknownVersionError
 from flightmart.tables.edits import delete_where
-from flightmart.tables.files import WRITE_SETTINGS
+from flightmart.tables.files import FILE_COPY_ROWS, WRITE_SETTINGS
 from flightmart.tables.versioned import SchemaMismatchError, VersionedTable, work_table
-from tests.builders import DELAYS, delay_rows
+from tests.builders import DELAYS, delay_rows, settings
 from tests.comparison import assert_rows
 
 
+@pytest.fixture(params=["files copied", "rows rewritten"])
+def either_copy(request, spark):
+    with settings(spark, {FILE_COPY_ROWS.setting: 0} if request.param == "files copied" else {}):
+        yield
+
+
 def test_create_keeps_the_column_order_and_leaves_an_existing_table_alone(spark, delays):
     reopened = VersionedTable(spark, delays.location).create(delay_rows(spark, [(9, 9, 9)]))
     assert reopened.snapshot().version == 0
@@ -82,9 +87,8 @@ def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, table):
     assert table.snapshot().version == table.read().count() == 3
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["files copied", "rows rewritten"])
-def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path, monkeypatch, mounted):
-    monkeypatch.setattr(Folder, "is_mounted", mounted)
+@pytest.mark.usefixtures("either_copy")
+def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path):
     delete_where(delays.append(delay_rows(spark, DELAYS[:1])), "id = 1")
     clone = VersionedTable(spark, str(tmp_path / "a clone")).clone_from(delays, version=1)
     clone.clone_from(delays)
@@ -95,6 +99,7 @@ def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path, monkeyp
     assert_rows(clone.read(), DELAYS + DELAYS[:1])
 
 
+@pytest.mark.usefixtures("either_copy")
 def test_an_empty_table_can_be_cloned(spark, table):
     clone = work_table(spark, "clone").clone_from(table.declare("id bigint, month int", ["month"]))
     assert (clone.read().columns, clone.read().count()) == (["id", "month"], 0)
@@ -117,6 +122,7 @@ def test_restore_copies_nothing_and_the_history_tells_every_step(delays):
     assert history[0].committed_at <= history[1].committed_at <= history[2].committed_at
 
 
+@pytest.mark.usefixtures("either_copy")
 def test_partition_values_may_hold_any_text(spark, table):
     codes = ["plain", "a/b=c", "100%", "x y", "a:b", "[*?]", "{a,b}", "07", "Ü", None]
     table.create(literal_frame(spark, enumerate(codes), "id int, code string"), ["code"])
