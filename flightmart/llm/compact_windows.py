@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 from flightmart.llm import arrays
 
@@ -80,7 +81,9 @@ def compact_windows(shingles: Shingles, width: int, functions: int) -> list[Wind
     return found
 
 
-def joined_windows(band: list[Windows], hashes: np.ndarray) -> tuple[Windows, np.ndarray]:
+def joined_windows(
+    band: list[Windows], hashes: np.ndarray, width: int
+) -> tuple[Windows, np.ndarray]:
     """Intersect the windows of several functions; give the result and its joint signatures.
 
     The windows of each function cover every start once, so an intersection begins wherever one of
@@ -93,7 +96,15 @@ def joined_windows(band: list[Windows], hashes: np.ndarray) -> tuple[Windows, np
         around = np.searchsorted(windows.first, first, "right") - 1
         last, centre = np.minimum(last, windows.last[around]), windows.centre[around]
         signature = arrays.mixed(signature + hashes[centre])
-    return Windows(first, last, centre), signature
+
+    # Where a shingle recurs, the tree picks any of its places. Joining equal neighbours and moving
+    # each centre to its shingle's first place makes the windows of equal passages alike again.
+    skipped_starts = first - arrays.offsets_of(last - first + 1)[:-1]
+    runs = np.flatnonzero(arrays.changes(signature, skipped_starts))
+    short = np.pad(hashes.astype(np.uint32), (0, width))
+    is_centre = sliding_window_view(short, width)[first[runs]] == short[centre[runs], None]
+    centre = first[runs] + is_centre.argmax(axis=1)
+    return Windows(first[runs], np.maximum.reduceat(last, runs), centre), signature[runs]
 
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

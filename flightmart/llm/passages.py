@@ -127,7 +127,8 @@ def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
     per_function = compact_windows(shingles, search.width, search.bands * search.hashes_per_band)
     parts = []
     for band in range(search.bands):
-        windows, signature = joined_windows(per_function[band :: search.bands], shingles.hashes)
+        functions = per_function[band :: search.bands]
+        windows, signature = joined_windows(functions, shingles.hashes, search.width)
         parts.append((signature + np.uint64(band), windows.centre, windows.first, windows.last))
     key, centre, first, last = map(np.concatenate, zip(*parts))
     text = np.searchsorted(shingles.bounds, centre, "right") - 1
