@@ -5,6 +5,7 @@ corpus is planned at once from that histogram, whose size the capacity bounds, a
 finds its place by its rank among the pieces of its length.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -17,6 +18,9 @@ from flightmart.llm.bpe import ID_TYPE
 from flightmart.llm.tasks import stored
 from flightmart.sources.literals import literal_frame
 
+# What a sequence may forgo, as a share of its capacity. The last gives first-fit decreasing.
+_FORGONE_SHARES = (0, 1 / 256, 1 / 64, 1 / 16, 1)
+
 _SLOTS = "length long, low long, high long, copies long, first_sequence long, first_offset long"
 
 
@@ -90,39 +94,53 @@ def sequences(packed: DataFrame) -> DataFrame:
 def minimum_slack_plan(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Fill one sequence after another as full as the remaining pieces allow.
 
-    A sequence starts with the longest piece left, which is the hardest to place. Its filling stays
-    the best while its pieces last, so it is repeated that often. That leaves some length with fewer
-    pieces than a sequence held, or halves what is left of it: the capacity bounds the plan's size.
+    Insisting on the last token can use up the short pieces early. So if that plan needs more
+    sequences than the tokens would fill, plans that forgo a few tokens per sequence for the sake of
+    longer pieces are tried as well (Fleszar and Hindi, 2002), and the shortest plan wins.
     """
-    left, plan = +Counter(counts), []
+    fewest = math.ceil(sum(length * count for length, count in counts.items()) / capacity)
+    plans = {}
+    for share in _FORGONE_SHARES:
+        plan = _plan(Counter(counts), capacity, int(share * capacity))
+        plans.setdefault(sum(pattern.repeats for pattern in plan), plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
+def _plan(left: Counter[int], capacity: int, forgone: int) -> list[Pattern]:
+    """Start each sequence with the longest piece left, which is the hardest to place.
+
+    A filling stays the best while its pieces last, so it is repeated that often. Some length is
+    then down to less than a sequence held, and to under half: the capacity bounds the plan's size.
+    """
+    plan = []
     while left:
         longest = Counter([max(left)])
-        pieces = longest + _fullest_filling(left - longest, capacity - max(left))
+        pieces = longest + _fullest_filling(left - longest, capacity - max(left), forgone)
         repeats = min(left[length] // copies for length, copies in pieces.items())
         left -= Counter({length: copies * repeats for length, copies in pieces.items()})
         plan.append(Pattern(pieces, repeats))
     return plan
 
 
-def _fullest_filling(available: Mapping[int, int], room: int) -> Counter[int]:
-    """The pieces whose lengths come closest to `room`, by subset sums held in a bitset.
+def _fullest_filling(available: Mapping[int, int], room: int, forgone: int) -> Counter[int]:
+    """The pieces that fill `room` best, or to within `forgone` tokens of that.
 
-    Long pieces are tried first and the search ends at an exact fit, which saves the short ones for
-    the gaps that only they can close.
+    Bit n of `sums` tells whether some of the pieces so far add up to n. Going back from the longest
+    piece, each is taken if the shorter ones can still complete the filling.
     """
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length in sorted(available, reverse=True):
+    for length in sorted(available):
         for _ in range(min(available[length], room // length)):
             steps.append((length, sums))
             sums |= (sums << length) & within_room
-        if sums >> room:
-            break
 
-    chosen, total = Counter(), sums.bit_length() - 1
-    for length, sums_before in reversed(steps):
-        if not (sums_before >> total) & 1:
+    chosen, needed = Counter(), sums.bit_length() - 1 - forgone
+    for length, shorter_sums in reversed(steps):
+        if length <= room and (shorter_sums << length) % (2 << room) >> max(needed, 0):
             chosen[length] += 1
-            total -= length
+            needed, room = needed - length, room - length
     return chosen
 
 
