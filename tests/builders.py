@@ -1,10 +1,13 @@
 """Rows and settings for tests. All flights, codes and names here are made up."""
 
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import DEFAULT, patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,6 +43,13 @@ _PUNCTUAL_FLIGHT = {
 }
 
 
+def folder_named_by(variable: str) -> Path:
+    """The folder in an environment variable. A test that needs it is skipped if that is unset."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
+
+
 def flight(flight_id: int | None, **changes: object) -> dict[str, object]:
     """A punctual flight, but for `changes`."""
     return {**dict.fromkeys(FLIGHTS.names), **_PUNCTUAL_FLIGHT, "flight_id": flight_id, **changes}

@@ -1,6 +1,5 @@
 """One Spark session for all tests, and the tables that they read."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from flightmart.session import build_session
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database
 from flightmart.tables.versioned import VersionedTable
-from tests.builders import DELAYS, delay_rows
+from tests.builders import DELAYS, delay_rows, folder_named_by
 from tests.odd_tables import write_odd_tables
 
 
@@ -46,13 +45,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample of the raw tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample large enough to judge models and estimates by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
