@@ -3,7 +3,7 @@
 1. For each hash function, a text's Cartesian tree groups its subsequences by their min-hash.
 2. The windows of the functions of a band are joined as intervals, which gives the subsequences that
    share a signature. Each is linked to the earliest document with that signature, never to all of
-   them, so a passage that most documents hold costs one link per copy.
+   them, so a passage that most documents hold costs a few links per copy.
 3. A second interval join, across the bands, keeps the subsequences for which enough signatures
    were seen earlier.
 4. These are laid beside each of their sources, and verified by exact Jaccard similarity.
