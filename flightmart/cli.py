@@ -36,8 +36,8 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Query a warehouse's tables by name, with the clock and date functions at hand."""
-    Warehouse(spark, options.warehouse).publish(options.database)
+    """Query a warehouse's tables, versions (NAME_v0) and histories (NAME_history) by name."""
+    Warehouse(spark, options.warehouse).publish(options.database, versions=True)
     spark.catalog.setCurrentDatabase(options.database)
     register_functions(spark)
     return spark.sql(options.query)
@@ -111,6 +111,12 @@ def _expire(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _leftovers(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of expired versions and stopped writes, while nothing is writing."""
+    for folder in upkeep.leftover_folders(VersionedTable(spark, options.table)):
+        print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flightmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -147,6 +153,7 @@ def _parser() -> ArgumentParser:
     add("restore", _restore, "table").add_argument("version", type=int)
     add("compact", _compact, "table").add_argument("--arrange-by", nargs="+", required=True)
     add("expire", _expire, "table").add_argument("--keep", type=int, required=True)
+    add("leftovers", _leftovers, "table")
     return parser
 
 

@@ -74,15 +74,14 @@ def row_differences(
     """Per key that differs, a `change_type` and the row on each side as `old` and `new`.
 
     Within a side, rows that share a key must be copies. Null equals null, and a column that one
-    side lacks counts as null there. If only some columns are to be `shown`, the others are compared
-    by a 64-bit hash and needn't be shuffled.
+    side lacks counts as null there. All columns are compared, even if only some are `shown`.
     """
     both = old.withColumn("_is_new", F.lit(False)).unionByName(
         new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
     columns = both.drop("_is_new").columns if shown is None else [*keys, *shown]
     one_sided = (
-        both.groupBy(*columns, _fingerprint(both.drop("_is_new", *columns).columns))
+        both.groupBy(*both.drop("_is_new").columns)
         .agg(F.bool_and("_is_new").alias("_only_new"), F.bool_or("_is_new").alias("_is_new"))
         .where(F.col("_only_new") == F.col("_is_new"))
         .select(*keys, "_is_new", F.struct(*columns).alias("_row"))
@@ -99,11 +98,6 @@ def row_differences(
     return paired.select(*keys, change_type.alias("change_type"), "old", "new")
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    """A hash of the values. Spark's own skips nulls, so their places are hashed as well."""
-    return F.xxhash64(F.array(*map(F.isnull, columns)), *columns) if columns else F.lit(None)
-
-
 def _shared_keys(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The target's keys that the source has too. Small where the source is, unlike the target."""
     return having_keys(target.select(*on), matchable_keys(source, on))

@@ -22,7 +22,8 @@ from flightmart.sources.raw import RAW_TABLES, read_raw
 from flightmart.storage import unique_name
 from flightmart.tables.catalog import create_database, publish
 from flightmart.tables.commits import Batch
-from flightmart.tables.upkeep import appended_since
+from flightmart.tables.edits import replace_partitions
+from flightmart.tables.upkeep import growth_since
 from flightmart.tables.versioned import VersionedTable
 from flightmart.workspace import work_folder
 
@@ -85,10 +86,11 @@ class Warehouse:
         self._update_fact()
         return self.publish(database)
 
-    def publish(self, database: str) -> Warehouse:
-        """Offer each table's current version as a view in `database`, created if absent."""
+    def publish(self, database: str, *, versions: bool = False) -> Warehouse:
+        """Name each table in `database`, created if absent; on request its `versions` too."""
         create_database(self.spark, database, f"{self.location}/database")
-        views = [partial(publish, table, database, name) for name, table in self.tables.items()]
+        offer = partial(publish, database=database, versions=versions)
+        views = [partial(offer, table, name=name) for name, table in self.tables.items()]
         concurrently(self.spark, *views)
         return self
 
@@ -139,16 +141,22 @@ class Warehouse:
     ) -> None:
         """Bring `table` up to date with the table `flights`, from whose rows it derives its own.
 
-        If flights were only appended, so are their rows. Any other change replaces the table.
-        Flights lie by month already, so neither needs a shuffle.
+        Appended flights are appended, and a month with other changes is derived again. Only new
+        lookups or columns replace the table. Flights lie by month already, so nothing is shuffled.
         """
         source, inputs = self.tables[flights], self._versions(flights, *lookups)
         changed = _changed(inputs, made_from)
-        added = appended_since(source, made_from[flights]) if changed == [flights] else None
-        if added is not None:
-            table.append(derive(added), marks=inputs, rebalance=False)
-        elif changed:
+        if not changed:
+            return
+        growth = growth_since(source, made_from[flights]) if changed == [flights] else None
+        if growth is None or table.snapshot().partition_by != source.snapshot().partition_by:
             table.replace(derive(source.read()), BY_MONTH, marks=inputs, rebalance=False)
+            return
+        rows = derive(source.scan(source.snapshot(), growth.segments))
+        if growth.rewritten:
+            replace_partitions(table, growth.rewritten, rows, marks=inputs)
+        elif growth.segments:
+            table.append(rows, marks=inputs, rebalance=False)
 
     def _versions(self, *names: str) -> dict[str, int]:
         return {name: self.tables[name].snapshot().version for name in names}

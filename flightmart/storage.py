@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 # What Spark writes in a partition folder's name for a value that is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_UNIQUE_DIGITS = 16
+
 
 def unique_name(prefix: str = "") -> str:
     """A name that no other run will pick, fit for a folder, a view or a database."""
-    return f"{prefix}{uuid.uuid4().hex[:16]}"
+    return f"{prefix}{uuid.uuid4().hex[:_UNIQUE_DIGITS]}"
 
 
 class Folder:
@@ -36,11 +42,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """Names of the entries directly inside; none if the folder doesn't exist yet."""
-        if not self.has(""):
+    def names(self, part: str = "") -> list[str]:
+        """Names of the entries directly inside the folder or its `part`; none if that is absent."""
+        if not self.has(part):
             return []
-        entries = self._file_system.listStatus(self._child(""))
+        entries = self._file_system.listStatus(self._child(part))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
@@ -87,9 +93,58 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = unique_name(prefix)
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        _MADE_IN_THIS_RUN[self.name] = self
 
     def remove(self, part: str = "") -> None:
         """Remove the folder, or only the subfolder `part` of it."""
         if ".." in part.split("/"):
             raise ValueError(f"{part!r} leads out of {self.path}")
         self._file_system.delete(self._child(part), True)
+        if not part:
+            _MADE_IN_THIS_RUN.pop(self.name, None)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._file_system.deleteOnExit(self._child(""))
+
+
+_MADE_IN_THIS_RUN: dict[str, OwnFolder] = {}
+
+
+@dataclass(frozen=True)
+class Release:
+    """Folders that are no longer needed: those removed, and those left for their owner."""
+
+    removed: list[str]
+    left_to_remove: list[str]
+
+
+def release(parent: Folder, paths: Iterable[str]) -> Release:
+    """Remove those `paths` below `parent` that lie in a folder which this run made."""
+    outcome = Release([], [])
+    for path in sorted(paths):
+        name, _, part = path.partition("/")
+        own = _MADE_IN_THIS_RUN.get(name)
+        if own and own.qualified_path == f"{parent.qualified_path}/{name}":
+            own.remove(part)
+            outcome.removed.append(f"{parent.path}/{path}")
+        else:
+            outcome.left_to_remove.append(f"{parent.path}/{path}")
+    return outcome
+
+
+def unneeded_folders(parent: Folder, prefix: str, needed: Collection[str]) -> list[str]:
+    """The paths below `parent` of written folders, or partitions of them, that aren't `needed`.
+
+    Only folders named as an `OwnFolder` with that `prefix` would be are looked at.
+    """
+    above_needed = {str(above) for path in needed for above in PurePosixPath(path).parents}
+    pattern = re.compile(f"{re.escape(prefix)}[0-9a-f]{{{_UNIQUE_DIGITS}}}")
+    pending, found = list(filter(pattern.fullmatch, parent.names())), []
+    while pending:
+        path = pending.pop()
+        if path in above_needed:
+            pending += [f"{path}/{name}" for name in parent.names(path) if "=" in name]
+        elif path not in needed:
+            found.append(path)
+    return sorted(found)

@@ -1,10 +1,36 @@
-"""Databases, and names under which SQL users can query versioned tables."""
+"""Databases, and names under which SQL users can query versioned tables.
+
+A name is a view on an external table whose partitions are one version's segments. No row is copied,
+partitions are still pruned, and readers switch all at once. A table notes its names in its `_names`
+folder, so whoever commits to it moves them on.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
 from flightmart.storage import Folder, unique_name
-from flightmart.tables.commits import WRITE_ID, Segment
-from flightmart.tables.versioned import VersionedTable
+from flightmart.tables.commits import PART_ID, WRITE_ID, Commit
+
+if TYPE_CHECKING:
+    from flightmart.tables.versioned import VersionedTable
+
+# The property in which a view tells whose name it is.
+_OWNER = "flightmart.table"
+
+_COMMIT_COLUMNS = (
+    "version int, committed_at double, operation string, parameters map<string, string>, "
+    "metrics map<string, bigint>, segments array<struct<row_count bigint>>"
+)
+_HISTORY_COLUMNS = (
+    "version, timestamp_seconds(committed_at) AS committed_at, operation, parameters, "
+    "aggregate(segments.row_count, 0L, (total, n) -> total + n) AS row_count, metrics"
+)
 
 
 def identifier(*parts: str) -> str:
@@ -18,41 +44,139 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {_literal(folder)}")
 
 
-def publish(table: VersionedTable, database: str, name: str, version: int | None = None) -> None:
-    """Point the view `database.name` at a version of `table`, by default the current one.
+def add_partitions(
+    spark: SparkSession, table: str, folders: Iterable[tuple[Sequence[tuple], str]]
+) -> None:
+    """Add partitions to a catalog table, each given by its (column, text) pairs and its folder."""
+
+    def clause(values: Sequence[tuple], folder: str) -> str:
+        listed = ", ".join(f"{identifier(column)} = {_literal(text)}" for column, text in values)
+        return f"PARTITION ({listed}) LOCATION {_literal(folder)}"
+
+    if clauses := " ".join(clause(*each) for each in folders):
+        spark.sql(f"ALTER TABLE {table} ADD {clauses}")
+
 
-    The view rests on a new external table whose partitions are that version's segments. No row is
-    copied, partitions are still pruned, and readers switch all at once. The tables that it rested
-    on before leave the catalog, which doesn't touch their files.
+def publish(table: VersionedTable, database: str, name: str, *, versions: bool = False) -> None:
+    """Offer `table` as the view `database.name`, which from now on follows its commits.
+
+    With `versions`, the view `name_history` lists the commits, and `name_v0`, `name_v1` and so on
+    show each version for as long as it is readable.
     """
-    spark, commit = table.spark, table.snapshot(version)
-    prefix = f"{name}__files_"
-    earlier = spark.sql(f"SHOW TABLES IN {identifier(database)} LIKE {_literal(f'{prefix}*')}")
-    outdated = [identifier(database, row.tableName) for row in earlier.collect()]
-
-    files = identifier(database, unique_name(prefix))
-    folder = Folder(spark, table.data_path).qualified_path
-    partition_by = ", ".join(map(identifier, [WRITE_ID, *commit.partition_by]))
-    spark.sql(
-        f"CREATE TABLE {files} ({commit.schema.toDDL()}, {WRITE_ID} STRING) "
-        f"USING parquet PARTITIONED BY ({partition_by}) LOCATION {_literal(folder)}"
-    )
-    if commit.segments:
-        partitions = " ".join(_partition_clause(folder, segment) for segment in commit.segments)
-        spark.sql(f"ALTER TABLE {files} ADD {partitions}")
-    view, columns = identifier(database, name), ", ".join(map(identifier, commit.schema.names))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
-    for each in outdated:
-        spark.sql(f"DROP TABLE IF EXISTS {each}")
-
-
-def _partition_clause(folder: str, segment: Segment) -> str:
-    values = ", ".join(
-        f"{identifier(column)} = {'NULL' if value is None else _literal(value)}"
-        for column, value in segment.values
-    )
-    return f"PARTITION ({values}) LOCATION {_literal(f'{folder}/{segment.path}')}"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    published = _Name(database, name, versions)
+    if published not in _noted_names(table):
+        _names_folder(table).publish_text(f"{unique_name()}.json", json.dumps(asdict(published)))
+
+    outdated = published.backing_tables(table.spark)
+    _drop(table.spark, published.views(table.spark))
+    current = table.snapshot().version
+    for version in range(table.log.oldest_readable() if versions else current, current + 1):
+        published.show(table, table.snapshot(version), is_current=version == current)
+    _drop(table.spark, outdated)
+
+
+def follow_commit(table: VersionedTable, commit: Commit) -> None:
+    """Move the table's names on to its new version."""
+    for name in _live_names(table):
+        outdated = name.backing_tables(table.spark, "history" if name.versions else "*")
+        name.show(table, commit, is_current=True)
+        _drop(table.spark, outdated)
+
+
+def withdraw_versions(table: VersionedTable, versions: range) -> None:
+    """Make sure that no name shows one of `versions` any more, before their files go."""
+    for name in _live_names(table):
+        # A stop right after a commit may have left the name on an earlier version.
+        name.show(table, table.snapshot(), is_current=True)
+        for label in (f"v{version}" for version in versions):
+            _drop(table.spark, name.views(table.spark, label))
+            _drop(table.spark, name.backing_tables(table.spark, label))
+
+
+@dataclass(frozen=True)
+class _Name:
+    database: str
+    name: str
+    versions: bool
+
+    def qualified(self, suffix: str = "") -> str:
+        return identifier(self.database, self.name + suffix)
+
+    def backing_tables(self, spark: SparkSession, label: str = "*") -> list[tuple[str, str]]:
+        return [("TABLE", identifier(self.database, each)) for each in self._backing(spark, label)]
+
+    def views(self, spark: SparkSession, label: str = "*") -> list[tuple[str, str]]:
+        """The views that are labelled like a backing table: 'history', or 'v' and a version."""
+        labels = {each.rsplit("_", 2)[1] for each in self._backing(spark, label)}
+        views = (self.qualified(f"_{each}") for each in labels)
+        return [("VIEW", view) for view in views if _owner(spark, view)]
+
+    def show(self, table: VersionedTable, commit: Commit, is_current: bool) -> None:
+        spark, folder = table.spark, Folder(table.spark, table.data_path).qualified_path
+        files = self.qualified(unique_name(f"__files_v{commit.version}_"))
+        levels = ", ".join(map(identifier, [WRITE_ID, *commit.partition_by, PART_ID]))
+        spark.sql(
+            f"CREATE TABLE {files} ({commit.schema.toDDL()}, {WRITE_ID} STRING, {PART_ID} STRING) "
+            f"USING parquet PARTITIONED BY ({levels}) LOCATION {_literal(folder)}"
+        )
+        add_partitions(spark, files, [(s.values, f"{folder}/{s.path}") for s in commit.segments])
+
+        rows = f"SELECT {', '.join(map(identifier, commit.schema.names))} FROM {files}"
+        queries = {"": rows} if is_current else {}
+        if self.versions:
+            queries[f"_v{commit.version}"] = rows
+            if is_current:
+                queries["_history"] = f"SELECT {_HISTORY_COLUMNS} FROM {self._commit_files(table)}"
+        for suffix, query in queries.items():
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {self.qualified(suffix)} "
+                f"TBLPROPERTIES ({_literal(_OWNER)} = {_literal(folder)}) AS {query}"
+            )
+
+    def _commit_files(self, table: VersionedTable) -> str:
+        """A new table over the commit records, of which no session has a stale listing."""
+        files, folder = self.qualified(unique_name("__files_history_")), table.log.path
+        location = _literal(Folder(table.spark, folder).qualified_path)
+        table.spark.sql(f"CREATE TABLE {files} ({_COMMIT_COLUMNS}) USING json LOCATION {location}")
+        return files
+
+    def _backing(self, spark: SparkSession, label: str) -> list[str]:
+        pattern = _literal(f"{self.name}__files_{label}_*")
+        listed = spark.sql(f"SHOW TABLES IN {identifier(self.database)} LIKE {pattern}")
+        return [row.tableName for row in listed.collect()]
+
+
+def _names_folder(table: VersionedTable) -> Folder:
+    return Folder(table.spark, f"{table.location}/_names")
+
+
+def _noted_names(table: VersionedTable) -> list[_Name]:
+    folder = _names_folder(table)
+    notes = [name for name in folder.names() if name.endswith(".json")]
+    return [_Name(**json.loads(folder.read_text(note))) for note in notes]
+
+
+def _live_names(table: VersionedTable) -> list[_Name]:
+    """The noted names that this catalog has, and that haven't passed to another table."""
+    live = {}
+    for name in sorted(_noted_names(table), key=lambda name: name.versions):
+        telling_view = name.qualified("_history" if name.versions else "")
+        if _owner(table.spark, telling_view) == Folder(table.spark, table.data_path).qualified_path:
+            live[name.qualified()] = name
+    return list(live.values())
+
+
+def _owner(spark: SparkSession, view: str) -> str | None:
+    if not spark.catalog.tableExists(view):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_OWNER)
+
+
+def _drop(spark: SparkSession, entries: Iterable[tuple[str, str]]) -> None:
+    """Drop views and external tables from the catalog, which doesn't touch any file."""
+    for kind, name in entries:
+        spark.sql(f"DROP {kind} IF EXISTS {name}")
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,10 +1,10 @@
 """Row changes to a versioned table, each committed as one version.
 
-A narrow first pass finds the segments that hold affected rows, and only those are rewritten. As
-long as the changes are small enough to broadcast, the stored rows aren't shuffled at all.
+A narrow first pass finds the segments that hold affected rows, and only those are rewritten: about
+one file each. While the changes are small enough to broadcast, stored rows aren't shuffled at all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -64,6 +64,30 @@ def replace_keys(
     return _edit_keys(table, "REPLACE KEYS", keys).commit(added=rows, batch=batch, marks=marks)
 
 
+def replace_partitions(
+    table: VersionedTable,
+    partitions: Collection[str],
+    rows: DataFrame,
+    marks: Mapping[str, int] | None = None,
+) -> Commit:
+    """Drop whole partitions, named like 'month=7', and add `rows`, which lie by partition."""
+    base = table.snapshot()
+    kept = [segment for segment in base.segments if segment.partition not in partitions]
+    written = table.write_segments(rows.to(base.schema), base.partition_by, rebalance=False)
+    metrics = {
+        "rows_deleted": base.row_count - sum(segment.row_count for segment in kept),
+        "rows_inserted": sum(segment.row_count for segment in written),
+    }
+    return table.commit(
+        base,
+        "REPLACE PARTITIONS",
+        kept + written,
+        parameters={"partitions": ", ".join(sorted(partitions))},
+        metrics=metrics,
+        marks=marks,
+    )
+
+
 def merge(
     table: VersionedTable, source: DataFrame, on: Sequence[str], update: Sequence[str]
 ) -> Commit:
@@ -73,7 +97,7 @@ def merge(
     `source` is computed once, so the check and the change see the same rows.
     """
     base = table.snapshot()
-    stored = table.scan_with_write_id(base, base.segments)
+    stored = table.scan_with_places(base, base.segments)
     with scratch_copy(source) as changes:
         matched = join_per_key(stored, source_rows_per_key(changes, on), on)
         matches = per_segment(matched, base.partition_by, F.max("source_rows").alias("most"))
@@ -153,7 +177,7 @@ class _Edit:
 def _edit_where(table: VersionedTable, operation: str, condition: Column | str) -> _Edit:
     base = table.snapshot()
     test = F.expr(condition) if isinstance(condition, str) else condition
-    matched = table.scan_with_write_id(base, base.segments).where(test)
+    matched = table.scan_with_places(base, base.segments).where(test)
     matches = per_segment(matched, base.partition_by)
     kept = surviving_rows(table.scan(base, matches), test)
     return _Edit(table, base, operation, {"condition": condition}, matches, kept, in_place=True)
@@ -161,7 +185,7 @@ def _edit_where(table: VersionedTable, operation: str, condition: Column | str)
 
 def _edit_keys(table: VersionedTable, operation: str, keys: DataFrame) -> _Edit:
     base = table.snapshot()
-    matched = having_keys(table.scan_with_write_id(base, base.segments), keys)
+    matched = having_keys(table.scan_with_places(base, base.segments), keys)
     matches = per_segment(matched, base.partition_by)
     kept = lacking_keys(table.scan(base, matches), keys)
     parameters = {"keys": ", ".join(keys.columns)}

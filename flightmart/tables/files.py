@@ -1,11 +1,8 @@
-"""How the data files of a table come about: written by partition, or copied."""
+"""How the data files of a table are written."""
 
-import os
-import shutil
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from flightmart.operators.sizing import Limit
 from flightmart.session import set_defaults
@@ -14,8 +11,8 @@ from flightmart.session import set_defaults
 # If it meets more partitions than this, Spark sorts the rest.
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-# Fewer rows are rewritten in less time than it takes to start the workers that copy files.
-FILE_COPY_ROWS = Limit("spark.flightmart.fileCopyRows", 1_000_000)
+# The most rows in a segment, and so the most that an edit rewrites for the sake of one row.
+SEGMENT_ROWS = Limit("spark.flightmart.segmentRows", 10_000_000)
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -31,20 +28,3 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
     """
     set_defaults(rows.sparkSession, WRITE_SETTINGS)
     return rows.write.format("parquet").partitionBy(*partition_by)
-
-
-def copy_mounted_files(files: DataFrame) -> None:
-    """Let the executors copy each row's `source` path to its `target` path.
-
-    A copy takes its name only once it is whole, so a task can be lost and run again.
-    """
-
-    def copy(file: Row) -> None:
-        source, target = (path.removeprefix("file:") for path in (file.source, file.target))
-        folder = os.path.dirname(target)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        os.makedirs(folder, exist_ok=True)
-        shutil.copyfile(source, draft)
-        os.replace(draft, target)
-
-    files.select("source", "target").foreach(copy)

@@ -1,20 +1,26 @@
 """External Parquet tables in the catalog, without versions.
 
 Spark can't delete from or merge into such a table, and overwriting it from itself loses its rows.
-So a change is written in full to a temporary table, which then takes over the name. The old rows
-stay on storage until that has happened.
+So a change is written to a temporary table, which then takes over the name. The old rows stay on
+storage until that has happened. Then those that this run wrote go, and `leftover_folders` lists
+the others.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.operators.changes import classify_upsert, surviving_rows
 from flightmart.operators.sizing import fits_broadcast
-from flightmart.storage import OwnFolder
-from flightmart.tables.catalog import identifier
+from flightmart.storage import Folder, OwnFolder, release, unneeded_folders
+from flightmart.tables.catalog import add_partitions, identifier
 from flightmart.tables.files import partitioned_writer, rebalanced
 from flightmart.workspace import scratch_copy
 
@@ -28,13 +34,15 @@ class PlainTable:
         self.location = location
         self._rebuilt = identifier(database, f"{name}__rebuilt")
         self._retired = identifier(database, f"{name}__retired")
-        self._own_files: OwnFolder | None = None
+        self._folder = Folder(spark, location)
+        # Tables may share a location, so their folders are told apart by a checksum of the name.
+        self._prefix = f"rows-{zlib.crc32(self.name.encode()):08x}-"
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> PlainTable:
         """Store `rows` under the table's name, unless it exists: then nothing is computed."""
         self.recover()
         if not self.spark.catalog.tableExists(self.name):
-            self._own_files = self._write_rebuilt(rebalanced(rows, partition_by), partition_by)
+            self._write_rebuilt(rebalanced(rows, partition_by), partition_by)
             self._rename(self._rebuilt, self.name)
         return self
 
@@ -45,9 +53,21 @@ class PlainTable:
         return self.spark.table(self._rebuilt if within_swap else self.name)
 
     def delete_where(self, condition: Column) -> None:
-        """Delete the rows for which `condition` is true. Where it is unknown, the row stays."""
+        """Delete the rows for which `condition` is true. Where it is unknown, the row stays.
+
+        Only partitions that lose a row are written again; the others pass on as they lie.
+        """
         self.recover()
-        self._swap_in(surviving_rows(self.read(), condition), rebalance=False)
+        rows, partition_by = self.read(), self._partition_columns()
+        values = [F.col(name).cast("string").alias(name) for name in partition_by]
+        is_hit = F.coalesce(F.bool_or(condition), F.lit(False))
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        hit, spared = [], []
+        for *partition, path, loses_rows in rows.groupBy(*values, folder).agg(is_hit).collect():
+            (hit if loses_rows else spared).append(([*zip(partition_by, partition)], unquote(path)))
+        if hit:
+            in_hit_partition = reduce(or_, (_has_values(partition) for partition, _ in hit))
+            self._swap_in(surviving_rows(rows.where(in_hit_partition), condition), spared)
 
     def upsert(self, source: DataFrame, on: Sequence[str], *, keep_class: bool = False) -> None:
         """Let each source row replace the stored rows of its key, or add it if there are none.
@@ -58,8 +78,9 @@ class PlainTable:
         with scratch_copy(source) as changes:
             rows = classify_upsert(self.read().drop("row_class"), changes, on)
             # If the keys are broadcast, the untouched rows stay where they are, by partition.
-            shuffled = not fits_broadcast(changes.select(*on))
-            self._swap_in(rows if keep_class else rows.drop("row_class"), rebalance=shuffled)
+            if not fits_broadcast(changes.select(*on)):
+                rows = rebalanced(rows, self._partition_columns())
+            self._swap_in(rows if keep_class else rows.drop("row_class"))
 
     def recover(self) -> None:
         """Settle a change that stopped part way, leaving the table whole and no temporary one.
@@ -72,25 +93,34 @@ class PlainTable:
         for leftover in filter(exists, (self._rebuilt, self._retired)):
             self._forget(leftover)
 
-    def _swap_in(self, rows: DataFrame, rebalance: bool) -> None:
+    def leftover_folders(self) -> list[str]:
+        """The folders of swapped-out rows and of stopped writes that are still on storage."""
+        self.recover()
+        return [f"{self._folder.path}/{path}" for path in self._unneeded()]
+
+    def _partition_columns(self) -> list[str]:
         if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
             raise ValueError(f"{self.name} is not external, so a swap would remove its files")
-        columns = self.spark.catalog.listColumns(self.name)
-        partition_by = [column.name for column in columns if column.isPartition]
-        if rebalance:
-            rows = rebalanced(rows, partition_by)
-        new_files = self._write_rebuilt(rows, partition_by)
+        return [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
+
+    def _swap_in(self, rows: DataFrame, spared: Sequence[tuple] = ()) -> None:
+        self._write_rebuilt(rows, self._partition_columns())
+        add_partitions(self.spark, self._rebuilt, spared)
         self._rename(self.name, self._retired)
         self._rename(self._rebuilt, self.name)
         self._forget(self._retired)
-        old_files, self._own_files = self._own_files, new_files
-        if old_files:
-            old_files.remove()
+        release(self._folder, self._unneeded())
 
-    def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
-        folder = OwnFolder(self.spark, self.location, "rows-")
+    def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        folder = OwnFolder(self.spark, self._folder.path, self._prefix)
         partitioned_writer(rows, partition_by).saveAsTable(self._rebuilt, path=folder.path)
-        return folder
+
+    def _unneeded(self) -> list[str]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        root = [row.data_type for row in described if row.col_name == "Location"][-1]
+        in_use = {root, *(unquote(file).rpartition("/")[0] for file in self.read().inputFiles())}
+        needed = {self._prefix + path.rpartition(f"/{self._prefix}")[2] for path in in_use}
+        return unneeded_folders(self._folder, self._prefix, needed)
 
     def _rename(self, old_name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {old_name} RENAME TO {new_name}")
@@ -98,3 +128,7 @@ class PlainTable:
     def _forget(self, name: str) -> None:
         """Drop a catalog entry. The tables are external, so their files are untouched."""
         self.spark.sql(f"DROP TABLE {name}")
+
+
+def _has_values(values: Sequence[tuple[str, str | None]]) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(text) for name, text in values), F.lit(True))

@@ -3,25 +3,36 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.changes import row_differences
 from flightmart.operators.joins import lacking_keys
-from flightmart.tables.commits import Commit, Segment
+from flightmart.storage import Folder, Release, release, unneeded_folders
+from flightmart.tables.catalog import withdraw_versions
+from flightmart.tables.commits import WRITE_ID, Commit, Segment
+from flightmart.tables.files import SEGMENT_ROWS
 from flightmart.tables.versioned import VersionedTable, per_segment
 
 TARGET_FILE_BYTES = 256 << 20
+JOINED_AT_ONCE = 8
+
+# The operation that moves rows to other files and changes none.
+COMPACT = "COMPACT"
 
 
 @dataclass(frozen=True)
-class Expiry:
-    """The folders that an expiry freed: those it removed, and those left for the table's owner."""
+class Growth:
+    """How a table came to differ from an earlier version.
+
+    Its rows are the earlier ones outside the `rewritten` partitions, and those in `segments`.
+    """
 
-    removed: list[str]
-    left_to_remove: list[str]
+    rewritten: set[str]
+    segments: list[Segment]
 
 
 def changes_between(
@@ -48,21 +59,48 @@ def changes_between(
     return lacking_keys(changes, table.scan(new, shared).select(*keys))
 
 
-def appended_since(table: VersionedTable, version: int) -> DataFrame | None:
-    """The rows added after `version`; None if the table has changed in any other way too."""
-    then, now = table.log.get(version), table.snapshot()
-    if then.schema != now.schema or not set(then.segments) <= set(now.segments):
-        return None
-    return table.scan(now, set(now.segments) - set(then.segments))
+def growth_since(table: VersionedTable, version: int) -> Growth | None:
+    """What has changed after `version`; None if columns or layout have. Compaction is no change."""
+    commits = [table.log.get(number) for number in range(version, table.snapshot().version + 1)]
+    rewritten, added = set(), set()
+    for before, after in pairwise(commits):
+        if (before.schema, before.partition_by) != (after.schema, after.partition_by):
+            return None
+        gone = set(before.segments) - set(after.segments)
+        if after.operation == COMPACT:
+            # New rows that were compacted can no longer be told from the old ones beside them.
+            gone &= added
+        else:
+            added |= set(after.segments) - set(before.segments)
+        rewritten |= {segment.partition for segment in gone}
+    current = commits[-1].segments
+    return Growth(rewritten, [s for s in current if s in added or s.partition in rewritten])
+
+
+def join_small_segments(table: VersionedTable) -> None:
+    """Keep the segments of a table that is appended to without end few, at little cost.
+
+    Once a partition has several segments of about the same size, they become one. So a row is
+    rewritten only each time its segment grows severalfold, and never in a half-full segment.
+    """
+    base, half_full = table.snapshot(), SEGMENT_ROWS.of(table.spark) / 2
+    alike: dict[tuple, set[Segment]] = defaultdict(set)
+    for segment in base.segments:
+        if segment.row_count < half_full:
+            alike[segment.partition, int(math.log(segment.row_count, JOINED_AT_ONCE))].add(segment)
+    if small := set().union(*(each for each in alike.values() if len(each) >= JOINED_AT_ONCE)):
+        rows = table.scan(base, small).hint("rebalance", *base.partition_by)
+        written = table.write_segments(rows, base.partition_by, rebalance=False)
+        table.commit(base, COMPACT, [s for s in base.segments if s not in small] + written)
 
 
 def compact(
     table: VersionedTable, arrange_by: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
 ) -> Commit:
-    """Rewrite fragmented partitions into files of about `file_bytes`, ordered by `arrange_by`.
+    """Rewrite partitions into files of about `file_bytes`, ordered by `arrange_by`.
 
     Each file then covers a narrow range of those columns, so a lookup can skip most of them.
-    A partition is fragmented if half as many files would do; the others are left alone.
+    Only a partition that is still as such a compaction left it is skipped.
     """
     base = table.snapshot()
     sizes = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
@@ -73,8 +111,10 @@ def compact(
 
     kept, single_file, several_files, files_wanted = [], [], [], 0
     for segments in partitions.values():
-        wanted = math.ceil(sum(listing[segment].bytes for segment in segments) / file_bytes)
-        if sum(listing[segment].files for segment in segments) < 2 * wanted:
+        files, size = (sum(listing[each][n] for each in segments) for n in ("files", "bytes"))
+        wanted = min(files, math.ceil(size / file_bytes))
+        is_arranged = all(segment.arranged_by == tuple(arrange_by) for segment in segments)
+        if is_arranged and files < 2 * wanted:
             kept += segments
         else:
             (several_files if wanted > 1 else single_file).extend(segments)
@@ -93,31 +133,40 @@ def compact(
             .sortWithinPartitions(*base.partition_by, *arrange_by)
         )
         written = table.write_segments(rows, base.partition_by, rebalance=False)
+    arranged = [replace(segment, arranged_by=tuple(arrange_by)) for segment in written]
     parameters = {"arrange_by": ", ".join(arrange_by)}
-    return table.commit(base, "COMPACT", kept + written, parameters=parameters)
+    return table.commit(base, COMPACT, kept + arranged, parameters=parameters)
 
 
-def expire_versions(table: VersionedTable, keep: int) -> Expiry:
+def expire_versions(table: VersionedTable, keep: int) -> Release:
     """Keep the newest `keep` versions readable, and release the folders only older ones need.
 
-    The history stays whole. Released folders are removed only if this `table` object wrote them.
-    Those of earlier runs are returned, and listed under `_expired`, for the owner to remove.
+    The history stays whole. Released folders are removed only if this run wrote them. Those of
+    earlier runs are returned, and listed under `_expired`, for the owner to remove.
     """
     if keep < 1:
         raise ValueError("at least the current version must be kept")
     oldest, current = table.log.oldest_readable(), table.snapshot().version
-    first_kept = current - keep + 1
-    if first_kept <= oldest:
-        return Expiry([], [])
+    expired, kept = range(oldest, current - keep + 1), range(current - keep + 1, current + 1)
+    if not expired:
+        return Release([], [])
 
-    def segments_in(versions: range) -> set[Segment]:
-        return {segment for version in versions for segment in table.log.get(version).segments}
+    released = _folders_of(table, expired) - _folders_of(table, kept)
+    # Reads are refused before any file goes, so no reader starts on half a version.
+    withdraw_versions(table, expired)
+    table.log.expire_through(expired[-1], sorted(released))
+    return release(Folder(table.spark, table.data_path), released)
 
-    def paths(segments: set[Segment]) -> list[str]:
-        return sorted(f"{table.data_path}/{segment.path}" for segment in segments)
 
-    released = segments_in(range(oldest, first_kept)) - segments_in(range(first_kept, current + 1))
-    # Reads are refused before any file goes, so no reader starts on half a version.
-    table.log.expire_through(first_kept - 1, paths(released))
-    removed = set(table.remove_own_segments(released))
-    return Expiry(paths(removed), paths(released - removed))
+def leftover_folders(table: VersionedTable) -> list[str]:
+    """The folders of expired versions and of stopped writes that are still on storage.
+
+    A write that is under way looks like one that was stopped, so ask only while there is none.
+    """
+    readable = range(table.log.oldest_readable(), table.snapshot().version + 1)
+    data, needed = Folder(table.spark, table.data_path), _folders_of(table, readable)
+    return [f"{data.path}/{path}" for path in unneeded_folders(data, f"{WRITE_ID}=", needed)]
+
+
+def _folders_of(table: VersionedTable, versions: range) -> set[str]:
+    return {segment.path for version in versions for segment in table.log.get(version).segments}

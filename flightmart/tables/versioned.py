@@ -1,18 +1,17 @@
 """Tables with numbered versions, as a convention over plain Parquet folders.
 
-    <location>/data/write_id=<id>/month=7/part-....parquet
+    <location>/data/write_id=<id>/month=7/part_id=<n>/part-....parquet
     <location>/_commits/<version>.json
 
 Spark writes the rows of a change to a new folder. A small record, written last, then lists the
 folders that make up the new version. So a half-written change is never seen, a table can be
-replaced from itself, and partitions that a change doesn't touch are shared and not copied.
+replaced from itself, and folders that a change doesn't touch are shared and not copied.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import time
-from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -22,8 +21,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flightmart.sources.listing import list_files
 from flightmart.sources.literals import literal_frame
-from flightmart.storage import Folder, OwnFolder
+from flightmart.storage import OwnFolder
+from flightmart.tables.catalog import follow_commit
 from flightmart.tables.commits import (
+    PART_ID,
     WRITE_ID,
     Batch,
     Commit,
@@ -32,15 +33,11 @@ from flightmart.tables.commits import (
     Segment,
     UnknownVersionError,
 )
-from flightmart.tables.files import (
-    FILE_COPY_ROWS,
-    copy_mounted_files,
-    partitioned_writer,
-    rebalanced,
-)
+from flightmart.tables.files import SEGMENT_ROWS, partitioned_writer, rebalanced
 from flightmart.workspace import work_folder
 
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
+_PART_FIELD = StructField(PART_ID, StringType())
 _HISTORY_SCHEMA = (
     "version int, committed_at timestamp, operation string, parameters map<string, string>, "
     "row_count bigint, metrics map<string, bigint>"
@@ -59,7 +56,6 @@ class VersionedTable:
         self.location = location.rstrip("/")
         self.data_path = f"{self.location}/data"
         self.log = CommitLog(spark, self.location)
-        self._written: dict[Segment, OwnFolder] = {}
 
     def exists(self) -> bool:
         return self.log.latest() is not None
@@ -84,10 +80,10 @@ class VersionedTable:
 
     def scan(self, commit: Commit, segments: Collection[Segment]) -> DataFrame:
         """The rows in some segments of a version."""
-        return self.scan_with_write_id(commit, segments).drop(WRITE_ID)
+        return self.scan_with_places(commit, segments).drop(WRITE_ID, PART_ID)
 
-    def scan_with_write_id(self, commit: Commit, segments: Collection[Segment]) -> DataFrame:
-        """Like `scan`, but with the column by which `per_segment` tells where rows lie."""
+    def scan_with_places(self, commit: Commit, segments: Collection[Segment]) -> DataFrame:
+        """Like `scan`, but with the columns by which `per_segment` tells where rows lie."""
         return self._read_folders(commit.schema, [segment.path for segment in segments])
 
     def count(self, version: int | None = None) -> int:
@@ -95,11 +91,11 @@ class VersionedTable:
         return self.snapshot(version).row_count
 
     def files(self, version: int | None = None) -> DataFrame:
-        """The data files of a version: path, bytes, modified_at, write_id and partition values."""
+        """The data files of a version: path, bytes, modified_at and their folders' values."""
         commit = self.snapshot(version)
-        partitions = [_WRITE_FIELD, *(commit.schema[name] for name in commit.partition_by)]
+        levels = [_WRITE_FIELD, *(commit.schema[name] for name in commit.partition_by), _PART_FIELD]
         folders = [f"{self.data_path}/{segment.path}" for segment in commit.segments]
-        return list_files(self.spark, self.data_path, StructType(partitions), folders)
+        return list_files(self.spark, self.data_path, StructType(levels), folders)
 
     def history(self) -> DataFrame:
         """One row per commit, expired ones too, with its operation, parameters and row figures."""
@@ -186,10 +182,11 @@ class VersionedTable:
         """Become an independent copy of a version of `source`, unless this table exists."""
         if not self.exists():
             original = source.snapshot(version)
+            rows = source.scan(original, original.segments)
             self.commit(
                 None,
                 "CLONE",
-                self._copy_segments(source, original),
+                self.write_segments(rows, original.partition_by, rebalance=False),
                 schema=original.schema,
                 partition_by=original.partition_by,
                 parameters={"source": source.location, "source_version": original.version},
@@ -219,19 +216,19 @@ class VersionedTable:
 
         Rows that already lie by partition can do without the shuffle of `rebalance`.
         """
-        if WRITE_ID in rows.columns:
-            raise SchemaMismatchError(f"the column name {WRITE_ID} is reserved")
+        if {WRITE_ID, PART_ID} & set(rows.columns):
+            raise SchemaMismatchError(f"the column names {WRITE_ID} and {PART_ID} are reserved")
         if rebalance:
             rows = rebalanced(rows, partition_by)
         folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
-        partitioned_writer(rows, partition_by).save(folder.path)
+        part = F.expr(f"monotonically_increasing_id() div {SEGMENT_ROWS.of(self.spark)}")
+        in_parts = rows.withColumn(PART_ID, part)
+        partitioned_writer(in_parts, [*partition_by, PART_ID]).save(folder.path)
 
         # Counting what was stored reads Parquet footers only, and retried tasks can't skew it.
         stored = self._read_folders(rows.schema, [folder.name])
         counts = per_segment(stored, partition_by)
-        segments = [Segment(segment.values, row.row_count) for segment, row in counts.items()]
-        self._written.update(dict.fromkeys(segments, folder))
-        return segments
+        return [Segment(segment.values, row.row_count) for segment, row in counts.items()]
 
     def commit(
         self,
@@ -262,38 +259,11 @@ class VersionedTable:
             marks=marks,
         )
         self.log.add(commit)
+        follow_commit(self, commit)
         return commit
 
-    def remove_own_segments(self, released: Collection[Segment]) -> list[Segment]:
-        """Remove the segments that this very object wrote, as far as they are `released`."""
-        removable = [segment for segment in self._written if segment in released]
-        for segment in removable:
-            self._written.pop(segment).remove(segment.partition)
-        return removable
-
-    def _copy_segments(self, source: VersionedTable, original: Commit) -> list[Segment]:
-        """Copy a large version's files as they are, if they are mounted; else rewrite its rows."""
-        folder = OwnFolder(self.spark, self.data_path, f"{WRITE_ID}=")
-        mounted = folder.is_mounted and Folder(self.spark, source.location).is_mounted
-        if not mounted or original.row_count < FILE_COPY_ROWS.of(self.spark):
-            rows = source.scan(original, original.segments)
-            return self.write_segments(rows, original.partition_by, rebalance=False)
-
-        within_write = F.regexp_extract("path", f"(?s).*/{WRITE_ID}=[^/]*(.*)", 1)
-        target = F.concat(F.lit(folder.qualified_path), within_write)
-        files = source.files(original.version)
-        copy_mounted_files(files.withColumns({"source": F.col("path"), "target": target}))
-
-        counts = Counter()
-        for segment in original.segments:
-            counts[segment.values[1:]] += segment.row_count
-        write = (WRITE_ID, folder.name.removeprefix(f"{WRITE_ID}="))
-        segments = [Segment((write, *partition), count) for partition, count in counts.items()]
-        self._written.update(dict.fromkeys(segments, folder))
-        return segments
-
     def _read_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        stored = StructType([*schema.fields, _WRITE_FIELD])
+        stored = StructType([*schema.fields, _WRITE_FIELD, _PART_FIELD])
         if not folders:
             return literal_frame(self.spark, [], stored)
         paths = [f"{self.data_path}/{folder}" for folder in folders]
@@ -310,7 +280,7 @@ def per_segment(
     rows: DataFrame, partition_by: Sequence[str], *figures: Column
 ) -> dict[Segment, Row]:
     """The `row_count`, and any other aggregates, of the rows that lie in each segment."""
-    place = [WRITE_ID, *partition_by]
+    place = [WRITE_ID, *partition_by, PART_ID]
     totals = rows.groupBy(*place).agg(F.count("*").alias("row_count"), *figures)
     as_text = totals.withColumns({name: F.expr(f"string(`{name}`)") for name in partition_by})
     return {Segment(tuple(zip(place, row))): row for row in as_text.collect()}

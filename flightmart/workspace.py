@@ -3,6 +3,7 @@
 Whatever a job must read again lives there and not on an executor, so it outlasts the loss of one.
 """
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Iterator
@@ -33,6 +34,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{_work_root(spark)}/{unique_name(f'{label}-')}"
 
 
+def lasting_folder(spark: SparkSession, label: str, subject: str) -> str:
+    """A path in the shared folder that every call with the same `label` and `subject` returns."""
+    return f"{_work_root(spark)}/{label}/{hashlib.sha256(subject.encode()).hexdigest()[:16]}"
+
+
+def own_work_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """Like `work_folder`, for files that this run will remove again."""
+    return OwnFolder(spark, _work_root(spark), f"{label}-")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and cut their lineage."""
     shared_root(rows.sparkSession)
@@ -42,15 +53,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
-    Unlike a checkpoint, the result has a measured size from which Spark chooses its joins.
+    Unlike a checkpoint, the result has a measured size from which Spark chooses its joins. The
+    files go when the application ends, since a result that rests on them may be read until then.
     """
-    return _written(rows, work_folder(rows.sparkSession, label))
+    folder = own_work_folder(rows.sparkSession, label)
+    try:
+        return _written(rows, folder.path)
+    finally:
+        folder.remove_at_exit()
 
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `staged`, for steps that are done by the end of the block: then the files go."""
-    folder = OwnFolder(rows.sparkSession, _work_root(rows.sparkSession), "scratch-")
+    folder = own_work_folder(rows.sparkSession, "scratch")
     try:
         yield _written(rows, folder.path)
     finally:

@@ -1,5 +1,7 @@
 """The command line's table commands and job runner. `build` and `sql` are in test_warehouse."""
 
+from pathlib import Path
+
 from flightmart.cli import main
 from flightmart.entry_points import entry_points
 from flightmart.plans import profiling_sql
@@ -31,7 +33,9 @@ def test_a_table_can_be_looked_after_from_the_command_line(spark, delays, tmp_pa
     main(["compact", copy, "--arrange-by", "id"])
     assert "COMPACT" in capsys.readouterr().out
     main(["expire", copy, "--keep", "1"])
-    assert f"{copy}/data/" in capsys.readouterr().out
+    main(["leftovers", delays.location])
+    assert capsys.readouterr().out == ""
+    assert len(list(Path(copy).rglob("*.parquet"))) == 3
 
     expected = [(2, 1, 99), (5, 1, 0), *[row for row in DELAYS if row[0] != 2]]
     assert_rows(VersionedTable(spark, copy).read(), expected)

@@ -1,6 +1,7 @@
 """Changing Parquet tables that have no versions, and stopping in the middle of that."""
 
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from tests.comparison import assert_rows
 
 @pytest.fixture
 def open_table(spark, database, tmp_path):
-    return lambda: PlainTable(spark, database, "delays", str(tmp_path / "delays"))
+    return lambda: PlainTable(spark, database, "delays", str(tmp_path / "all delays"))
 
 
 @pytest.fixture
@@ -40,6 +41,19 @@ def test_delete_works_where_sparks_own_is_refused(spark, plain, database):
     assert table_names(spark, database) == ["delays"]
 
 
+def test_a_delete_rewrites_only_the_months_it_hits_and_leaves_no_old_copy(plain, open_table):
+    foreign = Path(plain.location, "notes.txt")
+    foreign.write_text("not the table's")
+    before = set(plain.read().inputFiles())
+    for condition in ("delay = 10", "delay = -5", "delay = -5"):
+        open_table().delete_where(F.expr(condition))
+
+    assert_rows(rows_in(plain), [DELAYS[2], *DELAYS[4:]])
+    assert len(before & set(plain.read().inputFiles())) == 1
+    assert len(list(Path(plain.location).rglob("*.parquet"))) == 3
+    assert plain.leftover_folders() == [] and foreign.exists()
+
+
 def test_an_emptied_table_stays_readable_and_is_not_loaded_again(spark, plain):
     plain.delete_where(F.lit(True))
     assert_rows(rows_in(plain.create(delay_rows(spark, DELAYS))), [])
@@ -77,3 +91,4 @@ def test_a_stop_leaves_the_old_rows_or_the_new(
     open_table().recover()
     assert_rows(rows_in(open_table()), expected)
     assert table_names(spark, database) == ["delays"]
+    assert len(open_table().leftover_folders()) == 1

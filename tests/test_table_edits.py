@@ -4,6 +4,7 @@ import pytest
 
 from flightmart.sources.literals import literal_frame
 from flightmart.tables import edits
+from flightmart.tables.files import SEGMENT_ROWS
 from tests.builders import DELAYS, delay_rows, settings
 from tests.comparison import assert_rows
 
@@ -30,6 +31,17 @@ def test_delete_keeps_rows_whose_condition_is_unknown(delays):
     assert_rows(delays.read(0), DELAYS)
 
 
+def test_changing_one_row_rewrites_one_segment_of_its_month(spark, table):
+    with settings(spark, {SEGMENT_ROWS.setting: 10}):
+        table.create(delay_rows(spark, [(n, 1, 0) for n in range(100)]), ["month"])
+    before = files_of_month(table, 1)
+    edits.delete_where(table, "id = 5")
+    edits.merge(table, delay_rows(spark, [(95, 1, 7)]), on=["id"], update=["delay"])
+
+    assert (len(before), len(before & files_of_month(table, 1))) == (10, 8)
+    assert_rows(table.read(), [(n, 1, 7 * (n == 95)) for n in range(100) if n != 5])
+
+
 def test_an_emptied_table_keeps_its_schema(spark, delays):
     edits.delete_where(delays, "true")
     assert delays.read().schema == delays.read(0).schema

@@ -1,5 +1,7 @@
 """Compaction, expiry and the changes between versions."""
 
+import shutil
+from contextlib import suppress
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,15 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators.changes import row_differences
+from flightmart.storage import Release
 from flightmart.tables.commits import ExpiredVersionError
 from flightmart.tables.edits import delete_where, merge
-from flightmart.tables.upkeep import Expiry, changes_between, compact, expire_versions
+from flightmart.tables.upkeep import (
+    JOINED_AT_ONCE,
+    changes_between,
+    compact,
+    expire_versions,
+    join_small_segments,
+    leftover_folders,
+)
 from flightmart.tables.versioned import VersionedTable
-from tests.builders import DELAYS, delay_rows
+from tests.builders import DELAYS, Stop, delay_rows, stop_at
 from tests.comparison import assert_rows, rows_of
 
 
-def test_compaction_joins_small_files_and_leaves_tidy_partitions_alone(spark, delays):
+def test_compaction_joins_small_files_and_leaves_arranged_partitions_alone(spark, delays):
+    compact(delays, arrange_by=["id"])
     delays.append(delay_rows(spark, [(0, 1, 0)]))
     before = set(delays.read().inputFiles())
     compact(delays, arrange_by=["id"])
@@ -24,7 +35,23 @@ def test_compaction_joins_small_files_and_leaves_tidy_partitions_alone(spark, de
     (rewritten,) = after - before
     assert len(before - after) == 2
     assert [row.id for row in spark.read.parquet(rewritten).collect()] == [0, 1, 1, 2]
-    assert_rows(delays.read(), rows_of(delays.read(1)))
+    assert_rows(delays.read(), rows_of(delays.read(2)))
+
+
+def test_compaction_arranges_files_that_are_large_enough_already(spark, table):
+    table.create(spark.range(1000, numPartitions=1).selectExpr("id", "id * 7 % 10 AS origin"))
+    for column in ("origin", "id"):
+        compact(table, arrange_by=[column], file_bytes=100)
+        values = [row[column] for row in table.read().collect()]
+        assert values == sorted(values)
+
+
+def test_endless_appends_leave_few_segments(spark, table):
+    table.declare("id bigint")
+    for _ in range(JOINED_AT_ONCE):
+        join_small_segments(table.append(spark.range(4, numPartitions=4)))
+        assert len(table.snapshot().segments) < JOINED_AT_ONCE
+    assert table.read().count() == 4 * JOINED_AT_ONCE
 
 
 def test_compaction_cuts_a_large_partition_into_ranges_even_within_a_hot_value(spark, table):
@@ -42,26 +69,39 @@ def test_compaction_cuts_a_large_partition_into_ranges_even_within_a_hot_value(s
     assert table.count() == 12_000
 
 
-def test_expiry_removes_only_what_no_kept_version_needs(delays):
+def test_expiry_removes_only_what_no_kept_version_needs(spark, delays):
     first_files = {Path(path.removeprefix("file://")) for path in delays.read().inputFiles()}
     delete_where(delays, "id = 1")
-    expiry = expire_versions(delays, keep=1)
+    expiry = expire_versions(VersionedTable(spark, delays.location), keep=1)
 
     assert (len(expiry.removed), expiry.left_to_remove) == (1, [])
-    assert {path.parent.name for path in first_files if not path.exists()} == {"month=1"}
+    assert {path.parents[1].name for path in first_files if not path.exists()} == {"month=1"}
     assert_rows(delays.read(), DELAYS[2:])
     assert delays.history().count() == 2
-    assert expire_versions(delays, keep=1) == Expiry([], [])
+    assert expire_versions(delays, keep=1) == Release([], [])
     for use in (delays.read, delays.restore):
         with pytest.raises(ExpiredVersionError):
             use(0)
 
 
-def test_expiry_lists_but_leaves_the_files_of_earlier_runs(spark, delays):
+def test_expiry_lists_but_leaves_folders_that_this_run_did_not_make(spark, delays, tmp_path):
     delete_where(delays, "id = 1")
-    expiry = expire_versions(VersionedTable(spark, delays.location), keep=1)
+    inherited = VersionedTable(spark, str(shutil.copytree(delays.location, tmp_path / "inherited")))
+    expiry = expire_versions(inherited, keep=1)
     assert expiry.removed == []
     assert [Path(folder).is_dir() for folder in expiry.left_to_remove] == [True]
+    assert leftover_folders(inherited) == [str(Path(expiry.left_to_remove[0]).parent)]
+    assert_rows(delays.read(0), DELAYS)
+
+
+def test_a_stopped_write_is_found_but_not_a_foreign_folder(delays):
+    Path(delays.data_path, "write_id=foreign").mkdir()
+    before = set(Path(delays.data_path).iterdir())
+    with suppress(Stop), stop_at(delays, "commit"):
+        delete_where(delays, "id = 1")
+    stopped = set(Path(delays.data_path).iterdir()) - before
+    delete_where(delays, "id = 1")
+    assert set(map(Path, leftover_folders(delays))) == stopped != set()
 
 
 def test_expiry_spares_files_that_a_restore_brought_back(delays):

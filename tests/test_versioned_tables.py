@@ -5,25 +5,20 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from flightmart.sources.literals import literal_frame
 from flightmart.tables.catalog import publish
 from flightmart.tables.commits import Batch, CommitConflictError, UnknownVersionError
 from flightmart.tables.edits import delete_where
-from flightmart.tables.files import FILE_COPY_ROWS, WRITE_SETTINGS
+from flightmart.tables.files import WRITE_SETTINGS
+from flightmart.tables.upkeep import expire_versions
 from flightmart.tables.versioned import SchemaMismatchError, VersionedTable, work_table
-from tests.builders import DELAYS, delay_rows, settings
+from tests.builders import DELAYS, delay_rows
 from tests.comparison import assert_rows
 
 
-@pytest.fixture(params=["files copied", "rows rewritten"])
-def either_copy(request, spark):
-    with settings(spark, {FILE_COPY_ROWS.setting: 0} if request.param == "files copied" else {}):
-        yield
-
-
 def test_create_keeps_the_column_order_and_leaves_an_existing_table_alone(spark, delays):
     reopened = VersionedTable(spark, delays.location).create(delay_rows(spark, [(9, 9, 9)]))
     assert reopened.snapshot().version == 0
@@ -87,7 +82,6 @@ def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, table):
     assert table.snapshot().version == table.read().count() == 3
 
 
-@pytest.mark.usefixtures("either_copy")
 def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path):
     delete_where(delays.append(delay_rows(spark, DELAYS[:1])), "id = 1")
     clone = VersionedTable(spark, str(tmp_path / "a clone")).clone_from(delays, version=1)
@@ -99,7 +93,6 @@ def test_a_clone_has_its_own_files_and_versions(spark, delays, tmp_path):
     assert_rows(clone.read(), DELAYS + DELAYS[:1])
 
 
-@pytest.mark.usefixtures("either_copy")
 def test_an_empty_table_can_be_cloned(spark, table):
     clone = work_table(spark, "clone").clone_from(table.declare("id bigint, month int", ["month"]))
     assert (clone.read().columns, clone.read().count()) == (["id", "month"], 0)
@@ -122,7 +115,6 @@ def test_restore_copies_nothing_and_the_history_tells_every_step(delays):
     assert history[0].committed_at <= history[1].committed_at <= history[2].committed_at
 
 
-@pytest.mark.usefixtures("either_copy")
 def test_partition_values_may_hold_any_text(spark, table):
     codes = ["plain", "a/b=c", "100%", "x y", "a:b", "[*?]", "{a,b}", "07", "Ü", None]
     table.create(literal_frame(spark, enumerate(codes), "id int, code string"), ["code"])
@@ -131,18 +123,36 @@ def test_partition_values_may_hold_any_text(spark, table):
     assert_rows(clone.read(), [row for row in enumerate(codes) if row[0] != 1])
 
 
-def test_a_published_view_shows_one_version_until_it_is_published_again(spark, delays, database):
-    publish(delays, database, "delays")
-    delete_where(delays, "month = 1")
-    assert_rows(spark.table(f"{database}.delays"), DELAYS)
+def test_a_name_follows_the_commits_of_a_reopened_table(spark, delays, database):
     publish(delays, database, "delays")
+    delete_where(VersionedTable(spark, delays.location), "month = 1")
     assert_rows(spark.table(f"{database}.delays"), [row for row in DELAYS if row[1] != 1])
+    delays.replace(spark.range(2))
+    assert_rows(spark.table(f"{database}.delays"), [(0,), (1,)])
+
+
+def test_versions_and_history_have_names_until_a_version_expires(spark, delays, database):
+    delete_where(delays, "month = 1")
+    publish(delays, database, "delays", versions=True)
+    delete_where(delays, "month = 2")
+    assert_rows(spark.table(f"{database}.delays_v0"), DELAYS)
+
+    expire_versions(delays, keep=2)
+    assert_rows(spark.table(f"{database}.delays_v1"), DELAYS[3:])
+    assert_rows(spark.table(f"{database}.delays"), DELAYS[5:])
+    history = spark.table(f"{database}.delays_history")
+    assert history.dtypes == delays.history().dtypes
+    assert_rows(history.select("version", "row_count"), [(0, 6), (1, 3), (2, 1)])
+    for refused in (0, 3):
+        with pytest.raises(AnalysisException):
+            spark.sql(f"SELECT * FROM {database}.delays_v{refused}")
 
 
 def test_a_view_can_pass_to_another_table_with_a_relative_path(spark, delays, database, tmp_path):
     other = VersionedTable(spark, os.path.relpath(tmp_path / "other"))
     publish(delays, database, "delays")
     publish(other.create(delay_rows(spark, [(9, 9, 9)]), ["month"]), database, "delays")
+    delays.restore(0)
     assert_rows(spark.table(f"{database}.delays"), [(9, 9, 9)])
     assert_rows(delays.read(), DELAYS)
     assert spark.sql(f"SHOW TABLES IN {database} LIKE 'delays*'").count() == 2
