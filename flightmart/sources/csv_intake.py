@@ -21,7 +21,12 @@ REJECTS_SCHEMA = (
     "file_name string, path string, line_no bigint, reason string, bad_column string, "
     "line_text string"
 )
-FILE_FIGURES_SCHEMA = "file_name string, rows_loaded bigint, rows_rejected bigint"
+PIECE_FIGURES_SCHEMA = (
+    "file_name string, lines_before bigint, rows_loaded bigint, rows_rejected bigint"
+)
+
+# What tells one piece of a file from all others. An ordinary file is a single piece.
+PIECE = ("file_name", "lines_before")
 
 _SPLIT = ("path", "split_start")
 
@@ -45,27 +50,30 @@ class CsvIntake:
 
     A header drops out because names don't fit the schema's numeric fields, of which there must be
     one. So no file needs to be read in order, and one that lacks its header loses no record.
+    If `only` is given, just the files whose `path` it lists are taken.
     """
 
-    def __init__(self, text: DataFrame, schema: StructType):
+    def __init__(self, text: DataFrame, schema: StructType, only: DataFrame | None = None):
         if not any(field.dataType in csv_text.NUMBER_PATTERNS for field in schema):
             raise ValueError("a header can't be told from a record without a numeric field")
         self._text = text
         self._schema = schema
+        self._only = only
 
     def records(self, keep: Sequence[str] = ()) -> DataFrame:
         """The typed records, led by those of `file_name` and `path` that `keep` names."""
-        return parse_lines(self._text.withColumn("file_name", _file_name()), self._schema, keep)
+        lines = self._taken(self._text).withColumn("file_name", _file_name())
+        return parse_lines(lines, self._schema, keep)
 
     def rejects(self) -> DataFrame:
-        """The bad lines with their reasons. line_no counts within the file at `path`."""
+        """The bad lines with their reasons. line_no counts through all pieces of a file."""
         lines = self._outline.select("file_name", "path", "line_no", "line_text")
         return rejected_lines(lines.where("line_text IS NOT NULL"), self._schema)
 
-    def file_figures(self) -> DataFrame:
-        """Per file, how many lines are records and how many are rejected."""
+    def piece_figures(self) -> DataFrame:
+        """Per piece of a file, how many lines are records and how many are rejected."""
         line = F.col("line_text")
-        return self._outline.groupBy("file_name").agg(
+        return self._outline.groupBy(*PIECE).agg(
             F.sum(F.when(line.isNull(), F.col("lines")).otherwise(0)).alias("rows_loaded"),
             F.count_if(~csv_text.is_blank(line) & (F.col("line_no") > 1)).alias("rows_rejected"),
         )
@@ -88,20 +96,32 @@ class CsvIntake:
             .agg(F.min(serial).alias("serial"), F.count("*").alias("lines"))
         )
         up_to_split = Window.partitionBy("path").orderBy("split_start")
-        lines_before = F.sum("lines").over(up_to_split) - F.col("lines")
+        before_split = F.sum("lines").over(up_to_split) - F.col("lines")
         shifts = (
             outline.groupBy(*_SPLIT)
             .agg(F.min(serial).alias("serial"), F.sum("lines").alias("lines"))
-            .select(*_SPLIT, (lines_before + 1 - serial).alias("shift"))
-        )
-        return outline.join(shifts, list(_SPLIT)).withColumns(
-            {"file_name": _file_name(), "line_no": serial + F.col("shift")}
+            .select(*_SPLIT, (before_split + 1 - serial).alias("shift"))
         )
+        in_piece = serial + F.col("shift")
+        line_no = F.when(in_piece == 1, 1).otherwise(in_piece + F.col("lines_before"))
+        placed = with_piece(self._taken(outline).join(shifts, list(_SPLIT)))
+        return placed.withColumn("line_no", line_no)
 
+    def _taken(self, rows: DataFrame) -> DataFrame:
+        return rows if self._only is None else rows.join(self._only, "path", "left_semi")
 
-def _file_name() -> Column:
-    """The name of the file at `path`. Pieces under `file_name=<name>/piece=<n>` are one file."""
 
+def with_piece(rows: DataFrame) -> DataFrame:
+    """Add the columns `PIECE` for each `path`.
+
+    All under `file_name=<name>/lines_before=<n>` are pieces of one file, as `land_lines` cuts it.
+    """
+    before = F.regexp_extract("path", r"/file_name=[^/]*/lines_before=(\d+)/[^/]*$", 1)
+    lines_before = F.coalesce(before.try_cast("bigint"), F.lit(0))
+    return rows.withColumns({"file_name": _file_name(), "lines_before": lines_before})
+
+
+def _file_name() -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

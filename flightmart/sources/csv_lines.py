@@ -88,18 +88,19 @@ def land_lines(
     """Write the lines out as the files they came from, beside any that `folder` holds already.
 
     Each file becomes a subfolder `file_name=<name>`. A long one is cut into pieces, every piece
-    with a header, so that many tasks can write it.
+    with a header, so that many tasks can write it. A piece's folder tells how many of the file's
+    lines past the header come before it.
     """
     piece = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_piece), F.lit(0))
-    pieces = lines.withColumn("piece", piece)
+    pieces = lines.withColumn("lines_before", piece * lines_per_piece)
     header = F.lit(",".join(schema.names).upper()).alias("line_text")
-    headers = pieces.groupBy("file_name", "piece").agg(header)
+    headers = pieces.groupBy("file_name", "lines_before").agg(header)
     (
         headers.unionByName(pieces.where(_past_header()), allowMissingColumns=True)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
+        .repartition("file_name", "lines_before")
+        .sortWithinPartitions("file_name", "lines_before", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("file_name", "piece")
+        .partitionBy("file_name", "lines_before")
         .text(folder, lineSep="\r\n")
     )

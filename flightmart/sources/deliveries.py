@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.dates import epoch_micros
+
 
 def split_into_deliveries(rows: DataFrame, count: int, by: Sequence[str] = ()) -> list[DataFrame]:
     """`count` parts of similar size that together hold every row exactly once.
@@ -13,3 +15,16 @@ def split_into_deliveries(rows: DataFrame, count: int, by: Sequence[str] = ()) -
     """
     part = F.pmod(F.xxhash64(*(by or rows.columns)), count)
     return [rows.where(part == number) for number in range(count)]
+
+
+def split_by_receipt(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Like `split_into_deliveries`, but in the order of the rows' `received_at`.
+
+    Rows of the same millisecond are dealt out by their first column.
+    """
+    tie_break = F.pmod(F.xxhash64(rows.columns[0]), 1000)
+    received = F.coalesce(epoch_micros(F.col("received_at")), F.lit(0)) + tie_break
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(received, shares, accuracy=100)).first()[0] or []
+    part = sum(((received > cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(part == number) for number in range(count)]

@@ -11,7 +11,7 @@ from flightmart.functions.dates import (
     period_number,
 )
 from flightmart.operators.dedup import last_per_key, split_off_repeats
-from flightmart.operators.joins import having_keys
+from flightmart.operators.joins import having_keys, lacking_keys
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
@@ -22,6 +22,8 @@ from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable, work_table
 from flightmart.workspace import scratch_copy
 
+MAX_PENDING_SHARE = 0.2
+
 # A correction is paired with its flight from this long before the flight's record to this long
 # after it.
 MATCH_MICROS_BEFORE = 60 * MICROS_PER_MINUTE
@@ -34,39 +36,47 @@ _MATCH_COLUMNS = ("flight_id", "arrival_delay", "received_at")
 
 
 def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTable:
-    """Store each flight once as the event of its filing, for `merge_changes_job` to update."""
+    """Store each flight once as the event of its filing, for `merge_changes_job` to update.
+
+    The table has one settled event per flight, and in partitions of their own those still `pending`.
+    """
     alone, repeated = split_off_repeats(flights, "flight_id")
-    return table.create(filing_events(alone.union(repeated.distinct())), BY_MONTH)
+    events = filing_events(alone.union(repeated.distinct())).withColumn("pending", F.lit(False))
+    return table.create(events, ["pending", *BY_MONTH])
 
 
 def live_flights(table: VersionedTable) -> DataFrame:
     """The flights in such a table whose newest event is not a withdrawal."""
-    return table.read().where(F.col("event_rank") != WITHDRAWN).select(*FLIGHTS.names)
+    events = table.read()
+    changed = events.where("pending").select("flight_id")
+    newest = lacking_keys(events.where("NOT pending"), changed).unionByName(_winners(events))
+    return newest.where(F.col("event_rank") != WITHDRAWN).select(*FLIGHTS.names)
+
+
+def settle_events(table: VersionedTable) -> None:
+    """Fold the pending events into the settled ones. `live_flights` gives the same either way."""
+    with scratch_copy(_winners(table.read()).withColumn("pending", F.lit(False))) as winners:
+        replace_keys(table, winners.select("flight_id"), winners)
 
 
 def merge_changes_job(
     corrections: DataFrame, withdrawals: DataFrame, table: VersionedTable
 ) -> StreamingJob:
-    """Keep each flight's newest event in `table`, whatever order the events arrive in.
+    """Let each flight's newest event win in `table`, whatever order the events arrive in.
 
-    A withdrawal stays as a row, so that an older correction arriving late can't revive the flight.
+    Changes are scattered over the whole table, so a batch only appends its own. They are settled
+    once they make up a share of the table, which bounds the rows rewritten per event. A withdrawal
+    stays as a row, so that an older correction arriving late can't revive the flight.
     """
-    order = F.struct(*EVENT_ORDER)
 
     def handle(events: DataFrame, batch: Batch) -> None:
-        if table.has_applied(batch):
-            return
-        stored = having_keys(table.read(), events.select("flight_id"))
-        winners = (
-            last_per_key(events, ["flight_id"], EVENT_ORDER)
-            .join(stored.select("flight_id", order.alias("stored_order")), "flight_id", "left")
-            .where(F.col("stored_order").isNull() | (order > F.col("stored_order")))
-            .drop("stored_order")
-        )
-        with scratch_copy(winners) as changes:
-            replace_keys(table, changes.select("flight_id"), changes, batch)
+        newest = last_per_key(events, ["flight_id"], EVENT_ORDER)
+        current = table.append(newest.withColumn("pending", F.lit(True)), batch=batch).snapshot()
+        pending = sum(s.row_count for s in current.segments if ("pending", "true") in s.values)
+        if pending > MAX_PENDING_SHARE * current.row_count:
+            settle_events(table)
 
-    return StreamingJob(change_events(corrections, withdrawals), handle)
+    return StreamingJob(change_events(corrections, withdrawals), handle, [table])
 
 
 def correction_match_job(
@@ -100,7 +110,13 @@ def correction_match_job(
             matches.append(found, batch=batch)
             seen.append(new, batch=batch)
 
-    return StreamingJob(records, handle)
+    return StreamingJob(records, handle, [seen, matches])
+
+
+def _winners(events: DataFrame) -> DataFrame:
+    """The newest event of each flight that has a pending one."""
+    contested = having_keys(events, events.where("pending").select("flight_id"))
+    return last_per_key(contested, ["flight_id"], EVENT_ORDER)
 
 
 def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:

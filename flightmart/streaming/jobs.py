@@ -4,33 +4,28 @@ Spark replays a batch that was interrupted. Tables record the batches that they
 a replay changes nothing and every row takes effect exactly once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from threading import Event
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmart.operators.joins import having_keys
 from flightmart.session import session_defaults
 from flightmart.storage import Folder, unique_name
 from flightmart.tables.commits import Batch
-from flightmart.tables.edits import replace_keys
+from flightmart.tables.upkeep import join_small_segments
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import scratch_copy
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 # A file source ignores files much older than the newest that it has seen. Here none is too old.
 ANY_FILE_AGE = "36500d"
 
-# State is kept off the heap, since no row is too late and so none of it is ever dropped.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_POLL_SECONDS = 0.02
 
 # On a mounted folder, Spark's usual way to write a checkpoint file starts dozens of shell commands.
 # A plain rename is atomic there, and Hadoop keeps checksums of its own.
@@ -45,11 +40,11 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A stream, and the handler that stores each of its batches."""
+    """A stream, the handler that stores each of its batches, and the tables that this grows."""
 
     stream: DataFrame
     handle: BatchHandler
-    output_mode: str = "append"
+    tables: Sequence[VersionedTable] = ()
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Start or resume: on a schedule such as '1 minute', or else until nothing new is left.
@@ -60,13 +55,34 @@ class StreamingJob:
         for_folder = MOUNTED_CHECKPOINT_SETTINGS if Folder(spark, checkpoint).is_mounted else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        with session_defaults(spark, STATE_SETTINGS | for_folder):
-            return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
+        with session_defaults(spark, for_folder):
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process all that has arrived since the last run with this checkpoint, then stop."""
         self.start(checkpoint).awaitTermination()
 
+    def run_one_batch(self, checkpoint: str) -> None:
+        """Store the next batch and stop, however much more has arrived."""
+        stored, stopping = Event(), Event()
+
+        def handle_and_hold(rows: DataFrame, batch: Batch) -> None:
+            self.handle(rows, batch)
+            stored.set()
+            stopping.wait()
+            while query.isActive:
+                time.sleep(_POLL_SECONDS)
+
+        query = replace(self, handle=handle_and_hold, tables=()).start(checkpoint)
+        try:
+            while not stored.wait(_POLL_SECONDS) and query.isActive:
+                continue
+            if failure := query.exception():
+                raise failure
+        finally:
+            stopping.set()
+            query.stop()
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         spark = self.stream.sparkSession
         # The query's id lasts as long as its checkpoint, and so do the batch numbers.
@@ -79,36 +95,8 @@ class StreamingJob:
             self.handle(spark.table(f"global_temp.{view}"), batch)
         finally:
             spark.catalog.dropGlobalTempView(view)
-
-
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however much later its copies come.
-
-    Streaming deduplication has no partial step, and would send all copies of a row to one task.
-    So each Arrow batch drops its own copies first, which thins a flood out by thousands.
-    """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            places = pa.table(rows.select(keys)).append_column("place", pa.arange(0, len(rows)))
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield rows.take(firsts["place_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
-
-
-def reading_once(handle: BatchHandler) -> BatchHandler:
-    """For a handler that reads its batch several times, or on a replay not at all.
-
-    The batch is computed exactly once, which is also what advances the stream's state.
-    """
-
-    def handle_copy(rows: DataFrame, batch: Batch) -> None:
-        with scratch_copy(rows) as copy:
-            handle(copy, batch)
-
-    return handle_copy
+        for table in self.tables:
+            join_small_segments(table)
 
 
 def appending_job(
@@ -116,25 +104,22 @@ def appending_job(
 ) -> StreamingJob:
     """Append each batch to `table`, which is created if absent."""
     table.declare(stream.schema, partition_by)
+    return StreamingJob(stream, lambda rows, batch: table.append(rows, batch=batch), [table])
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        if table.has_applied(batch):
-            # Nothing is left to store, but the stream's state advances only if the batch is read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows, batch=batch)
 
-    return StreamingJob(stream, handle)
+def in_partitions_of(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """The table's rows in those partitions to which some of `rows` belong."""
+    current = table.snapshot()
+    values = [F.col(name).cast("string") for name in current.partition_by]
+    wanted = set(map(tuple, rows.select(*values).distinct().collect())) if values else {()}
+    return table.scan(current, [s for s in current.segments if s.partition_values in wanted])
 
 
-def upserting_job(
-    totals: DataFrame, table: VersionedTable, keys: Sequence[str], partition_by: Sequence[str] = ()
-) -> StreamingJob:
-    """Keep a streaming aggregate in `table`: changed rows replace the stored ones of their keys."""
-    table.declare(totals.schema, partition_by)
+def unseen_rows(arrived: DataFrame, table: VersionedTable, key: str) -> DataFrame:
+    """One row for each `key` in a batch that `table` lacks, however long ago its copies came.
 
-    @reading_once
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        replace_keys(table, rows.select(*keys), rows, batch)
-
-    return StreamingJob(totals, handle, output_mode="update")
+    Copies are equal in all columns. Each task thins out its own before the shuffle, and a stored
+    copy can only lie in one of the batch's partitions. So no state grows with the stream.
+    """
+    stored = having_keys(in_partitions_of(table, arrived).select(key), arrived.select(key))
+    return arrived.dropDuplicates([key]).join(stored, key, "left_anti")

@@ -18,15 +18,22 @@ from flightmart.plans.fact import (
 )
 from flightmart.plans.silver import lacks_actual_clock, with_display_columns
 from flightmart.schemas import BY_MONTH, CLOCK_COLUMNS, FLIGHT_CSV_LINES, FLIGHT_RECORD
-from flightmart.sources.csv_intake import FILE_FIGURES_SCHEMA, REJECTS_SCHEMA, CsvIntake, read_text
+from flightmart.sources.csv_intake import (
+    PIECE,
+    PIECE_FIGURES_SCHEMA,
+    REJECTS_SCHEMA,
+    CsvIntake,
+    read_text,
+    with_piece,
+)
 from flightmart.sources.csv_lines import good_records, land_lines, rejected_lines
 from flightmart.sources.deliveries import split_into_deliveries
 from flightmart.sources.raw import read_raw
-from flightmart.streaming.jobs import ANY_FILE_AGE, StreamingJob, appending_job, without_copies
+from flightmart.streaming.jobs import ANY_FILE_AGE, StreamingJob, appending_job, unseen_rows
 from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.versioned import VersionedTable, work_table
-from flightmart.workspace import work_folder
+from flightmart.workspace import scratch_copy, work_folder
 
 # A backlog of CSV files is loaded in batches of this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 << 30
@@ -36,10 +43,11 @@ _FACT_INPUTS = ("flight_id", *CODE_COLUMNS, *TRACEABLE_MEASURES, "departure_time
 
 
 class FileIntake:
-    """Loads each CSV file that appears under `source` once; a file is known by its path.
+    """Loads each CSV file that appears under `source` once; a file is known by its name.
 
     Three tables lie under `location`. Records go to `bronze` with their file_name and bad lines to
     `quarantine`. `ledger` gets each file's figures last, so a file that it lists is fully loaded.
+    A name that comes again, in whatever folder, is passed over.
     """
 
     def __init__(self, spark: SparkSession, source: str, location: str):
@@ -49,25 +57,31 @@ class FileIntake:
         records = StructType([FLIGHT_CSV_LINES["file_name"], *FLIGHT_RECORD.fields])
         self.bronze = VersionedTable(spark, f"{location}/bronze").declare(records, BY_MONTH)
         self.quarantine = VersionedTable(spark, f"{location}/quarantine").declare(REJECTS_SCHEMA)
-        self.ledger = VersionedTable(spark, f"{location}/ledger").declare(FILE_FIGURES_SCHEMA)
+        self.ledger = VersionedTable(spark, f"{location}/ledger").declare(PIECE_FIGURES_SCHEMA)
 
     def job(self) -> StreamingJob:
         reader = self.spark.readStream.options(
             maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
         )
-        return StreamingJob(read_text(reader, self.source), self._load)
+        tables = [self.bronze, self.quarantine, self.ledger]
+        return StreamingJob(read_text(reader, self.source), self._load, tables)
 
     def load_new_files(self) -> None:
         self.job().catch_up(self.checkpoint)
 
     def _load(self, text: DataFrame, batch: Batch) -> None:
-        intake = CsvIntake(text, FLIGHT_RECORD)
-        concurrently(
-            self.spark,
-            lambda: self.bronze.append(intake.records(keep=["file_name"]), batch=batch),
-            lambda: self.quarantine.append(intake.rejects(), batch=batch),
-        )
-        self.ledger.append(intake.file_figures(), batch=batch)
+        if self.ledger.has_applied(batch):
+            return
+        arrived = with_piece(text.select("path").distinct())
+        new = arrived.join(self.ledger.read(), list(PIECE), "left_anti")
+        with scratch_copy(new.groupBy(*PIECE).agg(F.min("path").alias("path"))) as chosen:
+            intake = CsvIntake(text, FLIGHT_RECORD, only=chosen)
+            concurrently(
+                self.spark,
+                lambda: self.bronze.append(intake.records(keep=["file_name"]), batch=batch),
+                lambda: self.quarantine.append(intake.rejects(), batch=batch),
+            )
+            self.ledger.append(intake.piece_figures(), batch=batch)
 
 
 def line_intake_job(
@@ -84,13 +98,19 @@ def line_intake_job(
             lambda: quarantine.append(rejected_lines(rows, FLIGHT_RECORD), batch=batch),
         )
 
-    return StreamingJob(lines, handle)
+    return StreamingJob(lines, handle, [bronze, quarantine])
 
 
 def silver_job(flights: DataFrame, silver: VersionedTable) -> StreamingJob:
     """Append each flight that has both actual clocks to `silver`, once."""
-    complete = without_copies(flights.where(~lacks_actual_clock()), ["flight_id"])
-    return appending_job(with_display_columns(complete), silver, BY_MONTH)
+    silver.declare(with_display_columns(flights).schema, BY_MONTH)
+
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        if not silver.has_applied(batch):
+            new = unseen_rows(arrived, silver, "flight_id")
+            silver.append(with_display_columns(new), batch=batch)
+
+    return StreamingJob(flights.where(~lacks_actual_clock()), handle, [silver])
 
 
 def fact_job(

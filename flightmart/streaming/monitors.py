@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flightmart.entry_points import entry_point
 from flightmart.flights import DUE_COLUMNS, is_late, was_cancelled, was_flown, with_due_minute
 from flightmart.functions.dates import minute_to_timestamp, period_number
-from flightmart.operators.joins import having_keys
-from flightmart.streaming.jobs import StreamingJob, reading_once, upserting_job, without_copies
+from flightmart.operators.joins import having_keys, join_per_key
+from flightmart.streaming.jobs import BatchHandler, StreamingJob, in_partitions_of, unseen_rows
 from flightmart.streaming.replay import Feed, replay
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
@@ -19,6 +19,15 @@ from flightmart.workspace import scratch_copy
 # Late departures at most this far apart belong to one episode.
 EPISODE_GAP_MINUTES = 120
 
+_HOUR_SCHEMA = (
+    "origin_airport string, window_start timestamp_ntz, flight_count bigint, "
+    "cancelled_flights bigint, late_flights bigint, mean_departure_delay double, "
+    "delay_count bigint, delay_sum bigint, period date"
+)
+_STATUS_SCHEMA = (
+    "tail_number string, last_flight_id bigint, last_due_at timestamp_ntz, last_airport string, "
+    "last_arrival_delay int, flight_count bigint, total_distance bigint"
+)
 _EPISODE_SCHEMA = (
     "origin_airport string, first_due_at timestamp_ntz, last_due_at timestamp_ntz, "
     "flight_count bigint, delay_minutes bigint, period date"
@@ -31,39 +40,55 @@ _LEG_COLUMNS = ("tail_number", "cancelled", "destination_airport", "arrival_dela
 
 def hourly_delay_job(flights: DataFrame, hours: VersionedTable) -> StreamingJob:
     """Keep departures, cancellations and delays per airport and scheduled hour in `hours`."""
-    hour = minute_to_timestamp(period_number(F.col("due"), 60) * 60).alias("window_start")
-    figures = (
-        _due_once(flights, _DEPARTURE_COLUMNS)
-        .groupBy("origin_airport", hour)
-        .agg(
-            F.count("*").alias("flight_count"),
-            F.count_if(was_cancelled()).alias("cancelled_flights"),
-            F.count_if(is_late("departure_delay")).alias("late_flights"),
-            F.avg("departure_delay").alias("mean_departure_delay"),
+    keys = ["origin_airport", "window_start", "period"]
+    hour = minute_to_timestamp(period_number(F.col("due"), 60) * 60)
+    figures = {
+        "flight_count": F.count("*"),
+        "cancelled_flights": F.count_if(was_cancelled()),
+        "late_flights": F.count_if(is_late("departure_delay")),
+        "delay_count": F.count("departure_delay"),
+        "delay_sum": F.sum("departure_delay"),
+    }
+    hours.declare(_HOUR_SCHEMA, ["period"])
+
+    def add(new: DataFrame, batch: Batch) -> None:
+        per_hour = new.withColumn("window_start", hour).groupBy(*keys)
+        added = per_hour.agg(*[figure.alias(name) for name, figure in figures.items()])
+        stored = having_keys(in_partitions_of(hours, new), added.select(*keys))
+        totals = (
+            added.unionByName(stored.select(*added.columns))
+            .groupBy(*keys)
+            .agg(*[F.sum(name).alias(name) for name in figures])
+            .withColumn("mean_departure_delay", F.try_divide("delay_sum", "delay_count"))
         )
-        .withColumn("period", _month_of("window_start"))
-    )
-    return upserting_job(figures, hours, ["period", "origin_airport", "window_start"], ["period"])
+        with scratch_copy(totals) as changed:
+            replace_keys(hours, changed.select(*keys), changed, batch)
+
+    return _monitor_job(flights, _DEPARTURE_COLUMNS, hours, add)
 
 
 def aircraft_status_job(flights: DataFrame, status: VersionedTable) -> StreamingJob:
     """Keep each aircraft's last flight by due time, and its running totals, in `status`."""
-    legs = _due_once(flights.where(was_flown()), _LEG_COLUMNS)
-    totals = legs.groupBy("tail_number").agg(
-        F.max(F.struct("due", "flight_id", "destination_airport", "arrival_delay")).alias("last"),
-        F.count("*").alias("flight_count"),
-        F.sum(F.coalesce("distance", F.lit(0))).alias("total_distance"),
-    )
-    rows = totals.select(
-        "tail_number",
-        F.col("last.flight_id").alias("last_flight_id"),
-        minute_to_timestamp(F.col("last.due")).alias("last_due_at"),
-        F.col("last.destination_airport").alias("last_airport"),
-        F.col("last.arrival_delay").alias("last_arrival_delay"),
-        "flight_count",
-        "total_distance",
-    )
-    return upserting_job(rows, status, ["tail_number"])
+    last = F.max(F.struct("last_due_at", "last_flight_id", "last_airport", "last_arrival_delay"))
+    sums = [F.sum(name).alias(name) for name in ("flight_count", "total_distance")]
+    status.declare(_STATUS_SCHEMA)
+
+    def add(new: DataFrame, batch: Batch) -> None:
+        aircraft = new.select("tail_number")
+        legs = new.select(
+            "tail_number",
+            F.col("flight_id").alias("last_flight_id"),
+            minute_to_timestamp(F.col("due")).alias("last_due_at"),
+            F.col("destination_airport").alias("last_airport"),
+            F.col("arrival_delay").alias("last_arrival_delay"),
+            F.lit(1).alias("flight_count"),
+            F.coalesce("distance", F.lit(0)).alias("total_distance"),
+        )
+        so_far = having_keys(status.read(), aircraft).unionByName(legs)
+        totals = so_far.groupBy("tail_number").agg(last.alias("last"), *sums)
+        replace_keys(status, aircraft, totals.select("*", "last.*").drop("last"), batch)
+
+    return _monitor_job(flights.where(was_flown()), _LEG_COLUMNS, status, add)
 
 
 def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> StreamingJob:
@@ -76,28 +101,51 @@ def delay_episode_job(flights: DataFrame, episodes: VersionedTable) -> Streaming
     is_new = F.col("period").isNull()
     has_news = F.bool_or(is_new).over(Window.partitionBy("origin_airport", "episode"))
 
-    @reading_once
-    def handle(late: DataFrame, batch: Batch) -> None:
-        if episodes.has_applied(batch):
-            return
-        stored = having_keys(episodes.read(), late.select("origin_airport"))
-        spans = _with_episode(stored.unionByName(_spans(late), allowMissingColumns=True))
+    def add(late: DataFrame, batch: Batch) -> None:
+        reach = late.groupBy("origin_airport").agg(
+            minute_to_timestamp(F.min("due") - EPISODE_GAP_MINUTES).alias("earliest"),
+            minute_to_timestamp(F.max("due") + EPISODE_GAP_MINUTES).alias("latest"),
+        )
+        nearby = (
+            join_per_key(episodes.read(), reach, ["origin_airport"])
+            .where("last_due_at >= earliest AND first_due_at <= latest")
+            .drop("earliest", "latest")
+        )
+        spans = _with_episode(nearby.unionByName(_spans(late), allowMissingColumns=True))
         with scratch_copy(spans.withColumn("changed", has_news).where("changed")) as changed:
             replaced = changed.where(~is_new).select("period", "origin_airport", "first_due_at")
             replace_keys(episodes, replaced, _joined(changed), batch)
 
-    late_departures = _due_once(flights.where(is_late("departure_delay")), _DEPARTURE_COLUMNS)
-    return StreamingJob(late_departures, handle)
+    late_departures = flights.where(is_late("departure_delay"))
+    return _monitor_job(late_departures, _DEPARTURE_COLUMNS, episodes, add)
+
 
+def _monitor_job(
+    flights: DataFrame, columns: Sequence[str], table: VersionedTable, add: BatchHandler
+) -> StreamingJob:
+    """Hand `add` the `columns` of each flight that has a due time and the first of them, once.
 
-def _due_once(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each flight that has a due time and the first of them, once."""
+    The ids of the flights that have been counted are kept by month, in a table beside the figures.
+    """
     due = with_due_minute(flights.where(F.col(columns[0]).isNotNull()))
-    return without_copies(due.select("flight_id", "due", *columns), ["flight_id"])
+    period = _month_of(minute_to_timestamp(F.col("due"))).alias("period")
+    counted = VersionedTable(table.spark, f"{table.location}/counted_flights")
+    counted.declare("flight_id bigint, period date", ["period"])
+
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        if counted.has_applied(batch):
+            return
+        with scratch_copy(unseen_rows(arrived, counted, "flight_id")) as new:
+            # The ids go last: as long as they are missing, a replay finds the same flights new.
+            if not table.has_applied(batch):
+                add(new, batch)
+            counted.append(new.select("flight_id", "period"), batch=batch)
+
+    return StreamingJob(due.select("flight_id", "due", period, *columns), handle, [table, counted])
 
 
-def _month_of(timestamp: str) -> Column:
-    return F.trunc(F.col(timestamp).cast("date"), "month")
+def _month_of(timestamp: Column) -> Column:
+    return F.trunc(timestamp.cast("date"), "month")
 
 
 def _spans(late: DataFrame) -> DataFrame:
@@ -131,7 +179,7 @@ def _joined(spans: DataFrame) -> DataFrame:
         F.sum("flight_count").alias("flight_count"),
         F.sum("delay_minutes").alias("delay_minutes"),
     )
-    return episodes.drop("episode").withColumn("period", _month_of("first_due_at"))
+    return episodes.drop("episode").withColumn("period", _month_of(F.col("first_due_at")))
 
 
 def _replayed(
@@ -143,7 +191,7 @@ def _replayed(
     table = work_table(spark, "monitor")
     flights = Feed(spark, data_dir, "flights", ("flight_id", *DUE_COLUMNS, *columns))
     replay(lambda stream: make_job(stream, table), flights)
-    return table.read().drop("period")
+    return table.read().drop("period", "delay_count", "delay_sum")
 
 
 @entry_point

@@ -1,43 +1,46 @@
 """Backfill: raw tables fed through a streaming job, batch by batch, as if they were arriving."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.concurrency import concurrently
-from flightmart.operators.sizing import estimated_bytes
-from flightmart.session import session_defaults
-from flightmart.sources.deliveries import split_into_deliveries
+from flightmart.sources.deliveries import split_by_receipt, split_into_deliveries
 from flightmart.sources.raw import raw_path, read_raw
 from flightmart.streaming.jobs import ANY_FILE_AGE, StreamingJob
 from flightmart.workspace import work_folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_000
-BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 class Feed:
-    """Some columns of a raw table, as a stream of several batches in no order of time.
+    """Some columns of a raw table, as a stream of several batches.
 
     A table of many files is read where it lies. A batch can't end within a file, so a table of one
-    or two files is dealt out to an inbox instead.
+    or two files is dealt out to an inbox instead, in the order of receipt if it records that.
     """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
     ):
-        self.rows = read_raw(spark, data_dir, name).select(*columns)
+        self._table = read_raw(spark, data_dir, name)
+        self.rows = self._table.select(*columns)
         self._in_place = len(self.rows.inputFiles()) >= MIN_BATCHES
         self._folder = raw_path(data_dir, name) if self._in_place else work_folder(spark, "inbox")
 
     def deliver(self, number: int) -> None:
         """Let one of `MIN_BATCHES` shares of the rows arrive, unless all are in place."""
         if not self._in_place:
-            share = split_into_deliveries(self.rows, MIN_BATCHES)[number]
+            share = self._shares[number].select(*self.rows.columns)
             share.write.parquet(f"{self._folder}/{number}")
 
+    @cached_property
+    def _shares(self) -> list[DataFrame]:
+        split = split_by_receipt if "received_at" in self._table.columns else split_into_deliveries
+        return split(self._table, MIN_BATCHES)
+
     def stream(self) -> DataFrame:
         """The arriving rows. Ask after the first delivery, which sets the size of a batch."""
         spark, schema = self.rows.sparkSession, self.rows.schema
@@ -52,20 +55,17 @@ class Feed:
 def replay(make_job: Callable[..., StreamingJob], *feeds: Feed) -> None:
     """Run the job that `make_job` builds from the feeds' streams, until all rows are through.
 
-    The job stops once it has caught up with the first delivery, and resumes from its checkpoint
-    for the others.
+    The job stops after its first batch and resumes from its checkpoint. So a backfill finds out
+    early whether it could survive a stop.
     """
     spark = feeds[0].rows.sparkSession
     checkpoint = work_folder(spark, "checkpoint")
-    by_size = sum(estimated_bytes(feed.rows) for feed in feeds) // BYTES_PER_STATE_PARTITION
-    partitions = max(by_size, spark.sparkContext.defaultParallelism)
 
     def deliver(numbers: range) -> None:
         concurrently(spark, *[partial(feed.deliver, each) for feed in feeds for each in numbers])
 
     deliver(range(1))
     job = make_job(*[feed.stream() for feed in feeds])
-    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job.catch_up(checkpoint)
-        deliver(range(1, MIN_BATCHES))
-        job.catch_up(checkpoint)
+    job.run_one_batch(checkpoint)
+    deliver(range(1, MIN_BATCHES))
+    job.catch_up(checkpoint)

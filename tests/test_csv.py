@@ -111,16 +111,18 @@ def test_rejects_keep_their_line_numbers_when_a_file_is_read_in_splits(spark, sc
             intake.rejects().select("file_name", "line_no", "line_text"),
             [*[("a b.csv", *each) for each in bad.items()], ("packed.csv.gz", 3, "NA,x,0")],
         )
-        assert_rows(intake.file_figures(), [("a b.csv", 393, 5), ("packed.csv.gz", 1, 1)])
+        assert_rows(intake.piece_figures(), [("a b.csv", 0, 393, 5), ("packed.csv.gz", 0, 1, 1)])
 
 
-def test_a_long_file_lands_in_pieces_that_count_as_one_file(spark, schema, tmp_path):
-    files = {"long.csv": ["header", *[f"{n},,{n}" for n in range(25)]], "bare.csv": ["header"]}
-    land_lines(line_rows(spark, files), str(tmp_path), schema, lines_per_piece=10)
+def test_a_long_file_lands_in_pieces_and_its_bad_lines_keep_their_numbers(spark, schema, tmp_path):
+    lines = ["junk" if n in (3, 5, 10) else f"{n},,{n}" for n in range(2, 11)]
+    files = {"long.csv": ["header", *lines], "bare.csv": ["header"]}
+    land_lines(line_rows(spark, files), str(tmp_path), schema, lines_per_piece=3)
 
-    text = read_text(spark.read, str(tmp_path))
-    assert len(text.inputFiles()) == 4
-    assert_rows(CsvIntake(text, schema).file_figures(), [("long.csv", 25, 0), ("bare.csv", 0, 0)])
+    intake = CsvIntake(read_text(spark.read, str(tmp_path)), schema)
+    pieces = [("long.csv", lines_before, 2, 1) for lines_before in (0, 3, 6)]
+    assert_rows(intake.piece_figures(), [*pieces, ("bare.csv", 0, 0, 0)])
+    assert_rows(intake.rejects().select("line_no"), zip([3, 5, 10]))
 
 
 def test_an_export_reads_back_unchanged_but_for_empty_text(spark, tmp_path):

@@ -6,11 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flightmart.schemas import FLIGHT_CORRECTIONS, FLIGHT_WITHDRAWALS, FLIGHTS
+from flightmart.plans.fact import DIMENSIONS
+from flightmart.schemas import FLIGHT_CORRECTIONS, FLIGHT_CSV_LINES, FLIGHT_WITHDRAWALS, FLIGHTS
+from flightmart.sources.raw import RAW_TABLES
 from flightmart.streaming import changes, layers, monitors
-from flightmart.streaming.jobs import appending_job
+from flightmart.streaming.jobs import StreamingJob, appending_job
 from flightmart.streaming.replay import MIN_BATCHES, Feed, replay
 from flightmart.tables.versioned import work_table
+from flightmart.workspace import checkpointed
 from tests.builders import CSV_HEADER, Stop, csv_line, flight, frame, settings, stop_at
 from tests.comparison import assert_rows
 
@@ -28,7 +31,7 @@ class Inbox:
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_shuffle_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
@@ -79,6 +82,39 @@ def test_silver_drops_a_copy_that_comes_in_a_later_batch(flights, table, run_wit
     assert len(table.read().columns) == len(FLIGHTS) + 5
 
 
+def test_lines_reach_bronze_and_the_quarantine_once(spark, table, tmp_path, run_with_replay):
+    lines, quarantine = Inbox(spark, tmp_path / "lines", FLIGHT_CSV_LINES), work_table(spark, "bad")
+    # The last line is damaged on purpose.
+    texts = enumerate([CSV_HEADER, csv_line(flight(1)), "cut,short"], start=1)
+    lines.deliver(*[{"file_name": "a", "line_no": n, "line_text": text} for n, text in texts])
+    run_with_replay(layers.line_intake_job(lines.stream, table, quarantine))
+    assert_rows(table.read().select("line_no"), [(2,)])
+    assert_rows(quarantine.read().select("line_no"), [(3,)])
+
+
+def test_the_fact_keeps_repeated_flights_but_not_a_replay(spark, flights, table, run_with_replay):
+    codes = [{"iata_code": code} for code in ("AAA", "BBB", "XA")]
+    members = {
+        each: checkpointed(each.first_load(frame(spark, codes, RAW_TABLES[each.source])))
+        for each in DIMENSIONS
+    }
+    flights.deliver(flight(1), flight(1), flight(2, airline="??"))
+    run_with_replay(layers.fact_job(flights.stream, members, table))
+    assert_rows(table.read(), [(1, 1, 2, 3, 2024, 3, 10, 0, 0)] * 2)
+
+
+def test_a_flight_years_late_counts_in_its_hour_once(flights, table, run_with_replay):
+    job = monitors.hourly_delay_job(flights.stream, table)
+    flights.deliver(flight(1, departure_delay=30), flight(2, year=2030, departure_delay=None))
+    run_with_replay(job)
+    flights.deliver(flight(1, departure_delay=30), flight(3, cancelled=1, scheduled_departure=859))
+    run_with_replay(job)
+    assert_rows(
+        table.read().drop("period", "delay_count", "delay_sum"),
+        [("AAA", at(8), 2, 1, 1, 15.0), ("AAA", at(8).replace(year=2030), 1, 0, 0, None)],
+    )
+
+
 def test_a_late_flight_counts_but_does_not_move_its_aircraft(flights, table, run_with_replay):
     job = monitors.aircraft_status_job(flights.stream, table)
     flights.deliver(flight(1))
@@ -119,7 +155,24 @@ def test_only_a_newer_correction_revives_a_withdrawn_flight(
     run_with_replay(job)
     live = changes.live_flights(table).select("flight_id", "arrival_delay")
     assert_rows(live, [(3, 16), (4, 0), (5, 1)])
-    assert table.snapshot().version == 2
+    assert table.history().where("operation = 'APPEND'").count() == 2
+
+
+def test_a_batch_of_changes_writes_only_its_own_rows_until_they_are_settled(
+    spark, corrections, withdrawals, table, run_with_replay
+):
+    changes.create_event_table(table, frame(spark, map(flight, range(50))))
+    first_files = set(table.read().inputFiles())
+    corrections.deliver({"correction_id": 1, **flight(1, month=4, received_at=at(13))})
+    withdrawals.deliver({"withdrawal_id": 1, "flight_id": 0, "received_at": at(13)})
+    run_with_replay(changes.merge_changes_job(corrections.stream, withdrawals.stream, table))
+
+    expected = [(n, 3 + (n == 1)) for n in range(1, 50)]
+    assert first_files < set(table.read().inputFiles()) and table.count() == 52
+    assert_rows(changes.live_flights(table).select("flight_id", "month"), expected)
+    changes.settle_events(table)
+    assert table.count() == 50
+    assert_rows(changes.live_flights(table).select("flight_id", "month"), expected)
 
 
 def test_a_correction_finds_its_flight_whichever_arrives_first(
@@ -141,18 +194,29 @@ def test_a_correction_finds_its_flight_whichever_arrives_first(
 
 
 @pytest.mark.parametrize("months", [1, 7], ids=["one file", "many files"])
-def test_a_backfill_takes_every_row_once_in_several_batches(spark, table, tmp_path, months):
+def test_a_backfill_stores_rows_before_and_after_its_restart(
+    spark, table, tmp_path, monkeypatch, months
+):
+    at_restart, resume = [], StreamingJob.catch_up
+
+    def note_and_resume(job, checkpoint):
+        assert not spark.streams.active
+        at_restart.append(table.count())
+        resume(job, checkpoint)
+
+    monkeypatch.setattr(StreamingJob, "catch_up", note_and_resume)
     records = [flight(n, month=n % months) for n in range(30)]
     raw = frame(spark, records).coalesce(1)
     raw.write.partitionBy("month").parquet(str(tmp_path / "flights.parquet"))
     feed = Feed(spark, str(tmp_path), "flights", ["month", "flight_id"])
     replay(lambda stream: appending_job(stream, table), feed)
 
+    assert 0 < at_restart[0] < 30
     assert table.snapshot().version >= MIN_BATCHES
     assert_rows(table.read(), [(n % months, n) for n in range(30)])
 
 
-def test_a_file_is_loaded_once_even_if_its_load_is_stopped(spark, tmp_path):
+def test_a_file_name_is_loaded_once_even_if_its_load_is_stopped(spark, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
     # The last line is damaged on purpose.
@@ -162,11 +226,13 @@ def test_a_file_is_loaded_once_even_if_its_load_is_stopped(spark, tmp_path):
     with pytest.raises(StreamingQueryException), stop_at(stopped.quarantine, "commit"):
         stopped.load_new_files()
 
-    (source / "same text.csv").write_text(text)
+    (source / "again").mkdir()
+    for path in ("same text.csv", "again/same text.csv", "again/a.csv"):
+        (source / path).write_text(text)
     intake = layers.FileIntake(spark, str(source), str(tmp_path / "intake"))
     intake.load_new_files()
     intake.load_new_files()
     names = ["a.csv", "same text.csv"]
-    assert_rows(intake.ledger.read(), [(name, 1, 1) for name in names])
+    assert_rows(intake.ledger.read(), [(name, 0, 1, 1) for name in names])
     assert_rows(intake.bronze.read().select("file_name"), zip(names))
     assert_rows(intake.quarantine.read().select("file_name"), zip(names))
