@@ -1,48 +1,142 @@
 """As-of joins: each row gets its key's record nearest in time, without meeting all the others.
 
-Rows and records are laid on one timeline per key, and each record is carried along to the rows
-beside it. That takes one shuffle, and a hot key is spread over many tasks.
+Time is cut into slices that hold equal shares of the rows. Rows and records are laid on one timeline
+per key and slice, and each record is carried along to the rows after it. A slice opens with the last
+record before it, which is worked out from the records alone. So the rows are shuffled once, and a
+hot key is spread over all slices. Times are integers.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.timeline import Timeline
+# This bounds the expression that finds a row's slice.
+MAX_SLICES = 1024
+
+# Every slice of a key costs an opening record, so slices are made no finer than this on average.
+_ROWS_PER_KEY_AND_SLICE = 16
+
+
+@dataclass(frozen=True)
+class TimeSlices:
+    """Ascending cuts through time. The rows of one instant are set apart by their `identity`.
+
+    `has_flood` tells that copies of a single row would fill whole slices.
+    """
 
-_RECORD = "_record"
-_IS_ROW = "_is_row"
+    cuts: Sequence[float]
+    identity: Sequence[str]
+    has_flood: bool
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, identity: Sequence[str]
+    ) -> TimeSlices:
+        shares = ", ".join(f"{number / MAX_SLICES}D" for number in range(1, MAX_SLICES))
+        count, distinct_keys, cuts = rows.agg(
+            F.count("*"),
+            F.approx_count_distinct(F.xxhash64(*keys)),
+            F.expr(f"percentile_approx({_moment(time, identity)}, array({shares}), {MAX_SLICES * 4})"),
+        ).first()
+        cuts, wanted = cuts or [], count // (_ROWS_PER_KEY_AND_SLICE * max(1, distinct_keys))
+        stride = max(1, MAX_SLICES // max(1, wanted))
+        has_flood = any(one == other for one, other in zip(cuts, cuts[2:]))
+        return cls(sorted(set(cuts[stride - 1 :: stride])), identity, has_flood)
+
+    def number(self, moment: str) -> Column:
+        """The slice that the SQL expression `moment` falls in, by binary search."""
+
+        def search(low: int, high: int) -> str:
+            if low == high:
+                return str(low)
+            middle = (low + high) // 2
+            halves = f"{search(low, middle)}, {search(middle + 1, high)}"
+            return f"if({moment} < {self.cuts[middle]!r}D, {halves})"
+
+        return F.expr(search(0, len(self.cuts)))
 
 
 def with_record_in_force(
-    rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
+    rows: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    slices: TimeSlices | None = None,
 ) -> DataFrame:
     """Each distinct row, with its key's last record at or before its `time` as the struct `name`.
 
     The struct has the records' columns other than the keys, and these also order the records of
     one time. It is null where there is no such record; a null key or time matches nothing.
+    `slices` can be shared among joins of the same rows, and never change the result.
     """
-    timeline = _interleaved(rows, records, keys, time).with_last_known(name, F.col(_RECORD))
-    return timeline.rows().where(_IS_ROW).select(*rows.columns, name)
+    return _carried(rows, records, keys, time, name, slices, forwards=True)
 
 
 def with_following_record(
     rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
     """Like `with_record_in_force`, but with the first record strictly after each row."""
-    timeline = _interleaved(rows, records, keys, time).with_next_known(name, F.col(_RECORD))
-    following = F.when(F.col(time).isNotNull(), F.col(name)).alias(name)
-    return timeline.rows().where(_IS_ROW).select(*rows.columns, following)
+    # Here the records are usually the larger side, and so it is they that must be spread.
+    both = records.unionByName(rows, allowMissingColumns=True)
+    slices = TimeSlices.of(both, keys, time, [each for each in rows.columns if each != time])
+    return _carried(rows, records, keys, time, name, slices, forwards=False)
 
 
-def _interleaved(rows: DataFrame, records: DataFrame, keys: Sequence[str], time: str) -> Timeline:
-    """Both inputs in order of time, with records ahead of the rows of the same time."""
-    payload = F.struct(*records.drop(*keys).columns).alias(_RECORD)
-    entries = (
+def _carried(
+    rows: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    slices: TimeSlices | None,
+    forwards: bool,
+) -> DataFrame:
+    slices = slices or TimeSlices.of(rows, keys, time, rows.columns)
+    direction, nearest, step = (F.asc, F.max, 1) if forwards else (F.desc, F.min, -1)
+    values = records.drop(*keys).columns
+    known = (
         records.dropna(subset=[*keys, time])
-        .select(*keys, time, payload)
-        .unionByName(rows, allowMissingColumns=True)
-        .withColumn(_IS_ROW, F.col(_RECORD).isNull())
+        .groupBy(*keys, time)
+        .agg(nearest(F.struct(*values)).alias("_record"))
+        .withColumn("_slice", slices.number(f"`{time}`"))
+    )
+
+    # A slice's nearest record opens all further slices, up to the next that has one of its own.
+    last_slice = F.lit(len(slices.cuts) if forwards else 0)
+    up_to = F.lead("_slice").over(Window.partitionBy(*keys).orderBy(direction("_slice")))
+    openings = (
+        known.groupBy(*keys, "_slice")
+        .agg(nearest(F.struct(time, "_record")).alias("_nearest"))
+        .withColumn("_up_to", F.coalesce(up_to, last_slice))
+        .where("_slice != _up_to")
+        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + step, "_up_to")))
+        .select(*keys, "_nearest.*", "_slice")
+    )
+
+    # Copies meet after the shuffle anyway. Only a flood of them is worth thinning out before it.
+    asking = (rows.distinct() if slices.has_flood else rows).withColumn(
+        "_moment", F.expr(_moment(time, slices.identity))
+    )
+    entries = (
+        asking.withColumn("_slice", slices.number("_moment"))
+        .drop("_moment")
+        .unionByName(known.unionByName(openings), allowMissingColumns=True)
+        .repartition(*keys, "_slice")
+        .distinct()
+        .withColumn("_is_row", F.col("_record").isNull())
     )
-    return Timeline.of(entries, keys, [time, _IS_ROW, _RECORD, *rows.drop(*keys, time).columns])
+    timeline = Window.partitionBy(*keys, "_slice").orderBy(direction(time), direction("_is_row"))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.when(F.col(time).isNotNull(), F.last("_record", ignorenulls=True).over(so_far))
+    return entries.withColumn(name, found).where("_is_row").select(*rows.columns, name)
+
+
+def _moment(time: str, identity: Sequence[str]) -> str:
+    """SQL for a row's time plus a fraction under one, so that a cut can fall within an instant."""
+    columns = ", ".join(f"`{name}`" for name in identity)
+    return f"`{time}` + pmod(xxhash64({columns}), 4096) / 8192D"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.dedup import first_per_key
+from flightmart.operators.joins import join_per_key
 from flightmart.operators.sizing import broadcast_if_few
 from flightmart.workspace import checkpointed, staged
 
@@ -127,7 +128,8 @@ def _spread(
     figures = F.expr(f"{gather} AS {value}"), F.expr(f"max(if(is_loop, {value}, NULL)) AS before")
     receiver = F.col("dst").alias("node")
     for _ in range(steps):
-        sent = links.join(state.selectExpr(*groups, "node AS src", value), [*groups, "src"])
+        senders = state.selectExpr(*groups, "node AS src", value)
+        sent = join_per_key(links, senders, [*groups, "src"])
         state = sent.groupBy(*groups, receiver).agg(*figures)
     return state
 

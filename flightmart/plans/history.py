@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
 from flightmart.flights import with_due_minute
-from flightmart.functions.dates import MICROS_PER_MINUTE, as_utc_instant, epoch_micros
-from flightmart.operators.asof import with_record_in_force
+from flightmart.functions.dates import (
+    MICROS_PER_MINUTE,
+    as_utc_instant,
+    epoch_micros,
+    period_number,
+)
+from flightmart.operators.asof import TimeSlices, with_record_in_force
 from flightmart.operators.dedup import first_per_key, last_per_key
 from flightmart.operators.joins import having_keys
 from flightmart.operators.numbering import number_rows
@@ -17,7 +22,7 @@ from flightmart.plans.fact import DESTINATION, ORIGIN, Role
 from flightmart.sources.raw import read_raw
 from flightmart.tables.edits import replace_keys
 from flightmart.tables.versioned import VersionedTable, work_table
-from flightmart.workspace import scratch_copy, staged
+from flightmart.workspace import scratch_copy
 
 _KEY, _CODE = AIRPORT_DIMENSION.key, AIRPORT_DIMENSION.code
 
@@ -112,28 +117,26 @@ def airports_in_force(flights: DataFrame, airports: DataFrame, updates: DataFram
 
     Before an airport's first update, its name is the smallest that `airports` lists.
     """
-    effective = epoch_micros(F.col("effective_at")).alias("moment")
+    codes = ORIGIN.code_column, DESTINATION.code_column
+    due = with_due_minute(flights).select("flight_id", "due", *codes)
+    slices = TimeSlices.of(due, codes[:1], "due", ["flight_id"])
+    # Flights are due at whole minutes, so an update counts from the first one at or after it.
+    effective = (-period_number(-epoch_micros(F.col("effective_at")), MICROS_PER_MINUTE)).alias("due")
     name = F.when(F.col("update").isNull(), F.col("listed_name")).otherwise(F.col("update.airport"))
 
     def resolve(rows: DataFrame, role: Role) -> DataFrame:
         code = F.col("iata_code").alias(role.code_column)
-        records = updates.select(code, effective, "update_id", "airport")
+        records = updates.select(code, effective, "effective_at", "update_id", "airport")
         listed = airports.groupBy(code).agg(F.min("airport").alias("listed_name"))
         return (
-            with_record_in_force(rows, records, [role.code_column], "moment", "update")
+            with_record_in_force(rows, records, [role.code_column], "due", "update", slices)
             .join(listed, role.code_column, "left")
             .withColumn(f"{role.name}_update_id", F.col("update.update_id"))
             .withColumn(f"{role.name}_name", name)
             .drop(role.code_column, "update", "listed_name")
         )
 
-    due = with_due_minute(flights).select(
-        "flight_id",
-        (F.col("due") * MICROS_PER_MINUTE).alias("moment"),
-        ORIGIN.code_column,
-        DESTINATION.code_column,
-    )
-    return resolve(staged(resolve(due, ORIGIN), "origins"), DESTINATION).drop("moment")
+    return resolve(resolve(due, ORIGIN), DESTINATION).drop("due")
 
 
 @entry_point

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
 from flightmart.flights import is_late, latest_corrections, once_per_flight
-from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
+from flightmart.operators.joins import having_keys, lacking_keys, matchable_keys
 from flightmart.sources.raw import read_raw
 from flightmart.tables.commits import Batch
 from flightmart.tables.edits import replace_keys
@@ -17,8 +17,11 @@ _FLIGHT_COLUMNS = (*GROUP, "arrival_delay")
 
 
 def airline_summary(flights: DataFrame) -> DataFrame:
-    """Per airline and month: its flights, how many arrived late, and the longest delay."""
-    return _figures(once_per_flight(flights, *_FLIGHT_COLUMNS))
+    """Per airline and month: its flights, how many arrived late, and the longest delay.
+
+    `delay_counts` tells how many flights had each delay, from which all three can be adjusted.
+    """
+    return _figures(_counted(once_per_flight(flights, *_FLIGHT_COLUMNS), 1))
 
 
 def refresh_summary(
@@ -30,60 +33,41 @@ def refresh_summary(
 ) -> None:
     """Apply changes to the stored summary of `flights`, which are the flights before the changes.
 
-    A flight's latest correction replaces or adds it, and a withdrawal removes it. Counts are
-    adjusted by what leaves and enters each group. A maximum can't be adjusted like that, so it is
-    looked up again, but only for groups that have lost theirs. A replayed `batch` is ignored.
+    A flight's latest correction replaces or adds it, and a withdrawal removes it. The flights are
+    read once, to look up the changed ones. A replayed `batch` is ignored.
     """
     if summary.has_applied(batch):
         return
     withdrawn = matchable_keys(withdrawals, ["flight_id"])
     changed = matchable_keys(corrections, ["flight_id"]).union(withdrawn)
-    leaving = airline_summary(having_keys(flights, changed))
-    entering = _figures(lacking_keys(latest_corrections(corrections), withdrawn))
-    movements = leaving.selectExpr(
-        *GROUP,
-        "-flight_count AS flight_count",
-        "-late_flights AS late_flights",
-        "max_arrival_delay AS max_leaving",
-    ).unionByName(
-        entering.withColumnRenamed("max_arrival_delay", "max_entering"), allowMissingColumns=True
-    )
-    touched = (
-        summary.read()
-        .withColumnRenamed("max_arrival_delay", "max_stored")
-        .unionByName(movements.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*GROUP)
-        .agg(
-            *[F.sum(name).alias(name) for name in ("flight_count", "late_flights")],
-            *[F.max(name).alias(name) for name in ("max_stored", "max_leaving", "max_entering")],
-            F.bool_or("touched").alias("touched"),
-        )
-        .where("touched")
-    )
+    leaving = once_per_flight(having_keys(flights, changed), *_FLIGHT_COLUMNS)
+    entering = lacking_keys(latest_corrections(corrections), withdrawn)
+    with scratch_copy(_net(_counted(leaving, -1).unionByName(_counted(entering, 1)))) as movements:
+        touched = movements.select(*GROUP)
+        stored = having_keys(summary.read(), touched).select(*GROUP, F.inline("delay_counts"))
+        replace_keys(summary, touched, _figures(stored.unionByName(movements)), batch)
 
-    lost_maximum = F.col("max_leaving") >= F.col("max_stored")
-    with scratch_copy(touched) as groups:
-        of_those_groups = having_keys(flights, groups.where(lost_maximum).select(*GROUP))
-        looked_up = (
-            lacking_keys(of_those_groups, changed)
-            .groupBy(*GROUP)
-            .agg(F.max("arrival_delay").alias("max_looked_up"))
-        )
-        max_staying = F.when(lost_maximum, F.col("max_looked_up")).otherwise(F.col("max_stored"))
-        refreshed = join_per_key(groups.where("flight_count > 0"), looked_up, GROUP, "left").select(
-            *GROUP,
-            "flight_count",
-            "late_flights",
-            F.greatest(max_staying, "max_entering").alias("max_arrival_delay"),
-        )
-        replace_keys(summary, groups.select(*GROUP), refreshed, batch)
+
+def _counted(flights: DataFrame, each: int) -> DataFrame:
+    return flights.select(*_FLIGHT_COLUMNS, F.lit(each).alias("flights"))
+
+
+def _net(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_FLIGHT_COLUMNS).agg(F.sum("flights").alias("flights"))
+    return totals.where("flights != 0")
 
 
-def _figures(flights: DataFrame) -> DataFrame:
-    return flights.groupBy(*GROUP).agg(
-        F.count("*").alias("flight_count"),
-        F.count_if(is_late("arrival_delay")).alias("late_flights"),
-        F.max("arrival_delay").alias("max_arrival_delay"),
+def _figures(counts: DataFrame) -> DataFrame:
+    late = F.when(is_late("arrival_delay"), F.col("flights")).otherwise(0)
+    return (
+        _net(counts)
+        .groupBy(*GROUP)
+        .agg(
+            F.sum("flights").alias("flight_count"),
+            F.sum(late).alias("late_flights"),
+            F.max("arrival_delay").alias("max_arrival_delay"),
+            F.collect_list(F.struct("arrival_delay", "flights")).alias("delay_counts"),
+        )
     )
 
 
@@ -98,4 +82,4 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         read_raw(spark, data_dir, "flight_corrections"),
         read_raw(spark, data_dir, "flight_withdrawals"),
     )
-    return summary.read()
+    return summary.read().drop("delay_counts")

@@ -47,12 +47,12 @@ def test_timeline_steps(spark):
     assert_rows(result.selectExpr("time", "position", "previous.time a", "next.time b"), expected)
 
 
-@pytest.mark.usefixtures("either_path")
+@pytest.mark.parametrize("count", [30, 5000], ids=["one slice", "many slices"])
 @pytest.mark.parametrize("join", [with_record_in_force, with_following_record])
-def test_as_of_joins(spark, join):
+def test_as_of_joins(spark, join, count):
     random = Random(2)
     times = [None, *range(-20, 20)]
-    rows = [(random.choice(KEYS), random.choice(times), n) for n in range(400)]
+    rows = [(random.choice(KEYS), random.choice(times), n) for n in range(count)]
     records = [(random.choice(KEYS), random.choice(times[::5]), n) for n in range(40)]
 
     def match(key, time):

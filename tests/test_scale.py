@@ -14,6 +14,7 @@ from flightmart.operators.timeline import Timeline
 from flightmart.plans import profiling
 from flightmart.plans.fact import Star
 from flightmart.reports import connections, operations, rotations, star
+from flightmart.streaming.jobs import unseen_rows
 from tests.builders import physical_plan, settings
 
 ROWS = 120_000
@@ -52,6 +53,12 @@ def test_a_hot_key_at_a_single_time_is_spread_in_an_as_of_join(spark, skewed):
     assert_spread_over_tasks(with_record_in_force(rows, records, ["key"], "time", "record"))
 
 
+def test_a_flood_of_one_id_is_thinned_in_the_jvm_before_the_shuffle(skewed, table):
+    plan = physical_plan(unseen_rows(skewed, table.declare(skewed.schema), "key"))
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*Aggregate.*partial_first", plan)
+    assert not re.search("Python|Arrow", plan)
+
+
 def test_a_hot_key_is_spread_in_a_join_with_its_totals(skewed):
     assert_spread_over_tasks(join_per_key(skewed, skewed.groupBy("key").count(), ["key"]))
 
