@@ -1,7 +1,5 @@
 """Groups of airports whose delays have a similar mix of causes."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from flightmart.sources.raw import read_raw
 from flightmart.workspace import checkpointed
 
 SHARE_COLUMNS = [f"{cause}_share" for cause in DELAY_CAUSES]
+MAX_STARTS = 5
 
 
 def cause_mix(flights: DataFrame) -> DataFrame:
@@ -42,11 +41,12 @@ def with_clusters(mix: DataFrame, clusters: int = 4) -> DataFrame:
         return mix.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(mix)
     # A start may, rarely, lose a centre. Another seed then starts elsewhere.
-    for seed in itertools.count():
+    for seed in range(MAX_STARTS):
         k_means = KMeans(k=wanted, seed=seed, tol=0.0, maxIter=10_000, predictionCol="cluster_id")
         model = k_means.setInitSteps(2 + seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left a cluster empty from each of {MAX_STARTS} starts")
 
 
 @entry_point

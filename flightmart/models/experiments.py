@@ -24,7 +24,7 @@ from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
 from flightmart.storage import unique_name
 from flightmart.tables.versioned import VersionedTable
-from flightmart.workspace import scratch_copy, work_folder
+from flightmart.workspace import lasting_folder, scratch_copy
 
 _RUN_SCHEMA = (
     "run_id string, candidate string, parameters map<string, string>, finished_at timestamp, "
@@ -118,9 +118,16 @@ def compare_risk_models(
 
 
 @entry_point
-def delay_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare late-arrival models on later months in a named experiment; return its runs."""
-    experiment = Experiment(spark, work_folder(spark, "experiments"), "late_arrivals")
+def delay_model_experiment(
+    spark: SparkSession, data_dir: str, root: str | None = None, name: str = "late_arrivals"
+) -> DataFrame:
+    """Compare late-arrival models on later months in a named experiment; return all its runs.
+
+    By default the experiments on each folder of tables lie in the shared working space, where a
+    later call finds them again.
+    """
+    root = root or lasting_folder(spark, "experiments", data_dir)
+    experiment = Experiment(spark, root, name)
     compare_risk_models(read_raw(spark, data_dir, "flights"), experiment)
     runs = experiment.runs().withColumn("parameters", F.to_json("parameters"))
     return runs.select(F.lit(experiment.name).alias("experiment"), "*")

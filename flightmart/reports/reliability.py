@@ -1,36 +1,38 @@
 """How far the figures can be trusted: days with records missing, and months that were restated."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
 from flightmart.flights import is_late, once_per_flight, with_flight_date
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, all_events
 from flightmart.sources.raw import read_raw
+from flightmart.workspace import checkpointed
 
 
-def thin_days(flights: DataFrame, weeks: int = 4, min_usual: int = 2) -> DataFrame:
+def thin_days(flights: DataFrame, weeks: int = 4) -> DataFrame:
     """Days on which an airline has under half of its `usual_flights`, or none at all.
 
-    Usual is the mean over the same weekday in the `weeks` before, and must reach `min_usual` to
-    mean anything. Days after an airline's last one are not judged.
+    Usual is the mean over the same weekday in the `weeks` before, going back no further than the
+    earliest of them on which the airline flew. Every airline is judged up to the table's last
+    date. A date with no flight at all in the week before it is a stray, and is not that last date.
     """
     dated = with_flight_date(flights.where("airline IS NOT NULL"))
     day = ("airline", "flight_date")
-    days = once_per_flight(dated, *day).groupBy(*day).count()
+    days = checkpointed(once_per_flight(dated, *day).groupBy(*day).count())
+    dates = days.select("flight_date").distinct()
+    week_after = F.sequence(F.date_add("flight_date", 1), F.date_add("flight_date", 7))
+    last_date = dates.intersect(dates.select(F.explode(week_after))).agg(F.max("flight_date"))
+
     # Each day also speaks for the weeks after it, which gives a day without records its row.
     weeks_later = F.col("weeks_later")
+    usual = F.try_divide(_total("count", weeks_later > 0), F.max(weeks_later))
     return (
-        days.withColumn("last_date", F.max("flight_date").over(Window.partitionBy("airline")))
-        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        days.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .withColumn("flight_date", F.date_add("flight_date", 7 * weeks_later))
-        .where("flight_date <= last_date")
+        .where(F.col("flight_date") <= last_date.scalar())
         .groupBy(*day)
-        .agg(
-            _total("count", weeks_later == 0).alias("flight_count"),
-            (_total("count", weeks_later > 0) / weeks).alias("usual_flights"),
-        )
-        .where(F.col("usual_flights") >= min_usual)
+        .agg(_total("count", weeks_later == 0).alias("flight_count"), usual.alias("usual_flights"))
         .where("2 * flight_count < usual_flights")
     )
 

@@ -7,17 +7,20 @@ THIN_DAYS = f"""
         SELECT airline, flight_date, count(*) AS flights FROM ({DISTINCT_FLIGHTS})
         WHERE airline IS NOT NULL AND flight_date IS NOT NULL GROUP BY ALL
     ),
+    dates AS (SELECT DISTINCT flight_date FROM days),
     judged AS (
         SELECT DISTINCT airline, flight_date + unnest([7, 14, 21, 28]) AS day FROM days
     )
     SELECT airline, day AS flight_date,
         (SELECT coalesce(max(flights), 0) FROM days d
          WHERE d.airline = j.airline AND d.flight_date = day) AS flight_count,
-        (SELECT sum(flights) / 4 FROM days d
+        (SELECT sum(flights) * 7 / (day - min(d.flight_date)) FROM days d
          WHERE d.airline = j.airline AND day - d.flight_date IN (7, 14, 21, 28)) AS usual_flights
     FROM judged j
-    WHERE day <= (SELECT max(d.flight_date) FROM days d WHERE d.airline = j.airline)
-        AND usual_flights >= 2 AND 2 * flight_count < usual_flights
+    WHERE 2 * flight_count < usual_flights AND day <= (
+        SELECT max(d.flight_date) FROM dates d, dates e
+        WHERE d.flight_date - e.flight_date BETWEEN 1 AND 7
+    )
 """
 
 RESTATEMENTS = """

@@ -108,3 +108,10 @@ def test_an_experiment_carries_on_and_keeps_its_best_model(spark, sample_dir, tm
     brier_score = ((scored.late_probability - scored.was_late) ** 2).mean()
     assert runs[0].scored_flights == len(scored)
     assert runs[0].brier_score == pytest.approx(brier_score)
+
+
+def test_the_experiment_job_finds_its_experiment_again(spark, odd_dir, monkeypatch):
+    for name in list(experiments.CANDIDATES)[1:]:
+        monkeypatch.delitem(experiments.CANDIDATES, name)
+    runs = [experiments.delay_model_experiment(spark, odd_dir, name="again").count() for _ in "ab"]
+    assert runs == [1, 2]
