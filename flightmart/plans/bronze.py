@@ -11,6 +11,7 @@ from flightmart.entry_points import entry_point
 from flightmart.plans.figures import monthly_figures, per_version
 from flightmart.schemas import BY_MONTH, FLIGHT_RECORD
 from flightmart.sources.csv_files import read_csv, write_csv
+from flightmart.sources.csv_headers import read_by_headers
 from flightmart.sources.csv_intake import CsvIntake, read_text
 from flightmart.sources.csv_lines import good_records, land_lines
 from flightmart.sources.raw import RAW_TABLES, read_raw
@@ -39,6 +40,16 @@ def load_flight_files(
     return bronze
 
 
+def load_by_headers(source: str, bronze: VersionedTable) -> VersionedTable:
+    """Load CSV files under the columns that their own headers name, unless `bronze` exists."""
+    if not bronze.exists():
+        rows = read_by_headers(bronze.spark, source)
+        if "month" not in rows.columns:
+            raise ValueError(f"no header under {source} names a month to partition by")
+        bronze.create(rows, BY_MONTH)
+    return bronze
+
+
 def load_lookup_files(source: str, schema: StructType, bronze: VersionedTable) -> VersionedTable:
     """Load a code list, such as the airlines, into an unpartitioned table unless it exists."""
     if not bronze.exists():

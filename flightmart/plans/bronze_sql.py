@@ -43,12 +43,12 @@ JUDGED_LINES = f"""
     FROM ({SPLIT_LINES})
 """
 
-_TYPED_FIELDS = ", ".join(
+TYPED_FIELDS = ", ".join(
     f'try_cast(fields[{at}] AS {kind}) AS "{name}"' for at, name, kind in _FIELDS
 )
 
 PLACED_RECORDS = f"""
-    SELECT file_name, line_no, {_TYPED_FIELDS} FROM ({JUDGED_LINES}) WHERE reason IS NULL
+    SELECT file_name, line_no, {TYPED_FIELDS} FROM ({JUDGED_LINES}) WHERE reason IS NULL
 """
 
 BRONZE_FLIGHTS = f"SELECT * EXCLUDE (file_name, line_no) FROM ({PLACED_RECORDS})"

@@ -80,12 +80,7 @@ def stored_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -
 
 def overwrite_attributes(table: VersionedTable, dimension: Dimension, updates: DataFrame) -> None:
     """Merge each code's latest update into a stored dimension. Keys already given stay."""
-    latest = staged(
-        last_per_key(
-            updates.where("iata_code IS NOT NULL"), ["iata_code"], ["effective_at", "update_id"]
-        ).select(F.col("iata_code").alias(dimension.code), *dimension.attributes),
-        "updates",
-    )
+    latest = staged(_latest_records(dimension, updates), "updates")
     stored = table.read()
     source = dimension.new_members(stored, latest).unionByName(
         latest.join(stored, dimension.code, "left_semi"), allowMissingColumns=True
@@ -93,6 +88,12 @@ def overwrite_attributes(table: VersionedTable, dimension: Dimension, updates: D
     merge(table, source, on=[dimension.code], update=dimension.attributes)
 
 
+def add_late_members(table: VersionedTable, dimension: Dimension, updates: DataFrame) -> None:
+    """Add the latest update of each code that a stored dimension lacks, marked as `late`."""
+    members = dimension.new_members(table.read(), _latest_records(dimension, updates))
+    table.append(members.withColumn("late", F.lit(True)), widen=True)
+
+
 def add_placeholders(table: VersionedTable, dimension: Dimension, codes: DataFrame) -> None:
     """Add a member for each of `codes`, a single column, that a stored dimension lacks.
 
@@ -114,6 +115,12 @@ def service_dimension(flights: DataFrame) -> DataFrame:
     return number_rows(services, SERVICE_COLUMNS, "service_skey").withColumns(open_validity())
 
 
+def _latest_records(dimension: Dimension, updates: DataFrame) -> DataFrame:
+    coded = updates.where("iata_code IS NOT NULL")
+    latest = last_per_key(coded, ["iata_code"], ["effective_at", "update_id"])
+    return latest.select(F.col("iata_code").alias(dimension.code), *dimension.attributes)
+
+
 @entry_point
 def gold_airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the airline dimension; return it."""

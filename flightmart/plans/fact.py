@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.flights import latest_corrections
-from flightmart.operators.joins import join_per_key, matchable_keys
+from flightmart.operators.joins import join_per_key, lacking_keys, matchable_keys
 from flightmart.plans.dimensions import (
     AIRLINE_DIMENSION,
     AIRPORT_DIMENSION,
     Dimension,
+    add_late_members,
     add_placeholders,
+    overwrite_attributes,
     stored_dimension,
 )
 from flightmart.plans.silver import silver_rows
@@ -155,6 +157,37 @@ def refresh_fact(
     replace_keys(fact, matchable_keys(corrections, ["flight_id"]), rows)
 
 
+def backfill_fact(
+    fact: VersionedTable, silver: DataFrame, members: Mapping[Dimension, DataFrame]
+) -> None:
+    """Append, as `backfilled`, the flights that `fact` dropped for an airport that came `late`.
+
+    The fact must hold flight_id. Flights that it has by now, however they got there, are skipped.
+    """
+    late = members[AIRPORT_DIMENSION].where("late")
+
+    def at_late_airports(rows: DataFrame) -> DataFrame:
+        for role in (ORIGIN, DESTINATION):
+            keys = late.select(AIRPORT_DIMENSION.key, "late").toDF(role.key_column, role.name)
+            rows = rows.join(keys, role.key_column, "left")
+        return rows.where("origin OR destination").drop("origin", "destination")
+
+    stored = fact.read().drop("backfilled")
+    resolved = at_late_airports(fact_rows(silver, members, stored.columns))
+    recovered = lacking_keys(resolved, at_late_airports(stored).select("flight_id"))
+    fact.append(recovered.withColumn("backfilled", F.lit(True)), widen=True)
+
+
+def refreshed_star(spark: SparkSession, data_dir: str, with_airport_updates: bool = False) -> Star:
+    """A stored star after the corrections, and on request the airports' updates before those."""
+    tables, fact = _stored_star(spark, data_dir)
+    if with_airport_updates:
+        updates = read_raw(spark, data_dir, "airport_updates")
+        overwrite_attributes(tables[AIRPORT_DIMENSION], AIRPORT_DIMENSION, updates)
+    refresh_fact(fact, read_raw(spark, data_dir, "flight_corrections"), _members(tables))
+    return Star(fact.read(), _members(tables))
+
+
 def stored_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, VersionedTable]:
     """The first loads of both dimensions, as new tables."""
     return _for_both_dimensions(spark, partial(stored_dimension, spark, data_dir))
@@ -162,7 +195,21 @@ def stored_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, Ver
 
 def stored_members(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
     """Store both dimensions as new tables, and read them back."""
-    return {each: table.read() for each, table in stored_dimensions(spark, data_dir).items()}
+    return _members(stored_dimensions(spark, data_dir))
+
+
+def _members(tables: Mapping[Dimension, VersionedTable]) -> dict[Dimension, DataFrame]:
+    return {dimension: table.read() for dimension, table in tables.items()}
+
+
+def _stored_star(
+    spark: SparkSession, data_dir: str
+) -> tuple[dict[Dimension, VersionedTable], VersionedTable]:
+    """New tables of both dimensions, and of the fact that keeps flight_id."""
+    tables = stored_dimensions(spark, data_dir)
+    silver = silver_rows(read_raw(spark, data_dir, "flights"))
+    rows = fact_rows(silver, _members(tables), TRACEABLE_FACT_COLUMNS)
+    return tables, work_table(spark, "fact").create(rows, BY_MONTH)
 
 
 def _for_both_dimensions(spark: SparkSession, step: Callable[[Dimension], object]) -> dict:
@@ -189,9 +236,14 @@ def fact_with_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, then carry the corrections through to it; return the refreshed fact."""
-    members = stored_members(spark, data_dir)
-    silver = silver_rows(read_raw(spark, data_dir, "flights"))
-    fact = work_table(spark, "fact")
-    fact.create(fact_rows(silver, members, TRACEABLE_FACT_COLUMNS), BY_MONTH)
-    refresh_fact(fact, read_raw(spark, data_dir, "flight_corrections"), members)
-    return fact.read()
+    return refreshed_star(spark, data_dir).fact
+
+
+@entry_point
+def late_airport_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, add the airports that only updates know, and recover their flights."""
+    tables, fact = _stored_star(spark, data_dir)
+    updates = read_raw(spark, data_dir, "airport_updates")
+    add_late_members(tables[AIRPORT_DIMENSION], AIRPORT_DIMENSION, updates)
+    backfill_fact(fact, silver_rows(read_raw(spark, data_dir, "flights")), _members(tables))
+    return fact.read().fillna({"backfilled": False})

@@ -5,6 +5,7 @@ from flightmart.plans.bronze_sql import BRONZE_AIRLINES, BRONZE_AIRPORTS, BRONZE
 from flightmart.plans.dimensions_sql import (
     AIRLINE_MEMBERS,
     AIRPORT_MEMBERS,
+    OVERWRITTEN_AIRPORT_MEMBERS,
     airline_dimension_of,
     airport_dimension_of,
 )
@@ -49,6 +50,17 @@ TRACEABLE_FACT = f"SELECT {_TRACEABLE_COLUMNS} FROM {star_join()}"
 
 CORRECTED_FACT = f"SELECT {_TRACEABLE_COLUMNS} FROM {star_join(CORRECTED_FLIGHTS)}"
 
+BACKFILLED_FACT = f"""
+    WITH grown AS ({OVERWRITTEN_AIRPORT_MEMBERS})
+    SELECT {_TRACEABLE_COLUMNS},
+        greatest(iata_airport_code_skey_origin, iata_airport_code_skey_dest)
+            > (SELECT count(*) FROM airports) AS backfilled
+    FROM ({SILVER_FLIGHTS}) flight
+    JOIN ({AIRLINE_MEMBERS}) carrier ON iata_airline_code = flight.airline
+    JOIN grown origin ON origin.iata_airport_code = origin_airport
+    JOIN grown destination ON destination.iata_airport_code = destination_airport
+"""
+
 
 def _keys_with_placeholders(members: str, code: str, used_codes: str) -> str:
     return f"""

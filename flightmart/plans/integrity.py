@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from flightmart.entry_points import entry_point
 from flightmart.operators.joins import join_per_key
 from flightmart.plans.dimensions import Dimension
-from flightmart.plans.fact import ROLES, Star, fact_rows, stored_members
+from flightmart.plans.fact import ROLES, Star, refreshed_star
 from flightmart.plans.figures import labelled_union
-from flightmart.plans.silver import silver_rows
-from flightmart.sources.raw import read_raw
-from flightmart.tables.versioned import work_table
 
 
 def star_findings(star: Star) -> DataFrame:
     """Per table and check, the number of `offending_rows`; 0 where the check passes.
 
     In a dimension: 'repeated_key', and 'code_open_twice' for current records that share a code
-    and so multiply flights. In the fact, per role: keys that name no member with the row's code.
+    and so multiply flights. In the fact, per role: keys that name no member, and, if the fact
+    has the role's code too, keys whose member has another.
     """
     findings = {"flights_fact": _fact_findings(star)}
     for dimension, members in star.members.items():
@@ -26,18 +24,18 @@ def star_findings(star: Star) -> DataFrame:
 
 
 def _fact_findings(star: Star) -> DataFrame:
-    rows, orphans = star.fact, {}
+    rows, checks = star.fact, {}
     for role in ROLES:
-        found = f"{role.name}_found"
-        members = star.members[role.dimension].selectExpr(
-            f"{role.dimension.key} AS {role.key_column}",
-            f"{role.dimension.code} AS {role.code_column}",
-            f"true AS {found}",
-        )
-        rows = join_per_key(rows, members.distinct(), [role.key_column, role.code_column], "left")
-        orphans[f"orphaned_{role.name}"] = F.count_if(F.col(found).isNull())
-    counts = rows.agg(*[count.alias(name) for name, count in orphans.items()])
-    return counts.unpivot([], list(orphans), "check_name", "offending_rows")
+        member, dimension = f"{role.name}_member", role.dimension
+        per_key = star.members[dimension].groupBy(F.col(dimension.key).alias(role.key_column))
+        members = per_key.agg(F.struct(F.min(dimension.code).alias("code")).alias(member))
+        rows = join_per_key(rows, members.dropna(), [role.key_column], "left")
+        checks[f"orphaned_{role.name}"] = F.col(member).isNull()
+        if role.code_column in star.fact.columns:
+            agrees = F.col(member)["code"].eqNullSafe(F.col(role.code_column))
+            checks[f"wrong_{role.name}_code"] = F.col(member).isNotNull() & ~agrees
+    counts = rows.agg(*[F.count_if(fails).alias(name) for name, fails in checks.items()])
+    return counts.unpivot([], list(checks), "check_name", "offending_rows")
 
 
 def _dimension_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -55,7 +53,5 @@ def _dimension_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
 
 @entry_point
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the star; return how many rows fail each check of its keys and codes."""
-    members = stored_members(spark, data_dir)
-    rows = fact_rows(silver_rows(read_raw(spark, data_dir, "flights")), members)
-    return star_findings(Star(work_table(spark, "fact").replace(rows).read(), members))
+    """Store the star and refresh it; return how many rows fail each check of its keys and codes."""
+    return star_findings(refreshed_star(spark, data_dir, with_airport_updates=True))

@@ -1,7 +1,7 @@
 """What the job in `integrity` returns, in DuckDB SQL."""
 
-# A star that was just built has no orphans and no repeated keys. Repeated codes come from bronze.
-FINDINGS_IN_A_NEW_STAR = """
+# A refresh must leave no orphans and no repeated keys. Repeated codes come from bronze.
+FINDINGS_IN_A_SOUND_STAR = """
     SELECT 'flights_fact' AS table_name, check_name, 0::BIGINT AS offending_rows
     FROM unnest(['orphaned_origin', 'orphaned_destination', 'orphaned_airline']) t(check_name)
     UNION ALL SELECT 'airlines_dim', 'repeated_key', 0

@@ -1,5 +1,7 @@
 """Silver: flights that have both actual clocks, with readable clocks and weekday names."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,24 @@ def build_silver(bronze: VersionedTable, silver: VersionedTable) -> VersionedTab
     Each step is one version, so the cleaning can be audited, and a build that was stopped goes
     on from the version it had reached.
     """
-    silver.clone_from(bronze)
+    for _ in silver_steps(bronze, silver):
+        continue
+    return silver
+
+
+def silver_steps(bronze: VersionedTable, silver: VersionedTable) -> Iterator[int]:
+    """Take the steps of `build_silver` that are left one by one, yielding each one's version."""
+    if not silver.exists():
+        silver.clone_from(bronze)
+        yield CLONED
     if silver.snapshot().version == CLONED:
         delete_where(silver, LACKS_ACTUAL_CLOCK)
+        yield PRUNED
     current = silver.snapshot()
     if current.version == PRUNED:
         rows = with_display_columns(silver.read(PRUNED))
         silver.replace(rows, current.partition_by, rebalance=False)
-    return silver
+        yield FINISHED
 
 
 def real_timestamps(flights: DataFrame) -> DataFrame:

@@ -1,21 +1,34 @@
 """Jobs on a table's versions: clones, time travel, history, the change feed and expiry."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.concurrency import concurrently
 from flightmart.entry_points import entry_point
 from flightmart.flights import latest_corrections
+from flightmart.operators.joins import join_per_key
 from flightmart.plans.bronze import stored_flights
 from flightmart.plans.figures import labelled_union, per_version
 from flightmart.plans.row_changes import ARRIVAL_COLUMNS, merge_arrivals
-from flightmart.plans.silver import LACKS_ACTUAL_CLOCK, build_silver, lacks_actual_clock
+from flightmart.plans.silver import (
+    CLONED,
+    LACKS_ACTUAL_CLOCK,
+    build_silver,
+    lacks_actual_clock,
+    silver_steps,
+)
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
+from flightmart.storage import unique_name
+from flightmart.tables.catalog import create_database, publish
 from flightmart.tables.commits import ExpiredVersionError
 from flightmart.tables.edits import delete_where
 from flightmart.tables.upkeep import changes_between, expire_versions
 from flightmart.tables.versioned import work_table
+from flightmart.workspace import checkpointed, work_folder
 
 
 @entry_point
@@ -92,3 +105,36 @@ def expire_old_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> Da
 
     versions = range(silver.snapshot().version + 1)
     return labelled_union("version", {version: outcome(version) for version in versions})
+
+
+@entry_point
+def sql_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name silver once; return what SQL sees of it as it is built, and after an expiry."""
+    database, silver = unique_name("flights_"), work_table(spark, "silver")
+    create_database(spark, database, work_folder(spark, "database"))
+
+    def monthly_rows(view: str, figure: str) -> DataFrame:
+        return spark.sql(f"SELECT month, count(*) AS {figure} FROM {database}.{view} GROUP BY month")
+
+    def per_named_version(figure: str) -> DataFrame:
+        readable = {}
+        for version in current:
+            with suppress(AnalysisException):
+                readable[version] = monthly_rows(f"silver_v{version}", figure)
+        return labelled_union("version", readable)
+
+    current = {}
+    for version in silver_steps(stored_flights(spark, data_dir), silver):
+        if version == CLONED:
+            publish(silver, database, "silver", versions=True)
+        width = F.lit(len(spark.sql(f"SELECT * FROM {database}.silver").columns))
+        rows = checkpointed(monthly_rows("silver", "current_rows"))
+        current[version] = rows.withColumn("current_columns", width)
+    before_expiry = checkpointed(per_named_version("version_rows"))
+    expire_versions(silver, keep=2)
+
+    operations = spark.sql(f"SELECT version, operation FROM {database}.silver_history")
+    figures = operations.join(labelled_union("version", current), "version")
+    for more in (before_expiry, per_named_version("rows_after_expiry")):
+        figures = join_per_key(figures, more, ["version", "month"], "left")
+    return figures.select("version", "month", *figures.drop("version", "month").columns)

@@ -41,3 +41,10 @@ VERSIONS_AFTER_EXPIRY = f"""
         AS row_count
     FROM (VALUES (0), (1), (2)) versions(version)
 """
+
+SILVER_SEEN_BY_NAME = f"""
+    SELECT version, month, ['CLONE', 'DELETE', 'REPLACE TABLE AS SELECT'][version + 1] AS operation,
+        row_count AS current_rows, column_count AS current_columns, row_count AS version_rows,
+        if(version > 0, row_count, NULL) AS rows_after_expiry
+    FROM ({SILVER_VERSIONS_BY_MONTH})
+"""

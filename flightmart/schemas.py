@@ -55,6 +55,10 @@ FLIGHT_CSV_LINES = StructType(
     _fields(file_name=StringType(), line_no=LongType(), line_text=StringType())
 )
 
+FLIGHT_CSV_MENDS = StructType(
+    _fields(mend_id=LongType()) + FLIGHT_CSV_LINES.fields + _fields(received_at=TimestampNTZType())
+)
+
 FLIGHT_CORRECTIONS = StructType(_fields(correction_id=LongType()) + FLIGHTS.fields)
 
 FLIGHT_WITHDRAWALS = StructType(

@@ -10,7 +10,11 @@ RECORDS_PER_FILE = 1_000_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a headered CSV file or folder. With `schema`, a record that doesn't fit fails the read.
 
@@ -27,4 +31,5 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export to a new folder of headered CSV files. Nulls and empty text become empty fields."""
-    rows.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    writer = rows.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)

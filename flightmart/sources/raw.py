@@ -7,6 +7,7 @@ from flightmart import schemas
 RAW_TABLES = {
     "flights": schemas.FLIGHTS,
     "flight_csv_lines": schemas.FLIGHT_CSV_LINES,
+    "flight_csv_mends": schemas.FLIGHT_CSV_MENDS,
     "flight_corrections": schemas.FLIGHT_CORRECTIONS,
     "flight_withdrawals": schemas.FLIGHT_WITHDRAWALS,
     "airlines": schemas.AIRLINES,

@@ -121,7 +121,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     airline_codes = ["XA", "XB", "XB", "07", "", None, None]
     airport_codes = ["AAA", "BBB", "BBB", "CCC", "DDD", "ÄÖÜ", "zzz", "", None]
-    return {
+    tables = {
         "flights": draw.with_copies([draw.flight(2**40 + n) for n in range(400)]),
         "flight_csv_lines": draw.random.sample(lines, len(lines)),
         "flight_corrections": draw.with_copies(corrections),
@@ -130,6 +130,17 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "airports": [*map(draw.airport, airport_codes), {}, {}],
         "airport_updates": draw.with_copies(updates),
     }
+    places = [*lines, {"file_name": None, "line_no": 2}, {"file_name": "A.CSV", "line_no": None}]
+    mends = [
+        {
+            **draw.random.choice(places),
+            "mend_id": n,
+            "line_text": draw.value(([draw.line(n)], [None, "", " ", "still,short"])),
+            "received_at": draw.moment(),
+        }
+        for n in range(500)
+    ]
+    return tables | {"flight_csv_mends": draw.with_copies(mends)}
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:

@@ -24,6 +24,8 @@ from flightmart.plans import (
     profiling_sql,
     quality,
     quality_sql,
+    quarantine,
+    quarantine_sql,
     row_changes,
     row_changes_sql,
     silver,
@@ -76,9 +78,10 @@ SQL_OF_JOB = {
     fact.fact_incremental_refresh: fact_sql.CORRECTED_FACT,
     fact.fact_with_inferred_members: fact_sql.LOSSLESS_FACT,
     fact.gold_flights_fact: fact_sql.FLIGHT_FACT,
+    fact.late_airport_backfill: fact_sql.BACKFILLED_FACT,
     history.fact_as_of_airports: history_sql.AIRPORTS_IN_FORCE,
     history.flight_record_history: history_sql.FLIGHT_REVISIONS,
-    integrity.star_integrity_check: integrity_sql.FINDINGS_IN_A_NEW_STAR,
+    integrity.star_integrity_check: integrity_sql.FINDINGS_IN_A_SOUND_STAR,
     layers.incremental_file_load: layers_sql.FIGURES_PER_FILE,
     layers.stream_bronze_ingest: layers_sql.STREAMED_BRONZE,
     layers.stream_fact_append: layers_sql.STREAMED_FACT,
@@ -102,6 +105,7 @@ SQL_OF_JOB = {
     profiling.sql_weekday_audit: profiling_sql.WEEKDAY_AGREEMENT,
     quality.flight_rule_validation: quality_sql.BROKEN_RULES,
     quality.refiled_flight_dedup: quality_sql.ONE_RECORD_PER_FLIGHT,
+    quarantine.quarantine_replay: quarantine_sql.LINES_AFTER_REPLAY,
     reliability.missing_delivery_days: reliability_sql.THIN_DAYS,
     reliability.restated_punctuality: reliability_sql.RESTATEMENTS,
     rotations.aircraft_turnarounds: rotations_sql.TURNAROUNDS,
@@ -124,6 +128,7 @@ SQL_OF_JOB = {
     versions.deep_clone_isolation: versions_sql.SOURCE_AND_CLONE_BY_MONTH,
     versions.expire_old_versions: versions_sql.VERSIONS_AFTER_EXPIRY,
     versions.read_earlier_versions: versions_sql.SILVER_VERSIONS_BY_MONTH,
+    versions.sql_tables_by_name: versions_sql.SILVER_SEEN_BY_NAME,
     versions.version_change_feed: versions_sql.NET_FLIGHT_CHANGES,
     warehouse.warehouse_build: fact_sql.FLIGHT_FACT_FROM_CSV,
     warehouse.warehouse_later_delivery: fact_sql.FLIGHT_FACT_FROM_CSV,

@@ -3,12 +3,20 @@
 from datetime import datetime
 
 from flightmart import schemas
-from flightmart.plans import history, history_sql
-from flightmart.plans.dimensions import AIRPORT_DIMENSION, add_placeholders, overwrite_attributes
+from flightmart.plans import fact, history, history_sql
+from flightmart.plans.dimensions import (
+    AIRLINE_DIMENSION,
+    AIRPORT_DIMENSION,
+    add_late_members,
+    add_placeholders,
+    overwrite_attributes,
+)
+from flightmart.plans.integrity import star_findings
 from flightmart.plans.summary import airline_summary, refresh_summary
 from flightmart.sources.literals import literal_frame
 from flightmart.sources.raw import read_raw
 from flightmart.tables.commits import Batch
+from flightmart.tables.versioned import work_table
 from tests.builders import flight, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
@@ -92,6 +100,52 @@ def test_the_summary_follows_moved_flights_lost_maxima_and_emptied_groups(spark,
         refresh_summary(table, flights, corrections, withdrawals, Batch("nightly", 0))
     assert table.snapshot().version == 1
     assert_rows(
-        table.read(),
+        table.read().drop("delay_counts"),
         [("XA", 2024, 1, 1, 0, 0), ("XA", 2024, 3, 1, 1, 20), ("XA", 2024, 4, 1, 0, 5)],
     )
+
+
+def members_with(spark, airport_members):
+    airlines = AIRLINE_DIMENSION.first_load(frame(spark, [{"iata_code": "XA"}], schemas.AIRLINES))
+    return {AIRLINE_DIMENSION: airlines, AIRPORT_DIMENSION: airport_members}
+
+
+def test_a_backfill_appends_each_dropped_flight_once(spark, table):
+    ends = [("AAA", "BBB"), ("NEW", "AAA"), ("NEW", "NEW"), ("NEW", "???")]
+    records = [flight(n, origin_airport=a, destination_airport=b) for n, (a, b) in enumerate(ends)]
+    silver = frame(spark, [*records, records[1]])
+    places = work_table(spark, "airports")
+    places.create(AIRPORT_DIMENSION.first_load(airports(spark, "AAA", "BBB")))
+    members = members_with(spark, places.read())
+    table.create(fact.fact_rows(silver, members, fact.TRACEABLE_FACT_COLUMNS))
+    first_files = set(table.read().inputFiles())
+
+    for _ in range(2):
+        add_late_members(places, AIRPORT_DIMENSION, updates(spark, ("NEW", 1, "n"), ("AAA", 1, "a")))
+        fact.backfill_fact(table, silver, members_with(spark, places.read()))
+    assert first_files < set(table.read().inputFiles())
+    assert_rows(
+        table.read().select("flight_id", fact.ORIGIN.key_column, "backfilled"),
+        [(0, 1, None), (1, 3, True), (1, 3, True), (2, 3, True)],
+    )
+
+
+def test_an_orphan_and_a_repeated_key_are_found_in_a_refreshed_star(spark, table):
+    known = AIRPORT_DIMENSION.first_load(airports(spark, "AAA", "BBB", "CCC"))
+    members = members_with(spark, known)
+    flights = frame(spark, [flight(1), flight(2)])
+    table.create(fact.fact_rows(flights, members, fact.TRACEABLE_FACT_COLUMNS))
+    moved = {"correction_id": 1, **flight(1, origin_airport="CCC")}
+    fact.refresh_fact(table, frame(spark, [moved], schemas.FLIGHT_CORRECTIONS), members)
+
+    damaged = known.where(f"{CODE} != 'CCC'").union(known.where(f"{CODE} = 'BBB'"))
+    assert_rows(
+        star_findings(fact.Star(table.read(), members_with(spark, damaged))).where(
+            "offending_rows > 0"
+        ),
+        [
+            ("flights_fact", "orphaned_origin", 1),
+            ("airports_dim", "repeated_key", 2),
+            ("airports_dim", "code_open_twice", 2),
+        ],
+    )

@@ -11,6 +11,7 @@ from flightmart.plans.integrity import star_findings
 from flightmart.plans.warehouse import QUARANTINE, Warehouse
 from flightmart.storage import unique_name
 from flightmart.tables.edits import delete_where
+from flightmart.tables.upkeep import compact
 from tests.builders import CSV_HEADER, Stop, csv_line, flight, stop_at
 from tests.comparison import assert_rows, rows_of
 
@@ -97,8 +98,18 @@ def test_later_changes_to_bronze_reach_the_fact(spark, source_dir, database, tmp
     assert first_files < set(fact.read().inputFiles())
     assert_rows(fact.read().select("month", "day"), [(3, 10), (3, 11), (4, 10)])
 
+    def derived_files(month):
+        files = fact.read().inputFiles() + warehouse.tables["silver_flights"].read().inputFiles()
+        return {path for path in files if f"/month={month}/" in path}
+
+    march, april = derived_files(3), derived_files(4)
+    compact(warehouse.tables["bronze_flights"], arrange_by=["origin_airport"])
+    warehouse.build(source_dir, database)
+    assert derived_files(3) == march
+
     delete_where(warehouse.tables["bronze_flights"], "flight_id = 1")
     warehouse.build(source_dir, database)
+    assert derived_files(4) == april
     assert_rows(fact.read().select("month", "day"), [(3, 11), (4, 10)])
 
 
@@ -113,6 +124,13 @@ def test_the_integrity_check_finds_keys_without_a_member(built):
     )
 
 
+def test_the_integrity_check_finds_keys_whose_member_has_another_code(built):
+    star = built.star()
+    members = {each: rows.replace("XA", "XB") for each, rows in star.members.items()}
+    findings = star_findings(Star(star.fact, members)).where("offending_rows > 0")
+    assert_rows(findings, [("flights_fact", "wrong_airline_code", 1)])
+
+
 def test_sql_users_see_the_tables_and_the_functions(spark, built, database, tmp_path):
     query = "SELECT flight_id, hhmm_to_minutes(arrival_time) AS minutes FROM silver_flights"
     output = str(tmp_path / "result")
