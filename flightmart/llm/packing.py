@@ -6,17 +6,20 @@ finds its place by its rank among the pieces of its length.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.bpe import ID_TYPE
 from flightmart.llm.tasks import stored
+from flightmart.operators.sizing import shuffle_partitions
 from flightmart.sources.literals import literal_frame
+from flightmart.tables.catalog import identifier
 
 # What a sequence may forgo, as a share of its capacity. The last gives first-fit decreasing.
 _FORGONE_SHARES = (0, 1 / 256, 1 / 64, 1 / 16, 1)
@@ -63,13 +66,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     new ones. Repeated rows each get a place of their own. A piece whose length is null or not from
     1 to `capacity` gets none: both columns are null. No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    fitting = pieces.where(F.col("length").between(1, capacity))
-    plan = minimum_slack_plan(dict(fitting.groupBy("length").count().collect()), capacity)
-    slots = literal_frame(spark, _slots(plan), _SLOTS)
-
-    ranked = _ranked_within_length(pieces)
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    orderable = [name for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    # Full pieces alone may be most of the table, so each length is dealt out to lanes.
+    lane = F.pmod(F.xxhash64(*map(identifier, orderable)), shuffle_partitions(spark))
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    dealt = pieces.select(F.struct("*").alias("row"), length.alias("length"), lane.alias("lane"))
+    dealt = stored(dealt, "pieces")
+
+    counts = dict(dealt.where("length > 0").groupBy("length").count().collect())
+    slots = literal_frame(spark, _slots(minimum_slack_plan(counts, capacity)), _SLOTS)
+    ranked = _ranked_within_length(dealt, [F.col("row")[name] for name in orderable])
     rank, length = F.col("rank"), ranked["length"]
     is_slot = (length == slots["length"]) & (rank >= F.col("low")) & (rank < F.col("high"))
     return ranked.join(F.broadcast(slots), is_slot, "left").select(
@@ -157,21 +164,11 @@ def _slots(plan: list[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += pattern.repeats
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Each piece as the struct `row`, with its `length` and its `rank` among that length's, from 0.
-
-    Full pieces alone may be most of the table. So each length is dealt out to lanes, and a lane
-    counts on from the lanes before it.
-    """
-    lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [name for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
-    content = [F.col("row")[name] for name in ordered]
-    dealt = pieces.select(F.struct("*").alias("row"), F.coalesce("length", F.lit(0)).alias("length"))
-    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64(*content), lanes))
-
+def _ranked_within_length(dealt: DataFrame, order: list[Column]) -> DataFrame:
+    """Number the pieces of each `length` from 0. A lane counts on from the lanes before it."""
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = dealt.groupBy("length", "lane").count()
     before = sizes.select("length", "lane", (up_to_lane - F.col("count")).alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*content))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*order))
     rank = (F.col("before") + in_lane - 1).alias("rank")
     return dealt.join(before, ["length", "lane"]).select("row", "length", rank)

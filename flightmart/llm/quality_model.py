@@ -8,22 +8,24 @@ from overfitting (Kiryo et al., 2017). The prior is estimated from the best bin
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.profiles import TextProfile
 from flightmart.llm.tasks import hash_sample, stored, text_bytes, with_computed
 
+Features = Mapping[str, Callable[[TextProfile], float]]
+
 # Counts are shares of their base plus this much, so that a handful of words proves little.
 _DAMPING = 5
 
 # The shape of a text, not its topic or language. Each feature lies between 0 and 1.
-FEATURES: dict[str, Callable[[TextProfile], float]] = {
+SHAPE_FEATURES: Features = {
     "symbols": lambda t: min(1, t.n_symbols / (t.n_words + _DAMPING)) ** 0.5,
     "punctuation": lambda t: t.n_punctuation / (t.word_chars + _DAMPING**2),
     "capitals": lambda t: t.n_capitals / (t.word_chars + _DAMPING**2),
@@ -44,8 +46,9 @@ _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 600, 0.05, 1e-3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model over `FEATURES`, and the share of good texts that it was fitted with."""
+    """A linear model over `features`, and the share of good texts that it was fitted with."""
 
+    features: Features
     weights: tuple[float, ...]
     bias: float
     prior: float
@@ -59,13 +62,17 @@ class QualityModel:
 
         def scores(texts: pa.Array) -> list:
             has_word = [bool(text.strip()) for text in texts.to_pylist()]
-            return [_sigmoid((_features(texts) * self.weights).sum(axis=1) + self.bias) * has_word]
+            margins = (_measured(texts, self.features) * self.weights).sum(axis=1) + self.bias
+            return [_sigmoid(margins) * has_word]
 
         return with_computed(docs, text_bytes(), scores, "score double")
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    features: Features = SHAPE_FEATURES,
+    sample_rows: int = 20_000,
 ) -> QualityModel:
     """Learn from `docs`, of which those whose `doc_id` is in `trusted_ids` are known to be good.
 
@@ -76,30 +83,33 @@ def fit_quality_model(
     """
     texts = docs.select("doc_id", "text").where(F.col("text").rlike(r"\S"))
     measured = with_computed(
-        texts, text_bytes(), lambda batch: [_features(batch).tolist()], "features array<double>"
+        texts,
+        text_bytes(),
+        lambda batch: [_measured(batch, features).tolist()],
+        "features array<double>",
     )
     key = F.xxhash64("doc_id", "text").alias("key")
     corpus = stored(measured.select("doc_id", key, "features"), "features")
     trusted = stored(corpus.join(trusted_ids.select("doc_id"), "doc_id", "semi"), "trusted")
     good, mixed = _sample(trusted, sample_rows), _sample(corpus, sample_rows)
     if not len(good) or not len(mixed):
-        return QualityModel((0.0,) * len(FEATURES), math.inf, 1.0)
+        return QualityModel(features, (0.0,) * len(features), math.inf, 1.0)
 
     first_scorer = _minimise(_separation_slopes, good, mixed)
     prior = _best_bin_prior(_histogram(trusted, *first_scorer), _histogram(corpus, *first_scorer))
     weights, bias = _minimise(lambda *scores: _risk_slopes(*scores, prior), good, mixed)
-    return QualityModel(tuple(weights.tolist()), bias, prior)
+    return QualityModel(features, tuple(weights.tolist()), bias, prior)
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _measured(texts: pa.Array, features: Features) -> np.ndarray:
     profiles = map(TextProfile, texts.to_pylist())
-    rows = [[feature(profile) for feature in FEATURES.values()] for profile in profiles]
-    return np.array(rows, float).reshape(-1, len(FEATURES))
+    rows = [[feature(profile) for feature in features.values()] for profile in profiles]
+    return np.array(rows, float).reshape(-1, len(features))
 
 
 def _sample(measured: DataFrame, size: int) -> np.ndarray:
-    rows = sorted(hash_sample(measured.drop("doc_id"), F.col("key"), size, measured.count()).collect())
-    return np.array([row.features for row in rows])
+    drawn = hash_sample(measured.select("key", "features"), F.col("key"), size, measured.count())
+    return np.array([row.features for row in sorted(drawn.collect())])
 
 
 def _separation_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +134,7 @@ def _minimise(slopes: Callable, good: np.ndarray, mixed: np.ndarray) -> tuple[np
     """The weights and bias that minimise a loss, by Adam steps on standardised features."""
     centre, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.05
     samples = [np.c_[(rows - centre) / scale, np.ones(len(rows))] for rows in (good, mixed)]
-    theta, momentum, energy = np.zeros((3, len(FEATURES) + 1))
+    theta, momentum, energy = np.zeros((3, len(centre) + 1))
     for step in range(1, _STEPS + 1):
         per_text = slopes(*(_sigmoid(rows @ theta) for rows in samples))
         gradient = sum(slope @ rows for slope, rows in zip(per_text, samples))
@@ -138,7 +148,7 @@ def _minimise(slopes: Callable, good: np.ndarray, mixed: np.ndarray) -> tuple[np
 
 def _histogram(measured: DataFrame, weights: np.ndarray, bias: float) -> np.ndarray:
     """How many of all the texts fall in each bin of the score."""
-    margin: Column = sum(F.col("features")[n] * weight for n, weight in enumerate(weights.tolist()))
+    margin = sum(F.col("features")[n] * weight for n, weight in enumerate(weights.tolist()))
     score_bin = F.floor(_SCORE_BINS / (1 + F.exp(-margin - bias))).alias("bin")
     counts = np.zeros(_SCORE_BINS + 1)
     for number, count in measured.groupBy(score_bin).count().collect():

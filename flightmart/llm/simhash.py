@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from flightmart.llm.tasks import stored, text_bytes, with_computed
 from flightmart.operators.graph import connected_components
+from flightmart.tables.catalog import identifier
 
 _HASH_SEED = 42
 _BUCKET = ["mask", "bits"]
@@ -59,12 +60,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`: one with its smallest `doc_id`.
 
-    All columns stay as they are. Rows that share a `doc_id` are taken for one document, and rows
-    whose `doc_id` is null go.
+    All columns stay as they are. Rows that share a `doc_id` stay or go together, once per text,
+    and a row whose `doc_id` is null stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    kept = docs.join(later, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(*map(identifier, docs.columns))
 
 
 def close_pairs(classes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
@@ -118,4 +120,4 @@ def _verified_pairs(keyed: DataFrame, max_distance: int) -> DataFrame:
     src = keyed.selectExpr(*_BUCKET, "node AS src", "fingerprint AS one")
     dst = keyed.selectExpr(*_BUCKET, "node AS dst", "fingerprint AS other")
     is_close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance
-    return src.join(dst, _BUCKET).where(is_close & (F.col("src") < F.col("dst"))).select("src", "dst")
+    return src.join(dst, _BUCKET).where("src < dst").where(is_close).select("src", "dst")

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightmart.session import session_defaults, set_defaults
-from flightmart.storage import Folder, unique_name
-from flightmart.workspace import staged, work_folder
+from flightmart.storage import unique_name
+from flightmart.workspace import own_work_folder, staged
 
 # A task's arrays take some twenty times the bytes of its batch.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
@@ -32,8 +32,9 @@ def prepare_tasks(spark: SparkSession) -> None:
     """Let executors import this package, and keep batches small unless the session has a size."""
     set_defaults(spark, _SMALL_BATCHES)
     if spark.sparkContext not in _SUPPLIED:
-        folder, name = Folder(spark, work_folder(spark, "code")), f"{unique_name('llm-')}.zip"
+        folder, name = own_work_folder(spark, "code"), f"{unique_name('flightmart-')}.zip"
         folder.publish_bytes(name, _package_archive())
+        folder.remove_at_exit()
         spark.sparkContext.addPyFile(f"{folder.qualified_path}/{name}")
         _SUPPLIED.add(spark.sparkContext)
 

@@ -50,7 +50,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, "")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "fingerprint"), [(1, "x"), (2, "x"), (5, "x")])
+    assert_rows(kept.select("doc_id", "fingerprint"), [(1, "x"), (2, "x"), (5, "x"), (None, "x")])
 
 
 def test_an_empty_table(spark):
