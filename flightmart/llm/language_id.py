@@ -29,7 +29,7 @@ MAX_LANGUAGES = 500
 # A long text soon becomes its own dictionary, so it is encoded in blocks that each start afresh.
 _BLOCK_BYTES = 4096
 _EXCERPT_CHARS = 256
-_LEVEL = 3
+_LEVEL = 6
 
 _LETTER = regex.compile(r"\p{L}")
 _TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
