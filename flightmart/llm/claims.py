@@ -96,7 +96,8 @@ def map_with_first_claims[Things: Keyed](
     def stake(key: tuple, rows: pa.Table) -> pa.Table:
         chunk = _chunk_of(rows)
         things = derive(chunk)
-        buckets, claims = _distinct_claims(slots_of(things), chunk.doc_ids[things.text], things.place)
+        holders = chunk.doc_ids[things.text]
+        buckets, claims = _distinct_claims(slots_of(things), holders, things.place)
         return _parcels(np.full(len(claims), key[0].as_py()), buckets, claims, parcel_schema)
 
     def settle(key: tuple, parcels: pa.Table) -> pa.Table:

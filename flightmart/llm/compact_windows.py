@@ -48,7 +48,7 @@ class Windows:
 
 
 def shingles_of(data: np.ndarray, offsets: np.ndarray, words_per_shingle: int) -> Shingles:
-    """Shingle the texts between `offsets`. Words lie between ASCII white space; A to Z is a to z."""
+    """Shingle the texts between `offsets`, split at ASCII white space and in ASCII lower case."""
     in_word = np.concatenate([[False], _IS_WORD_BYTE[data], [False]])
     is_edge = in_word[1:] != in_word[:-1]
     is_edge[offsets] = True

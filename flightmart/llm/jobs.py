@@ -93,7 +93,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out_of_quality().alias("held_out"), "score", predicted)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)

@@ -65,7 +65,8 @@ class LanguageModel:
                     margins[row] = max(0, 1 - sizes.pop(best) / min(sizes))
             return [names[closest], margins]
 
-        found = with_computed(docs, text_bytes(), classify, "closest_language string, margin double")
+        fields = "closest_language string, margin double"
+        found = with_computed(docs, text_bytes(), classify, fields)
         accepted = F.when(F.col("margin") >= min_margin, F.col("closest_language"))
         return found.withColumn("language", accepted.otherwise(UNDETERMINED))
 

@@ -133,7 +133,9 @@ class MultiIndex:
         return asked.mapInArrow(walk, _VISITS)
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 16_384, block_rows: int = 2048) -> MultiIndex:
+def build_index(
+    vectors: DataFrame, sample_rows: int = 16_384, block_rows: int = 2048
+) -> MultiIndex:
     """Index every usable `embedding` of `vectors` under its `vec_id`.
 
     The centroids are fitted on about `sample_rows` vectors, and their number grows with the table.
@@ -160,7 +162,8 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, block_rows: int =
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
 
     layout = {"cell": np.arange(len(sizes)), "first": offsets_of(sizes)[:-1], "size": sizes}
-    placed = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(layout))), "cell")
+    cells = vectors.sparkSession.createDataFrame(pa.table(layout))
+    placed = entries.join(F.broadcast(cells), "cell")
     block = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id"), "size")) / block_rows)
     blocks = placed.groupBy(block.alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("cell", "vec_id", "vector"))).alias("entries")

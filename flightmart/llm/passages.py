@@ -112,7 +112,7 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
         .groupBy("source_id", "lane")
         .agg(F.collect_list(asked).alias("asked"))
     )
-    sources = docs.select(F.col("doc_id").cast("long").alias("source_id"), text_bytes().alias("text"))
+    sources = docs.select(F.col("doc_id").cast("long"), text_bytes()).toDF("source_id", "text")
     pairs = per_source.join(sources, "source_id").select("source_id", "text", "asked")
     schema = arrow_schema(_PASSAGES)
 

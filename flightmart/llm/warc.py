@@ -160,7 +160,8 @@ def _responses_in_force(index: DataFrame, slice_seconds: int) -> DataFrame:
     instants = instants.withColumn("slice", F.floor(F.unix_seconds("warc_date") / slice_seconds))
 
     def before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("latest", ignorenulls=True).over(earlier)
 
     slices = instants.groupBy("url", "slice").agg(F.max("latest").alias("latest"))

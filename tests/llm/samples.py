@@ -38,8 +38,8 @@ CLASHING_NAMES = (
 
 
 def words(seed: int, count: int, language: str = "north") -> list[str]:
-    random = Random(seed)
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
+    random, syllables = Random(seed), SYLLABLES[language]
+    return ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(count)]
 
 
 def prose(seed: int, count: int = 80, language: str = "north") -> str:
@@ -68,4 +68,5 @@ def documents(spark: SparkSession, texts: Mapping | Iterable[tuple]) -> DataFram
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("x")))

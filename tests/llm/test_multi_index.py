@@ -33,8 +33,8 @@ def recall(found, truth):
 
 
 def test_the_walk_meets_every_cell_in_order_of_summed_distance():
-    random = np.random.default_rng(0)
-    grid, query = Grid(random.normal(size=(7, 3)), random.normal(size=(5, 2))), random.normal(size=5)
+    draw = np.random.default_rng(0).standard_normal
+    grid, query = Grid(draw((7, 3)), draw((5, 2))), draw(5)
     distances = [math.dist(query, [*front, *back]) for front in grid.front for back in grid.back]
     assert list(grid.nearest_cells(query)) == np.argsort(distances).tolist()
 
@@ -72,8 +72,8 @@ def test_unusable_and_repeated_rows_with_clashing_columns(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    index = build_index(embeddings(spark, []))
-    assert index.search(embeddings(spark, [(1, [1.0])]), 3, index.candidates_for_recall(3)).isEmpty()
+    index, query = build_index(embeddings(spark, [])), embeddings(spark, [(1, [1.0])])
+    assert index.search(query, 3, index.candidates_for_recall(3)).isEmpty()
 
 
 def test_the_job_on_the_sample(spark, sample_dir):

@@ -89,7 +89,8 @@ def test_one_length_that_most_pieces_have_is_spread_over_tasks(spark):
 
 
 def test_sequences_hold_the_pieces_in_order(spark):
-    encoded = literal_frame(spark, [(1, packed_ids(5)), (2, packed_ids(6, 7))], "doc_id long, ids binary")
+    rows = [(1, packed_ids(5)), (2, packed_ids(6, 7))]
+    encoded = literal_frame(spark, rows, "doc_id long, ids binary")
     gathered = sequences(pack(cut_pieces(encoded, 8, end_id=0), 8))
     assert_rows(gathered, [(0, packed_ids(6, 7, 0, 5, 0), [2, 1], [0, 3])])
 

@@ -17,10 +17,11 @@ PLANTED = {TOO_SHORT: prose(150, 9), COPY: CLEAN[90], QUOTING: f"{prose(152)}\n{
 
 
 def write_tables(spark, folder, texts):
-    docs = with_clashing_columns(documents(spark, texts)).withColumn("lang", F.lit(None).cast("string"))
-    docs.withColumn("n_chars", F.length("text")).write.parquet(str(folder / "documents.parquet"))
+    docs = documents(spark, texts).selectExpr("*", "string(NULL) AS lang", "length(text) n_chars")
+    with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1) for n in texts if n not in JUNK and n % 2 == 0] + [(200, 0), (1, None)]
-    literal_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = literal_frame(spark, labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

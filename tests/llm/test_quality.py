@@ -56,8 +56,8 @@ def test_rules_are_ordered_by_what_they_still_reject_per_cost(spark):
 
 
 def test_a_rejected_text_meets_no_further_rule(spark):
-    steps = in_order([Rule("empty", lambda t: not t.n_words), Rule("one", lambda t: 1 // t.n_words)])
-    judged = apply_cascade(documents(spark, {0: "", 1: "a", 2: "a b"}), steps)
+    rules = [Rule("empty", lambda t: not t.n_words), Rule("one", lambda t: 1 / t.n_words == 1)]
+    judged = apply_cascade(documents(spark, {0: "", 1: "a", 2: "a b"}), in_order(rules))
     assert_rows(judged.select("doc_id", "rejected_by"), [(0, "empty"), (1, "one"), (2, None)])
 
 

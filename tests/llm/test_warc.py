@@ -73,7 +73,7 @@ def test_only_the_latest_strictly_earlier_full_response_counts(spark):
         b"",
         b"\xff\xfe not a record",
     ]
-    unresolved = [(name, "no_earlier_response", None) for name in ("too-early", "no-date", "no-url")]
+    unresolved = [(n, "no_earlier_response", None) for n in ("too-early", "no-date", "no-url")]
     assert_rows(
         resolved(spark, records).select("record_id", "outcome", "payload"),
         [("repeated", "resolved", b"tie-b")] * 2
@@ -126,7 +126,8 @@ def test_slices_of_time_do_not_change_the_as_of_join(spark):
         (name, max((f for f in full if f[2] == url and f[0] < second), default=(0, None))[1])
         for second, name, url in unchanged
     ]
-    assert_rows(resolved(spark, records, slice_seconds=9).select("record_id", "response_id"), expected)
+    result = resolved(spark, records, slice_seconds=9)
+    assert_rows(result.select("record_id", "response_id"), expected)
 
 
 def test_the_revisits_of_one_page_are_spread_over_tasks_and_stay_in_the_jvm(spark):
