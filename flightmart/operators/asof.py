@@ -1,9 +1,9 @@
 """As-of joins: each row gets its key's record nearest in time, without meeting all the others.
 
-Time is cut into slices that hold equal shares of the rows. Rows and records are laid on one timeline
-per key and slice, and each record is carried along to the rows after it. A slice opens with the last
-record before it, which is worked out from the records alone. So the rows are shuffled once, and a
-hot key is spread over all slices. Times are integers.
+Time is cut into slices that hold equal shares of the rows. Rows and records are laid on a timeline
+per key and slice, and each record is carried along to the rows after it. A slice opens with the
+last record before it, which is worked out from the records alone. So the rows are shuffled once,
+and a hot key is spread over all slices. Times are integers.
 """
 
 from __future__ import annotations
@@ -37,10 +37,11 @@ class TimeSlices:
         cls, rows: DataFrame, keys: Sequence[str], time: str, identity: Sequence[str]
     ) -> TimeSlices:
         shares = ", ".join(f"{number / MAX_SLICES}D" for number in range(1, MAX_SLICES))
+        moment, accuracy = _moment(time, identity), 4 * MAX_SLICES
         count, distinct_keys, cuts = rows.agg(
             F.count("*"),
             F.approx_count_distinct(F.xxhash64(*keys)),
-            F.expr(f"percentile_approx({_moment(time, identity)}, array({shares}), {MAX_SLICES * 4})"),
+            F.expr(f"percentile_approx({moment}, array({shares}), {accuracy})"),
         ).first()
         cuts, wanted = cuts or [], count // (_ROWS_PER_KEY_AND_SLICE * max(1, distinct_keys))
         stride = max(1, MAX_SLICES // max(1, wanted))

@@ -121,7 +121,8 @@ def airports_in_force(flights: DataFrame, airports: DataFrame, updates: DataFram
     due = with_due_minute(flights).select("flight_id", "due", *codes)
     slices = TimeSlices.of(due, codes[:1], "due", ["flight_id"])
     # Flights are due at whole minutes, so an update counts from the first one at or after it.
-    effective = (-period_number(-epoch_micros(F.col("effective_at")), MICROS_PER_MINUTE)).alias("due")
+    micros = epoch_micros(F.col("effective_at"))
+    effective = period_number(micros + (MICROS_PER_MINUTE - 1), MICROS_PER_MINUTE).alias("due")
     name = F.when(F.col("update").isNull(), F.col("listed_name")).otherwise(F.col("update.airport"))
 
     def resolve(rows: DataFrame, role: Role) -> DataFrame:

@@ -114,7 +114,7 @@ def sql_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     create_database(spark, database, work_folder(spark, "database"))
 
     def monthly_rows(view: str, figure: str) -> DataFrame:
-        return spark.sql(f"SELECT month, count(*) AS {figure} FROM {database}.{view} GROUP BY month")
+        return spark.sql(f"SELECT month, count(*) AS {figure} FROM {database}.{view} GROUP BY 1")
 
     def per_named_version(figure: str) -> DataFrame:
         readable = {}

@@ -41,7 +41,7 @@ def read_by_headers(spark: SparkSession, folder: str) -> DataFrame:
     groups = _files_by_header(spark, folder)
     if not groups:
         raise ValueError(f"{folder} holds no CSV file with a header")
-    parts = [read_csv(spark, paths, _text_schema(header), multiline=True) for header, paths in groups]
+    parts = [read_csv(spark, paths, _text_schema(line), multiline=True) for line, paths in groups]
     text = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
     values = {name: F.col("`" + name.replace("`", "``") + "`") for name in text.columns}

@@ -38,7 +38,7 @@ _MATCH_COLUMNS = ("flight_id", "arrival_delay", "received_at")
 def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTable:
     """Store each flight once as the event of its filing, for `merge_changes_job` to update.
 
-    The table has one settled event per flight, and in partitions of their own those still `pending`.
+    The table has one settled event per flight. Those still `pending` have partitions of their own.
     """
     alone, repeated = split_off_repeats(flights, "flight_id")
     events = filing_events(alone.union(repeated.distinct())).withColumn("pending", F.lit(False))

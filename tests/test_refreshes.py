@@ -120,8 +120,9 @@ def test_a_backfill_appends_each_dropped_flight_once(spark, table):
     table.create(fact.fact_rows(silver, members, fact.TRACEABLE_FACT_COLUMNS))
     first_files = set(table.read().inputFiles())
 
+    reports = updates(spark, ("NEW", 1, "n"), ("AAA", 1, "a"))
     for _ in range(2):
-        add_late_members(places, AIRPORT_DIMENSION, updates(spark, ("NEW", 1, "n"), ("AAA", 1, "a")))
+        add_late_members(places, AIRPORT_DIMENSION, reports)
         fact.backfill_fact(table, silver, members_with(spark, places.read()))
     assert first_files < set(table.read().inputFiles())
     assert_rows(

@@ -92,11 +92,11 @@ def test_thin_days_include_lost_last_days_and_the_second_week(spark):
 
 
 def test_restatements(spark):
-    later = datetime(2024, 3, 11)
-    flights = frame(spark, [flight(1), flight(1), flight(2), flight(3, arrival_delay=20), flight(4)])
-    restated = [flight(1, arrival_delay=15, received_at=later), flight(2, month=4, received_at=later)]
+    later = {"received_at": datetime(2024, 3, 11)}
+    flights = frame(spark, [*map(flight, [1, 1, 2, 4]), flight(3, arrival_delay=20)])
+    restated = [flight(1, arrival_delay=15, **later), flight(2, month=4, **later)]
     corrections = [{"correction_id": n, **record} for n, record in enumerate(restated)]
-    withdrawals = [{"withdrawal_id": 1, "flight_id": 4, "received_at": later}]
+    withdrawals = [{"withdrawal_id": 1, "flight_id": 4, **later}]
     changes = change_events(
         frame(spark, corrections, schemas.FLIGHT_CORRECTIONS),
         frame(spark, withdrawals, schemas.FLIGHT_WITHDRAWALS),
