@@ -205,7 +205,7 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_lengt
     for low in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         block = data[low : low + _WINDOWS_AT_ONCE + width - 1]
         hashes = arrays.byte_window_hashes(block, anchor_length)
-        least = arrays.sliding(hashes, np.minimum, width, anchor_length)
+        least = arrays.sliding(hashes, np.minimum, width - anchor_length + 1)
         changed = np.flatnonzero(arrays.changes(least) | is_break[low : low + len(least)])
         starts.append(low + changed)
         keys.append(arrays.mixed(least[changed]))
