@@ -12,7 +12,7 @@ from flightmart.session import set_defaults
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # The most rows in a segment, and so the most that an edit rewrites for the sake of one row.
-SEGMENT_ROWS = Limit("spark.flightmart.segmentRows", 10_000_000)
+SEGMENT_ROWS = Limit("spark.flightmart.segmentRows", 20_000_000)
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -13,12 +13,13 @@ from flightmart.operators.changes import row_differences
 from flightmart.operators.joins import lacking_keys
 from flightmart.storage import Folder, Release, release, unneeded_folders
 from flightmart.tables.catalog import withdraw_versions
-from flightmart.tables.commits import WRITE_ID, Commit, Segment
+from flightmart.tables.commits import PART_ID, WRITE_ID, Commit, Segment
 from flightmart.tables.files import SEGMENT_ROWS
 from flightmart.tables.versioned import VersionedTable, per_segment
 
 TARGET_FILE_BYTES = 256 << 20
 JOINED_AT_ONCE = 8
+SMALL_SEGMENT_SHARE = 1 / 32
 
 # The operation that moves rows to other files and changes none.
 COMPACT = "COMPACT"
@@ -80,18 +81,23 @@ def growth_since(table: VersionedTable, version: int) -> Growth | None:
 def join_small_segments(table: VersionedTable) -> None:
     """Keep the segments of a table that is appended to without end few, at little cost.
 
-    Once a partition has several segments of about the same size, they become one. So a row is
-    rewritten only each time its segment grows severalfold, and never in a half-full segment.
+    Once a partition has several small segments of about the same size, they become one. So a row
+    is rewritten only when its segment grows severalfold, and not at all once that is large.
     """
-    base, half_full = table.snapshot(), SEGMENT_ROWS.of(table.spark) / 2
+    base, full = table.snapshot(), SEGMENT_ROWS.of(table.spark)
     alike: dict[tuple, set[Segment]] = defaultdict(set)
     for segment in base.segments:
-        if segment.row_count < half_full:
+        if segment.row_count < SMALL_SEGMENT_SHARE * full:
             alike[segment.partition, int(math.log(segment.row_count, JOINED_AT_ONCE))].add(segment)
-    if small := set().union(*(each for each in alike.values() if len(each) >= JOINED_AT_ONCE)):
-        rows = table.scan(base, small).hint("rebalance", *base.partition_by)
-        written = table.write_segments(rows, base.partition_by, rebalance=False)
-        table.commit(base, COMPACT, [s for s in base.segments if s not in small] + written)
+    groups = [group for group in alike.values() if len(group) >= JOINED_AT_ONCE]
+    if not groups:
+        return
+    small = set().union(*groups)
+    lanes = math.ceil(max(sum(segment.row_count for segment in group) for group in groups) / full)
+    lane = F.pmod(F.xxhash64(WRITE_ID, PART_ID), lanes)
+    rows = table.scan_with_places(base, small).repartition(*base.partition_by, lane)
+    written = table.write_segments(rows.drop(WRITE_ID, PART_ID), base.partition_by, rebalance=False)
+    table.commit(base, COMPACT, [each for each in base.segments if each not in small] + written)
 
 
 def compact(
