@@ -41,6 +41,10 @@ BIN_BYTES = Limit("spark.flightmart.suffixBinBytes", 3 << 20)
 
 # Bins are planned this many times smaller than their limit, which leaves room for uneven ones.
 _HEADROOM = 6
+
+# A huge text is cut into passages of about this size. If it keeps repeating itself, most are equal.
+_PASSAGE_BYTES = 1 << 18
+
 _WINDOWS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 16
 
@@ -93,9 +97,9 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Every occurrence of each maximal repeat of `min_length` bytes or more in several documents.
 
     Gives `repeat_id`, `length`, `source_id` (the repeat's smallest `doc_id`), and the occurrence's
-    `doc_id` and byte `start`. Repeats are maximal within passages: one that crosses from one route
-    to another, as where a part of it occurs in a still earlier document or in a crowded bin, comes
-    as a chain of overlapping repeats. Nulls take no part, and repeated rows count once.
+    `doc_id` and byte `start`. Repeats are maximal within passages. One that crosses into another,
+    because a part of it is in a still earlier document, its bin is crowded or its text is huge,
+    comes as a chain of overlapping repeats. Nulls take no part, and repeated rows count once.
 
     Nested repeats, as in a text that keeps repeating itself, can have far more occurrences than the
     text has bytes. `remove_repeats` never lists those.
@@ -114,7 +118,7 @@ def _occurrences(docs: DataFrame, min_length: int, report: _Report) -> DataFrame
         return _anchor_runs(chunk.data, chunk.offsets, min_length, anchor_length)
 
     def shared_passages(chunk: Chunk, runs: _Runs, firsts: FirstClaims) -> list:
-        text, start, size, route = _passages(runs, firsts.which, firsts.doc_id, min_length)
+        text, start, size, route = _passages(runs, firsts, min_length)
         begin = chunk.offsets[text] + start
         passages = arrays.excerpts(chunk.data, begin, begin + size)
         return [chunk.doc_ids[text], chunk.text_keys[text], start, route, passages]
@@ -170,12 +174,13 @@ def _cut_finer(crowd: DataFrame, min_length: int, anchor_length: int) -> DataFra
         for batch in batches:
             data, offsets = arrays.flat_bytes(batch["passage"])
             runs = _anchor_runs(data, offsets, min_length, anchor_length)
-            parts = _passages(runs, slice(None), runs.key.view(np.int64), min_length)
-            for low in range(0, len(parts[0]), _ROWS_AT_ONCE):
-                text, start, size, route = (part[low : low + _ROWS_AT_ONCE] for part in parts)
-                passages = arrays.excerpts(data, offsets[text] + start, offsets[text] + start + size)
-                inherited = batch.drop_columns("passage").take(text).columns
-                yield batch_of([*inherited, start, route, passages], schema)
+            for low in range(0, len(runs.key), _ROWS_AT_ONCE):
+                some = slice(low, low + _ROWS_AT_ONCE)
+                begin = offsets[runs.text[some]] + runs.place[some]
+                passages = arrays.excerpts(data, begin, begin + runs.count[some] + min_length - 1)
+                inherited = batch.drop_columns("passage").take(runs.text[some]).columns
+                routes = runs.key[some].view(np.int64)
+                yield batch_of([*inherited, runs.place[some], routes, passages], schema)
 
     return crowd.select("digest", "first_doc", "last_doc", "passage").mapInArrow(cut, fields)
 
@@ -216,13 +221,11 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_lengt
     return _Runs(key[within], text[within], (start - offsets[text])[within], count[within])
 
 
-def _passages(
-    runs: _Runs, which: np.ndarray | slice, routes: np.ndarray, width: int
-) -> tuple[np.ndarray, ...]:
-    """The text, start, size and route of each stretch of adjoining runs with the same route."""
-    text, place, count = runs.text[which], runs.place[which], runs.count[which]
-    skipped_windows = place - arrays.offsets_of(count)[:-1]
-    firsts = np.flatnonzero(arrays.changes(text, routes, skipped_windows))
+def _passages(runs: _Runs, shared: FirstClaims, width: int) -> tuple[np.ndarray, ...]:
+    """The text, start, size and route of each stretch of shared runs with the same route."""
+    text, place, count = runs.text[shared.which], runs.place[shared.which], runs.count[shared.which]
+    skipped_windows, routes = place - arrays.offsets_of(count)[:-1], shared.doc_id
+    firsts = np.flatnonzero(arrays.changes(text, routes, skipped_windows, place // _PASSAGE_BYTES))
     return text[firsts], place[firsts], np.add.reduceat(count, firsts) + width - 1, routes[firsts]
 
 

@@ -112,3 +112,9 @@ def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
         size = len(sample_texts[doc_id].encode())
         expected.append((doc_id, size, size - len(kept), len(runs), sha256(kept).hexdigest()))
     assert_rows(jobs.repeat_removal_report(spark, sample_dir), expected)
+
+
+def test_huge_texts_that_repeat_one_letter(spark):
+    docs = documents(spark, {1: "a" * 3_000_000, 2: "<" + "a" * 4_000_000 + ">"})
+    cleaned = remove_repeats(docs).selectExpr("doc_id", "n_removed", "length(kept_text)")
+    assert_rows(cleaned, [(1, 0, 3_000_000), (2, 4_000_000, 2)])
