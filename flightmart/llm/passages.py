@@ -7,13 +7,15 @@
 3. A second interval join, across the bands, keeps the subsequences for which enough signatures
    were seen earlier.
 4. These are laid beside each of their sources, and verified by exact Jaccard similarity.
+5. A source that holds most of a passage, but not enough, hides the true copies from each other.
+   So the excerpts that fail are searched once more, among themselves and with more hashes.
 
 Nothing is reported unverified. The search is probabilistic: a passage of the least length and the
 least similarity is found some 98 times in 100, and a longer or closer one nearly always.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,16 @@ from flightmart.llm.compact_windows import (
 )
 from flightmart.llm.spans import cut_spans
 from flightmart.llm.tasks import arrow_schema, batch_of, stored, text_bytes
+from flightmart.operators.dedup import first_per_key
+from flightmart.operators.numbering import number_rows
 
 _CANDIDATES = (
     "source_id long, lane long, doc_id long, text_key long, start long, source_word long, "
     "excerpt binary"
 )
-_PASSAGES = (
+_OUTCOMES = (
     "doc_id long, text_key long, start long, end long, source_id long, source_start long, "
-    "source_end long, similarity double"
+    "source_end long, similarity double, failed_excerpt binary"
 )
 
 
@@ -94,11 +98,44 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
 
     Gives `doc_id`, the bytes from `start` up to `end`, and the same of the source. A passage is a
     run of windows of `min_words` words, less any words at its ends that the source lacks;
-    `similarity` is the lowest among them. Passages with different sources may overlap.
+    `similarity` is the lowest among them. Each comes once, with its earliest source, but passages
+    may overlap.
 
     Rows whose `doc_id` or `text` is null, and texts of too few words, take no part. Rows that share
     a `doc_id` are not each other's source, and `text_key` tells their texts apart.
     """
+    outcomes = _searched(docs, search)
+    found = outcomes.where("failed_excerpt IS NULL").drop("failed_excerpt")
+    failed = outcomes.where("failed_excerpt IS NOT NULL")
+    if not failed.isEmpty():
+        found = found.unionByName(_searched_again(failed, search))
+    passage = ["doc_id", "text_key", "start", "end"]
+    return first_per_key(found, passage, order_by=found.drop(*passage).columns)
+
+
+def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
+    """Take the failed excerpts for documents, in their documents' order, and place the finds."""
+    texts = failed.selectExpr("doc_id", "text_key", "start", "string(failed_excerpt) AS text")
+    excerpts = stored(number_rows(texts, texts.columns, "number"), "excerpts")
+    closer = replace(search, bands=3 * search.bands, hashes_per_band=3, enough_bands=1)
+    found = _searched(excerpts.selectExpr("number AS doc_id", "text"), closer)
+    for number, name in (("doc_id", "own"), ("source_id", "source")):
+        origin = F.struct("doc_id", "text_key", "start").alias(name)
+        found = found.join(excerpts.select(F.col("number").alias(number), origin), number)
+    return found.where("source.doc_id < own.doc_id").selectExpr(
+        "own.doc_id",
+        "own.text_key",
+        "own.start + start AS start",
+        "own.start + end AS end",
+        "source.doc_id AS source_id",
+        "source.start + source_start AS source_start",
+        "source.start + source_end AS source_end",
+        "similarity",
+    )
+
+
+def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The verified passages, and a row with the `failed_excerpt` of each candidate without one."""
     candidates = map_with_first_claims(
         docs,
         lambda chunk: _signatures(chunk, search),
@@ -114,12 +151,12 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
     )
     sources = docs.select(F.col("doc_id").cast("long"), text_bytes()).toDF("source_id", "text")
     pairs = per_source.join(sources, "source_id").select("source_id", "text", "asked")
-    schema = arrow_schema(_PASSAGES)
+    schema = arrow_schema(_OUTCOMES)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(_verified(batch, search), schema) for batch in batches)
+        return (batch_of(rows, schema) for batch in batches for rows in _verified(batch, search))
 
-    return stored(pairs.mapInArrow(verify, _PASSAGES), "passages")
+    return stored(pairs.mapInArrow(verify, _OUTCOMES), "passages")
 
 
 def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
@@ -168,8 +205,8 @@ def _candidates(
     ]
 
 
-def _verified(batch: pa.RecordBatch, search: PassageSearch) -> list:
-    """Slide a window along each excerpt and its source, and give the runs where they are alike."""
+def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
+    """Slide a window along each excerpt and its source: the alike runs, then the failures."""
     width, last_word = search.width, search.shingle_words - 1
     *numbers, excerpts = batch["asked"].flatten().flatten()
     doc_id, text_key, start, source_word = (column.to_numpy() for column in numbers)
@@ -197,7 +234,7 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> list:
     last = matched[np.searchsorted(matched, np.maximum.reduceat(alike, runs) + width) - 1]
     pair = pair[first]
     own_base, their_base = own_offsets[pair] - start[pair], their_offsets[source[pair]]
-    return [
+    yield [
         doc_id[pair],
         text_key[pair],
         own.starts[own_word[first]] - own_base,
@@ -206,4 +243,8 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> list:
         their.starts[their_word[first]] - their_base,
         their.ends[their_word[last] + last_word] - their_base,
         np.minimum.reduceat(similarity[alike], runs),
+        pa.nulls(len(runs)),
     ]
+    failed = np.setdiff1d(np.arange(len(doc_id)), pair)
+    unknown = [pa.nulls(len(failed))] * 5
+    yield [doc_id[failed], text_key[failed], start[failed], *unknown, excerpts.take(failed)]

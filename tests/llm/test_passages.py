@@ -19,8 +19,8 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 def embedded(seed, passage):
     """The passage between words that no other text has."""
-    around = [f"{word}{seed}" for word in words(seed, 20 + seed % 50)]
-    return " ".join([*around[:15], *passage, *around[15:]])
+    around = [f"{word}{seed}" for word in words(seed, 20 + seed % 90)]
+    return " ".join([*around[15:], *passage, *around[:15]])
 
 
 def edited(passage, *places):
@@ -86,20 +86,26 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark):
         assert texts[row.source_id][row.source_start : row.source_end].split() == words(row[4], 50)
 
 
-def test_a_passage_in_every_document_costs_a_few_links_each(spark):
+def test_a_passage_in_every_document_is_reported_once_per_copy(spark):
     texts = {n: embedded(n, words(0, 60)) for n in range(300)}
     found = near_duplicate_passages(documents(spark, texts)).select("doc_id", "source_id")
-    assert_rows(found.where("source_id = 0"), [(n, 0) for n in range(1, 300)])
-    # A window that overhangs the passage may have a signature that the first text lacks.
-    assert found.count() < 3 * len(texts)
+    assert_rows(found, [(n, 0) for n in range(1, 300)])
 
 
-def test_a_source_is_found_behind_earlier_fragments_of_it(spark):
-    passage = words(0, 60)
-    held = [passage[:35], passage[25:], passage, passage]
-    texts = {n: embedded(n, part) for n, part in enumerate(held)}
-    found = near_duplicate_passages(documents(spark, texts)).select("doc_id", "source_id")
-    assert_rows(found, [(3, 2)])
+def test_a_source_is_found_behind_earlier_texts_that_hold_most_of_the_passage(spark):
+    texts = {}
+    for case in range(40):
+        passage = words(case, 50)
+        for number, part in enumerate([passage[:44], passage[6:], passage, passage], 4 * case):
+            texts[number] = embedded(number, part)
+    found = near_duplicate_passages(documents(spark, texts)).collect()
+    assert sorted((row.doc_id, row.source_id) for row in found) == [
+        (4 * case + 3, 4 * case + 2) for case in range(40)
+    ]
+    for row in found:
+        passage = " ".join(words(row.doc_id // 4, 50))
+        assert texts[row.doc_id][row.start : row.end] == passage
+        assert texts[row.source_id][row.source_start : row.source_end] == passage
 
 
 def test_odd_texts_null_ids_repeated_rows_and_clashing_columns(spark):
