@@ -23,7 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="flightmart-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flightmart-"))
+        root = context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
