@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm import arrays
 from flightmart.llm.claims import Chunk, FirstClaims, map_with_first_claims
+from flightmart.llm.repeat_extension import extended_to_maximal
 from flightmart.llm.spans import cut_spans
 from flightmart.llm.suffix_array import (
     IntervalTree,
@@ -97,15 +98,15 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Every occurrence of each maximal repeat of `min_length` bytes or more in several documents.
 
     Gives `repeat_id`, `length`, `source_id` (the repeat's smallest `doc_id`), and the occurrence's
-    `doc_id` and byte `start`. Repeats are maximal within passages. One that crosses into another,
-    because a part of it is in a still earlier document, its bin is crowded or its text is huge,
-    comes as a chain of overlapping repeats. Nulls take no part, and repeated rows count once.
+    `doc_id` and byte `start`. A repeat that reaches the edge of its passage is extended in the
+    documents. A maximal repeat can be missing only if it spans passages and each of its parts
+    occurs elsewhere too; those then cover it. Nulls take no part, and repeated rows count once.
 
     Nested repeats, as in a text that keeps repeating itself, can have far more occurrences than the
     text has bytes. `remove_repeats` never lists those.
     """
-    found = _occurrences(docs, min_length, _all_occurrences)
-    return found.select("repeat_id", "length", "source_id", "doc_id", "start").distinct()
+    found = extended_to_maximal(_occurrences(docs, min_length, _all_occurrences).distinct(), docs)
+    return found.select("repeat_id", "length", "source_id", "doc_id", "start")
 
 
 def _occurrences(docs: DataFrame, min_length: int, report: _Report) -> DataFrame:

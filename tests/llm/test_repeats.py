@@ -93,17 +93,31 @@ def test_null_ids_repeated_rows_clashing_columns_and_cut_characters(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, {})).isEmpty()
+    assert maximal_repeats(documents(spark, {})).isEmpty()
 
 
-def test_repeats_come_whole_and_with_all_their_occurrences(spark):
-    shared, twice = prose(1, 30), prose(2, 20)
-    texts = {1: f"<{shared}>", 2: f"{shared}|{shared}", 3: shared, 4: shared, 5: f"{twice}|{twice}"}
+def repeat_groups(spark, texts):
     groups = defaultdict(set)
-    for row in maximal_repeats(documents(spark, texts)).collect():
+    for row in maximal_repeats(with_clashing_columns(documents(spark, texts))).collect():
         repeat = texts[row.doc_id][row.start : row.start + row.length]
         groups[row.repeat_id, row.source_id, repeat].add((row.doc_id, row.start))
-    found = [(source, repeat, places) for (_, source, repeat), places in groups.items()]
-    assert found == [(1, *each) for each in brute_force.maximal_repeats(texts, 50).items()]
+    assert all(source == min(places)[0] for (_, source, _), places in groups.items())
+    return sorted((repeat, places) for (_, _, repeat), places in groups.items())
+
+
+def test_repeats_come_whole_once_and_with_all_their_occurrences(spark):
+    shared, twice = prose(1, 30), prose(2, 20)
+    texts = {1: f"<{shared}>", 2: f"{shared}|{shared}", 3: shared, 4: shared, 5: f"{twice}|{twice}"}
+    # These earlier parts send the windows of the whole on different routes.
+    texts |= {-1: shared[:60], 0: f"[{shared[100:170]}]"}
+    assert repeat_groups(spark, texts) == sorted(brute_force.maximal_repeats(texts, 50).items())
+
+
+def test_every_group_in_a_patchwork_is_a_maximal_repeat(spark):
+    texts = {n: text.encode("ascii", "ignore").decode() for n, text in patchwork(3, 15).items()}
+    expected, found = brute_force.maximal_repeats(texts, 50), repeat_groups(spark, texts)
+    assert all(expected.get(repeat) == places for repeat, places in found)
+    assert len(found) >= 0.9 * len(expected)
 
 
 def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
