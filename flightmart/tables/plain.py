@@ -61,9 +61,8 @@ class PlainTable:
         rows, partition_by = self.read(), self._partition_columns()
         values = [F.col(name).cast("string").alias(name) for name in partition_by]
         is_hit = F.coalesce(F.bool_or(condition), F.lit(False))
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         hit, spared = [], []
-        for *partition, path, loses_rows in rows.groupBy(*values, folder).agg(is_hit).collect():
+        for *partition, path, loses_rows in rows.groupBy(*values, _folder()).agg(is_hit).collect():
             (hit if loses_rows else spared).append(([*zip(partition_by, partition)], unquote(path)))
         if hit:
             in_hit_partition = reduce(or_, (_has_values(partition) for partition, _ in hit))
@@ -96,7 +95,10 @@ class PlainTable:
     def leftover_folders(self) -> list[str]:
         """The folders of swapped-out rows and of stopped writes that are still on storage."""
         self.recover()
-        return [f"{self._folder.path}/{path}" for path in self._unneeded()]
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        in_use = [row.data_type for row in described if row.col_name == "Location"]
+        in_use += [unquote(row[0]) for row in self.read().select(_folder()).distinct().collect()]
+        return [f"{self._folder.path}/{path}" for path in self._unneeded(in_use)]
 
     def _partition_columns(self) -> list[str]:
         if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
@@ -104,21 +106,19 @@ class PlainTable:
         return [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
 
     def _swap_in(self, rows: DataFrame, spared: Sequence[tuple] = ()) -> None:
-        self._write_rebuilt(rows, self._partition_columns())
+        new_folder = self._write_rebuilt(rows, self._partition_columns())
         add_partitions(self.spark, self._rebuilt, spared)
         self._rename(self.name, self._retired)
         self._rename(self._rebuilt, self.name)
         self._forget(self._retired)
-        release(self._folder, self._unneeded())
+        release(self._folder, self._unneeded([new_folder, *(path for _, path in spared)]))
 
-    def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def _write_rebuilt(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = OwnFolder(self.spark, self._folder.path, self._prefix)
         partitioned_writer(rows, partition_by).saveAsTable(self._rebuilt, path=folder.path)
+        return folder.path
 
-    def _unneeded(self) -> list[str]:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
-        root = [row.data_type for row in described if row.col_name == "Location"][-1]
-        in_use = {root, *(unquote(file).rpartition("/")[0] for file in self.read().inputFiles())}
+    def _unneeded(self, in_use: Sequence[str]) -> list[str]:
         needed = {self._prefix + path.rpartition(f"/{self._prefix}")[2] for path in in_use}
         return unneeded_folders(self._folder, self._prefix, needed)
 
@@ -130,5 +130,11 @@ class PlainTable:
         self.spark.sql(f"DROP TABLE {name}")
 
 
+def _folder() -> Column:
+    """The URI of the folder from which a row was read."""
+    path = F.col("_metadata.file_path")
+    return F.left(path, F.length(path) - F.length("_metadata.file_name") - 1)
+
+
 def _has_values(values: Sequence[tuple[str, str | None]]) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(text) for name, text in values), F.lit(True))
