@@ -98,7 +98,7 @@ class MultiIndex:
     def candidates_for_recall(self, k: int, recall: float = 0.98, trial_queries: int = 100) -> int:
         """How many `candidates` a search needs to find that share of the true `k` nearest.
 
-        It is measured: about `trial_queries` entries are searched for among all entries, and it
+        It is measured: up to `trial_queries` entries are searched for among all entries, and it
         is counted how many entries a walk passes before it reaches each true neighbour.
         """
         total = int(self.cell_sizes.sum())
@@ -138,7 +138,7 @@ def build_index(
 ) -> MultiIndex:
     """Index every usable `embedding` of `vectors` under its `vec_id`.
 
-    The centroids are fitted on about `sample_rows` vectors, and their number grows with the table.
+    The centroids are fitted on up to `sample_rows` vectors, and their number grows with the table.
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     component, or differs in length from most others. Repeated rows count once, other columns are
     ignored, and an index of no rows finds nothing.

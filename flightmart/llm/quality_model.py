@@ -76,7 +76,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `docs`, of which those whose `doc_id` is in `trusted_ids` are known to be good.
 
-    The trusted texts should be a fair draw from the good ones. Weights are fitted on about
+    The trusted texts should be a fair draw from the good ones. Weights are fitted on up to
     `sample_rows` trusted texts and as many of the corpus; the prior is estimated over all texts.
     Texts without a word take no part. With no trusted text nothing can be told apart, and the
     model takes every text with a word for good.

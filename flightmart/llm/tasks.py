@@ -84,13 +84,14 @@ def with_computed(
 
 
 def hash_sample(rows: DataFrame, identity: Column, size: int, population: int) -> DataFrame:
-    """About `size` of the `population` rows, chosen by a hash of their `identity`.
+    """At most `size` of the `population` rows, chosen by a hash of their `identity`.
 
     Rows of one identity count once, so a flood of copies can't swell the sample.
     """
     draw = unique_name("_draw_")
     drawn = rows.withColumn(draw, F.xxhash64(identity, F.lit("sample")))
-    return drawn.where(F.pmod(draw, max(1, population)) < size).dropDuplicates([draw]).drop(draw)
+    about_enough = drawn.where(F.pmod(draw, max(1, population)) < size).dropDuplicates([draw])
+    return about_enough.orderBy(draw).limit(size).drop(draw)
 
 
 def _package_archive() -> bytes:
