@@ -41,7 +41,8 @@ def refresh_summary(
     withdrawn = matchable_keys(withdrawals, ["flight_id"])
     changed = matchable_keys(corrections, ["flight_id"]).union(withdrawn)
     leaving = once_per_flight(having_keys(flights, changed), *_FLIGHT_COLUMNS)
-    entering = lacking_keys(latest_corrections(corrections), withdrawn)
+    restated = corrections.select("flight_id", "correction_id", "received_at", *_FLIGHT_COLUMNS)
+    entering = lacking_keys(latest_corrections(restated), withdrawn)
     with scratch_copy(_net(_counted(leaving, -1).unionByName(_counted(entering, 1)))) as movements:
         touched = movements.select(*GROUP)
         stored = having_keys(summary.read(), touched).select(*GROUP, F.inline("delay_counts"))
