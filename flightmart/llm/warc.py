@@ -7,6 +7,8 @@ and its headers are the stored ones as the 304 updates them (RFC 9111, sections
 Everything here is Spark SQL. Payloads take no part in the as-of join and are shuffled once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,11 @@ UNMERGED_HEADERS = (
 # Query parameters that track a visitor and don't choose a page.
 _TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
 
-_URL = r"(?s)^\s*(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+# Captures a scheme other than the web's, the host, the path and the query.
+_URL = (
+    r"(?is)^(?:https?://|([a-z][a-z0-9+.-]*://))?+(?:[^/?#@]*+@)?(?:www\.)?"
+    r"([^/?#]*?)\.?(?::(?:80|443)?)?(?=[/?#]|$)([^?#]*)\??([^#]*).*"
+)
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -43,29 +49,33 @@ def parse_records(raw: DataFrame) -> DataFrame:
     A field that is missing or malformed is null, and so are all of a null record. Other columns
     are dropped.
     """
-    head, block = _head_and_rest(F.col("record"))
-    framed = raw.select(head.alias("head"), block.alias("block"))
 
     def field(name: str) -> Column:
-        value = F.regexp_extract("head", rf"(?i)\r\n{name}:[ \t]*<?([^\r\n>]*)", 1)
-        return F.nullif(F.trim(value), F.lit(""))
+        value = F.lit(rf"\n(?i:{name}):[ \t]*<?([^\r\n>]*[^\s>])")
+        return F.get(F.regexp_extract_all("head", value, 1), 0)
 
-    length = F.coalesce(field("Content-Length").try_cast("int"), F.length("block"))
-    framed = framed.withColumn("block", F.substring("block", F.lit(1), length))
+    head, rest = _head_and_rest(F.col("record"))
+    length = F.coalesce(field("Content-Length").try_cast("int"), F.length("rest"))
+    framed = raw.select(head.alias("head"), rest.alias("rest"))
     http_head, payload = _head_and_rest(F.col("block"))
-    split = framed.select("head", http_head.alias("http_head"), payload.alias("payload"))
+    split = _computed_once(
+        framed.withColumn("block", F.substring("rest", F.lit(1), length)),
+        F.col("head"),
+        http_head.alias("http_head"),
+        payload.alias("payload"),
+        F.lower(field("WARC-Type")).alias("warc_type"),
+    )
     names, values = (
         F.regexp_extract_all("http_head", F.lit(r"\r\n([^\s:]+):[ \t]*([^\r\n]*[^\s]|)"), group)
         for group in (1, 2)
     )
-    is_partial = F.coalesce(field("WARC-Truncated"), field("WARC-Segment-Number")).isNotNull()
     return split.select(
         field("WARC-Record-ID").alias("record_id"),
-        F.lower(field("WARC-Type")).alias("warc_type"),
+        "warc_type",
         field("WARC-Target-URI").alias("target_uri"),
         field("WARC-Date").try_cast("timestamp").alias("warc_date"),
         field("WARC-Profile").alias("profile"),
-        is_partial.alias("is_partial"),
+        field("WARC-Truncated|WARC-Segment-Number").isNotNull().alias("is_partial"),
         F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
         F.arrays_zip(names.alias("name"), values.alias("value")).alias("headers"),
         "payload",
@@ -78,12 +88,14 @@ def canonical_url(url: Column) -> Column:
     Dropped are `http://` or `https://`, a user, a leading `www.`, a default port, a final slash, a
     fragment and tracking parameters. The host is put in lower case and the parameters in order.
     """
-    scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in (1, 2, 3, 4))
-    scheme = F.regexp_replace(F.concat(F.lower(scheme), F.lit("://")), "^(https?)?://", "")
-    host = F.nullif(F.regexp_replace(F.lower(host), r"^www\.|\.?(:(80|443)?)?$", ""), F.lit(""))
-    kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
-    query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-    return F.concat(scheme, host, F.concat_ws("?", F.rtrim(path, F.lit("/")), query))
+
+    def joined(parts: Column) -> Column:
+        site, path, query = (F.get(parts, number) for number in range(3))
+        kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
+        query = F.rtrim(F.concat(F.lit("?"), F.array_join(F.sort_array(kept), "&")), F.lit("?"))
+        return F.when(site != "", F.concat(F.lower(site), F.rtrim(path, F.lit("/")), query))
+
+    return _applied(joined, F.split(F.regexp_replace(F.trim(url), _URL, "$1$2#$3#$4"), "#"))
 
 
 def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame:
@@ -102,8 +114,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
     """
     is_response = (F.col("warc_type") == "response") & (F.col("status") == 200)
     is_response &= ~F.coalesce("is_partial", F.lit(False))
-    is_revisit = F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
-    is_revisit &= F.col("warc_type") == "revisit"
+    is_revisit = F.col("warc_type") == "revisit"
+    is_revisit &= (F.col("status") == 304) | F.col("profile").endswith("/server-not-modified")
     version = F.xxhash64("target_uri", "warc_date", "headers", "payload").alias("version")
     identity = F.struct(F.coalesce("record_id", F.lit("")).alias("record_id"), version)
 
@@ -216,5 +228,14 @@ def _merged_headers(response: Column, revisit: Column) -> Column:
 
         return F.concat(F.filter(response, lambda old: ~is_updated(old)), permitted)
 
-    # Passing the updates through a lambda has them worked out once, not once per stored field.
-    return F.transform(F.array(updates), merge)[0]
+    return _applied(merge, updates)
+
+
+def _applied(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with `value` worked out once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Like `select`, but through a generator, so that later filters don't repeat the work."""
+    return rows.select(F.inline(F.array(F.struct(*columns))))
