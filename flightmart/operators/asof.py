@@ -8,15 +8,20 @@ and a hot key is spread over all slices. Times are integers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# This bounds the expression that finds a row's slice.
 MAX_SLICES = 1024
 
+# The cuts come from a sample of this size. So many equal rows in it are a flood of copies.
+_SAMPLE_ROWS = 20 * MAX_SLICES
+_FLOOD_ROWS = 40
+
 # Every slice of a key costs an opening record, so slices are made no finer than this on average.
 _ROWS_PER_KEY_AND_SLICE = 16
 
@@ -36,29 +41,23 @@ class TimeSlices:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], time: str, identity: Sequence[str]
     ) -> TimeSlices:
-        shares = ", ".join(f"{number / MAX_SLICES}D" for number in range(1, MAX_SLICES))
-        moment, accuracy = _moment(time, identity), 4 * MAX_SLICES
-        count, distinct_keys, cuts = rows.agg(
-            F.count("*"),
-            F.approx_count_distinct(F.xxhash64(*keys)),
-            F.expr(f"percentile_approx({moment}, array({shares}), {accuracy})"),
-        ).first()
-        cuts, wanted = cuts or [], count // (_ROWS_PER_KEY_AND_SLICE * max(1, distinct_keys))
-        stride = max(1, MAX_SLICES // max(1, wanted))
-        has_flood = any(one == other for one, other in zip(cuts, cuts[2:]))
-        return cls(sorted(set(cuts[stride - 1 :: stride])), identity, has_flood)
-
-    def number(self, moment: str) -> Column:
-        """The slice that the SQL expression `moment` falls in, by binary search."""
-
-        def search(low: int, high: int) -> str:
-            if low == high:
-                return str(low)
-            middle = (low + high) // 2
-            halves = f"{search(low, middle)}, {search(middle + 1, high)}"
-            return f"if({moment} < {self.cuts[middle]!r}D, {halves})"
-
-        return F.expr(search(0, len(self.cuts)))
+        count, key_count = rows.agg(F.count("*"), F.approx_count_distinct(F.hash(*keys))).first()
+        sample = rows.sample(min(1.0, _SAMPLE_ROWS / max(1, count)), seed=0).dropna(subset=[time])
+        moments = np.sort(sample.selectExpr(_moment(time, identity)).toArrow()[0].to_numpy())
+        wanted = min(MAX_SLICES, count // (_ROWS_PER_KEY_AND_SLICE * max(1, key_count)))
+        cuts = moments[:: max(1, math.ceil(len(moments) / max(1, wanted)))][1:]
+        has_flood = (moments[_FLOOD_ROWS:] == moments[:-_FLOOD_ROWS]).any()
+        return cls(np.unique(cuts).tolist(), identity, bool(has_flood))
+
+    def numbered(self, rows: DataFrame, moment: str) -> DataFrame:
+        """Add the `_slice` that the SQL expression `moment` falls in, found bit by bit."""
+        cuts = f"array({', '.join(f'{cut!r}D' for cut in self.cuts)})"
+        rows = rows.withColumns({"_moment": F.expr(moment), "_slice": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = f"_slice + {1 << bit}"
+            step = f"if(get({cuts}, {further} - 1) <= _moment, {further}, _slice)"
+            rows = rows.withColumn("_slice", F.expr(step))
+        return rows.drop("_moment")
 
 
 def with_record_in_force(
@@ -100,12 +99,9 @@ def _carried(
     slices = slices or TimeSlices.of(rows, keys, time, rows.columns)
     direction, nearest, step = (F.asc, F.max, 1) if forwards else (F.desc, F.min, -1)
     values = records.drop(*keys).columns
-    known = (
-        records.dropna(subset=[*keys, time])
-        .groupBy(*keys, time)
-        .agg(nearest(F.struct(*values)).alias("_record"))
-        .withColumn("_slice", slices.number(f"`{time}`"))
-    )
+    per_instant = records.dropna(subset=[*keys, time]).groupBy(*keys, time)
+    known = per_instant.agg(nearest(F.struct(*values)).alias("_record"))
+    known = slices.numbered(known, f"`{time}`")
 
     # A slice's nearest record opens all further slices, up to the next that has one of its own.
     last_slice = F.lit(len(slices.cuts) if forwards else 0)
@@ -120,12 +116,9 @@ def _carried(
     )
 
     # Copies meet after the shuffle anyway. Only a flood of them is worth thinning out before it.
-    asking = (rows.distinct() if slices.has_flood else rows).withColumn(
-        "_moment", F.expr(_moment(time, slices.identity))
-    )
+    asking = rows.distinct() if slices.has_flood else rows
     entries = (
-        asking.withColumn("_slice", slices.number("_moment"))
-        .drop("_moment")
+        slices.numbered(asking, _moment(time, slices.identity))
         .unionByName(known.unionByName(openings), allowMissingColumns=True)
         .repartition(*keys, "_slice")
         .distinct()

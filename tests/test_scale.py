@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators.asof import with_record_in_force
+from flightmart.operators.asof import MAX_SLICES, TimeSlices, with_record_in_force
 from flightmart.operators.joins import join_per_key
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.sizing import BROADCAST_ROWS, ONE_TASK_BYTES, broadcast_if_few
@@ -53,6 +53,16 @@ def test_a_hot_key_at_a_single_time_is_spread_in_an_as_of_join(spark, skewed):
     assert_spread_over_tasks(with_record_in_force(rows, records, ["key"], "time", "record"))
 
 
+def test_the_finest_slices_of_an_as_of_join_compile_and_notice_a_flood(spark, skewed):
+    rows = skewed.selectExpr("0L AS key", "if(key = 0, time % 1000000, 7) AS time")
+    slices = TimeSlices.of(rows, ["key"], "time", rows.columns)
+    assert slices.has_flood and len(slices.cuts) > MAX_SLICES / 2
+    records = spark.range(-1000, 1000).selectExpr("0L AS key", "1000 * id AS time")
+    with settings(spark, {"spark.sql.codegen.fallback": False}):
+        joined = with_record_in_force(rows, records, ["key"], "time", "found", slices)
+        assert joined.where("NOT found.time <=> time - pmod(time, 1000)").isEmpty()
+
+
 def test_a_flood_of_one_id_is_thinned_in_the_jvm_before_the_shuffle(skewed, table):
     plan = physical_plan(unseen_rows(skewed, table.declare(skewed.schema), "key"))
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*Aggregate.*partial_first", plan)
