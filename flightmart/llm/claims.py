@@ -76,10 +76,12 @@ def map_with_first_claims[Things: Keyed](
     derive: Callable[[Chunk], Things],
     respond: Callable[[Chunk, Things, FirstClaims], Sequence],
     fields: str,
+    with_places: bool = True,
 ) -> DataFrame:
     """The columns `fields` that `respond` makes of each chunk, its things and their first claims.
 
     It is called only where some key is shared. Rows without a `doc_id` or a `text` take no part.
+    A caller that needs no first `place` can have them all be 0, which packs a little tighter.
     """
     prepare_tasks(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
@@ -96,8 +98,8 @@ def map_with_first_claims[Things: Keyed](
     def stake(key: tuple, rows: pa.Table) -> pa.Table:
         chunk = _chunk_of(rows)
         things = derive(chunk)
-        holders = chunk.doc_ids[things.text]
-        buckets, claims = _distinct_claims(slots_of(things), holders, things.place)
+        holders, places = chunk.doc_ids[things.text], things.place * with_places
+        buckets, claims = _distinct_claims(slots_of(things), holders, places)
         return _parcels(np.full(len(claims), key[0].as_py()), buckets, claims, parcel_schema)
 
     def settle(key: tuple, parcels: pa.Table) -> pa.Table:

@@ -125,9 +125,8 @@ def _occurrences(docs: DataFrame, min_length: int, report: _Report) -> DataFrame
         return [chunk.doc_ids[text], chunk.text_keys[text], start, route, passages]
 
     fields = f"doc_id long, text_key long, {_PASSAGES}"
-    passages = map_with_first_claims(docs, anchors, shared_passages, fields).withColumns(
-        {"first_doc": F.col("doc_id"), "last_doc": F.col("doc_id")}
-    )
+    shared = map_with_first_claims(docs, anchors, shared_passages, fields, with_places=False)
+    passages = shared.withColumns({"first_doc": F.col("doc_id"), "last_doc": F.col("doc_id")})
     finer_anchors = [anchor_length, min_length]
     return _scan_passages(passages, ["doc_id", "text_key"], min_length, finer_anchors, report)
 
