@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from functools import lru_cache
 from pathlib import Path
 
@@ -33,6 +34,9 @@ ID_TYPE = np.dtype("<u4")
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _UNSPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_LETTERS = string.ascii_letters.encode()
+_MARKS = b"!\"#$%&()*,-./:;?"
+
 # The bytes with which white space beyond ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -122,10 +126,11 @@ class Codec:
         return [text.decode(errors="replace") for text in texts]
 
     def _chunk_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where words surely part: at the last white space before a word, and at special tokens."""
+        """Where words surely part: before the space ahead of one, a mark after one, a special."""
         is_cut = np.zeros(len(data) + 1, bool)
-        low = np.flatnonzero(data[:-1] <= max(WHITE_SPACE))
-        is_cut[low] = byte_set(WHITE_SPACE)[data[low]] & self._opens_word[data[low + 1]]
+        at = np.flatnonzero(data[:-1] <= max(WHITE_SPACE + _MARKS))
+        is_cut[at] = byte_set(WHITE_SPACE)[data[at]] & self._opens_word[data[at + 1]]
+        is_cut[at] |= byte_set(_MARKS)[data[at]] & byte_set(_LETTERS)[data[at - 1]]
         is_cut[offsets[1:] - 1] = False  # what follows a text's last byte is another text
         is_cut[offsets] = True
         for start, end in zip(offsets[:-1], offsets[1:]):
@@ -135,13 +140,24 @@ class Codec:
         return np.flatnonzero(is_cut)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        found = map(self._words, chunks.to_numpy(zero_copy_only=False))
-        per_chunk = pa.array(found, pa.list_(pa.string()), size=len(chunks))
+        per_chunk = self._words_per_chunk(chunks)
         words = per_chunk.flatten().dictionary_encode()
         word_ids = self._encode_words(words.dictionary).take(words.indices)
         special_ids = self._special_ids.take(pc.index_in(chunks, self._specials))
         return pc.coalesce(special_ids, _concatenated(word_ids, per_chunk.offsets.to_numpy()))
 
+    def _words_per_chunk(self, chunks: pa.Array) -> pa.ListArray:
+        """Most chunks are a space and small ASCII letters: one word, which needs no closer look."""
+        is_plain = pc.match_substring_regex(chunks, "^ [a-z]+$").to_numpy(zero_copy_only=False)
+        plain = chunks.filter(is_plain).cast(pa.string())
+        others = chunks.filter(~is_plain).to_numpy(zero_copy_only=False)
+        if self._word_pattern.pattern == _UNSPACED_WORDS:
+            plain = pc.ascii_ltrim_whitespace(plain)
+        single = pa.ListArray.from_arrays(np.arange(len(plain) + 1, dtype=np.int32), plain)
+        split = pa.array(map(self._words, others), single.type, size=len(others))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([single, split]).take(places)
+
     def _words(self, chunk: bytes) -> list[str]:
         text = chunk.decode(errors="replace")
         if self._normalizer is not None:

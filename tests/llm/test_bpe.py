@@ -16,7 +16,8 @@ from tests.builders import physical_plan
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 
-PARTS = [*" \n\t\xa0 \x85\x1caAéΣİ1<!'中😀\0́՘", "the", "'s", "</w>", "<|endoftext|>"]
+PARTS = [*" \n\t\xa0 \x85\x1caAéΣİ1<!'中😀\0́՘", *",.-"]
+PARTS += ["the", " word", "'s", "</w>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
