@@ -8,7 +8,7 @@
    were seen earlier.
 4. These are laid beside each of their sources, and verified by exact Jaccard similarity.
 5. A source that holds most of a passage, but not enough, hides the true copies from each other.
-   So the excerpts that fail are searched once more, among themselves and with more hashes.
+   So the excerpts that fail narrowly are searched once more, among themselves, with more hashes.
 
 Nothing is reported unverified. The search is probabilistic: a passage of the least length and the
 least similarity is found some 98 times in 100, and a longer or closer one nearly always.
@@ -37,6 +37,9 @@ from flightmart.llm.tasks import arrow_schema, batch_of, stored, text_bytes
 from flightmart.operators.dedup import first_per_key
 from flightmart.operators.numbering import number_rows
 
+# A source this similar has half of a window's shingles, and all twelve min-hashes once in 4096.
+_HIDING_SIMILARITY = 1 / 3
+
 _CANDIDATES = (
     "source_id long, lane long, doc_id long, text_key long, start long, source_word long, "
     "excerpt binary"
@@ -115,8 +118,9 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
 
 def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
     """Take the failed excerpts for documents, in their documents' order, and place the finds."""
-    texts = failed.selectExpr("doc_id", "text_key", "start", "string(failed_excerpt) AS text")
-    excerpts = stored(number_rows(texts, texts.columns, "number"), "excerpts")
+    place = ["doc_id", "text_key", "start"]
+    texts = failed.selectExpr(*place, "length(failed_excerpt) size", "string(failed_excerpt) text")
+    excerpts = stored(number_rows(texts.distinct(), [*place, "size"], "number"), "excerpts")
     closer = replace(search, bands=3 * search.bands, hashes_per_band=3, enough_bands=1)
     found = _searched(excerpts.selectExpr("number AS doc_id", "text"), closer)
     for number, name in (("doc_id", "own"), ("source_id", "source")):
@@ -135,7 +139,7 @@ def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The verified passages, and a row with the `failed_excerpt` of each candidate without one."""
+    """The verified passages, and a row with the `failed_excerpt` of each narrow failure."""
     candidates = map_with_first_claims(
         docs,
         lambda chunk: _signatures(chunk, search),
@@ -206,7 +210,7 @@ def _candidates(
 
 
 def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
-    """Slide a window along each excerpt and its source: the alike runs, then the failures."""
+    """Slide a window along each excerpt and its source: the alike runs, then narrow failures."""
     width, last_word = search.width, search.shingle_words - 1
     *numbers, excerpts = batch["asked"].flatten().flatten()
     doc_id, text_key, start, source_word = (column.to_numpy() for column in numbers)
@@ -228,6 +232,7 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
 
     is_whole = arrays.ranges(0, sizes) + width <= sizes[pair]
     alike = np.flatnonzero(is_whole & (similarity >= search.similarity))
+    came_close = pair[is_whole & (similarity >= _HIDING_SIMILARITY)]
     runs = np.flatnonzero(arrays.changes(pair[alike], alike - np.arange(len(alike))))
     matched = np.flatnonzero(is_matched)
     first = matched[np.searchsorted(matched, alike[runs])]
@@ -245,6 +250,6 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
         np.minimum.reduceat(similarity[alike], runs),
         pa.nulls(len(runs)),
     ]
-    failed = np.setdiff1d(np.arange(len(doc_id)), pair)
+    failed = np.setdiff1d(came_close, pair)
     unknown = [pa.nulls(len(failed))] * 5
     yield [doc_id[failed], text_key[failed], start[failed], *unknown, excerpts.take(failed)]
