@@ -7,6 +7,7 @@ within its subtree and contain its token. Here the tokens are word shingles.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from flightmart.llm import arrays
 
-_IS_WORD_BYTE = ~arrays.byte_set(arrays.WHITE_SPACE)
+_TO_LOWER_AND_SPACES = bytes.maketrans(arrays.WHITE_SPACE, b" " * len(arrays.WHITE_SPACE)).lower()
+
+# A hash counts as low if a subsequence holds so many of its kind on average.
+_LOW_HASHES = 6
 
 # Equal hashes are ordered by a scrambling of their place, or a text that repeats one word would
 # make the tree a chain. The scrambling can be undone, so a minimum tells where it lies.
@@ -37,6 +41,15 @@ class Shingles:
     hashes: np.ndarray
     words_per_shingle: int
 
+    @cached_property
+    def steps_back(self) -> np.ndarray:
+        """Per shingle, how far back the nearest equal one lies at the least."""
+        entries = np.sort(self.hashes << 32 | np.arange(len(self.hashes), dtype=np.uint64))
+        again = np.flatnonzero(~arrays.changes(entries >> 32))
+        steps = np.full(len(entries), np.iinfo(np.uint32).max, np.uint32)
+        steps[entries[again].astype(np.uint32)] = entries[again] - entries[again - 1]
+        return steps
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -49,19 +62,12 @@ class Windows:
 
 def shingles_of(data: np.ndarray, offsets: np.ndarray, words_per_shingle: int) -> Shingles:
     """Shingle the texts between `offsets`, split at ASCII white space and in ASCII lower case."""
-    in_word = np.concatenate([[False], _IS_WORD_BYTE[data], [False]])
+    plain = np.frombuffer(data.tobytes().translate(_TO_LOWER_AND_SPACES), np.uint8)
+    in_word = np.concatenate([[False], plain != ord(" "), [False]])
     is_edge = in_word[1:] != in_word[:-1]
     is_edge[offsets] = True
     starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
-
-    # A word's hash is the sum over its parts of eight bytes, each mixed with its place in the word.
-    parts = (ends - starts + 7) // 8
-    within = 8 * arrays.ranges(0, parts)
-    places = np.repeat(starts, parts) + within
-    lower = np.frombuffer(data.tobytes().lower(), np.uint8)
-    values = arrays.leading_bytes(lower, places, np.minimum(8, np.repeat(ends, parts) - places))
-    values = arrays.mixed(arrays.mixed(values.byteswap()) + within.view(np.uint64))
-    words = np.add.reduceat(values, arrays.offsets_of(parts)[:-1])
+    words = _word_hashes(plain, starts, ends - starts)
     padded = np.concatenate([words, np.zeros(words_per_shingle, np.uint64)])
     hashes = arrays.sliding_hashes(padded, words_per_shingle)
     return Shingles(np.searchsorted(starts, offsets), starts, ends, hashes, words_per_shingle)
@@ -69,20 +75,17 @@ def shingles_of(data: np.ndarray, offsets: np.ndarray, words_per_shingle: int) -
 
 def compact_windows(shingles: Shingles, width: int, functions: int) -> list[Windows]:
     """Per hash function, in order, the windows of all subsequences of `width` shingles."""
-    places = np.append(arrays.ranges(0, np.diff(shingles.bounds)), 0).astype(np.uint32)
-    tie_breaks = (places * np.uint32(_SCRAMBLE)).astype(np.uint64)
     starts, ends = shingles.bounds[:-1], shingles.bounds[1:] - shingles.words_per_shingle + 1
     found = []
     for multiplier in arrays.mixed(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1):
-        ranks = shingles.hashes * multiplier & _UPPER_HALF | tie_breaks
-        left, centre, right = _cartesian_nodes(ranks, starts, ends, width)
+        left, centre, right = _cartesian_nodes(shingles.hashes * multiplier, starts, ends, width)
         first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
         found.append(Windows(first, last, centre))
     return found
 
 
 def joined_windows(
-    band: list[Windows], hashes: np.ndarray, width: int
+    band: list[Windows], shingles: Shingles, width: int
 ) -> tuple[Windows, np.ndarray]:
     """Intersect the windows of several functions; give the result and its joint signatures.
 
@@ -95,16 +98,18 @@ def joined_windows(
     for windows in reversed(band):
         around = np.searchsorted(windows.first, first, "right") - 1
         last, centre = np.minimum(last, windows.last[around]), windows.centre[around]
-        signature = arrays.mixed(signature + hashes[centre])
+        signature = arrays.mixed(signature + shingles.hashes[centre])
 
     # Where a shingle recurs, the tree picks any of its places. Joining equal neighbours and moving
     # each centre to its shingle's first place makes the windows of equal passages alike again.
     skipped_starts = first - arrays.offsets_of(last - first + 1)[:-1]
     runs = np.flatnonzero(arrays.changes(signature, skipped_starts))
-    short = np.pad(hashes.astype(np.uint32), (0, width))
-    is_centre = sliding_window_view(short, width)[first[runs]] == short[centre[runs], None]
-    centre = first[runs] + is_centre.argmax(axis=1)
-    return Windows(first[runs], np.maximum.reduceat(last, runs), centre), signature[runs]
+    first, last, centre = first[runs], np.maximum.reduceat(last, runs), centre[runs]
+    if len(recurs := np.flatnonzero(shingles.steps_back[centre] <= centre - first)):
+        rivals = sliding_window_view(shingles.hashes, width)[first[recurs]]
+        is_centre = rivals == shingles.hashes[centre[recurs], None]
+        centre[recurs] = first[recurs] + is_centre.argmax(axis=1)
+    return Windows(first, last, centre), signature[runs]
 
 
 def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -136,21 +141,56 @@ def coverage(first: np.ndarray, last: np.ndarray, count: int) -> np.ndarray:
     return np.cumsum(steps[:count])
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A word's hash is the sum over its parts of eight bytes, each mixed with its place in it."""
+
+    def part_hashes(words: np.ndarray | slice, within: np.ndarray) -> np.ndarray:
+        left = np.minimum(8, sizes[words] - within)
+        values = arrays.leading_bytes(data, starts[words] + within, left)
+        return arrays.mixed(arrays.mixed(values.byteswap(inplace=True)) + within.view(np.uint64))
+
+    hashes = part_hashes(slice(None), np.zeros(1, np.int64))
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) // 8
+    later_parts = part_hashes(np.repeat(long, more), 8 * arrays.ranges(1, more))
+    hashes[long] += np.add.reduceat(later_parts, arrays.offsets_of(more)[:-1])
+    return hashes
+
+
 def _cartesian_nodes(
-    ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
-) -> np.ndarray:
-    """The rows `left`, `centre` and `right` of all nodes whose subtree has `width` tokens or more.
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In order, `left`, `centre` and `right` of all nodes whose subtree has `width` tokens or more.
 
     The trees of all texts grow together, a level at a time: each open interval is split at its
-    minimum. Intervals are kept from last to first, so that `reduceat` skips the gaps between them.
+    minimum. An interval is tracked twice: among all tokens, and among those that can be a minimum.
     """
-    intervals, nodes = np.stack([starts, starts, ends])[:, ::-1], [np.empty((3, 0), np.int64)]
-    while (intervals := intervals[:, intervals[2] - intervals[1] >= width]).size:
-        text_start, left, right = intervals
-        least = np.minimum.reduceat(ranks[: right[0] + 1], intervals[1:].T.ravel())[::2]
-        centre = text_start + least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
-        nodes.append(np.stack([left, centre, right]))
-        children = [[text_start, centre + 1, right], [text_start, left, centre]]
-        intervals = np.stack(children, axis=2).reshape(3, -1)
-    found = np.concatenate(nodes, axis=1)
-    return found[:, np.argsort(found[1])]
+    places = _contenders(hashes, width)
+    tie_breaks = np.arange(len(places), dtype=np.uint32) * np.uint32(_SCRAMBLE)
+    ranks = np.append(hashes[places] & _UPPER_HALF | tie_breaks, _UPPER_HALF)
+    left, right = np.zeros((2, len(places)), np.int64)
+    tokens = np.column_stack([starts, ends])
+    contenders = np.searchsorted(places, tokens)
+    while len(wide := np.flatnonzero(tokens[:, 1] - tokens[:, 0] >= width)):
+        tokens, contenders = tokens.take(wide, axis=0), contenders.take(wide, axis=0)
+        least = np.minimum.reduceat(ranks, contenders.ravel())[::2]
+        node = (least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)).astype(np.int64)
+        left[node], right[node] = tokens.T
+        tokens, contenders = _split(tokens, places[node]), _split(contenders, node)
+    nodes = np.flatnonzero(right > 0)
+    return left[nodes], places[nodes], right[nodes]
+
+
+def _contenders(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of `width` hashes can lie: at a low one, or in a stretch without any."""
+    can_win = hashes < _LOW_HASHES * 2**64 // width
+    fences = np.concatenate([[-1], np.flatnonzero(can_win), [len(hashes)]])
+    between = np.diff(fences) - 1
+    stretches = np.flatnonzero(between >= width)
+    can_win[arrays.ranges(fences[stretches] + 1, between[stretches])] = True
+    return np.flatnonzero(can_win)
+
+
+def _split(intervals: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """What lies to the left and to the right of one place in each interval."""
+    return np.column_stack([intervals[:, 0], at, at + 1, intervals[:, 1]]).reshape(-1, 2)

@@ -107,7 +107,7 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
     Rows whose `doc_id` or `text` is null, and texts of too few words, take no part. Rows that share
     a `doc_id` are not each other's source, and `text_key` tells their texts apart.
     """
-    outcomes = _searched(docs, search)
+    outcomes = stored(_searched(docs, search), "passages")
     found = outcomes.where("failed_excerpt IS NULL").drop("failed_excerpt")
     failed = outcomes.where("failed_excerpt IS NOT NULL")
     if not failed.isEmpty():
@@ -122,7 +122,8 @@ def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
     texts = failed.selectExpr(*place, "length(failed_excerpt) size", "string(failed_excerpt) text")
     excerpts = stored(number_rows(texts.distinct(), [*place, "size"], "number"), "excerpts")
     closer = replace(search, bands=3 * search.bands, hashes_per_band=3, enough_bands=1)
-    found = _searched(excerpts.selectExpr("number AS doc_id", "text"), closer)
+    outcomes = _searched(excerpts.selectExpr("number AS doc_id", "text"), closer)
+    found = stored(outcomes.where("failed_excerpt IS NULL"), "hidden-passages")
     for number, name in (("doc_id", "own"), ("source_id", "source")):
         origin = F.struct("doc_id", "text_key", "start").alias(name)
         found = found.join(excerpts.select(F.col("number").alias(number), origin), number)
@@ -160,7 +161,7 @@ def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch_of(rows, schema) for batch in batches for rows in _verified(batch, search))
 
-    return stored(pairs.mapInArrow(verify, _OUTCOMES), "passages")
+    return pairs.mapInArrow(verify, _OUTCOMES)
 
 
 def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
@@ -169,7 +170,7 @@ def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
     parts = []
     for band in range(search.bands):
         functions = per_function[band :: search.bands]
-        windows, signature = joined_windows(functions, shingles.hashes, search.width)
+        windows, signature = joined_windows(functions, shingles, search.width)
         parts.append((signature + np.uint64(band), windows.centre, windows.first, windows.last))
     key, centre, first, last = map(np.concatenate, zip(*parts))
     text = np.searchsorted(shingles.bounds, centre, "right") - 1

@@ -9,7 +9,12 @@ import pytest
 from flightmart.llm import jobs
 from flightmart.llm.arrays import flat_bytes
 from flightmart.llm.claims import CHUNK_BYTES
-from flightmart.llm.compact_windows import compact_windows, shingles_of, sliding_jaccard
+from flightmart.llm.compact_windows import (
+    compact_windows,
+    joined_windows,
+    shingles_of,
+    sliding_jaccard,
+)
 from flightmart.llm.passages import near_duplicate_passages, remove_near_duplicate_passages
 from tests.builders import settings
 from tests.comparison import assert_rows, rows_of
@@ -27,9 +32,12 @@ def edited(passage, *places):
     return ["changed" if place in places else word for place, word in enumerate(passage)]
 
 
-def test_every_subsequence_lies_in_one_window_and_equal_sets_share_its_token():
-    random, width = Random(0), 6
-    texts = [" ".join(random.choices("abcdefgh", k=size)) for size in (0, 5, 6, 300, 7, 300)]
+@pytest.mark.parametrize("vocabulary", [1, 2, 8, 5000])
+@pytest.mark.parametrize("width", [1, 6, 46])
+def test_every_subsequence_lies_in_one_window_and_equal_sets_share_its_token(width, vocabulary):
+    random, tokens = Random(0), [f"w{number}" for number in range(vocabulary)]
+    sizes = 0, width - 1, width, 3000, width + 1, 300
+    texts = [" ".join(random.choices(tokens, k=size)) for size in sizes]
     shingles = shingles_of(*flat_bytes(pa.array(texts)), words_per_shingle=1)
     bounds = zip(shingles.bounds, shingles.bounds[1:])
     all_starts = [start for low, high in bounds for start in range(low, high - width + 1)]
@@ -44,6 +52,23 @@ def test_every_subsequence_lies_in_one_window_and_equal_sets_share_its_token():
         assert not any((rival, winner) in beats for winner, rival in beats)
 
 
+def test_words_hash_alike_only_if_they_are_equal_but_for_case():
+    spellings = ["x" * size + end for size in range(20) for end in ("a", "b", "A", "é")]
+    shingles = shingles_of(*flat_bytes(pa.array(["\t".join(spellings)])), words_per_shingle=1)
+    distinct = {word.lower() for word in spellings}
+    hashed = set(zip(map(str.lower, spellings), shingles.hashes))
+    assert len(hashed) == len({value for _, value in hashed}) == len(distinct)
+
+
+def test_a_window_is_centred_on_the_first_place_of_a_shingle_that_recurs():
+    text, width = " ".join(Random(0).choices("abcdef", k=2000)), 20
+    shingles = shingles_of(*flat_bytes(pa.array([text])), words_per_shingle=2)
+    windows, _ = joined_windows(compact_windows(shingles, width, functions=2), shingles, width)
+    for first, centre in zip(windows.first, windows.centre):
+        assert first <= centre < first + width
+        assert shingles.hashes[centre] not in shingles.hashes[first:centre]
+
+
 def test_sliding_similarity_is_that_of_the_sets():
     one, other = np.random.default_rng(0).integers(0, 12, (2, 200)).astype(np.uint64)
     sets = [(set(one[n : n + 9]), set(other[n : n + 9])) for n in range(200)]
