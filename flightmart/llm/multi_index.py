@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ _ENTRIES_PER_CELL = 16
 _QUERIES_PER_BATCH = 256
 _KMEANS_ROUNDS = 12
 
+# Far more than a matrix product can be off, as a share of its vectors' squared lengths.
+_ROUNDING = 1e-9
+
 _VISITS = "block long, query_id long, query array<double>, cells array<int>"
 _HITS = "query_id long, vec_id long, cell int, score double"
 
@@ -198,23 +202,44 @@ def _reranked(units: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
     """Per visit, the `k` entries of its cells that are truly nearest."""
     for entries, visits in (unit for batch in units for unit in zip(*batch.columns)):
         cell, vec_id, vector = entries.values.flatten()
-        cell, vec_id, vectors = cell.to_numpy(), vec_id.to_numpy(), _matrix(vector, len(vector[0]))
-        askers, found, scores = [], [], []
-        for query_id, query, cells in zip(*visits.values.flatten()):
-            low, high = (np.searchsorted(cell, cells.values, side) for side in ("left", "right"))
-            rows = ranges(low, high - low)
-            rows = rows[vec_id[rows] != query_id.as_py()]
-            gaps = vectors[rows]
-            gaps -= query.values.to_numpy()
-            distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+        query_id, query, cells = visits.values.flatten()
+        cell, vec_id, query_id = (column.to_numpy() for column in (cell, vec_id, query_id))
+        vectors, queries = (_matrix(column, len(vector[0])) for column in (vector, query))
+        is_candidate = _is_visited(cells, cell) & (query_id[:, None] != vec_id)
+        found, scores = [], []
+        for point, may_win in zip(queries, _shortlists(queries, vectors, is_candidate, k)):
+            rows = np.flatnonzero(may_win)
+            distance = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
             nearest = np.lexsort((vec_id[rows], distance))[:k]
-            askers += [query_id.as_py()] * len(nearest)
-            found += rows[nearest].tolist()
-            scores += distance[nearest].tolist()
-        columns = [np.array(askers, np.int64), vec_id[found], cell[found], np.array(scores)]
+            found.append(rows[nearest])
+            scores.append(distance[nearest])
+        askers, rows = np.repeat(query_id, list(map(len, found))), np.concatenate(found)
+        columns = [askers, vec_id[rows], cell[rows], np.concatenate(scores)]
         yield pa.record_batch(columns, names=["query_id", "vec_id", "cell", "score"])
 
 
+def _is_visited(walks: pa.ListArray, cell: np.ndarray) -> np.ndarray:
+    """Per walk and entry, whether the entry's `cell` is among those of the walk."""
+    present, column = np.unique(cell, return_inverse=True)
+    reached = pc.index_in(walks.flatten(), pa.array(present)).fill_null(len(present))
+    is_reached = np.zeros((len(walks), len(present) + 1), bool)
+    is_reached[walks.value_parent_indices().to_numpy(), reached.to_numpy()] = True
+    return is_reached.take(column, axis=1)
+
+
+def _shortlists(
+    queries: np.ndarray, vectors: np.ndarray, is_candidate: np.ndarray, k: int
+) -> np.ndarray:
+    """Per query, the candidates that one matrix product can't rule out of its `k` nearest."""
+    if len(vectors) <= k:
+        return is_candidate
+    rough = np.where(is_candidate, _squared_distances(queries, vectors), np.inf)
+    lengths = np.square(queries).sum(axis=1) + np.square(vectors).sum(axis=1).max()
+    reach = np.partition(rough, k - 1, axis=1)[:, k - 1] + _ROUNDING * lengths
+    # An overflow gives NaN, which rules nothing out.
+    return is_candidate & ~(rough > reach[:, None] + np.finfo(float).tiny)
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     """At most `count` centroids, by Lloyd's rounds from distinct points; the origin if none."""
     if not points.size:

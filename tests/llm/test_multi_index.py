@@ -62,6 +62,13 @@ def test_a_crowded_cell_is_spread_over_blocks_and_ties_go_to_smaller_ids(spark):
     assert_rows(found, true_neighbours(vectors, [2, 599], 10))
 
 
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
+    vectors = dict(enumerate((1e9 + np.random.default_rng(0).integers(0, 9, (300, 1))).tolist()))
+    rows = embeddings(spark, vectors.items())
+    found = build_index(rows).search(rows.where("vec_id < 5"), 10, candidates=300).drop("cell")
+    assert_rows(found, true_neighbours(vectors, range(5), 10))
+
+
 def test_unusable_and_repeated_rows_with_clashing_columns(spark):
     vectors = {1: [1.0], 2: [-2.0], 3: [4.0]}
     unusable = [None, [], [0.0], [None], [math.nan], [-math.inf], [1.0, 2.0]]
