@@ -61,11 +61,17 @@ def drop_near_duplicates(
     """Keep one row of each group of `near_duplicate_groups`: one with its smallest `doc_id`.
 
     All columns stay as they are. Rows that share a `doc_id` stay or go together, once per text,
-    and a row whose `doc_id` is null stays.
+    and a row whose `doc_id` is null stays. Texts are compared only where an id is repeated.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(later, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    is_later = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_later")
+    per_id = groups.groupBy("doc_id").agg(is_later, F.count("*").alias("row_count"))
+    surplus = stored(per_id.where("is_later OR row_count > 1").drop("row_count"), "surplus")
+    kept = docs.join(surplus, "doc_id", "anti")
+    repeated = surplus.where("NOT is_later")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.union(once)
     return kept.select(*map(identifier, docs.columns))
 
 

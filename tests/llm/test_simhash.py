@@ -53,7 +53,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "fingerprint"), [(1, "x"), (2, "x"), (5, "x"), (None, "x")])
 
 
+def test_rows_that_share_an_id_stay_or_go_together_and_those_without_one_all_stay(spark):
+    staying = [(1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(1)), (None, prose(1))]
+    going = [(2, prose(3)), (4, prose(1)), (4, prose(4))]
+    kept = drop_near_duplicates(documents(spark, staying + going))
+    assert_rows(kept.select("doc_id", "text"), staying)
+
+
+def test_no_text_is_shuffled_while_the_ids_that_go_are_few(spark, sample_dir, capsys):
+    drop_near_duplicates(jobs.read_table(spark, sample_dir, "documents")).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_an_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, {})).isEmpty()
     assert near_duplicate_groups(documents(spark, {})).isEmpty()
 
 
