@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import binary_array, changes, flat_bytes
-from flightmart.llm.tasks import arrow_schema, batch_of, prepare_tasks, text_bytes
+from flightmart.llm.tasks import arrow_schema, batch_of, prepare_tasks, stored, text_bytes
 from flightmart.operators.sizing import Limit
 
 # The texts that a task holds at once.
@@ -67,12 +67,25 @@ def text_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_bytes())
 
 
-def total_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text_key` and the bytes of each `text`, once however often its row is repeated.
+
+    Rows without an id or a text are left out. Only texts whose id recurs are compared, and their
+    copies are combined before they are shuffled, so a flood of one row fills no task.
+    """
+    rows = docs.select(
+        F.col("doc_id").cast("long"), text_key().alias("text_key"), text_bytes().alias("text")
+    ).dropna(subset=["doc_id"])
+    repeated = stored(rows.groupBy("doc_id").count().where("count > 1").drop("count"), "repeated")
+    texts = rows.where(F.length("text") > 0)
+    if repeated.isEmpty():
+        return texts
+    once = texts.join(repeated, "doc_id", "semi").distinct()
+    return texts.join(repeated, "doc_id", "anti").unionByName(once)
 
 
 def map_with_first_claims[Things: Keyed](
-    docs: DataFrame,
+    texts: DataFrame,
     derive: Callable[[Chunk], Things],
     respond: Callable[[Chunk, Things, FirstClaims], Sequence],
     fields: str,
@@ -80,15 +93,13 @@ def map_with_first_claims[Things: Keyed](
 ) -> DataFrame:
     """The columns `fields` that `respond` makes of each chunk, its things and their first claims.
 
-    It is called only where some key is shared. Rows without a `doc_id` or a `text` take no part.
+    `texts` comes from `distinct_texts`, and `respond` is called only where some key is shared.
     A caller that needs no first `place` can have them all be 0, which packs a little tighter.
     """
-    prepare_tasks(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
-    count = max(1, math.ceil(total_bytes(docs) / CHUNK_BYTES.of(docs.sparkSession)))
-    texts = docs.select(
-        F.col("doc_id").cast("long"), text_key().alias("text_key"), text_bytes().alias("text")
-    ).withColumn("chunk", F.pmod("text_key", count))
+    prepare_tasks(texts.sparkSession)
+    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = max(1, math.ceil(total_bytes / CHUNK_BYTES.of(texts.sparkSession)))
+    texts = texts.withColumn("chunk", F.pmod("text_key", count))
     parcel_schema, schema = arrow_schema(_PARCELS), arrow_schema(fields)
 
     def slots_of(things: Keyed) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm import arrays
-from flightmart.llm.claims import Chunk, FirstClaims, map_with_first_claims
+from flightmart.llm.claims import Chunk, FirstClaims, distinct_texts, map_with_first_claims
 from flightmart.llm.compact_windows import (
     Shingles,
     compact_windows,
@@ -33,7 +33,7 @@ from flightmart.llm.compact_windows import (
     sliding_jaccard,
 )
 from flightmart.llm.spans import cut_spans
-from flightmart.llm.tasks import arrow_schema, batch_of, stored, text_bytes
+from flightmart.llm.tasks import arrow_schema, batch_of, stored
 from flightmart.operators.dedup import first_per_key
 from flightmart.operators.numbering import number_rows
 
@@ -141,8 +141,9 @@ def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """The verified passages, and a row with the `failed_excerpt` of each narrow failure."""
+    texts = distinct_texts(docs)
     candidates = map_with_first_claims(
-        docs,
+        texts,
         lambda chunk: _signatures(chunk, search),
         lambda chunk, signatures, firsts: _candidates(chunk, signatures, firsts, search),
         _CANDIDATES,
@@ -154,7 +155,7 @@ def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
         .groupBy("source_id", "lane")
         .agg(F.collect_list(asked).alias("asked"))
     )
-    sources = docs.select(F.col("doc_id").cast("long"), text_bytes()).toDF("source_id", "text")
+    sources = texts.selectExpr("doc_id AS source_id", "text")
     pairs = per_source.join(sources, "source_id").select("source_id", "text", "asked")
     schema = arrow_schema(_OUTCOMES)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm import arrays
-from flightmart.llm.claims import Chunk, FirstClaims, map_with_first_claims
+from flightmart.llm.claims import Chunk, FirstClaims, distinct_texts, map_with_first_claims
 from flightmart.llm.repeat_extension import extended_to_maximal
 from flightmart.llm.spans import cut_spans
 from flightmart.llm.suffix_array import (
@@ -89,7 +89,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     whose `doc_id` or `text` is null loses nothing and takes nothing from others. Rows that share a
     `doc_id` don't count as earlier than each other.
     """
-    found = _occurrences(docs, min_length, _covering_occurrences)
+    found = _occurrences(distinct_texts(docs), min_length, _covering_occurrences)
     later = found.where(F.col("source_id") < F.col("doc_id"))
     return cut_spans(docs, later.withColumn("end", F.col("start") + F.col("length")))
 
@@ -105,11 +105,12 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     Nested repeats, as in a text that keeps repeating itself, can have far more occurrences than the
     text has bytes. `remove_repeats` never lists those.
     """
-    found = extended_to_maximal(_occurrences(docs, min_length, _all_occurrences).distinct(), docs)
+    texts = distinct_texts(docs)
+    found = extended_to_maximal(_occurrences(texts, min_length, _all_occurrences), texts)
     return found.select("repeat_id", "length", "source_id", "doc_id", "start")
 
 
-def _occurrences(docs: DataFrame, min_length: int, report: _Report) -> DataFrame:
+def _occurrences(texts: DataFrame, min_length: int, report: _Report) -> DataFrame:
     if min_length < 1:
         raise ValueError("a repeat has at least one byte")
     # Longer anchors are shared less often by chance, and shorter ones change less often.
@@ -125,7 +126,7 @@ def _occurrences(docs: DataFrame, min_length: int, report: _Report) -> DataFrame
         return [chunk.doc_ids[text], chunk.text_keys[text], start, route, passages]
 
     fields = f"doc_id long, text_key long, {_PASSAGES}"
-    shared = map_with_first_claims(docs, anchors, shared_passages, fields, with_places=False)
+    shared = map_with_first_claims(texts, anchors, shared_passages, fields, with_places=False)
     passages = shared.withColumns({"first_doc": F.col("doc_id"), "last_doc": F.col("doc_id")})
     finer_anchors = [anchor_length, min_length]
     return _scan_passages(passages, ["doc_id", "text_key"], min_length, finer_anchors, report)
