@@ -1,60 +1,96 @@
-"""Extending repeats that were found within passages to their full length in the documents."""
+"""Following repeats beyond the passages in which a suffix array found them.
+
+Past the end of a passage, the occurrences of a repeat may go on together, and then part a few at a
+time. Each parting ends another maximal repeat. They are found by steps of a growing stride, and a
+step within which occurrences part is taken again in finer ones, down to single bytes. So the rounds
+grow with the logarithm of the longest repeat, however deeply repeats are nested. Occurrences meet
+only in aggregates, and a repeat may be as frequent as it likes.
+"""
 
-import os
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.claims import text_key
-from flightmart.llm.tasks import stored, text_bytes, with_computed
-from flightmart.operators.joins import having_keys, join_per_key
+from flightmart.llm.tasks import stored
+from flightmart.operators.joins import join_per_key
+
+# The steps of one round, and so the factor by which a stride grows or shrinks.
+_STEPS = 32
 
-# A first look goes this many bytes to each side, and each further one this many times as far.
-_REACH = 32
+_PLACE = ["doc_id", "text_key", "start"]
 
 
-def extended_to_maximal(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
-    """Grow each `repeat_id` to both sides for as long as all its occurrences agree.
+def extended_to_maximal(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """The occurrences of those repeats that are maximal in `texts` and lie in several documents.
 
-    An occurrence has `doc_id`, `text_key`, `start` and `length`. Repeats that turn out to be parts
-    of the same one are returned once.
+    An occurrence has `repeat_id`, `doc_id`, `text_key`, `start` and `length`. A repeat that
+    `is_open` stands for all longer ones that start with it as well. `source_id` is added.
     """
-    texts = docs.select("doc_id", text_key().alias("text_key"), text_bytes().alias("text"))
-    growing, finished, reach = stored(occurrences, "occurrences"), [], _REACH
-    while not growing.isEmpty():
-        growth = _agreed_bytes(growing.join(texts, ["doc_id", "text_key"]), reach)
-        grown = join_per_key(growing, growth, ["repeat_id"]).withColumns(
-            {"start": F.expr("start - before"), "length": F.expr("before + length + after")}
-        )
-        grown, goes_on = stored(grown, "occurrences"), F.greatest("before", "after") == reach
-        finished.append(grown.where(~goes_on).select(*occurrences.columns))
-        growing, reach = grown.where(goes_on).select(*occurrences.columns), reach * _REACH
-
-    maximal = reduce(DataFrame.union, finished, growing)
-    first = F.min(F.struct("doc_id", "text_key", "start", "length")).alias("first")
-    alike = maximal.groupBy("repeat_id").agg(first).groupBy("first")
-    return having_keys(maximal, alike.agg(F.min("repeat_id").alias("repeat_id")).drop("first"))
-
-
-def _agreed_bytes(in_texts: DataFrame, reach: int) -> DataFrame:
-    """Per repeat, how many bytes `before` and `after` it all occurrences share, up to `reach`.
-
-    What a set of strings starts with is what its least and its greatest both start with. So a
-    repeat of any frequency comes down to four strings, in hex so that they can be reversed.
+    growing = occurrences.select(
+        *_PLACE,
+        "length",
+        _digest(F.col("repeat_id").cast("string")).alias("repeat_id"),
+        F.lit(1).cast("long").alias("stride"),
+        F.when(F.col("is_open"), _STEPS).otherwise(0).alias("steps"),
+    )
+    finished = []
+    while not finished or not growing.isEmpty():
+        longer = stored(_lengthened(growing, texts), "steps")
+        followed = stored(_worth_following(longer), "repeats")
+        finished.append(followed.where("stride = 0"))
+        growing = followed.where("stride > 0")
+    maximal = reduce(DataFrame.union, finished)
+    return maximal.withColumn("repeat_id", F.lower(F.hex("repeat_id"))).drop("stride", "steps")
+
+
+def _lengthened(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each occurrence after 0 to `steps` strides, with hashes of what lies `left` and `right` of it.
+
+    Those are one byte and one stride, and null where the text doesn't reach so far.
     """
-    start, low = F.col("start"), F.greatest(F.col("start") - reach, F.lit(0))
-    sides = [
-        F.reverse(F.hex(F.substring("text", low + 1, start - low))),
-        F.hex(F.substring("text", start + F.col("length") + 1, F.lit(reach))),
-    ]
-    extremes = F.array(*(F.array(F.min(side), F.max(side)) for side in sides)).alias("extremes")
-
-    def shared_bytes(batch: pa.Array) -> list:
-        rows = batch.to_pylist()
-        return [[len(os.path.commonprefix(row[side])) // 2 for row in rows] for side in (0, 1)]
-
-    per_repeat = in_texts.groupBy("repeat_id").agg(extremes)
-    agreed = with_computed(per_repeat, F.col("extremes"), shared_bytes, "before long, after long")
-    return agreed.drop("extremes")
+    around = occurrences.join(texts, ["doc_id", "text_key"]).withColumns(
+        {
+            "left": F.expr("if(start > 0, xxhash64(substring(text, start, 1)), NULL)"),
+            "ahead": F.expr("substring(text, start + length + 1, (steps + 1) * stride)"),
+        }
+    )
+    step = F.expr("explode(sequence(0, least(steps, length(ahead) div stride)))")
+    gained = F.expr("substring(ahead, 1, step * stride)")
+    following = F.expr("substring(ahead, step * stride + 1, stride)")
+    return around.withColumn("step", step).select(
+        *_PLACE,
+        F.expr("length + step * stride").alias("length"),
+        _digest(F.concat("repeat_id", gained)).alias("repeat_id"),
+        "stride",
+        (F.col("step") == _STEPS).alias("is_furthest"),
+        "left",
+        F.when(F.length(following) == F.col("stride"), F.xxhash64(following)).alias("right"),
+    )
+
+
+def _worth_following(longer: DataFrame) -> DataFrame:
+    """The occurrences that lead to a maximal repeat, with their next `stride`: 0 if they are one.
+
+    A repeat that lies in one document, or always follows the same byte, leads to none.
+    """
+
+    def varies(side: str) -> Column:
+        return (F.count(side) < F.count("*")) | (F.min(side) < F.max(side))
+
+    repeats = longer.groupBy("repeat_id", "stride", "is_furthest").agg(
+        F.min("doc_id").alias("source_id"),
+        (varies("doc_id") & varies("left")).alias("may_be_maximal"),
+        varies("right").alias("parts"),
+    )
+    followed = repeats.where("may_be_maximal AND (parts OR is_furthest)").selectExpr(
+        "repeat_id",
+        "source_id",
+        f"if(is_furthest, stride * {_STEPS}, stride div {_STEPS}) AS stride",
+        f"if(is_furthest, {_STEPS}, {_STEPS} - 1) AS steps",
+    )
+    return join_per_key(longer.select("repeat_id", *_PLACE, "length"), followed, ["repeat_id"])
+
+
+def _digest(value: Column) -> Column:
+    return F.unhex(F.sha2(value, 256))

@@ -50,7 +50,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 1 << 16
 
 _PASSAGES = "start long, route long, passage binary"
-_FOUND = "digest binary, start long, length long, source_id long, repeat_id long"
+_FOUND = "digest binary, start long, length long, source_id long, repeat_id long, is_open boolean"
 
 
 @dataclass(frozen=True)
@@ -68,13 +68,15 @@ class _Bin:
     """A bin's suffixes, the document of each, and their intervals.
 
     A passage that several documents hold is among the suffixes a second time, as an echo from the
-    last of them, so that it repeats itself.
+    last of them, so that it repeats itself. An interval `is_open` if one of its suffixes ends with
+    it: the passage stops there, but the text may go on.
     """
 
     suffixes: SuffixArray
     docs: np.ndarray
     is_echo: np.ndarray
     tree: IntervalTree
+    is_open: np.ndarray
 
 
 # Chooses the occurrences to report, as batches of suffix numbers and interval numbers.
@@ -98,9 +100,9 @@ def maximal_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Every occurrence of each maximal repeat of `min_length` bytes or more in several documents.
 
     Gives `repeat_id`, `length`, `source_id` (the repeat's smallest `doc_id`), and the occurrence's
-    `doc_id` and byte `start`. A repeat that reaches the edge of its passage is extended in the
-    documents. A maximal repeat can be missing only if it spans passages and each of its parts
-    occurs elsewhere too; those then cover it. Nulls take no part, and repeated rows count once.
+    `doc_id` and byte `start`. Each repeat comes once, from the bin that holds its first bytes, and
+    is followed into the documents if it reaches the end of a passage there. Nulls take no part, and
+    repeated rows count once.
 
     Nested repeats, as in a text that keeps repeating itself, can have far more occurrences than the
     text has bytes. `remove_repeats` never lists those.
@@ -197,7 +199,7 @@ def _scan_bins(binned: DataFrame, level: int, min_length: int, report: _Report)
         for suffix, repeat in report(scanned):
             place = digests.take(suffixes.passage[suffix]), suffixes.start[suffix]
             about = tree.length[repeat], tree.first_doc[repeat], first_id + repeat
-            yield batch_of([*place, *about], schema)
+            yield batch_of([*place, *about, scanned.is_open[repeat]], schema)
 
     return binned.drop("route", "size").groupBy("bin").applyInArrow(scan, _FOUND)
 
@@ -241,14 +243,20 @@ def _scanned(passages: pa.Table, min_length: int) -> _Bin:
     shared = np.where(np.roll(is_echo, -1), np.diff(offsets)[passage], once.shared[entry])
     suffixes = SuffixArray(passage, once.start[entry], once.left[entry], shared)
     docs = np.where(is_echo, last_doc[passage], first_doc[passage])
-    return _Bin(suffixes, docs, is_echo, interval_tree(suffixes, docs))
+    tree = interval_tree(suffixes, docs)
+    ends_there = suffixes.start + tree.length[tree.deepest] == np.diff(offsets)[passage]
+    is_open = np.bincount(tree.deepest[ends_there], minlength=len(tree.length)) > 0
+    return _Bin(suffixes, docs, is_echo, tree, is_open)
 
 
 def _all_occurrences(scanned: _Bin) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every suffix of every left-diverse interval that spans several documents."""
-    tree, doc_changes = scanned.tree, np.cumsum(arrays.changes(scanned.docs))
-    spans_documents = doc_changes[tree.high - 1] > doc_changes[tree.low]
-    repeats = np.flatnonzero(tree.is_left_diverse & spans_documents & (tree.length > 0))
+    """Every suffix of every left-diverse interval, down to the first that is open.
+
+    An interval within an open one may lack the occurrences whose passage ended before it.
+    """
+    tree = scanned.tree
+    is_whole = tree.climb_until(scanned.is_open)[tree.parent] == 0
+    repeats = np.flatnonzero(tree.is_left_diverse & is_whole & (tree.length > 0))
     sizes = tree.high - tree.low
     batch_starts = np.flatnonzero(arrays.changes(np.cumsum(sizes[repeats]) // _ROWS_AT_ONCE))
     for some in np.split(repeats, batch_starts[1:]):

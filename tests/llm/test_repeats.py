@@ -98,7 +98,9 @@ def test_an_empty_table(spark):
 
 def repeat_groups(spark, texts):
     groups = defaultdict(set)
-    for row in maximal_repeats(with_clashing_columns(documents(spark, texts))).collect():
+    rows = maximal_repeats(with_clashing_columns(documents(spark, texts))).collect()
+    assert len(set(rows)) == len(rows)
+    for row in rows:
         repeat = texts[row.doc_id][row.start : row.start + row.length]
         groups[row.repeat_id, row.source_id, repeat].add((row.doc_id, row.start))
     assert all(source == min(places)[0] for (_, source, _), places in groups.items())
@@ -113,11 +115,27 @@ def test_repeats_come_whole_once_and_with_all_their_occurrences(spark):
     assert repeat_groups(spark, texts) == sorted(brute_force.maximal_repeats(texts, 50).items())
 
 
-def test_every_group_in_a_patchwork_is_a_maximal_repeat(spark):
+def test_a_repeat_is_found_whose_parts_all_occur_elsewhere_or_that_lies_within_a_copy(spark):
+    shared, twice = prose(1, 40), prose(2, 12)
+    texts = {n: shared[start : start + 90] for n, start in enumerate(range(0, len(shared), 30))}
+    texts |= {20: f"<{shared}>", 21: shared, 22: f"[{twice}|{twice}]", 23: f"[{twice}|{twice}]"}
+    found = repeat_groups(spark, texts)
+    assert {shared, twice} <= {repeat for repeat, _ in found}
+    assert found == sorted(brute_force.maximal_repeats(texts, 50).items())
+
+
+def test_copies_that_part_one_by_one_far_beyond_their_first_passage(spark):
+    shared, ends = prose(1, 700), [60, 61, 91, 92, 93, 124, 1115, 1116, 1117, 3000]
+    texts = {end: shared[:end] + "#" * (end % 2) for end in ends} | {9999: shared}
+    expected = [(shared[:end], {(doc, 0) for doc in texts if doc >= end}) for end in ends]
+    assert repeat_groups(spark, texts) == expected
+
+
+@pytest.mark.parametrize("bin_bytes", [BIN_BYTES.default, 600], ids=["one bin", "crowded bins"])
+def test_the_groups_of_a_patchwork_are_exactly_its_maximal_repeats(spark, bin_bytes):
     texts = {n: text.encode("ascii", "ignore").decode() for n, text in patchwork(3, 15).items()}
-    expected, found = brute_force.maximal_repeats(texts, 50), repeat_groups(spark, texts)
-    assert all(expected.get(repeat) == places for repeat, places in found)
-    assert len(found) >= 0.9 * len(expected)
+    with settings(spark, {BIN_BYTES.setting: bin_bytes}):
+        assert repeat_groups(spark, texts) == sorted(brute_force.maximal_repeats(texts, 50).items())
 
 
 def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
