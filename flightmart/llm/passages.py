@@ -194,7 +194,7 @@ def _candidates(
     text, source, shift, first, last = (part[order] for part in (text, source, shift, first, last))
 
     # Similar windows may lie beside those that collided, so each is widened before they are joined.
-    low = np.maximum(first - width, shingles.bounds[text] + np.maximum(-shift, 0))
+    low = np.maximum(first - width, shingles.bounds[text])
     high = np.minimum(last + width + search.min_words, shingles.bounds[text + 1])
     alignment = np.cumsum(arrays.changes(text, source, shift)) << 32
     reach = np.maximum.accumulate(np.append(0, alignment + high))[:-1]
@@ -222,11 +222,13 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
     own = shingles_of(own_data, own_offsets, search.shingle_words)
     their = shingles_of(their_data, their_offsets, search.shingle_words)
 
-    their_first = their.bounds[source] + source_word
-    words = np.minimum(np.diff(own.bounds), their.bounds[source + 1] - their_first)
+    # An excerpt may jut out beyond either end of its source.
+    own_first = own.bounds[:-1] + np.maximum(-source_word, 0)
+    their_first = their.bounds[source] + np.maximum(source_word, 0)
+    words = np.minimum(own.bounds[1:] - own_first, their.bounds[source + 1] - their_first)
     sizes = np.maximum(words - last_word, 0)
     pair = np.repeat(np.arange(len(sizes)), sizes)
-    own_word, their_word = arrays.ranges(own.bounds[:-1], sizes), arrays.ranges(their_first, sizes)
+    own_word, their_word = arrays.ranges(own_first, sizes), arrays.ranges(their_first, sizes)
     apart = pair.view(np.uint64)
     similarity, is_matched = sliding_jaccard(
         own.hashes[own_word] + apart, their.hashes[their_word] + apart, width
@@ -234,7 +236,8 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
 
     is_whole = arrays.ranges(0, sizes) + width <= sizes[pair]
     alike = np.flatnonzero(is_whole & (similarity >= search.similarity))
-    came_close = pair[is_whole & (similarity >= _HIDING_SIMILARITY)]
+    is_cut_short = (sizes < width) & (2 * np.bincount(pair, is_matched, len(sizes)) >= width)
+    came_close = pair[is_whole & (similarity >= _HIDING_SIMILARITY) | is_cut_short[pair]]
     runs = np.flatnonzero(arrays.changes(pair[alike], alike - np.arange(len(alike))))
     matched = np.flatnonzero(is_matched)
     first = matched[np.searchsorted(matched, alike[runs])]

@@ -133,6 +133,16 @@ def test_a_source_is_found_behind_earlier_texts_that_hold_most_of_the_passage(sp
         assert texts[row.source_id][row.source_start : row.source_end] == passage
 
 
+def test_a_source_is_found_behind_texts_that_start_or_end_within_the_passage(spark):
+    texts = {}
+    for case in range(60):
+        passage, other = words(case, 50), words(1000 + case, 30)
+        parts = [other + passage[:45], passage[5:] + other, passage, passage]
+        texts |= {number: " ".join(part) for number, part in enumerate(parts, 4 * case)}
+    found = near_duplicate_passages(documents(spark, texts)).select("doc_id", "source_id", "end")
+    assert_rows(found, [(n, n - 1, len(texts[n])) for n in texts if n % 4 == 3])
+
+
 def test_odd_texts_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1)), (20, prose(1)), (20, prose(1)), (21, prose(2))]
     copies = [(21, prose(1)), (22, ODD_TEXTS[-1].strip())]
