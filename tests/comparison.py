@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flightmart.sources.raw import RAW_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the raw tables in `data_dir`."""
+    """The result of DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in RAW_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
