@@ -8,6 +8,7 @@ and a hot key is spread over all slices. Times are integers.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -51,7 +52,8 @@ class TimeSlices:
 
     def numbered(self, rows: DataFrame, moment: str) -> DataFrame:
         """Add the `_slice` that the SQL expression `moment` falls in, found bit by bit."""
-        cuts = f"array({', '.join(f'{cut!r}D' for cut in self.cuts)})"
+        # As one text, the cuts are a single node of the plan until Spark folds them to an array.
+        cuts = f"from_json('{json.dumps(self.cuts)}', 'array<double>')"
         rows = rows.withColumns({"_moment": F.expr(moment), "_slice": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = f"_slice + {1 << bit}"
