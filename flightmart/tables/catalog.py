@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched
 from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
 from flightmart.storage import Folder, unique_name
-from flightmart.tables.commits import PART_ID, WRITE_ID, Commit
+from flightmart.tables.commits import HISTORY_COLUMNS, PART_ID, RECORD_COLUMNS, WRITE_ID, Commit
 
 if TYPE_CHECKING:
     from flightmart.tables.versioned import VersionedTable
@@ -23,14 +24,8 @@ if TYPE_CHECKING:
 # The property in which a view tells whose name it is.
 _OWNER = "flightmart.table"
 
-_COMMIT_COLUMNS = (
-    "version int, committed_at double, operation string, parameters map<string, string>, "
-    "metrics map<string, bigint>, segments array<struct<row_count bigint>>"
-)
-_HISTORY_COLUMNS = (
-    "version, timestamp_seconds(committed_at) AS committed_at, operation, parameters, "
-    "aggregate(segments.row_count, 0L, (total, n) -> total + n) AS row_count, metrics"
-)
+# A large table has more segments than one statement, or one call to a metastore, should name.
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def identifier(*parts: str) -> str:
@@ -53,7 +48,8 @@ def add_partitions(
         listed = ", ".join(f"{identifier(column)} = {_literal(text)}" for column, text in values)
         return f"PARTITION ({listed}) LOCATION {_literal(folder)}"
 
-    if clauses := " ".join(clause(*each) for each in folders):
+    for some in batched(folders, _PARTITIONS_PER_STATEMENT):
+        clauses = " ".join(clause(*each) for each in some)
         spark.sql(f"ALTER TABLE {table} ADD {clauses}")
 
 
@@ -126,7 +122,8 @@ class _Name:
         if self.versions:
             queries[f"_v{commit.version}"] = rows
             if is_current:
-                queries["_history"] = f"SELECT {_HISTORY_COLUMNS} FROM {self._commit_files(table)}"
+                shown = ", ".join(HISTORY_COLUMNS)
+                queries["_history"] = f"SELECT {shown} FROM {self._commit_files(table)}"
         for suffix, query in queries.items():
             spark.sql(
                 f"CREATE OR REPLACE VIEW {self.qualified(suffix)} "
@@ -137,7 +134,7 @@ class _Name:
         """A new table over the commit records, of which no session has a stale listing."""
         files, folder = self.qualified(unique_name("__files_history_")), table.log.path
         location = _literal(Folder(table.spark, folder).qualified_path)
-        table.spark.sql(f"CREATE TABLE {files} ({_COMMIT_COLUMNS}) USING json LOCATION {location}")
+        table.spark.sql(f"CREATE TABLE {files} ({RECORD_COLUMNS}) USING json LOCATION {location}")
         return files
 
     def _backing(self, spark: SparkSession, label: str) -> list[str]:

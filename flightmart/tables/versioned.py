@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Collection, Mapping, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +37,6 @@ from flightmart.workspace import work_folder
 
 _WRITE_FIELD = StructField(WRITE_ID, StringType())
 _PART_FIELD = StructField(PART_ID, StringType())
-_HISTORY_SCHEMA = (
-    "version int, committed_at timestamp, operation string, parameters map<string, string>, "
-    "row_count bigint, metrics map<string, bigint>"
-)
 
 
 class SchemaMismatchError(ValueError):
@@ -99,19 +94,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per commit, expired ones too, with its operation, parameters and row figures."""
-        commits = map(self.log.get, range(self.snapshot().version + 1))
-        rows = [
-            (
-                commit.version,
-                datetime.fromtimestamp(commit.committed_at, UTC),
-                commit.operation,
-                commit.parameters,
-                commit.row_count,
-                commit.metrics,
-            )
-            for commit in commits
-        ]
-        return literal_frame(self.spark, rows, _HISTORY_SCHEMA)
+        current = self.snapshot().version
+        return self.log.history().where(F.col("version") <= current).orderBy("version")
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> VersionedTable:
         """Store `rows` as version 0, unless the table exists: then nothing is computed."""
