@@ -131,6 +131,20 @@ def test_copies_that_part_one_by_one_far_beyond_their_first_passage(spark):
     assert repeat_groups(spark, texts) == expected
 
 
+def test_a_huge_repeat_comes_whole_though_each_text_is_cut_at_other_places(spark):
+    shared = " ".join(sha256(b"%d" % n).hexdigest() for n in range(9000))
+    lead = shared[:-1000:-1] + "|"
+    texts = {1: f"<{shared}>", 2: lead + shared, 3: shared[:400_000]}
+    places = {(1, 1), (2, len(lead))}
+    assert repeat_groups(spark, texts) == [(texts[3], {*places, (3, 0)}), (shared, places)]
+
+
+def test_repeated_rows_occur_once_in_a_group_and_nulls_not_at_all(spark):
+    rows = [(1, prose(1)), (2, prose(1)), (3, prose(2)), (None, prose(2)), (4, None)] * 2
+    found = maximal_repeats(documents(spark, rows)).drop("repeat_id")
+    assert_rows(found, [(len(prose(1)), 1, doc_id, 0) for doc_id in (1, 2)])
+
+
 @pytest.mark.parametrize("bin_bytes", [BIN_BYTES.default, 600], ids=["one bin", "crowded bins"])
 def test_the_groups_of_a_patchwork_are_exactly_its_maximal_repeats(spark, bin_bytes):
     texts = {n: text.encode("ascii", "ignore").decode() for n, text in patchwork(3, 15).items()}
