@@ -45,7 +45,7 @@ def extended_to_maximal(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _lengthened(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each occurrence after 0 to `steps` strides, with hashes of what lies `left` and `right` of it.
+    """Each occurrence after 0 to `steps` strides, with hashes of what is `left` and `right` of it.
 
     Those are one byte and one stride, and null where the text doesn't reach so far.
     """
