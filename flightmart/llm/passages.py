@@ -8,14 +8,16 @@
    were seen earlier.
 4. These are laid beside each of their sources, and verified by exact Jaccard similarity.
 5. A source that holds most of a passage, but not enough, hides the true copies from each other.
-   So the excerpts that fail narrowly are searched once more, among themselves, with more hashes.
+   So each window that has not passed is searched again, in all regions of text that share enough
+   signatures with another document. Equal regions are collapsed. Then the window is laid beside the
+   earlier holders of its rarest shingles, in growing waves, until it passes or none is left.
 
-Nothing is reported unverified. The search is probabilistic: a passage of the least length and the
-least similarity is found some 98 times in 100, and a longer or closer one nearly always.
+Nothing is reported unverified. Only the choice of regions is probabilistic: a passage of the least
+length and similarity is found some 98 times in 100, and a longer or closer one nearly always.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +34,22 @@ from flightmart.llm.compact_windows import (
     shingles_of,
     sliding_jaccard,
 )
+from flightmart.llm.rare_shingles import PrefixFilter
 from flightmart.llm.spans import cut_spans
 from flightmart.llm.tasks import arrow_schema, batch_of, stored
 from flightmart.operators.dedup import first_per_key
-from flightmart.operators.numbering import number_rows
+from flightmart.operators.sizing import shuffle_partitions
 
-# A source this similar has half of a window's shingles, and all twelve min-hashes once in 4096.
-_HIDING_SIMILARITY = 1 / 3
+# Each wave brings the holders that a window has been compared with to about so many times more.
+_WAVE_GROWTH = 8
 
-_CANDIDATES = (
-    "source_id long, lane long, doc_id long, text_key long, start long, source_word long, "
-    "excerpt binary"
+_EXCERPTS = (
+    "source_id long, lane long, source_word long, has_candidate boolean, doc_id long, "
+    "text_key long, start long, excerpt binary"
 )
-_OUTCOMES = (
+_PASSAGES = (
     "doc_id long, text_key long, start long, end long, source_id long, source_start long, "
-    "source_end long, similarity double, failed_excerpt binary"
+    "source_end long, similarity double, first_window long, last_window long"
 )
 
 
@@ -101,68 +104,130 @@ def near_duplicate_passages(docs: DataFrame, search: PassageSearch = PassageSear
 
     Gives `doc_id`, the bytes from `start` up to `end`, and the same of the source. A passage is a
     run of windows of `min_words` words, less any words at its ends that the source lacks;
-    `similarity` is the lowest among them. Each comes once, with its earliest source, but passages
-    may overlap.
+    `similarity` is the lowest among them. Each comes once, with the earliest source that was found
+    for it, but passages may overlap.
 
     Rows whose `doc_id` or `text` is null, and texts of too few words, take no part. Rows that share
     a `doc_id` are not each other's source, and `text_key` tells their texts apart.
     """
-    outcomes = stored(_searched(docs, search), "passages")
-    found = outcomes.where("failed_excerpt IS NULL").drop("failed_excerpt")
-    failed = outcomes.where("failed_excerpt IS NOT NULL")
-    if not failed.isEmpty():
-        found = found.unionByName(_searched_again(failed, search))
+    texts = distinct_texts(docs)
+    excerpts = map_with_first_claims(
+        texts,
+        lambda chunk: _signatures(chunk, search),
+        lambda chunk, signatures, firsts: _excerpts(chunk, signatures, firsts, search),
+        _EXCERPTS,
+    )
+    excerpts = stored(excerpts, "excerpts")
+    # A lane is one chunk's candidates: a source is read once for those, and a hot one is spread.
+    candidates = excerpts.where("source_id IS NOT NULL")
+    sources = texts.selectExpr("doc_id AS source_id", "0L AS start", "text")
+    found = _compared(candidates, sources, "source_id", search)
+
+    copies, regions = _collapsed(excerpts.where("source_id IS NULL"))
+    for hidden in _hidden_passages(stored(_with_settled(regions, found), "regions"), search):
+        found = found.unionByName(hidden)
+    found = found.drop("first_window", "last_window").unionByName(copies)
     passage = ["doc_id", "text_key", "start", "end"]
     return first_per_key(found, passage, order_by=found.drop(*passage).columns)
 
 
-def _searched_again(failed: DataFrame, search: PassageSearch) -> DataFrame:
-    """Take the failed excerpts for documents, in their documents' order, and place the finds."""
-    place = ["doc_id", "text_key", "start"]
-    texts = failed.selectExpr(*place, "length(failed_excerpt) size", "string(failed_excerpt) text")
-    excerpts = stored(number_rows(texts.distinct(), [*place, "size"], "number"), "excerpts")
-    closer = replace(search, bands=3 * search.bands, hashes_per_band=3, enough_bands=1)
-    outcomes = _searched(excerpts.selectExpr("number AS doc_id", "text"), closer)
-    found = stored(outcomes.where("failed_excerpt IS NULL"), "hidden-passages")
-    for number, name in (("doc_id", "own"), ("source_id", "source")):
-        origin = F.struct("doc_id", "text_key", "start").alias(name)
-        found = found.join(excerpts.select(F.col("number").alias(number), origin), number)
-    return found.where("source.doc_id < own.doc_id").selectExpr(
-        "own.doc_id",
-        "own.text_key",
-        "own.start + start AS start",
-        "own.start + end AS end",
+def _collapsed(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The regions that an earlier document has byte for byte, as passages, and all the others."""
+    regions = excerpts.withColumn("digest", F.unhex(F.sha2("excerpt", 256)))
+    earliest = regions.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+    regions = regions.join(stored(earliest, "digests"), "digest")
+    copies = regions.where("source.doc_id < doc_id").selectExpr(
+        "doc_id",
+        "text_key",
+        "start",
+        "start + length(excerpt) AS end",
         "source.doc_id AS source_id",
-        "source.start + source_start AS source_start",
-        "source.start + source_end AS source_end",
-        "similarity",
+        "source.start AS source_start",
+        "source.start + length(excerpt) AS source_end",
+        "1D AS similarity",
+    )
+    return copies, regions.where("source.doc_id = doc_id").selectExpr(
+        "xxhash64(doc_id, text_key, start) AS region",
+        "doc_id",
+        "text_key",
+        "start",
+        "start + length(excerpt) AS end",
+        "has_candidate",
+        "excerpt AS text",
     )
 
 
-def _searched(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The verified passages, and a row with the `failed_excerpt` of each narrow failure."""
-    texts = distinct_texts(docs)
-    candidates = map_with_first_claims(
-        texts,
-        lambda chunk: _signatures(chunk, search),
-        lambda chunk, signatures, firsts: _candidates(chunk, signatures, firsts, search),
-        _CANDIDATES,
+def _with_settled(regions: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to each region the `settled` ranges of bytes, in which its passed windows start."""
+    runs = found.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("first_window", "last_window")).alias("runs")
     )
-    # A lane is one chunk's candidates: a source is read once for those, and a hot one is spread.
-    asked = F.struct("doc_id", "text_key", "start", "source_word", "excerpt")
-    per_source = (
-        stored(candidates, "candidates")
-        .groupBy("source_id", "lane")
-        .agg(F.collect_list(asked).alias("asked"))
+    own = F.filter("runs", lambda run: run["first_window"].between(F.col("start"), F.col("end")))
+    passed = F.coalesce(own, F.array())
+    return regions.join(runs, ["doc_id", "text_key"], "left").select(
+        "region", "doc_id", "text_key", "start", "has_candidate", "text", passed.alias("settled")
     )
-    sources = texts.selectExpr("doc_id AS source_id", "text")
-    pairs = per_source.join(sources, "source_id").select("source_id", "text", "asked")
-    schema = arrow_schema(_OUTCOMES)
+
+
+def _hidden_passages(regions: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """Per wave, the passages of the windows that are still open. Each holder is in one wave."""
+    prefixes = PrefixFilter(search.shingle_words, search.width, search.similarity)
+    probes, holders = prefixes.probes_and_holders(regions)
+    key, draw = ["shingle", "slot"], F.pmod(F.xxhash64("region", "word"), F.col("count"))
+    holders = holders.select(
+        *key,
+        F.struct("doc_id", "region", "word", "size").alias("holder"),
+        F.floor(F.log(float(_WAVE_GROWTH), F.greatest(draw, F.lit(1)))).alias("wave"),
+    )
+    holders = stored(holders, "holders")
+    reach = holders.groupBy(*key).agg(
+        F.min("holder.doc_id").alias("earliest"),
+        F.min("holder.size").alias("smallest"),
+        F.max("wave").alias("last_wave"),
+    )
+    probes = stored(probes.join(reach, key).where("earliest < doc_id AND smallest <= most"), "open")
+    sources = regions.selectExpr("region AS source", "doc_id AS source_id", "start", "text")
+    own_texts = regions.selectExpr("region", "start AS base", "text")
+    wave = 0
+    while not probes.isEmpty():
+        alignment = F.col("holder.region").alias("source"), F.expr("holder.word - word AS shift")
+        pairs = (
+            probes.join(holders.where(F.col("wave") == wave), key)
+            .where("holder.doc_id < doc_id AND holder.size BETWEEN least AND most")
+            .groupBy("doc_id", "text_key", "region", *alignment)
+            .agg(*map(F.expr, ["min(window) window", "min(start) start", "max(end) AS end"]))
+        )
+        candidates = pairs.join(own_texts, "region").withColumns(
+            {
+                "lane": F.pmod("region", shuffle_partitions(regions.sparkSession)),
+                "source_word": F.expr("bigint(window + shift)"),
+                "excerpt": F.expr("substring(text, start - base + 1, end - start)"),
+            }
+        )
+        found = _compared(candidates, sources, "source", search)
+        yield found
+        runs = found.selectExpr("struct(doc_id, text_key, first_window, last_window) AS run")
+        has_passed = F.expr(
+            "doc_id = run.doc_id AND text_key = run.text_key "
+            "AND start BETWEEN run.first_window AND run.last_window"
+        )
+        left = probes.where(F.col("last_wave") > wave).join(runs, has_passed, "anti")
+        probes, wave = stored(left, "open"), wave + 1
+
+
+def _compared(
+    candidates: DataFrame, sources: DataFrame, key: str, search: PassageSearch
+) -> DataFrame:
+    """The passages of the `candidates` that are like the text of `sources` which `key` names."""
+    asked = F.struct("doc_id", "text_key", "start", "source_word", "excerpt")
+    per_source = candidates.groupBy(key, "lane").agg(F.collect_list(asked).alias("asked"))
+    pairs = per_source.join(sources, key).select("source_id", "start", "text", "asked")
+    schema = arrow_schema(_PASSAGES)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(rows, schema) for batch in batches for rows in _verified(batch, search))
+        return (batch_of(_verified(batch, search), schema) for batch in batches)
 
-    return pairs.mapInArrow(verify, _OUTCOMES)
+    return stored(pairs.mapInArrow(verify, _PASSAGES), "passages")
 
 
 def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
@@ -178,41 +243,61 @@ def _signatures(chunk: Chunk, search: PassageSearch) -> _Signatures:
     return _Signatures(shingles, key, text, centre - shingles.bounds[text], first, last)
 
 
-def _candidates(
+def _excerpts(
     chunk: Chunk, signatures: _Signatures, firsts: FirstClaims, search: PassageSearch
 ) -> list:
-    """The excerpts worth verifying, each with a source and the word there that it aligns with."""
-    shingles, width = signatures.shingles, search.width
+    """The candidates, each with a source and the word there that it aligns with, then the regions.
+
+    A region has no source. It shares signatures with other documents, be they earlier or later.
+    """
+    shingles = signatures.shingles
     is_later = firsts.doc_id < chunk.doc_ids[signatures.text[firsts.which]]
     seen = firsts.which[is_later]
-    text, first, last = signatures.text[seen], signatures.first[seen], signatures.last[seen]
     source, shift = firsts.doc_id[is_later], firsts.place[is_later] - signatures.place[seen]
+    opens, low, high = _stretches(signatures, seen, search, source, shift)
+    _, region_low, region_high = _stretches(signatures, firsts.which, search)
+    holds_candidate = np.searchsorted(region_low, low, "right") - 1
+
+    source_word = low - shingles.bounds[signatures.text[seen[opens]]] + shift[opens]
+    links = source[opens], np.full(len(opens), chunk.text_keys[0]), source_word
+    no_links = pa.nulls(len(region_low), pa.int64())
+    low, high = np.append(low, region_low), np.append(high, region_high)
+    text = np.searchsorted(shingles.bounds, low, "right") - 1
+    return [
+        *(pa.concat_arrays([pa.array(column, pa.int64()), no_links]) for column in links),
+        np.isin(np.arange(len(low)), len(opens) + holds_candidate),
+        chunk.doc_ids[text],
+        chunk.text_keys[text],
+        shingles.starts[low] - chunk.offsets[text],
+        arrays.excerpts(chunk.data, shingles.starts[low], shingles.ends[high - 1]),
+    ]
+
+
+def _stretches(
+    signatures: _Signatures, which: np.ndarray, search: PassageSearch, *apart: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where enough of the signatures `which` agree: one of them, and the words from low up to high.
 
+    Stretches of a text that overlap are joined, unless they differ in a column of `apart`.
+    """
+    shingles, width = signatures.shingles, search.width
+    text, first, last = signatures.text[which], signatures.first[which], signatures.last[which]
     agreed = arrays.offsets_of(coverage(first, last, len(shingles.starts)) >= search.enough_bands)
-    order = np.lexsort((first, shift, source, text))
+    order = np.lexsort((first, *apart, text))
     order = order[agreed[last[order] + 1] > agreed[first[order]]]
-    text, source, shift, first, last = (part[order] for part in (text, source, shift, first, last))
+    text, first, last, *apart = (part[order] for part in (text, first, last, *apart))
 
     # Similar windows may lie beside those that collided, so each is widened before they are joined.
     low = np.maximum(first - width, shingles.bounds[text])
     high = np.minimum(last + width + search.min_words, shingles.bounds[text + 1])
-    alignment = np.cumsum(arrays.changes(text, source, shift)) << 32
+    alignment = np.cumsum(arrays.changes(text, *apart)) << 32
     reach = np.maximum.accumulate(np.append(0, alignment + high))[:-1]
     opens = np.flatnonzero(alignment + low > reach)
-    text, low, high = text[opens], low[opens], np.maximum.reduceat(high, opens)
-    return [
-        source[opens],
-        np.full(len(opens), chunk.text_keys[0]),
-        chunk.doc_ids[text],
-        chunk.text_keys[text],
-        shingles.starts[low] - chunk.offsets[text],
-        low - shingles.bounds[text] + shift[opens],
-        arrays.excerpts(chunk.data, shingles.starts[low], shingles.ends[high - 1]),
-    ]
+    return order[opens], low[opens], np.maximum.reduceat(high, opens)
 
 
-def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
-    """Slide a window along each excerpt and its source: the alike runs, then narrow failures."""
+def _verified(batch: pa.RecordBatch, search: PassageSearch) -> list:
+    """Slide a window along each excerpt and its source, and give the runs that are alike."""
     width, last_word = search.width, search.shingle_words - 1
     *numbers, excerpts = batch["asked"].flatten().flatten()
     doc_id, text_key, start, source_word = (column.to_numpy() for column in numbers)
@@ -236,15 +321,15 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
 
     is_whole = arrays.ranges(0, sizes) + width <= sizes[pair]
     alike = np.flatnonzero(is_whole & (similarity >= search.similarity))
-    is_cut_short = (sizes < width) & (2 * np.bincount(pair, is_matched, len(sizes)) >= width)
-    came_close = pair[is_whole & (similarity >= _HIDING_SIMILARITY) | is_cut_short[pair]]
     runs = np.flatnonzero(arrays.changes(pair[alike], alike - np.arange(len(alike))))
     matched = np.flatnonzero(is_matched)
     first = matched[np.searchsorted(matched, alike[runs])]
-    last = matched[np.searchsorted(matched, np.maximum.reduceat(alike, runs) + width) - 1]
+    last_window = np.maximum.reduceat(alike, runs)
+    last = matched[np.searchsorted(matched, last_window + width) - 1]
     pair = pair[first]
-    own_base, their_base = own_offsets[pair] - start[pair], their_offsets[source[pair]]
-    yield [
+    own_base = own_offsets[pair] - start[pair]
+    their_base = (their_offsets[:-1] - batch["start"].to_numpy())[source[pair]]
+    return [
         doc_id[pair],
         text_key[pair],
         own.starts[own_word[first]] - own_base,
@@ -253,8 +338,6 @@ def _verified(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[list]:
         their.starts[their_word[first]] - their_base,
         their.ends[their_word[last] + last_word] - their_base,
         np.minimum.reduceat(similarity[alike], runs),
-        pa.nulls(len(runs)),
+        own.starts[own_word[alike[runs]]] - own_base,
+        own.starts[own_word[last_window]] - own_base,
     ]
-    failed = np.setdiff1d(came_close, pair)
-    unknown = [pa.nulls(len(failed))] * 5
-    yield [doc_id[failed], text_key[failed], start[failed], *unknown, excerpts.take(failed)]
