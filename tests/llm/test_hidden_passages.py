@@ -1,5 +1,6 @@
 """Copies whose sources lie behind earlier, less similar texts. All texts here are made up."""
 
+from itertools import combinations
 from random import Random
 
 from flightmart.llm.passages import near_duplicate_passages
@@ -34,3 +35,14 @@ def test_copies_are_found_within_a_large_family_of_similar_forms(spark):
     texts = filled_forms(1500)
     texts += [[word.upper() for word in text] for text in texts[-100:]] + texts[-200:-100]
     assert caught(spark, texts) == near_copies(texts) >= set(range(1500, 1700))
+
+
+def test_a_copy_is_found_behind_texts_that_each_hold_only_two_of_its_lines(spark):
+    passages, early = [words(case, 52) for case in range(5)], []
+    for passage in passages:
+        lines = [passage[n : n + 12] for n in range(0, 48, 8)]
+        for one, other in [*combinations(lines, 2)] * 8:
+            padding = [f"filler{len(early)}"] * 50
+            early.append(padding + one + other + padding)
+    late = passages + [[word.upper() for word in passage] for passage in passages]
+    assert caught(spark, early + late) == set(range(len(early) + 5, len(early) + 10))
