@@ -46,3 +46,21 @@ def test_a_copy_is_found_behind_texts_that_each_hold_only_two_of_its_lines(spark
             early.append(padding + one + other + padding)
     late = passages + [[word.upper() for word in passage] for passage in passages]
     assert caught(spark, early + late) == set(range(len(early) + 5, len(early) + 10))
+
+
+def chains(count, places):
+    """Texts of fifty words, each followed by copies that change one more word at a time."""
+    texts = []
+    for case in range(count):
+        texts.append(words(case, 50))
+        for place in places:
+            texts.append([*texts[-1][:place], "changed", *texts[-1][place + 1 :]])
+    return texts
+
+
+def test_a_source_is_found_that_is_itself_a_near_copy(spark):
+    texts = chains(300, [15, 35])
+    found, expected = caught(spark, texts), near_copies(texts)
+    ends = {number for number in expected if number % 3 == 2}
+    assert found <= expected
+    assert len(found & ends) >= 0.95 * len(ends) > 0
