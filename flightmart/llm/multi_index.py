@@ -5,7 +5,8 @@ walks the cells in order of their summed distance, with a heap, until it has eno
 those are reranked by their exact distance.
 
 Consecutive cells are packed into blocks of bounded size, and a crowded cell is spread over several.
-A unit of work is one block with one batch of the queries that reach it.
+A unit of work is one shard, a few consecutive blocks, with one lane of the queries that reach it.
+The visits grow with queries times shards, so they meet the shards in a shuffle, never a broadcast.
 """
 
 import heapq
@@ -15,11 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import changes, offsets_of, ranges
+from flightmart.llm.arrays import flat_bytes, offsets_of
 from flightmart.llm.tasks import arrow_schema, batch_of, hash_sample, stored, with_computed
 
 # This bounds the table of cell sizes, which every executor gets, at a million entries.
@@ -29,10 +29,15 @@ _ENTRIES_PER_CELL = 16
 _QUERIES_PER_BATCH = 256
 _KMEANS_ROUNDS = 12
 
+# These bound a unit of work, and the matrix of distances that it holds at a time.
+_BLOCKS_PER_SHARD = 8
+_BATCHES_PER_LANE = 16
+_QUERIES_AT_ONCE = 128
+
 # Far more than a matrix product can be off, as a share of its vectors' squared lengths.
 _ROUNDING = 1e-9
 
-_VISITS = "block long, query_id long, query array<double>, cells array<int>"
+_VISITS = "shard long, query_id long, query array<double>, first_cell int, cells binary"
 _HITS = "query_id long, vec_id long, cell int, score double"
 
 
@@ -90,11 +95,7 @@ class MultiIndex:
         asked = stored(asked, "queries")
         batches = max(1, math.ceil(asked.count() / _QUERIES_PER_BATCH))
         visits = self._visits(asked.repartition(batches, "vec_id"), max(candidates, k + 1))
-        batched = visits.groupBy("block", F.pmod(F.xxhash64("query_id"), batches)).agg(
-            F.collect_list(F.struct("query_id", "query", "cells")).alias("visits")
-        )
-        units = batched.join(self.blocks, "block").select("entries", "visits")
-        hits = units.mapInArrow(lambda rows: _reranked(rows, k), _HITS)
+        hits = self._hits(visits, math.ceil(batches / _BATCHES_PER_LANE), k)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score", "cell")
         return ranked.where(F.col("rank") <= k)
@@ -116,26 +117,50 @@ class MultiIndex:
                 passed.append(self.cell_sizes[summed <= summed[cell]].sum() - self.cell_sizes[cell])
         return 1 + int(np.quantile(passed or [0], recall, method="higher"))
 
+    def _shard_cells(self) -> list[slice]:
+        """Per shard, the cells that it may have a part of."""
+        offsets, shard_rows = offsets_of(self.cell_sizes), _BLOCKS_PER_SHARD * self.block_rows
+        starts = np.arange(0, offsets[-1], shard_rows)
+        firsts = np.searchsorted(offsets, starts, "right") - 1
+        ends = np.searchsorted(offsets[:-1], starts + shard_rows)
+        return list(map(slice, firsts.tolist(), ends.tolist()))
+
     def _visits(self, asked: DataFrame, candidates: int) -> DataFrame:
-        """Per query and block, the cells of the query's walk that the block has a part of."""
-        shared = asked.sparkSession.sparkContext.broadcast((self.grid, self.cell_sizes))
-        block_rows, schema = self.block_rows, arrow_schema(_VISITS)
+        """Per query and shard on its walk, a bit per cell of the shard: whether it is visited."""
+        context, schema = asked.sparkSession.sparkContext, arrow_schema(_VISITS)
+        shared = context.broadcast((self.grid, self.cell_sizes, self._shard_cells()))
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            grid, sizes = shared.value
-            offsets = offsets_of(sizes)
-            first_block = offsets[:-1] // block_rows
-            spans = (offsets[1:] - 1) // block_rows - first_block + 1
+            grid, sizes, shards = shared.value
             for query in (row for batch in batches for row in batch.to_pylist()):
-                cells = _enough_cells(grid, sizes, np.array(query["vector"]), candidates)
-                blocks = ranges(first_block[cells], spans[cells])
-                firsts = np.flatnonzero(changes(blocks))
-                per_block = np.split(np.repeat(cells, spans[cells]), firsts)[1:]
-                asker = ([value] * len(firsts) for value in query.values())
-                yield batch_of([blocks[firsts], *asker, [c.tolist() for c in per_block]], schema)
+                is_visited = np.zeros(len(sizes), bool)
+                is_visited[_enough_cells(grid, sizes, np.array(query["vector"]), candidates)] = True
+                visits = [
+                    (shard, *query.values(), cells.start, np.packbits(is_visited[cells]).tobytes())
+                    for shard, cells in enumerate(shards)
+                    if is_visited[cells].any()
+                ]
+                if visits:
+                    yield batch_of(list(zip(*visits)), schema)
 
         return asked.mapInArrow(walk, _VISITS)
 
+    def _hits(self, visits: DataFrame, lanes: int, k: int) -> DataFrame:
+        """Per visit, its `k` nearest entries. Each of the `lanes` gets a copy of the shards."""
+        unit = ["shard", "lane"]
+        visits = visits.withColumn("lane", F.pmod(F.xxhash64("query_id"), lanes).cast("int"))
+        shards = self.blocks.selectExpr(
+            f"block div {_BLOCKS_PER_SHARD} AS shard",
+            f"explode(sequence(0, {lanes - 1})) AS lane",
+            "entries",
+        )
+        # With spare tasks, few units share one by the luck of their hashes.
+        tasks = 4 * lanes * max(1, len(self._shard_cells()))
+        asking, held = (side.repartition(tasks, *unit).groupBy(*unit) for side in (visits, shards))
+        return asking.cogroup(held).applyInArrow(
+            lambda asked, blocks: _reranked(asked, blocks, k), _HITS
+        )
+
 
 def build_index(
     vectors: DataFrame, sample_rows: int = 16_384, block_rows: int = 2048
@@ -198,33 +223,30 @@ def _enough_cells(grid: Grid, sizes: np.ndarray, query: np.ndarray, wanted: int)
     return np.sort(cells)
 
 
-def _reranked(units: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Per visit, the `k` entries of its cells that are truly nearest."""
-    for entries, visits in (unit for batch in units for unit in zip(*batch.columns)):
-        cell, vec_id, vector = entries.values.flatten()
-        query_id, query, cells = visits.values.flatten()
-        cell, vec_id, query_id = (column.to_numpy() for column in (cell, vec_id, query_id))
-        vectors, queries = (_matrix(column, len(vector[0])) for column in (vector, query))
-        is_candidate = _is_visited(cells, cell) & (query_id[:, None] != vec_id)
-        found, scores = [], []
-        for point, may_win in zip(queries, _shortlists(queries, vectors, is_candidate, k)):
+def _reranked(visits: pa.Table, blocks: pa.Table, k: int) -> pa.Table:
+    """Per visit to one shard's `blocks`, the `k` entries of its cells that are truly nearest."""
+    if not len(visits) or not len(blocks):
+        return pa.table({})
+    cell, vec_id, vector = blocks["entries"].combine_chunks().flatten().flatten()
+    cell, vec_id, query_id = (column.to_numpy() for column in (cell, vec_id, visits["query_id"]))
+    query = visits["query"].combine_chunks()
+    vectors, queries = (_matrix(column, len(vector[0])) for column in (vector, query))
+    walks = flat_bytes(visits["cells"])[0].reshape(len(visits), -1)
+    bit = cell - visits["first_cell"][0].as_py()
+    found, scores = [], []
+    for first in range(0, len(visits), _QUERIES_AT_ONCE):
+        part = slice(first, first + _QUERIES_AT_ONCE)
+        is_visited = np.unpackbits(walks[part], axis=1).view(bool).take(bit, axis=1)
+        points, is_candidate = queries[part], is_visited & (query_id[part, None] != vec_id)
+        for point, may_win in zip(points, _shortlists(points, vectors, is_candidate, k)):
             rows = np.flatnonzero(may_win)
             distance = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
             nearest = np.lexsort((vec_id[rows], distance))[:k]
             found.append(rows[nearest])
             scores.append(distance[nearest])
-        askers, rows = np.repeat(query_id, list(map(len, found))), np.concatenate(found)
-        columns = [askers, vec_id[rows], cell[rows], np.concatenate(scores)]
-        yield pa.record_batch(columns, names=["query_id", "vec_id", "cell", "score"])
-
-
-def _is_visited(walks: pa.ListArray, cell: np.ndarray) -> np.ndarray:
-    """Per walk and entry, whether the entry's `cell` is among those of the walk."""
-    present, column = np.unique(cell, return_inverse=True)
-    reached = pc.index_in(walks.flatten(), pa.array(present)).fill_null(len(present))
-    is_reached = np.zeros((len(walks), len(present) + 1), bool)
-    is_reached[walks.value_parent_indices().to_numpy(), reached.to_numpy()] = True
-    return is_reached.take(column, axis=1)
+    askers, rows = np.repeat(query_id, list(map(len, found))), np.concatenate(found)
+    columns = [askers, vec_id[rows], cell[rows], np.concatenate(scores)]
+    return pa.table(columns, names=["query_id", "vec_id", "cell", "score"])
 
 
 def _shortlists(

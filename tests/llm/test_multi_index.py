@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.llm import jobs
+from flightmart.llm import jobs, multi_index
 from flightmart.llm.multi_index import Grid, build_index
 from flightmart.sources.literals import literal_frame
+from tests.builders import physical_plan
 from tests.comparison import assert_rows
 from tests.llm.brute_force import nearest
 from tests.llm.samples import with_clashing_columns
@@ -62,6 +63,15 @@ def test_a_crowded_cell_is_spread_over_blocks_and_ties_go_to_smaller_ids(spark):
     assert_rows(found, true_neighbours(vectors, [2, 599], 10))
 
 
+def test_lanes_of_queries_meet_every_shard_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "_QUERIES_PER_BATCH", 1)
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(400, 4)).tolist()))
+    rows = embeddings(spark, vectors.items())
+    found = build_index(rows, block_rows=20).search(rows.where("vec_id < 20"), 10, candidates=400)
+    assert "Broadcast" not in physical_plan(found)
+    assert_rows(found.drop("cell"), true_neighbours(vectors, range(20), 10))
+
+
 def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
     vectors = dict(enumerate((1e9 + np.random.default_rng(0).integers(0, 9, (300, 1))).tolist()))
     rows = embeddings(spark, vectors.items())
