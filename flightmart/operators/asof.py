@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.sizing import spread_by
+
 MAX_SLICES = 1024
 
 # The cuts come from a sample of this size. So many equal rows in it are a flood of copies.
@@ -31,12 +33,14 @@ _ROWS_PER_KEY_AND_SLICE = 16
 class TimeSlices:
     """Ascending cuts through time. The rows of one instant are set apart by their `identity`.
 
-    `has_flood` tells that copies of a single row would fill whole slices.
+    `has_flood` tells that copies of a single row would fill whole slices. `row_count` is the
+    number of rows in all slices.
     """
 
     cuts: Sequence[float]
     identity: Sequence[str]
     has_flood: bool
+    row_count: int
 
     @classmethod
     def of(
@@ -48,7 +52,7 @@ class TimeSlices:
         wanted = min(MAX_SLICES, count // (_ROWS_PER_KEY_AND_SLICE * max(1, key_count)))
         cuts = moments[:: max(1, math.ceil(len(moments) / max(1, wanted)))][1:]
         has_flood = (moments[_FLOOD_ROWS:] == moments[:-_FLOOD_ROWS]).any()
-        return cls(np.unique(cuts).tolist(), identity, bool(has_flood))
+        return cls(np.unique(cuts).tolist(), identity, bool(has_flood), count)
 
     def numbered(self, rows: DataFrame, moment: str) -> DataFrame:
         """Add the `_slice` that the SQL expression `moment` falls in, found bit by bit."""
@@ -119,10 +123,10 @@ def _carried(
 
     # Copies meet after the shuffle anyway. Only a flood of them is worth thinning out before it.
     asking = rows.distinct() if slices.has_flood else rows
+    asking = slices.numbered(asking, _moment(time, slices.identity))
+    together = asking.unionByName(known.unionByName(openings), allowMissingColumns=True)
     entries = (
-        slices.numbered(asking, _moment(time, slices.identity))
-        .unionByName(known.unionByName(openings), allowMissingColumns=True)
-        .repartition(*keys, "_slice")
+        spread_by(together, [*keys, "_slice"], max(slices.row_count, records.count()))
         .distinct()
         .withColumn("_is_row", F.col("_record").isNull())
     )

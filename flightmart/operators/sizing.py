@@ -1,5 +1,6 @@
 """Size checks that choose between a cheap plan for small inputs and one that holds for any."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ BROADCAST_ROWS = Limit("spark.flightmart.broadcastRows", 1_000_000)
 # A key with fewer rows is never worth splitting, whatever its share.
 HOT_KEY_ROWS = Limit("spark.flightmart.hotKeyRows", 20_000)
 
+# About the most narrow rows that one task is given to sort or group.
+TASK_ROWS = Limit("spark.flightmart.taskRows", 500_000)
+
 # An input of at most this size is not worth spreading over tasks.
 ONE_TASK_BYTES = Limit("spark.flightmart.oneTaskBytes", 1 << 20)
 
@@ -37,6 +41,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    return math.ceil(row_count / TASK_ROWS.of(spark))
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `keys`, over enough tasks to keep each to `TASK_ROWS`.
+
+    Spark stops at the session's number of partitions and joins them by their compressed size, a
+    small share of the memory that narrow rows take. Only a small input is left to that choice.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner derives from the input files. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
