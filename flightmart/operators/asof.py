@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.sizing import spread_by
+from flightmart.operators.sizing import count_and_hot_keys, spread_by
 
 MAX_SLICES = 1024
 
@@ -104,17 +104,24 @@ def _carried(
 ) -> DataFrame:
     slices = slices or TimeSlices.of(rows, keys, time, rows.columns)
     direction, nearest, step = (F.asc, F.max, 1) if forwards else (F.desc, F.min, -1)
-    values = records.drop(*keys).columns
-    per_instant = records.dropna(subset=[*keys, time]).groupBy(*keys, time)
-    known = per_instant.agg(nearest(F.struct(*values)).alias("_record"))
-    known = slices.numbered(known, f"`{time}`")
+    record = F.struct(*records.drop(*keys).columns).alias("_record")
+    best = nearest("_record").alias("_record")
+    known = records.dropna(subset=[*keys, time]).select(*keys, time, record)
+
+    # No cut parts the records of one instant, so a crowd of them is thinned out before the shuffle.
+    record_count, is_crowded = count_and_hot_keys(known, [*keys, time])
+    if is_crowded is not None:
+        thinned = known.where(is_crowded).groupBy(*keys, time).agg(best)
+        known = known.where(~is_crowded).unionByName(thinned)
+    known = spread_by(slices.numbered(known, f"`{time}`"), [*keys, "_slice"], record_count)
+    known = known.groupBy(*keys, "_slice", time).agg(best)
 
     # A slice's nearest record opens all further slices, up to the next that has one of its own.
     last_slice = F.lit(len(slices.cuts) if forwards else 0)
     up_to = F.lead("_slice").over(Window.partitionBy(*keys).orderBy(direction("_slice")))
+    ends = known.groupBy(*keys, "_slice").agg(nearest(F.struct(time, "_record")).alias("_nearest"))
     openings = (
-        known.groupBy(*keys, "_slice")
-        .agg(nearest(F.struct(time, "_record")).alias("_nearest"))
+        spread_by(ends, keys, record_count)
         .withColumn("_up_to", F.coalesce(up_to, last_slice))
         .where("_slice != _up_to")
         .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + step, "_up_to")))
@@ -126,7 +133,7 @@ def _carried(
     asking = slices.numbered(asking, _moment(time, slices.identity))
     together = asking.unionByName(known.unionByName(openings), allowMissingColumns=True)
     entries = (
-        spread_by(together, [*keys, "_slice"], max(slices.row_count, records.count()))
+        spread_by(together, [*keys, "_slice"], max(slices.row_count, record_count))
         .distinct()
         .withColumn("_is_row", F.col("_record").isNull())
     )

@@ -87,17 +87,25 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every key with more rows than an average task; None if none has.
-
-    Rows are counted per hash bucket, which combines fully before the shuffle. Fewer buckets than
-    tasks can exceed a task's share, so fetching that many misses none. The few light keys that
-    share a bucket with a hot one meet the condition too.
+def count_and_hot_keys(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> tuple[int, Column | None]:
+    """The number of rows, and a condition that holds for every key with more than an average task.
+
+    The condition is None if no key has. Rows are counted per hash bucket, which combines fully
+    before the shuffle. Fewer buckets than tasks can exceed a task's share, so fetching that many
+    misses none. The few light keys that share a bucket with a hot one meet the condition too.
+    Where the rows need more than `tasks` tasks, full buckets are checked by a finer count.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    tasks = tasks or shuffle_partitions(spark)
     bucket = F.pmod(F.xxhash64(*keys), tasks * _BUCKETS_PER_TASK)
     counts = rows.select(bucket.alias("bucket")).rollup("bucket").count()
     largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
-    threshold = max(HOT_KEY_ROWS.of(rows.sparkSession), largest.pop(None, 0) / tasks)
+    total = largest.pop(None, 0)
+    needed = max(tasks, tasks_for(spark, total))
+    threshold = max(HOT_KEY_ROWS.of(spark), total / needed)
     hot = [number for number, count in largest.items() if count > threshold]
-    return bucket.isin(hot) if hot else None
+    if hot and needed > tasks:
+        return count_and_hot_keys(rows, keys, needed)
+    return total, bucket.isin(hot) if hot else None

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import join_per_key
-from flightmart.operators.sizing import hot_key_condition, shuffle_partitions
+from flightmart.operators.sizing import count_and_hot_keys, shuffle_partitions
 from flightmart.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -37,7 +37,7 @@ class Timeline:
 
         `order_by` must tell apart all other rows of a key.
         """
-        is_hot = hot_key_condition(rows, keys)
+        _, is_hot = count_and_hot_keys(rows, keys)
         if is_hot is None:
             return cls(rows.repartition(*keys).distinct(), keys, order_by, False)
 

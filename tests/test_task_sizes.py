@@ -1,12 +1,13 @@
 """A task's share of the rows stays bounded, however few partitions the session has."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import asof
-from tests.builders import settings
+from tests.builders import physical_plan, settings
 
 ROWS = 12_000
 TASK_ROWS = 1_000
@@ -30,3 +31,23 @@ def test_an_as_of_join_takes_more_tasks_for_more_rows(spark):
     joined = asof.with_record_in_force(rows, rows.where("time % 100 < 10"), ["key"], "time", "last")
     found = collected_from_small_tasks(joined.selectExpr("time", "last.time AS since"))
     assert found == [(n, n // 100 * 100 + n % 10) for n in range(ROWS)]
+
+
+def test_every_shuffle_of_many_records_is_sized_by_their_number(spark):
+    records = spark.range(ROWS).selectExpr("id % 10 AS key", "id AS time")
+    rows = records.where("time % 7 = 0")
+    joined = asof.with_following_record(rows, records, ["key"], "time", "next")
+    shuffles = [line for line in physical_plan(joined).splitlines() if "Exchange" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+    found = collected_from_small_tasks(joined.selectExpr("time", "next.time AS then"), most=300)
+    assert found == [(n, n + 10 if n + 10 < ROWS else None) for n in range(0, ROWS, 7)]
+
+
+def test_a_crowd_of_records_at_one_instant_is_thinned_before_the_shuffle(spark):
+    records = spark.range(ROWS).selectExpr("id % 2 AS key", "if(id < 9, id, 9) AS time", "id")
+    rows = spark.range(6, 10).selectExpr("id % 2 AS key", "id AS time")
+    joined = asof.with_following_record(rows, records, ["key"], "time", "next")
+    thinning = r"Exchange hashpartitioning\(key\S+ time.*\n.*partial_min"
+    assert re.search(thinning, physical_plan(joined))
+    found = collected_from_small_tasks(joined.select("time", "next.id"))
+    assert found == [(6, 8), (7, 9), (8, 10), (9, None)]
