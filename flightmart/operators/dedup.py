@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import split_by_keys
 from flightmart.workspace import staged
 
 
@@ -27,7 +28,7 @@ def split_off_repeats(rows: DataFrame, *keys: Column | str) -> tuple[DataFrame,
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     counts = hashed.groupBy("_key_hash").count()
     repeats = staged(counts.where("count > 1").drop("count"), "repeats")
-    alone, repeated = (hashed.join(repeats, "_key_hash", how) for how in ("left_anti", "left_semi"))
+    alone, repeated = split_by_keys(hashed, repeats)
     return alone.drop("_key_hash"), repeated.drop("_key_hash")
 
 

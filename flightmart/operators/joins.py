@@ -10,6 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.sizing import BROADCAST_ROWS, fits_broadcast
+
+# Where in a key's hash the numbers of its bits in a Bloom filter's 64-bit word are read.
+_BIT_PLACES = (40, 46, 52, 58)
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
@@ -30,6 +35,26 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_per_key(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`lacking_keys` and `having_keys`, for wide rows of which few have one of the `keys`.
+
+    Keys too many to broadcast are summed up in a Bloom filter of bounded size. Only the rows that
+    it can't rule out are shuffled for the exact join. Both sides must have the same key types.
+    """
+    if fits_broadcast(keys):
+        return lacking_keys(rows, keys), having_keys(rows, keys)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod("_hash", max(1, BROADCAST_ROWS.of(rows.sparkSession)))
+    numbers = (f"int(shiftright(_hash, {place}) & 63)" for place in _BIT_PLACES)
+    bits = F.expr(" | ".join(f"shiftleft(1L, {number})" for number in numbers))
+    per_word = keys.withColumn("_hash", hashed).groupBy(word.alias("_word"))
+    words = F.broadcast(per_word.agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_hash", hashed).withColumn("_word", word).join(words, "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    clear, doubtful = (probed.where(test).select(rows.columns) for test in (~may_match, may_match))
+    return clear.unionByName(lacking_keys(doubtful, keys)), having_keys(doubtful, keys)
+
+
 def matchable_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The columns `on` where none is null, for joins in which null is to match nothing."""
     return rows.select(*on).where(" AND ".join(f"`{name}` IS NOT NULL" for name in on))

@@ -11,7 +11,7 @@ from flightmart.functions.dates import (
     period_number,
 )
 from flightmart.operators.dedup import last_per_key, split_off_repeats
-from flightmart.operators.joins import having_keys, lacking_keys
+from flightmart.operators.joins import split_by_keys
 from flightmart.plans.events import EVENT_ORDER, WITHDRAWN, change_events, filing_events
 from flightmart.schemas import BY_MONTH, FLIGHTS
 from flightmart.sources.raw import read_raw
@@ -47,15 +47,15 @@ def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTa
 
 def live_flights(table: VersionedTable) -> DataFrame:
     """The flights in such a table whose newest event is not a withdrawal."""
-    events = table.read()
-    changed = events.where("pending").select("flight_id")
-    newest = lacking_keys(events.where("NOT pending"), changed).unionByName(_winners(events))
+    unchanged, winners = _unchanged_and_winners(table.read())
+    newest = unchanged.unionByName(winners)
     return newest.where(F.col("event_rank") != WITHDRAWN).select(*FLIGHTS.names)
 
 
 def settle_events(table: VersionedTable) -> None:
     """Fold the pending events into the settled ones. `live_flights` gives the same either way."""
-    with scratch_copy(_winners(table.read()).withColumn("pending", F.lit(False))) as winners:
+    _, newest = _unchanged_and_winners(table.read())
+    with scratch_copy(newest.withColumn("pending", F.lit(False))) as winners:
         replace_keys(table, winners.select("flight_id"), winners)
 
 
@@ -113,10 +113,10 @@ def correction_match_job(
     return StreamingJob(records, handle, [seen, matches])
 
 
-def _winners(events: DataFrame) -> DataFrame:
-    """The newest event of each flight that has a pending one."""
-    contested = having_keys(events, events.where("pending").select("flight_id"))
-    return last_per_key(contested, ["flight_id"], EVENT_ORDER)
+def _unchanged_and_winners(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of the flights without a pending one, and the newest of each other flight."""
+    unchanged, contested = split_by_keys(events, events.where("pending").select("flight_id"))
+    return unchanged.where("NOT pending"), last_per_key(contested, ["flight_id"], EVENT_ORDER)
 
 
 def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:

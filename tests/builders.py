@@ -116,3 +116,13 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on `rows`, the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows an action on `rows` has shuffled. Adaptive execution must have been off."""
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators.asof import MAX_SLICES, TimeSlices, with_record_in_force
-from flightmart.operators.joins import join_per_key
+from flightmart.operators.joins import join_per_key, split_by_keys
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.sizing import BROADCAST_ROWS, ONE_TASK_BYTES, broadcast_if_few
 from flightmart.operators.timeline import Timeline
@@ -84,6 +84,14 @@ def test_a_broadcast_is_hinted_only_within_the_bound(spark, skewed):
         assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_few(keys, 11), "key"))
 
 
+def test_a_split_by_keys_is_exact_though_its_filter_is_crowded(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key", "id")
+    with settings(spark, {**AS_IF_HUGE, BROADCAST_ROWS.setting: 4}):
+        lacking, having = split_by_keys(rows, rows.where("id % 10 = 0").select("key"))
+        assert sorted(row.id for row in having.collect()) == list(range(0, 1000, 10))
+        assert sorted(row.id for row in lacking.collect()) == [n for n in range(1000) if n % 10]
+
+
 def test_the_fact_is_built_without_shuffling_flights(spark, sample_dir):
     plan = physical_plan(Star.from_raw(spark, sample_dir).fact)
     assert plan.count("BroadcastHashJoin") == 3

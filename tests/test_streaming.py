@@ -5,7 +5,9 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from flightmart.plans.events import change_events
 from flightmart.plans.fact import DIMENSIONS
 from flightmart.schemas import FLIGHT_CORRECTIONS, FLIGHT_CSV_LINES, FLIGHT_WITHDRAWALS, FLIGHTS
 from flightmart.sources.raw import RAW_TABLES
@@ -14,7 +16,16 @@ from flightmart.streaming.jobs import StreamingJob, appending_job
 from flightmart.streaming.replay import MIN_BATCHES, Feed, replay
 from flightmart.tables.versioned import work_table
 from flightmart.workspace import checkpointed
-from tests.builders import CSV_HEADER, Stop, csv_line, flight, frame, settings, stop_at
+from tests.builders import (
+    CSV_HEADER,
+    Stop,
+    csv_line,
+    flight,
+    frame,
+    settings,
+    shuffled_rows,
+    stop_at,
+)
 from tests.comparison import assert_rows
 
 
@@ -175,6 +186,21 @@ def test_a_batch_of_changes_writes_only_its_own_rows_until_they_are_settled(
     assert_rows(changes.live_flights(table).select("flight_id", "month"), expected)
 
 
+def test_unchanged_flights_are_not_shuffled_when_changes_are_too_many_to_broadcast(spark, table):
+    restated = {"correction_id": 1, **flight(1, arrival_delay=9, received_at=at(13))}
+    withdrawn = {"withdrawal_id": 1, "flight_id": 0, "received_at": at(13)}
+    events = change_events(
+        frame(spark, [restated], FLIGHT_CORRECTIONS), frame(spark, [withdrawn], FLIGHT_WITHDRAWALS)
+    )
+    as_if_huge = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, as_if_huge):
+        changes.create_event_table(table, frame(spark, map(flight, [*range(300), 7])))
+        live = changes.live_flights(table.append(events.withColumn("pending", F.lit(True))))
+        delays = sorted((row.flight_id, row.arrival_delay) for row in live.collect())
+    assert delays == [(n, 9 * (n == 1)) for n in range(1, 300)]
+    assert shuffled_rows(live) < 30
+
+
 def test_a_correction_finds_its_flight_whichever_arrives_first(
     spark, flights, corrections, table, run_with_replay
 ):
