@@ -4,13 +4,16 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.changes import row_differences
-from flightmart.operators.joins import lacking_keys
+from flightmart.operators.joins import join_per_key, lacking_keys
+from flightmart.operators.sizing import Limit
+from flightmart.sources.literals import literal_frame
 from flightmart.storage import Folder, Release, release, unneeded_folders
 from flightmart.tables.catalog import withdraw_versions
 from flightmart.tables.commits import PART_ID, WRITE_ID, Commit, Segment
@@ -21,6 +24,12 @@ TARGET_FILE_BYTES = 256 << 20
 JOINED_AT_ONCE = 8
 SMALL_SEGMENT_SHARE = 1 / 32
 
+# One task fetches and sorts all rows of a compacted file, which take several times its bytes.
+FILE_ROWS = Limit("spark.flightmart.fileRows", 2_000_000)
+
+# A large partition has a shuffle of its own, and so many of them make up one plan.
+_SHUFFLES_PER_WRITE = 64
+
 # The operation that moves rows to other files and changes none.
 COMPACT = "COMPACT"
 
@@ -106,7 +115,8 @@ def compact(
     """Rewrite partitions into files of about `file_bytes`, ordered by `arrange_by`.
 
     Each file then covers a narrow range of those columns, so a lookup can skip most of them.
-    Only a partition that is still as such a compaction left it is skipped.
+    Only a partition that is still as such a compaction left it is skipped. Files are also kept to
+    about `FILE_ROWS` rows, but no partition is cut into more files than it had.
     """
     base = table.snapshot()
     sizes = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
@@ -115,30 +125,26 @@ def compact(
     for segment in base.segments:
         partitions[segment.partition].append(segment)
 
-    kept, single_file, several_files, files_wanted = [], [], [], 0
+    kept, single_file, shuffles = [], [], []
     for segments in partitions.values():
         files, size = (sum(listing[each][n] for each in segments) for n in ("files", "bytes"))
-        wanted = min(files, math.ceil(size / file_bytes))
+        by_rows = sum(segment.row_count for segment in segments) / FILE_ROWS.of(table.spark)
+        wanted = min(files, math.ceil(max(size / file_bytes, by_rows)))
         is_arranged = all(segment.arranged_by == tuple(arrange_by) for segment in segments)
         if is_arranged and files < 2 * wanted:
             kept += segments
+        elif wanted > 1:
+            shuffles.append(_in_ranges(table.scan(base, segments), arrange_by, wanted))
         else:
-            (several_files if wanted > 1 else single_file).extend(segments)
-            files_wanted += wanted
+            single_file += segments
+    if single_file:
+        shuffles.append(_task_per_partition(table, base, single_file))
 
     written = []
-    if files_wanted:
-        # The hash lets a range end inside a hot value. A null cut keeps a partition in one file.
-        cut = F.struct(*arrange_by, F.xxhash64(F.monotonically_increasing_id()))
-        rows = (
-            table.scan(base, several_files)
-            .withColumn("_cut", cut)
-            .unionByName(table.scan(base, single_file), allowMissingColumns=True)
-            .repartitionByRange(files_wanted, *base.partition_by, "_cut")
-            .drop("_cut")
-            .sortWithinPartitions(*base.partition_by, *arrange_by)
-        )
-        written = table.write_segments(rows, base.partition_by, rebalance=False)
+    for together in batched(shuffles, _SHUFFLES_PER_WRITE):
+        rows = reduce(DataFrame.unionByName, together)
+        ordered = rows.sortWithinPartitions(*base.partition_by, *arrange_by)
+        written += table.write_segments(ordered, base.partition_by, rebalance=False)
     arranged = [replace(segment, arranged_by=tuple(arrange_by)) for segment in written]
     parameters = {"arrange_by": ", ".join(arrange_by)}
     return table.commit(base, COMPACT, kept + arranged, parameters=parameters)
@@ -174,5 +180,24 @@ def leftover_folders(table: VersionedTable) -> list[str]:
     return [f"{data.path}/{path}" for path in unneeded_folders(data, f"{WRITE_ID}=", needed)]
 
 
+def _in_ranges(rows: DataFrame, arrange_by: Sequence[str], tasks: int) -> DataFrame:
+    # The hash lets a range end inside a hot value.
+    cut = rows.withColumn("_cut", F.xxhash64(F.monotonically_increasing_id()))
+    return cut.repartitionByRange(tasks, *arrange_by, "_cut").drop("_cut")
+
+
+def _task_per_partition(table: VersionedTable, base: Commit, segments: list[Segment]) -> DataFrame:
+    """The segments' rows, a task per partition. By hashes or ranges, some would share a task."""
+    rows = table.scan(base, segments)
+    partitions = {segment.partition_values for segment in segments}
+    if len(partitions) == 1:
+        return rows.repartition(1)
+    texts = {f"_value_{n}": F.col(name).cast("string") for n, name in enumerate(base.partition_by)}
+    fields = ", ".join(["_task int", *(f"{name} string" for name in texts)])
+    tasks = literal_frame(table.spark, [(n, *each) for n, each in enumerate(partitions)], fields)
+    placed = join_per_key(rows.withColumns(texts), F.broadcast(tasks), list(texts), "left")
+    return placed.drop(*texts).repartitionById(len(partitions), "_task").drop("_task")
+
+
 def _folders_of(table: VersionedTable, versions: range) -> set[str]:
     return {segment.path for version in versions for segment in table.log.get(version).segments}

@@ -21,7 +21,7 @@ from flightmart.tables.upkeep import (
     leftover_folders,
 )
 from flightmart.tables.versioned import VersionedTable
-from tests.builders import DELAYS, Stop, delay_rows, stop_at
+from tests.builders import DELAYS, Stop, delay_rows, settings, stop_at
 from tests.comparison import assert_rows, rows_of
 
 
@@ -69,6 +69,19 @@ def test_compaction_cuts_a_large_partition_into_ranges_even_within_a_hot_value(s
     assert table.count() == 12_000
 
 
+def test_compaction_gives_a_task_one_file_of_bounded_rows(spark, table):
+    table.declare("id bigint, month int", ["month"])
+    month = "int(if(id < 3000, 12, nullif(id % 4, 0))) AS month"
+    table.append(spark.range(6000, numPartitions=8).selectExpr("id", month), rebalance=False)
+    with settings(spark, {"spark.flightmart.fileRows": 1000}):
+        segments = compact(table, arrange_by=["id"]).segments
+
+    assert max(segment.row_count for segment in segments) < 1300
+    tasks = {Path(path).name.split("-")[1] for path in table.read().inputFiles()}
+    assert len(tasks) == len(segments) == 7
+    assert sorted(table.read().collect()) == sorted(table.read(1).collect())
+
+
 def test_expiry_removes_only_what_no_kept_version_needs(spark, delays):
     first_files = {Path(path.removeprefix("file://")) for path in delays.read().inputFiles()}
     delete_where(delays, "id = 1")
