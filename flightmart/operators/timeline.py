@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import join_per_key
-from flightmart.operators.sizing import count_and_hot_keys, shuffle_partitions
+from flightmart.operators.sizing import count_and_hot_keys, shuffle_partitions, spread_by, tasks_for
 from flightmart.workspace import checkpointed
 
 _SLICE = "_slice"
@@ -37,12 +37,13 @@ class Timeline:
 
         `order_by` must tell apart all other rows of a key.
         """
-        _, is_hot = count_and_hot_keys(rows, keys)
+        row_count, is_hot = count_and_hot_keys(rows, keys)
         if is_hot is None:
-            return cls(rows.repartition(*keys).distinct(), keys, order_by, False)
+            return cls(spread_by(rows, keys, row_count).distinct(), keys, order_by, False)
 
         # Range bounds are sampled, so the slices are fixed by a checkpoint before they are used.
-        slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        spark = rows.sparkSession
+        slices = _SLICES_PER_TASK * max(shuffle_partitions(spark), tasks_for(spark, row_count))
         hot = checkpointed(
             rows.where(is_hot)
             .distinct()
@@ -50,7 +51,7 @@ class Timeline:
             .withColumn(_SLICE, F.spark_partition_id())
         )
         light = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
-        together = light.unionByName(hot).repartition(*keys, _SLICE).distinct()
+        together = spread_by(light.unionByName(hot), [*keys, _SLICE], row_count).distinct()
         return cls(together, keys, order_by, True)
 
     def rows(self) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import asof
-from tests.builders import physical_plan, settings
+from flightmart.reports import rotations
+from tests.builders import flight, physical_plan, settings
 
 ROWS = 12_000
 TASK_ROWS = 1_000
@@ -51,3 +52,19 @@ def test_a_crowd_of_records_at_one_instant_is_thinned_before_the_shuffle(spark):
     assert re.search(thinning, physical_plan(joined))
     found = collected_from_small_tasks(joined.select("time", "next.id"))
     assert found == [(6, 8), (7, 9), (8, 10), (9, None)]
+
+
+def late_flights(spark, tail_number):
+    """Made-up flights that all blame a late aircraft, flown in the order of their ids."""
+    record = flight(0, destination_airport="AAA", arrival_delay=20, late_aircraft_delay=20)
+    columns = {name: F.lit(value) for name, value in record.items()}
+    columns |= {"flight_id": F.col("id"), "tail_number": F.expr(f"string({tail_number})")}
+    return spark.range(ROWS).withColumns(columns)
+
+
+@pytest.mark.parametrize("busiest", [10, 4_000], ids=["even", "one busy aircraft"])
+def test_turnarounds_take_more_tasks_for_more_flights(spark, busiest):
+    linked = rotations.turnarounds(late_flights(spark, f"if(id < {busiest}, 0, id div 10)"))
+    found = collected_from_small_tasks(linked.select("flight_id", "previous_flight_id"))
+    firsts = {0, *range(busiest, ROWS, 10)}
+    assert found == [(n, None if n in firsts else n - 1) for n in range(ROWS)]
