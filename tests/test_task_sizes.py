@@ -68,3 +68,9 @@ def test_turnarounds_take_more_tasks_for_more_flights(spark, busiest):
     found = collected_from_small_tasks(linked.select("flight_id", "previous_flight_id"))
     firsts = {0, *range(busiest, ROWS, 10)}
     assert found == [(n, None if n in firsts else n - 1) for n in range(ROWS)]
+
+
+def test_delay_chains_take_more_tasks_for_more_flights(spark):
+    chains = rotations.delay_chains(late_flights(spark, "id div 10"))
+    found = collected_from_small_tasks(chains, most=2 * TASK_ROWS / 10)
+    assert found == [(n, str(n // 10), n + 9, 9, 180) for n in range(0, ROWS, 10)]
