@@ -60,6 +60,17 @@ def test_words_hash_alike_only_if_they_are_equal_but_for_case():
     assert len(hashed) == len({value for _, value in hashed}) == len(distinct)
 
 
+def test_a_text_has_the_same_shingles_wherever_it_lies_in_a_large_batch():
+    text, copies = " ".join(words(0, 300)), 400
+    alone = shingles_of(*flat_bytes(pa.array([text])), words_per_shingle=5)
+    data, offsets = flat_bytes(pa.array([text, ""] * copies))
+    together = shingles_of(data, offsets, words_per_shingle=5)
+    assert np.diff(together.bounds).tolist() == [300, 0] * copies
+    assert (together.hashes.reshape(copies, -1)[:, :-4] == alone.hashes[:-4]).all()
+    assert (together.starts.reshape(copies, -1) - offsets[:-1:2, None] == alone.starts).all()
+    assert (together.ends.reshape(copies, -1) - offsets[:-1:2, None] == alone.ends).all()
+
+
 def test_a_window_is_centred_on_the_first_place_of_a_shingle_that_recurs():
     text, width = " ".join(Random(0).choices("abcdef", k=2000)), 20
     shingles = shingles_of(*flat_bytes(pa.array([text])), words_per_shingle=2)
