@@ -35,11 +35,14 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_per_key(rows, keys.distinct(), keys.columns, "left_anti")
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, *, exact: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """`lacking_keys` and `having_keys`, for wide rows of which few have one of the `keys`.
 
     Keys too many to broadcast are summed up in a Bloom filter of bounded size. Only the rows that
     it can't rule out are shuffled for the exact join. Both sides must have the same key types.
+    Without `exact`, all those rows go to the second part, which saves that join and a scan.
     """
     if fits_broadcast(keys):
         return lacking_keys(rows, keys), having_keys(rows, keys)
@@ -52,6 +55,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     probed = rows.withColumn("_hash", hashed).withColumn("_word", word).join(words, "_word", "left")
     may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
     clear, doubtful = (probed.where(test).select(rows.columns) for test in (~may_match, may_match))
+    if not exact:
+        return clear, doubtful
     return clear.unionByName(lacking_keys(doubtful, keys)), having_keys(doubtful, keys)
 
 

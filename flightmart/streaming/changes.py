@@ -1,6 +1,6 @@
 """Streams of corrections and withdrawals: merged into the flights, or paired with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.entry_points import entry_point
@@ -48,14 +48,15 @@ def create_event_table(table: VersionedTable, flights: DataFrame) -> VersionedTa
 def live_flights(table: VersionedTable) -> DataFrame:
     """The flights in such a table whose newest event is not a withdrawal."""
     unchanged, winners = _unchanged_and_winners(table.read())
-    newest = unchanged.unionByName(winners)
+    newest = unchanged.unionByName(winners.drop("contested"))
     return newest.where(F.col("event_rank") != WITHDRAWN).select(*FLIGHTS.names)
 
 
 def settle_events(table: VersionedTable) -> None:
     """Fold the pending events into the settled ones. `live_flights` gives the same either way."""
     _, newest = _unchanged_and_winners(table.read())
-    with scratch_copy(newest.withColumn("pending", F.lit(False))) as winners:
+    contested = newest.where("contested").drop("contested")
+    with scratch_copy(contested.withColumn("pending", F.lit(False))) as winners:
         replace_keys(table, winners.select("flight_id"), winners)
 
 
@@ -114,9 +115,19 @@ def correction_match_job(
 
 
 def _unchanged_and_winners(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events of the flights without a pending one, and the newest of each other flight."""
-    unchanged, contested = split_by_keys(events, events.where("pending").select("flight_id"))
-    return unchanged.where("NOT pending"), last_per_key(contested, ["flight_id"], EVENT_ORDER)
+    """The events of the flights that surely have no pending one, and those that hold for the rest.
+
+    The latter tell whether their flight is `contested` by a pending event; then only its newest
+    holds. Deciding that in the same pass spares the settled events a scan for an exact split.
+    """
+    settled, pending = events.where("NOT pending"), events.where("pending")
+    unchanged, doubtful = split_by_keys(settled, pending.select("flight_id"), exact=False)
+    rivals = doubtful.unionByName(last_per_key(pending, ["flight_id"], EVENT_ORDER))
+    newest_first = Window.partitionBy("flight_id").orderBy(*map(F.desc, EVENT_ORDER))
+    whole_flight = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, contested = F.row_number().over(newest_first), F.bool_or("pending").over(whole_flight)
+    ranked = rivals.withColumns({"place": place, "contested": contested})
+    return unchanged, ranked.where("place = 1 OR NOT contested").drop("place")
 
 
 def _pairs(corrections_from: DataFrame, flights_from: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams fed by hand: copies in later batches, late rows, and stops at the worst moment."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from tests.builders import (
     csv_line,
     flight,
     frame,
+    physical_plan,
     settings,
     shuffled_rows,
     stop_at,
@@ -201,6 +203,56 @@ def test_unchanged_flights_are_not_shuffled_when_changes_are_too_many_to_broadca
     assert shuffled_rows(live) < 30
 
 
+def with_pending(spark, table, restated, withdrawn=()):
+    events = change_events(
+        frame(spark, restated, FLIGHT_CORRECTIONS), frame(spark, withdrawn, FLIGHT_WITHDRAWALS)
+    )
+    return table.append(events.withColumn("pending", F.lit(True)))
+
+
+def test_live_flights_scan_the_settled_events_only_twice(spark, table):
+    changes.create_event_table(table, frame(spark, map(flight, range(5))))
+    with_pending(spark, table, [{"correction_id": 1, **flight(1)}])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(changes.live_flights(table))
+    of_pending_alone = re.findall(r"PartitionFilters: \[[^]]*, pending#", plan)
+    assert plan.count("FileScan") - len(of_pending_alone) == 2
+    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1], ids=["exact keys", "crowded filter"])
+def test_odd_events_give_the_same_flights_in_either_plan(spark, table, broadcast_bytes):
+    # Two different records under one id are made up for the test; real repeats are copies.
+    refiled = [flight(n, arrival_delay=5, received_at=at(13)) for n in (1, 2)]
+    filed = [*map(flight, [None, 1, 2, 3, 3, 4, 5]), flight(6, month=None), *refiled]
+    unknown = [(n, at(1)) for n in range(100, 300)]
+    times = [(None, at(14)), (2, at(11)), (3, None), (4, at(12)), (4, at(12)), *unknown]
+    restated = [
+        {"correction_id": n, **flight(flight_id, arrival_delay=n, received_at=time)}
+        for n, (flight_id, time) in enumerate(times, start=95)
+    ]
+    withdrawn = [{"withdrawal_id": n, "flight_id": n, "received_at": at(12)} for n in (5, 7)]
+    expected = [(1, 0), (1, 5), (2, 5), (3, 0), (4, 99), (6, 0), *((n, n) for n, _ in unknown)]
+
+    def live():
+        return changes.live_flights(table).select("flight_id", "arrival_delay")
+
+    limit = {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings(spark, {**limit, "spark.flightmart.broadcastRows": 1}):
+        changes.create_event_table(table, frame(spark, filed))
+        assert live().count() == 8
+        (without_month,) = (s for s in table.snapshot().segments if ("month", None) in s.values)
+        with_pending(spark, table, restated, withdrawn)
+        assert_rows(live(), expected)
+        changes.settle_events(table)
+        assert_rows(live(), expected)
+    assert without_month in table.snapshot().segments
+
+
+def test_an_event_table_without_rows_has_no_live_flights(spark, table):
+    assert_rows(changes.live_flights(changes.create_event_table(table, frame(spark, []))), [])
+
+
 def test_a_correction_finds_its_flight_whichever_arrives_first(
     spark, flights, corrections, table, run_with_replay
 ):
