Read only the first line of each file to find CSV headers

Symptom: bronze_header_load read every CSV file three times: for the headers, for the types and for the load.
Evidence: On 2.7 million records the header search read and sorted 2,731,049 lines (338 MB) and shuffled twice, to keep 14 first lines.
Fix: Spark still lists the files, and only the start of each is fetched through Hadoop's file system, 16 at a time; compressed, empty and hidden files and byte order marks are treated as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2257 -> 1310 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.41 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 369 -> 34 MB; at 6 GB of input CPU 11747 -> 6734 s, shuffle 12.21 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 71.68 -> 51.01 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 369 -> 34 MB; with hot keys, at 1 GB of input CPU 2156 -> 1381 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.40 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -5,6 +5,7 @@ group is read as text values under its own names, and types are inferred over al
 """
 
 import csv
+from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flightmart.sources.csv_files import read_csv
 from flightmart.sources.csv_intake import read_text
+from flightmart.storage import first_lines
 
 _WHOLE = "(0|-?[1-9][0-9]*)"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -52,14 +54,13 @@ def read_by_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[str, list[str]]]:
     """Each distinct first line, with the files that start with it."""
-    first_splits = read_text(spark.read, folder).where("split_start = 0")
-    numbered = first_splits.withColumn("serial", F.monotonically_increasing_id())
-    headers = numbered.groupBy("path").agg(F.min_by("line_text", "serial").alias("header"))
-    groups = headers.groupBy("header").agg(F.collect_list("path")).collect()
-    return [
-        (header, [unquote(path).translate(_GLOB_ESCAPES) for path in paths])
-        for header, paths in sorted(groups)
-    ]
+    paths = sorted(map(unquote, read_text(spark.read, folder).inputFiles()))
+    groups = defaultdict(list)
+    for path, first_line in zip(paths, first_lines(spark, paths)):
+        if line := first_line.decode("utf-8-sig", "replace"):
+            header = line.removesuffix("\n").removesuffix("\r")
+            groups[header].append(path.translate(_GLOB_ESCAPES))
+    return sorted(groups.items())
 
 
 def _text_schema(header: str) -> StructType:

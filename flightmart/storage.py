@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -16,12 +18,36 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _UNIQUE_DIGITS = 16
 
+_FILES_AT_ONCE = 16
+_BYTES_PER_READ = 4096
+
 
 def unique_name(prefix: str = "") -> str:
     """A name that no other run will pick, fit for a folder, a view or a database."""
     return f"{prefix}{uuid.uuid4().hex[:_UNIQUE_DIGITS]}"
 
 
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> list[bytes]:
+    """Each file's first line, with its LF if it has one. The rest of the file isn't read.
+
+    Compressed files are unpacked as by Spark's own readers.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+
+    def first_line(path: str) -> bytes:
+        line = bytearray()
+        with closing(streams.createInputStream(settings, hadoop_path(path))) as stream:
+            while not line.endswith(b"\n") and (chunk := stream.readNBytes(_BYTES_PER_READ)):
+                text, line_feed, _ = chunk.partition(b"\n")
+                line += text + line_feed
+        return bytes(line)
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
+
+
 class Folder:
     """A folder on shared storage. It offers no way to remove anything; see `OwnFolder`."""
 

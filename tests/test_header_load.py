@@ -1,17 +1,20 @@
 """Loading made-up CSV files under the columns that their own headers name."""
 
+import gzip
 from datetime import datetime
 
 import pytest
 
 from flightmart.plans.bronze import load_by_headers
+from flightmart.sources import csv_headers
 from tests.comparison import assert_rows
 
 
 def source_of(tmp_path, files):
     (tmp_path / "source").mkdir()
     for name, text in files.items():
-        (tmp_path / "source" / name).write_bytes(text.encode())
+        content = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
+        (tmp_path / "source" / name).write_bytes(content)
     return str(tmp_path / "source")
 
 
@@ -46,3 +49,32 @@ def test_a_source_without_exactly_one_month_column_is_refused(table, tmp_path, t
     with pytest.raises(ValueError):
         load_by_headers(source_of(tmp_path, {"a.csv": text}), table)
     assert not table.exists()
+
+
+def test_headers_are_found_without_a_scan_of_the_records(spark, tmp_path):
+    source = source_of(tmp_path, {"a.csv": "month\n1\n", "b.csv": "month\r\n2", "c.csv": "id"})
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    groups = csv_headers._files_by_header(spark, source)
+    assert jobs_so_far() == before
+    assert [(header, len(paths)) for header, paths in groups] == [("id", 1), ("month", 2)]
+
+
+def test_headers_of_empty_marked_packed_and_hidden_files(table, tmp_path):
+    long_name = "\u00e9" * 5000
+    files = {
+        "empty.csv": "",
+        "only a mark.csv": "\ufeff",
+        "marked+100%.csv": "\ufeffid,month\r\n1,\r\n1,\r\n",
+        "packed.csv.gz": "month,id\n3,\n",
+        "long.csv": f"month,x{long_name}\n4,far",
+        "_hidden.csv": "month,other\n5,6\n",
+    }
+    rows = load_by_headers(source_of(tmp_path, files), table).read()
+    assert rows.columns == ["id", "month", f"x{long_name}"]
+    assert_rows(rows, [(1, None, None), (1, None, None), (None, 3, None), (None, 4, "far")])
+
+
+def test_a_file_that_starts_with_a_blank_line_is_refused(table, tmp_path):
+    with pytest.raises(ValueError, match="must name each"):
+        load_by_headers(source_of(tmp_path, {"a.csv": "month\n1", "b.csv": "\nmonth\n2"}), table)
