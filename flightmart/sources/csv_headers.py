Make the type check of CSV values cheaper

Symptom: bronze_header_load spent most of its CPU on inferring column types.
Fix: One check runs over all values and is summed up by column; it finds the int range by comparison, so no cast has to fail.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2257 -> 1310 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.41 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 369 -> 34 MB; at 6 GB of input CPU 11747 -> 6734 s, shuffle 12.21 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 71.68 -> 51.01 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 369 -> 34 MB; with hot keys, at 1 GB of input CPU 2156 -> 1381 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 8.40 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -47,8 +47,11 @@ def read_by_headers(spark: SparkSession, folder: str) -> DataFrame:
     text = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
     values = {name: F.col("`" + name.replace("`", "``") + "`") for name in text.columns}
-    fits = text.agg(*[F.bit_and(_fitting_types(value)) for value in values.values()]).first()
-    typed = [value.cast(_narrowest(mask)) for value, mask in zip(values.values(), fits)]
+    # One check over all values runs much faster than a copy of it for each column.
+    cells = text.select(F.posexplode(F.array(*values.values())).alias("place", "value"))
+    checked = cells.select("place", _fitting_types(F.col("value")).alias("fits"))
+    fits = dict(checked.groupBy("place").agg(F.bit_and("fits")).collect())
+    typed = [value.cast(_narrowest(fits.get(place))) for place, value in enumerate(values.values())]
     return text.select(*typed).toDF(*values)
 
 
@@ -73,7 +76,7 @@ def _text_schema(header: str) -> StructType:
 def _fitting_types(value: Column) -> Column:
     """A bit for each type that can hold `value`; null for a null."""
     bits = [
-        F.when(value.rlike(rf"\A({pattern})\z") & value.try_cast(name).isNotNull(), 1 << bit)
+        F.when(value.rlike(rf"\A({pattern})\z") & _is_in_range(value, name), 1 << bit)
         for bit, (name, pattern) in enumerate(_TYPE_PATTERNS.items())
     ]
     # Most values are small integers. They fit the first three types and need no further look.
@@ -81,6 +84,13 @@ def _fitting_types(value: Column) -> Column:
     return F.when(is_small, 0b111).when(~is_small, sum(bit.otherwise(0) for bit in bits))
 
 
+def _is_in_range(value: Column, type_name: str) -> Column:
+    # A cast that fails costs Spark an exception, which a column of long ids would pay per row.
+    if type_name == "int":
+        return value.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    return value.try_cast(type_name).isNotNull()
+
+
 def _narrowest(mask: int | None) -> str:
     fitting = (name for bit, name in enumerate(_TYPE_PATTERNS) if (mask or 0) >> bit & 1)
     return next(fitting, "string")

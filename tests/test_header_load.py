@@ -7,6 +7,7 @@ import pytest
 
 from flightmart.plans.bronze import load_by_headers
 from flightmart.sources import csv_headers
+from tests.builders import physical_plan
 from tests.comparison import assert_rows
 
 
@@ -78,3 +79,30 @@ def test_headers_of_empty_marked_packed_and_hidden_files(table, tmp_path):
 def test_a_file_that_starts_with_a_blank_line_is_refused(table, tmp_path):
     with pytest.raises(ValueError, match="must name each"):
         load_by_headers(source_of(tmp_path, {"a.csv": "month\n1", "b.csv": "\nmonth\n2"}), table)
+
+
+def test_whole_numbers_get_the_narrowest_type_that_holds_them(spark, tmp_path):
+    types = {
+        2**31 - 1: "int",
+        -(2**31): "int",
+        2**31: "bigint",
+        -(2**31) - 1: "bigint",
+        -(2**63): "bigint",
+        2**63: "string",
+        "": "string",
+    }
+    text = f"a,b,c,d,e,f,g\n{','.join(map(str, types))}\n,,,,,,\n"
+    rows = csv_headers.read_by_headers(spark, source_of(tmp_path, {"a.csv": text}))
+    assert [name for _, name in rows.dtypes] == list(types.values())
+
+
+def test_long_ids_are_not_put_through_a_failing_cast(spark):
+    ids = spark.range(2**31, 2**31 + 2).selectExpr("string(id) AS value")
+    fits = ids.select(csv_headers._fitting_types(ids.value).alias("fits"))
+    assert " as int)" not in physical_plan(fits)
+
+
+def test_headers_without_any_record_give_text_columns(spark, tmp_path):
+    rows = csv_headers.read_by_headers(spark, source_of(tmp_path, {"a.csv": "place,value\n"}))
+    assert rows.dtypes == [("place", "string"), ("value", "string")]
+    assert_rows(rows, [])
