@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
+from flightmart.operators.sizing import count_and_hot_keys, spread_wide_by
 
 
 def surviving_rows(rows: DataFrame, condition: Column) -> DataFrame:
@@ -80,16 +81,15 @@ def row_differences(
         new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
     columns = both.drop("_is_new").columns if shown is None else [*keys, *shown]
+    is_new, row = F.col("_is_new"), F.struct(*columns)
+    # With the keys in front, one shuffle and one sort serve both groupings.
     one_sided = (
-        both.groupBy(*both.drop("_is_new").columns)
-        .agg(F.bool_and("_is_new").alias("_only_new"), F.bool_or("_is_new").alias("_is_new"))
-        .where(F.col("_only_new") == F.col("_is_new"))
-        .select(*keys, "_is_new", F.struct(*columns).alias("_row"))
-    )
-    paired = one_sided.groupBy(*keys).agg(
-        F.max(F.when(~F.col("_is_new"), F.col("_row"))).alias("old"),
-        F.max(F.when(F.col("_is_new"), F.col("_row"))).alias("new"),
+        _gathered_by(both, keys)
+        .groupBy(*keys, *both.drop("_is_new", *keys).columns)
+        .agg(F.max(F.when(~is_new, row)).alias("_old"), F.max(F.when(is_new, row)).alias("_new"))
+        .where("_old IS NULL OR _new IS NULL")
     )
+    paired = one_sided.groupBy(*keys).agg(F.max("_old").alias("old"), F.max("_new").alias("new"))
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
@@ -98,6 +98,18 @@ def row_differences(
     return paired.select(*keys, change_type.alias("change_type"), "old", "new")
 
 
+def _gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Wide rows shuffled by `keys` to tasks of bounded size. Some copies may be dropped.
+
+    Dropping copies before the shuffle makes a task hold all that it reads. So that is done only
+    for hot keys, whose copies would otherwise all fall to one task.
+    """
+    row_count, is_hot = count_and_hot_keys(rows, keys)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+    return spread_wide_by(rows, keys, row_count)
+
+
 def _shared_keys(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The target's keys that the source has too. Small where the source is, unlike the target."""
     return having_keys(target.select(*on), matchable_keys(source, on))

@@ -35,6 +35,10 @@ ONE_TASK_BYTES = Limit("spark.flightmart.oneTaskBytes", 1 << 20)
 MERGE_LANES = 256
 
 _BUCKETS_PER_TASK = 64
+_TASKS_PER_CORE = 2
+
+# A row counts as narrow up to this size.
+_NARROW_ROW_BYTES = 128
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,6 +62,17 @@ def spread_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame
     return rows.repartition(tasks, *keys)
 
 
+def spread_wide_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Like `spread_by`, with fewer rows to a task the wider Spark estimates them to be.
+
+    Not even a small input is left for Spark to join into fewer tasks.
+    """
+    spark = rows.sparkSession
+    weight = max(1, rows._jdf.schema().defaultSize() / _NARROW_ROW_BYTES)
+    fewest = min(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(fewest, tasks_for(spark, math.ceil(row_count * weight))), *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner derives from the input files. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

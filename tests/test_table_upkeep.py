@@ -143,3 +143,21 @@ def test_columns_that_are_not_shown_are_still_compared(spark):
     new = delay_rows(spark, [(1, 5, None), (2, 1, 6), (3, None, None)])
     changes = row_differences(old, new, ["id"], shown=[])
     assert_rows(changes.select("id", "change_type"), [(1, "update"), (2, "update")])
+
+
+def test_differences_with_null_keys_repeated_keys_and_an_empty_side(spark):
+    on_both = [(None, 1, 1), (1, 1, 1), (2, None, None), (3, 1, 1)]
+    old = delay_rows(spark, [*on_both, (None, 1, 2), (1, 1, 2), (1, 1, 3), (2, None, None)])
+    new = delay_rows(spark, [*on_both, (None, None, None), (3, 1, 0), (3, 1, 0)])
+    nothing = delay_rows(spark, [])
+
+    def differences(one, other):
+        changes = row_differences(one, other, ["id"])
+        return changes.selectExpr("id", "change_type", "old.delay AS old", "new.delay AS new")
+
+    assert_rows(
+        differences(old, new),
+        [(None, "update", 2, None), (1, "delete", 3, None), (3, "insert", None, 0)],
+    )
+    assert_rows(differences(nothing, new), [(key, "insert", None, n) for key, _, n in on_both])
+    assert_rows(differences(nothing, nothing), [])

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import asof
+from flightmart.operators.changes import row_differences
 from flightmart.reports import rotations
-from tests.builders import flight, physical_plan, settings
+from tests.builders import flight, physical_plan, settings, shuffled_rows
 
 ROWS = 12_000
 TASK_ROWS = 1_000
@@ -74,3 +75,21 @@ def test_delay_chains_take_more_tasks_for_more_flights(spark):
     chains = rotations.delay_chains(late_flights(spark, "id div 10"))
     found = collected_from_small_tasks(chains, most=2 * TASK_ROWS / 10)
     assert found == [(n, str(n // 10), n + 9, 9, 180) for n in range(0, ROWS, 10)]
+
+
+def test_a_comparison_of_versions_holds_wide_rows_only_in_small_tasks(spark):
+    old = spark.range(ROWS).withColumns({f"delay_{n}": F.col("id") + n for n in range(30)})
+    changes = row_differences(old, old.withColumn("delay_0", -F.col("id")), ["id"])
+    _, before_shuffle = physical_plan(changes).split("Exchange", 1)
+    assert not re.search("Aggregate|Sort", before_shuffle)
+    found = collected_from_small_tasks(changes.select("id", "new.delay_0"), most=TASK_ROWS)
+    assert found == [(n, -n) for n in range(1, ROWS)]
+
+
+def test_a_comparison_of_versions_thins_a_hot_key_before_the_shuffle(spark):
+    old = spark.range(ROWS).selectExpr("if(id < 50, id, null) AS id", "0 AS delay")
+    new = old.withColumn("delay", F.expr("if(id > 0, 0, 7)"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        changes = row_differences(old, new, ["id"]).select("id", "change_type", "new.delay")
+        assert Counter(changes.collect()) == Counter([(0, "update", 7), (None, "update", 7)])
+    assert shuffled_rows(changes) < 200
