@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import having_keys, join_per_key, lacking_keys, matchable_keys
-from flightmart.operators.sizing import count_and_hot_keys, spread_wide_by
+from flightmart.operators.sizing import count_and_hot_keys, hashed_if_bounded, spread_wide_by
 
 
 def surviving_rows(rows: DataFrame, condition: Column) -> DataFrame:
@@ -43,7 +43,7 @@ def updated_rows(
 
     No target row may have two matches; see `ambiguous_keys`.
     """
-    new_values = source.select(*on, F.struct(*update).alias("_new"))
+    new_values = hashed_if_bounded(source.select(*on, F.struct(*update).alias("_new")), on)
     matched = F.col("_new").isNotNull()
     updated = target.join(new_values, list(on), "left").withColumns(
         {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in update}

@@ -102,6 +102,19 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def hashed_if_bounded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hint a hash join on narrow rows too many to broadcast, so that the other side isn't sorted.
+
+    A hash table can't spill. So there is no hint with a hot key, or above `TASK_ROWS` a partition.
+    """
+    if fits_broadcast(rows):
+        return rows
+    spark = rows.sparkSession
+    row_count, is_hot = count_and_hot_keys(rows, keys)
+    is_bounded = is_hot is None and tasks_for(spark, row_count) <= shuffle_partitions(spark)
+    return rows.hint("shuffle_hash") if is_bounded else rows
+
+
 def count_and_hot_keys(
     rows: DataFrame, keys: Sequence[str], tasks: int | None = None
 ) -> tuple[int, Column | None]:

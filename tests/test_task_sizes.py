@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import asof
-from flightmart.operators.changes import row_differences
+from flightmart.operators.changes import row_differences, updated_rows
 from flightmart.reports import rotations
-from tests.builders import flight, physical_plan, settings, shuffled_rows
+from tests.builders import DELAYS, delay_rows, flight, physical_plan, settings, shuffled_rows
+from tests.comparison import assert_rows
 
 ROWS = 12_000
 TASK_ROWS = 1_000
@@ -93,3 +94,21 @@ def test_a_comparison_of_versions_thins_a_hot_key_before_the_shuffle(spark):
         changes = row_differences(old, new, ["id"]).select("id", "change_type", "new.delay")
         assert Counter(changes.collect()) == Counter([(0, "update", 7), (None, "update", 7)])
     assert shuffled_rows(changes) < 200
+
+
+def test_an_update_too_large_to_broadcast_does_not_sort_the_stored_rows(spark):
+    source = delay_rows(spark, [(1, 1, None), (3, 2, 8), (None, 2, 0), (9, 1, 1), (9, 1, 2)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        updated = updated_rows(delay_rows(spark, DELAYS), source, ["id"], ["delay"])
+        assert "Sort" not in physical_plan(updated)
+        assert_rows(updated, [(1, 1, None), (1, 1, None), DELAYS[2], (3, 2, 8), *DELAYS[4:]])
+        nothing = delay_rows(spark, [])
+        assert_rows(updated_rows(delay_rows(spark, DELAYS), nothing, ["id"], ["delay"]), DELAYS)
+
+
+@pytest.mark.parametrize(("count", "key"), [(ROWS, "id"), (900, "id % 1")], ids=["many", "hot"])
+def test_an_update_that_could_overfill_a_task_is_not_hashed(spark, count, key):
+    source = spark.range(count).selectExpr(f"{key} AS id", "0 AS delay")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        updated = updated_rows(delay_rows(spark, DELAYS), source, ["id"], ["delay"])
+        assert "ShuffledHashJoin" not in physical_plan(updated)
